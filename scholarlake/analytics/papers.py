@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import venue_of
-from scholarlake.operators.papers import paper_authors, paper_tasks, with_code_flags
+from scholarlake.operators.papers import (
+    code_ratio,
+    paper_authors,
+    paper_counts,
+    paper_tasks,
+    with_code_flags,
+)
 from scholarlake.operators.ranking import with_count_rank
 from scholarlake.sources.scratch import materialize
 
@@ -14,18 +20,6 @@ from scholarlake.sources.scratch import materialize
 _CUBE_LEVELS = ["venue_year", "venue", "year", "total"]
 
 
-def paper_counts() -> list[Column]:
-    """Aggregates for groups in which each paper has one row, flagged by `with_code_flags`."""
-    return [
-        F.count("*").alias("paper_count"),
-        F.count_if("has_code").alias("paper_with_repo_count"),
-    ]
-
-
-def code_ratio() -> Column:
-    return F.try_divide("paper_with_repo_count", "paper_count").alias("paper_with_repo_ratio")
-
-
 def code_ratio_cube(papers: DataFrame, links: DataFrame) -> DataFrame:
     """The share of papers with code by venue and year, with subtotals and the total."""
     listings = papers.select(

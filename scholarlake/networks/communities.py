@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.analytics.papers import code_ratio, paper_counts
 from scholarlake.networks.authorship import Authorship
 from scholarlake.operators.joins import skew_join
-from scholarlake.operators.papers import with_code_flags
+from scholarlake.operators.papers import code_ratio, paper_counts, with_code_flags
 from scholarlake.sources.scratch import materialize, materialize_measured
 
 

@@ -37,3 +37,16 @@ def with_code_flags(rows: DataFrame, links: DataFrame) -> DataFrame:
         F.lit(True).alias("has_code"), F.bool_or("mentioned_in_paper").alias("has_own_code")
     )
     return skew_join(rows, linked, "paper_url", "left").fillna(False, ["has_code", "has_own_code"])
+
+
+def paper_counts() -> list[Column]:
+    """Aggregates for groups in which each paper has one row, flagged by `with_code_flags`."""
+    return [
+        F.count("*").alias("paper_count"),
+        F.count_if("has_code").alias("paper_with_repo_count"),
+    ]
+
+
+def code_ratio() -> Column:
+    """The share of papers with code, from `paper_counts`."""
+    return F.try_divide("paper_with_repo_count", "paper_count").alias("paper_with_repo_ratio")
