@@ -1,3 +1 @@
 """A Spark warehouse about research papers and the code repositories that accompany them."""
-
-__version__ = "0.1.0"

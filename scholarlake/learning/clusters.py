@@ -96,7 +96,7 @@ def _keywords(assigned: DataFrame, count: int) -> DataFrame:
 
 
 def _with_cluster(vectors: DataFrame, clusters: int, column: str, distance: str) -> DataFrame:
-    learner = KMeans(
-        k=clusters, seed=_SEED, maxIter=_ITERATIONS, predictionCol=column, distanceMeasure=distance
-    )
+    """Uses the row solver: the block solver fails on fewer distinct vectors than clusters."""
+    learner = KMeans(k=clusters, seed=_SEED, maxIter=_ITERATIONS, solver="row")
+    learner.setDistanceMeasure(distance).setPredictionCol(column)
     return learner.fit(vectors.select("features")).transform(vectors)

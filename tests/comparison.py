@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from scholarlake.registry import Query
 
 TABLES = (
     "paper_dump",
@@ -37,14 +41,31 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return [tuple(map(_without_zone, row)) for row in zip(*columns)]
 
 
+def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
+    """Rows in ascending order, nulls first."""
+    return sorted(tuples(table), key=lambda row: [(value is not None, value) for value in row])
+
+
 def bag(table: pa.Table | DataFrame) -> Counter:
     """Rows without their order."""
     return Counter(tuples(table))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def run_side_by_side(
+    spark: SparkSession, queries: Mapping[str, Query], data_dir: str
+) -> dict[str, Future[pa.Table]]:
+    """Run small queries together, since each alone leaves most processors waiting."""
+
+    def run(query: Query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Same columns, types and rows, in any order; floats may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     if not any(pa.types.is_floating(field.type) for field in actual.schema):
         got, wanted = bag(actual), bag(expected)
