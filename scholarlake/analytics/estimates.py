@@ -43,8 +43,9 @@ def monthly_reach(links: DataFrame, events: DataFrame) -> DataFrame:
 
 def push_count_quantiles(links: DataFrame, events: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of a repository's pushes in a month."""
-    monthly = named_push_rows(events).groupBy("name", utc_month("created_at").alias("month")).count()
-    flagged = lookup_join(monthly, _flagged(paper_repos(links)), "name", "left")
+    month = utc_month("created_at").alias("month")
+    monthly = named_push_rows(events).groupBy("name", month).count()
+    flagged = monthly.join(_flagged(paper_repos(links)), "name", "left")
     quantiles = F.percentile_approx("count", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     groups = (
         flagged.fillna(False, ["is_paper_repo"])
@@ -59,7 +60,8 @@ def busiest_repos(links: DataFrame, events: DataFrame, one_in: int = 1000) -> Da
     """Every repository with at least one in ``one_in`` of all pushes, and maybe a few just short.
 
     Only frequent-item sketches are shuffled, in two steps so that no task merges them all. Their
-    estimates are never too low, which is why no busy repository can be missed.
+    estimates are never too low, which is why no busy repository can be missed. What is broadcast
+    has at most twice ``one_in`` rows.
     """
     tracked = one_in * _TRACKED_PER_HEAVY_NAME
     sketches = (

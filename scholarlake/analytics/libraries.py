@@ -65,7 +65,9 @@ def version_pins(files: DataFrame) -> DataFrame:
     """Repositories per library and pinned major.minor version; a null version is no pin."""
     lines = requirements_lines(files).select("repo_url", bare_requirement("line").alias("line"))
     pins = lines.select(
-        "repo_url", required_library("line").alias("library"), pinned_version("line").alias("version")
+        "repo_url",
+        required_library("line").alias("library"),
+        pinned_version("line").alias("version"),
     )
     return (
         pins.where("library <> ''")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.manifests import FRAMEWORKS
-from scholarlake.operators.events import distinct_pushes
+from scholarlake.operators.events import push_totals
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import named_links, paper_repos
 from scholarlake.operators.manifests import library_sets
@@ -33,18 +33,13 @@ def paper_code_mart(
 ) -> DataFrame:
     """Pushes are reduced to one row per repository before they meet the papers."""
     linked = named_links(links).select("paper_url", "name", "root_url").distinct()
-    pushes = (
-        distinct_pushes(events, paper_repos(links))
-        .groupBy("name")
-        .agg(F.count("*").alias("pushes"), F.max("created_at").alias("last_push"))
-    )
     activity = (
-        skew_join(linked, pushes, "name", "left")
+        skew_join(linked, push_totals(events, paper_repos(links)), "name", "left")
         .groupBy("paper_url")
         .agg(
             F.count("*").alias("repo_count"),
-            F.sum("pushes").alias("push_count"),
-            F.max("last_push").alias("last_push_at"),
+            F.sum("push_count").alias("push_count"),
+            F.max("last_push_at").alias("last_push_at"),
         )
     )
     library = F.col("library")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.urls import name_owner
-from scholarlake.operators.events import EVENT_KEY, FORK, PUSH, WATCH, by_people, on_repos
+from scholarlake.operators.events import FORK, PUSH, WATCH, by_people
+from scholarlake.operators.joins import prefilter, skew_join
 from scholarlake.operators.links import named_links, paper_repos
 
 
@@ -16,19 +17,22 @@ def publisher_profile(links: DataFrame, events: DataFrame) -> DataFrame:
     One pass serves both event types: a push keeps the columns that identify it, a watch only who
     watched, and one shuffle removes the repeats of both.
     """
-    owner, is_push = name_owner("name").alias("owner"), F.col("type") == PUSH
-    facts = on_repos(events.where(F.col("type").isin(PUSH, WATCH)), paper_repos(links)).select(
-        owner,
-        *[F.when(is_push, F.col(name)).alias(name) for name in EVENT_KEY],
+    repos, owner = paper_repos(links), name_owner("name").alias("owner")
+    is_push = F.col("type") == PUSH
+    facts = prefilter(events.where(F.col("type").isin(PUSH, WATCH)), repos, "name").select(
+        "name",
+        F.when(is_push, F.col("event_id")).alias("push"),
+        F.when(is_push, F.col("created_at")).alias("pushed_at"),
         F.when(~is_push, F.col("actor_id")).alias("watcher"),
     )
+    per_name = facts.distinct().groupBy("name", "watcher").agg(F.count("push").alias("pushes"))
     attention = (
-        facts.distinct()
-        .groupBy("owner")
+        skew_join(per_name, repos, "name")
+        .groupBy(owner)
         .agg(
-            F.count_distinct("name").alias("active_repo_count"),
-            F.count("name").alias("push_count"),
-            F.count("watcher").alias("watcher_count"),
+            F.count_if(F.col("pushes") > 0).alias("active_repo_count"),
+            F.sum("pushes").alias("push_count"),
+            F.count_distinct("watcher").alias("watcher_count"),
         )
     )
     published = (
@@ -45,7 +49,7 @@ def publisher_profile(links: DataFrame, events: DataFrame) -> DataFrame:
 def community_profile(links: DataFrame, events: DataFrame) -> DataFrame:
     """Each paper repository's human watchers, forkers and pushers, and its top pusher's share."""
     repos, kind = paper_repos(links), F.col("type")
-    acts = on_repos(by_people(events).where(kind.isin(WATCH, FORK, PUSH)), repos)
+    acts = prefilter(by_people(events).where(kind.isin(WATCH, FORK, PUSH)), repos, "name")
     per_person = acts.groupBy("name", "actor_id", "type").agg(
         F.count_distinct(F.when(kind == PUSH, F.col("event_id"))).alias("pushes")
     )

@@ -6,12 +6,12 @@ bounds what even the busiest repository brings to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import month_of, months_apart, utc_day, utc_month
-from scholarlake.operators.events import on_repos, push_counts, push_rows
-from scholarlake.operators.joins import skew_join
+from scholarlake.operators.events import push_rows, push_totals
+from scholarlake.operators.joins import prefilter, skew_join
 from scholarlake.operators.links import paper_repos, repo_publication_days, repos_by_group
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.sources.scratch import materialize
@@ -37,7 +37,7 @@ def conference_push_profile(papers: DataFrame, links: DataFrame, events: DataFra
 
 def pushes_around_publication(papers: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """Pushes and active repositories per week before and after a repository's first paper."""
-    daily = _daily_pushes(links, events).join(repo_publication_days(papers, links), "name")
+    daily = push_totals(events, materialize(repo_publication_days(papers, links)), _push_day())
     week = F.floor(F.datediff("push_day", "published_on") / 7).cast("int").alias("week_offset")
     weekly = daily.groupBy("name", week).agg(F.sum("push_count").alias("push_count"))
     return weekly.groupBy("week_offset").agg(
@@ -50,7 +50,7 @@ def retention_cohorts(papers: DataFrame, links: DataFrame, events: DataFrame) ->
     cohort_month = month_of("published_on").alias("cohort_month")
     cohorts = materialize(repo_publication_days(papers, links).select("name", cohort_month))
     active_months = (
-        on_repos(push_rows(events), cohorts)
+        prefilter(push_rows(events), cohorts, "name")
         .select("name", utc_month("created_at").alias("month"))
         .distinct()
     )
@@ -123,7 +123,7 @@ def push_bursts(
         Window.partitionBy("name").orderBy(F.unix_date("push_day")).rangeBetween(-history_days, -1)
     )
     prior = F.zeroifnull(F.sum("push_count").over(history)).alias("prior_count")
-    days = _daily_pushes(links, events).select(
+    days = push_totals(events, paper_repos(links), _push_day()).select(
         F.col("name").alias("repo"), "push_day", "push_count", prior
     )
     first_full_day = events.agg(F.date_add(utc_day(F.min("created_at")), history_days)).scalar()
@@ -136,8 +136,9 @@ def push_bursts(
 
 
 def _monthly_pushes(links: DataFrame, events: DataFrame) -> DataFrame:
-    return push_counts(events, paper_repos(links), utc_month("created_at").alias("month"))
+    month = utc_month("created_at").alias("month")
+    return push_totals(events, paper_repos(links), month).drop("last_push_at")
 
 
-def _daily_pushes(links: DataFrame, events: DataFrame) -> DataFrame:
-    return push_counts(events, paper_repos(links), utc_day("created_at").alias("push_day"))
+def _push_day() -> Column:
+    return utc_day("created_at").alias("push_day")

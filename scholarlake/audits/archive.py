@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import utc_day
 from scholarlake.functions.urls import loose_repo_name
-from scholarlake.operators.events import EVENT_KEY, PUSH, named_push_rows
-from scholarlake.operators.joins import lookup_join, skew_join
+from scholarlake.operators.events import PUSH, named_push_rows, push_totals
+from scholarlake.operators.joins import prefilter, skew_join
 from scholarlake.sources.scratch import materialize
 
 
@@ -41,46 +41,44 @@ def daily_health(events: DataFrame) -> DataFrame:
 def renamed_repos(events: DataFrame, repos: DataFrame) -> DataFrame:
     """Every name of each repository that had several, if a paper links at least one of them.
 
-    A first pass finds those few repositories from one row per name; only their events are then
-    shuffled to be counted without repeats.
+    A first pass finds the few renamed repositories from one row per name; only their events are
+    then shuffled to be counted without repeats.
     """
-    events = events.dropna(subset=["repo_id", "name"])
-    spans = events.groupBy("repo_id", "name").agg(
-        F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen")
-    )
-    names = skew_join(spans, repos.withColumn("linked", F.lit(True)), "name", "left")
-    names = names.fillna(False, ["linked"])
-    latest_first = F.struct(-F.unix_micros("last_seen"), "name")
-    renamed = (
-        names.groupBy("repo_id")
+    events = events.where(F.col("repo_id").isNotNull() & F.col("name").isNotNull())
+    renamed = events.groupBy("repo_id").agg(F.count_distinct("name").alias("names"))
+    spans = (
+        prefilter(events, renamed.where("names > 1"), "repo_id")
+        .groupBy("repo_id", "name")
         .agg(
-            F.min(latest_first)["name"].alias("current_name"),
-            ((F.count("*") > 1) & F.bool_or("linked")).alias("wanted"),
+            F.min("created_at").alias("first_seen"),
+            F.max("created_at").alias("last_seen"),
+            F.count_distinct("event_id").alias("event_count"),
         )
-        .where("wanted")
     )
-    history = materialize(skew_join(names, renamed, "repo_id"))
-    event_counts = (
-        lookup_join(events, history.select("repo_id").distinct(), "repo_id", "left_semi")
-        .groupBy("repo_id", "name")
-        .agg(F.count_distinct("event_id").alias("event_count"))
+    names = skew_join(spans, repos.withColumn("linked", F.lit(True)), "name", "left")
+    names = materialize(names.fillna(False, ["linked"]))
+    latest_first = F.struct(-F.unix_micros("last_seen"), "name")
+    current = names.groupBy("repo_id").agg(
+        F.min(latest_first)["name"].alias("current_name"),
+        ((F.count("*") > 1) & F.bool_or("linked")).alias("wanted"),
     )
     is_current = (F.col("name") == F.col("current_name")).alias("is_current")
-    return history.join(event_counts, ["repo_id", "name"]).select(
-        "repo_id", "name", "first_seen", "last_seen", "event_count", "linked", is_current
+    return skew_join(names, current.where("wanted"), "repo_id").select(
+        *spans.columns, "linked", is_current
     )
 
 
-def missed_pushes(events: DataFrame, repos: DataFrame) -> DataFrame:
-    """The repositories whose pushes match no link exactly, but match a tidied spelling of one."""
+def misspelled_repos(events: DataFrame, repos: DataFrame) -> DataFrame:
+    """The pushed-to names that no link has, but a tidied link_name does (the least such)."""
     spellings = repos.groupBy(loose_repo_name("name").alias("loose_name")).agg(
         F.min("name").alias("link_name")
     )
-    unmatched = lookup_join(named_push_rows(events), repos, "name", "left_anti")
-    near = lookup_join(unmatched.withColumn("loose_name", F.lower("name")), spellings, "loose_name")
-    return (
-        near.select(*EVENT_KEY, "link_name")
-        .distinct()
-        .groupBy(F.col("name").alias("repo"), "link_name")
-        .agg(F.count("*").alias("push_count"), F.max("created_at").alias("last_push_at"))
-    )
+    unmatched = named_push_rows(events).select("name").distinct().join(repos, "name", "left_anti")
+    near = skew_join(unmatched.withColumn("loose_name", F.lower("name")), spellings, "loose_name")
+    return near.drop("loose_name")
+
+
+def missed_pushes(events: DataFrame, repos: DataFrame) -> DataFrame:
+    """How many pushes each of the `misspelled_repos` has, and when the last was made."""
+    missed = push_totals(events, materialize(misspelled_repos(events, repos)))
+    return missed.select(F.col("name").alias("repo"), "link_name", "push_count", "last_push_at")

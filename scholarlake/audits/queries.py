@@ -12,7 +12,6 @@ from scholarlake.operators.checks import repeated_keys
 from scholarlake.operators.dependencies import candidate_links, pending_links
 from scholarlake.operators.links import paper_repos
 from scholarlake.operators.manifests import preferred_manifests
-from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
 
 
@@ -50,8 +49,7 @@ def manifest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def deps_pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that a dependency run leaves without rows, and why."""
     lake = Lake(spark, data_dir)
-    dates = DayRange(lake.settings.tracked_since, lake.day)
-    candidates = candidate_links(lake.papers(), lake.links(), dates)
+    candidates = candidate_links(lake.papers(), lake.links(), lake.tracked_dates())
     return pending_links(candidates, preferred_manifests(lake.repo_files()))
 
 

@@ -29,9 +29,9 @@ _BLANKS = r"[^\S\n]*+"
 
 def decode_content(content: Column, encoding: Column) -> Column:
     """The text of a fetched file; null if it is missing, broken base64 or not UTF-8."""
-    packed = F.regexp_replace(content, r"\s++", "")
-    well_formed = packed.rlike(r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}[A-Za-z0-9+/=]=)?\z")
-    decoded = F.when(well_formed, F.try_validate_utf8(F.unbase64(packed).cast("string")))
+    packed = F.regexp_replace(content, r"\p{javaWhitespace}", "")
+    raw = F.when(F.octet_length(packed) % 4 == 0, F.try_to_binary(packed, F.lit("base64")))
+    decoded = F.try_validate_utf8(raw.cast("string"))
     return F.when(encoding == "base64", decoded).otherwise(content)
 
 

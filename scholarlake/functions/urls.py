@@ -24,7 +24,7 @@ def url_owner(url: Column | str) -> Column:
 
 def repo_name(url: Column, code_host: str) -> Column:
     """The ``owner/repo`` of a URL on the code host, exactly as spelled; otherwise null."""
-    path = F.split_part(url, F.lit(code_host), F.lit(2))
+    path = F.substring_index(F.substr(url, F.lit(len(code_host) + 1)), code_host, 1)
     return F.when(url.startswith(code_host) & path.contains("/"), F.substring_index(path, "/", 2))
 
 

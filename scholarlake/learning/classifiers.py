@@ -23,20 +23,15 @@ def with_logistic_score(
 ) -> DataFrame:
     """Add ``score``, the probability of a true label, learned from training rows.
 
-    Both have a ``features`` vector; training rows also have a boolean ``label`` and a ``weight``.
-    The L2 penalty is a fixed prior, so it fades as the training data grows. If there is nothing
-    to tell apart, every row gets the smoothed share of true labels.
+    Both have a ``features`` vector; training rows also have a boolean ``label``. The L2 penalty
+    is a fixed prior, so it fades as the training data grows. If there is nothing to tell apart,
+    every row gets the smoothed share of true labels.
     """
-    weights = training.agg(F.sum("weight"), F.sum(F.when(F.col("label"), F.col("weight")))).first()
-    total, positive = (weight or 0.0 for weight in weights)
-    if positive in (0.0, total):
+    total, positive = training.agg(F.count("*"), F.count_if("label")).first()
+    if positive in (0, total):
         return rows.withColumn("score", F.lit((positive + 1) / (total + 2)))
     learner = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty / total,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-4,
+        regParam=penalty / total, standardization=False, maxIter=max_iterations, tol=1e-4
     )
     # Storing the model sheds its training summary, whose session Spark 4.1 cannot send to tasks.
     location = f"{new_folder(rows.sparkSession, 'model')}/logistic"
@@ -60,8 +55,11 @@ class SparseNaiveBayes:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, evidence: DataFrame) -> SparseNaiveBayes:
-        """Learn from one ``label`` row per example, and their label, token and weight rows."""
+    def fit(cls, examples: DataFrame, evidence: DataFrame, min_lift: float = 1) -> SparseNaiveBayes:
+        """Learn from one ``label`` row per example, and their label, token and weight rows.
+
+        With enough examples even a slight excess is beyond chance; ``min_lift`` leaves those out.
+        """
         priors = materialize(examples.groupBy("label").agg(F.log(F.count("*")).alias("log_prior")))
         counts = evidence.groupBy("token", "label").agg(F.sum("weight").alias("observed"))
         counts, total = materialize_measured(counts, F.sum("observed"))
@@ -71,7 +69,8 @@ class SparseNaiveBayes:
             cells = skew_join(cells, totals, margin)
         expected = F.col("token_total") * F.col("label_total") / total
         log_lift = F.log((observed + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)).alias("log_lift")
-        telling = cells.where(observed - expected > _MIN_DEVIATIONS * F.sqrt(expected + 1))
+        beyond_chance = observed - expected > _MIN_DEVIATIONS * F.sqrt(expected + 1)
+        telling = cells.where(beyond_chance & (observed >= min_lift * expected))
         return cls(priors, materialize(telling.select("token", "label", log_lift)))
 
     def predict(self, subjects: DataFrame, evidence: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scholarlake.functions.dates import month_of
 from scholarlake.functions.text import words_of
 from scholarlake.operators.manifests import library_sets
-from scholarlake.operators.papers import code_ratio, paper_counts, with_code_flags
+from scholarlake.operators.papers import code_ratio, fullest_listings, paper_counts, with_code_flags
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.sources.scratch import materialize, materialize_measured
 
@@ -44,9 +44,10 @@ def paper_topics(papers: DataFrame, topics: int = 12) -> DataFrame:
     Topics are clusters of word sets by cosine similarity. A word in more papers than two average
     topics hold tells nothing, and a paper without telling words has no topic.
     """
-    longest = F.max(F.struct(F.length("abstract"), "abstract"))["abstract"]
-    texts = papers.groupBy("paper_url").agg(
-        month_of(F.min("date")).alias("month"), F.array_distinct(words_of(longest)).alias("all")
+    texts = fullest_listings(papers, "abstract").select(
+        "paper_url",
+        month_of("date").alias("month"),
+        F.array_distinct(words_of("abstract")).alias("all"),
     )
     texts, paper_total = materialize_measured(texts)
     everyday = _widespread(texts, "all", Fraction(2 * paper_total, topics))

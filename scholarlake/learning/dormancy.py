@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import utc_day
 from scholarlake.learning.classifiers import with_logistic_score
-from scholarlake.operators.events import on_repos, push_rows
+from scholarlake.operators.events import push_rows
+from scholarlake.operators.joins import prefilter
 from scholarlake.operators.links import paper_repos
 from scholarlake.sources.scratch import materialize
 
@@ -25,12 +26,12 @@ def predict_dormancy(links: DataFrame, events: DataFrame, cut_off: date) -> Data
     The model learns from the same question asked one quarter earlier, whose answer is known by
     the cut-off. Later pushes decide only the true outcome, ``dormant``.
     """
-    pushes = on_repos(push_rows(events), paper_repos(links))
-    active_days = materialize(pushes.select("name", utc_day("created_at").alias("day")).distinct())
-    training = _outlook(active_days, F.add_months(F.lit(cut_off), -_QUARTER_MONTHS)).select(
-        "features", F.col("dormant").alias("label"), F.lit(1.0).alias("weight")
-    )
-    scored = with_logistic_score(_outlook(active_days, F.lit(cut_off)), materialize(training), _PENALTY)
+    repos, day = paper_repos(links), utc_day("created_at").alias("day")
+    days = prefilter(push_rows(events), repos, "name").select("name", day).distinct()
+    active_days = materialize(days.join(repos, "name"))
+    quarter_before = _outlook(active_days, F.add_months(F.lit(cut_off), -_QUARTER_MONTHS))
+    training = materialize(quarter_before.select("features", F.col("dormant").alias("label")))
+    scored = with_logistic_score(_outlook(active_days, F.lit(cut_off)), training, _PENALTY)
     return scored.select(F.col("name").alias("repo"), "dormant", "score")
 
 

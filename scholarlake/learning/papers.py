@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 from scholarlake.functions.dates import utc_day
 from scholarlake.functions.text import venue_of, words_of
 from scholarlake.learning.classifiers import SparseNaiveBayes, with_logistic_score
-from scholarlake.operators.events import push_counts
+from scholarlake.operators.events import push_totals
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import named_links
-from scholarlake.operators.papers import paper_tasks, with_code_flags
+from scholarlake.operators.papers import fullest_listings, paper_tasks, with_code_flags
 from scholarlake.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**16
 _WORD_PENALTY = 50.0
+_MIN_WORD_LIFT = 2
 # Pushes come in bursts, so all of a paper's count for no more than this many independent ones.
 _INDEPENDENT_PUSHES = 5
 
 
 def predict_has_code(papers: DataFrame, links: DataFrame, cut_off: date) -> DataFrame:
-    """Score how likely each later paper is to have code, from its text, venue, tasks and methods."""
-    dated = materialize(with_code_flags(_dated_papers(papers), links))
+    """Score how likely each later paper is to have code, from text, venue, tasks and methods."""
+    listings = _dated(papers, "title", "abstract", "tasks", "methods", "proceeding")
     terms = F.concat(
         words_of("title", "abstract"),
         _tagged("task", F.col("tasks")),
@@ -36,30 +37,29 @@ def predict_has_code(papers: DataFrame, links: DataFrame, cut_off: date) -> Data
     hashing = HashingTF(
         numFeatures=_HASHED_FEATURES, binary=True, inputCol="terms", outputCol="features"
     )
-    vectors = hashing.transform(papers.select("paper_url", terms.alias("terms"))).drop("terms")
-    listings = materialize(skew_join(vectors, dated, "paper_url"))
-    is_earlier = F.col("published_on") < cut_off
-    training = listings.where(is_earlier).withColumnRenamed("has_code", "label")
-    scored = with_logistic_score(listings.where(~is_earlier), training, _WORD_PENALTY)
-    return scored.groupBy("paper_url", "has_code").agg(F.avg("score").alias("score"))
+    vectors = hashing.transform(listings.select("paper_url", "date", terms.alias("terms")))
+    examples = materialize(with_code_flags(vectors.drop("terms"), links))
+    is_earlier = F.col("date") < cut_off
+    training = examples.where(is_earlier).withColumnRenamed("has_code", "label")
+    scored = with_logistic_score(examples.where(~is_earlier), training, _WORD_PENALTY)
+    return scored.select("paper_url", "has_code", "score")
 
 
 def suggest_task(papers: DataFrame, cut_off: date) -> DataFrame:
     """Suggest a research task for each later paper from the words of its title and abstract."""
-    dated = materialize(_dated_papers(papers))
-    is_earlier = F.col("published_on") < cut_off
+    words = F.array_distinct(words_of("title", "abstract")).alias("words")
+    texts = materialize(_dated(papers, "title", "abstract").select("paper_url", "date", words))
     tasks = paper_tasks(papers).withColumnRenamed("task", "label")
-    examples = materialize(skew_join(tasks, dated.where(is_earlier), "paper_url"))
-    texts = papers.select("paper_url", "title", "abstract")
-    token = F.explode(F.array_distinct(words_of("title", "abstract"))).alias("token")
-    evidence = skew_join(texts, examples, "paper_url").select("label", token, "weight")
-    model = SparseNaiveBayes.fit(examples, evidence)
+    each_word = [F.explode("words").alias("token"), F.lit(1.0).alias("weight")]
+    is_earlier = F.col("date") < cut_off
+
+    examples = materialize(skew_join(tasks, texts.where(is_earlier), "paper_url"))
+    model = SparseNaiveBayes.fit(examples, examples.select("label", *each_word), _MIN_WORD_LIFT)
 
-    later = dated.where(~is_earlier)
+    later = texts.where(~is_earlier)
     tagged = tasks.select("paper_url").distinct().withColumn("tagged", F.lit(True))
     subjects = later.select("paper_url").join(tagged, "paper_url", "left").fillna(False)
-    evidence = skew_join(texts, later, "paper_url").select("paper_url", token, "weight")
-    suggested = model.predict(subjects, evidence, "paper_url")
+    suggested = model.predict(subjects, later.select("paper_url", *each_word), "paper_url")
     return suggested.withColumnRenamed("label", "suggested_task")
 
 
@@ -72,15 +72,18 @@ def guess_venue(papers: DataFrame, links: DataFrame, events: DataFrame, cut_off:
     venue = venue_of("proceeding")
     placed = (
         papers.groupBy("paper_url")
-        .agg(F.min("date").alias("published_on"), F.min(venue).alias("venue"), F.max(venue).alias("other"))
-        .where((F.year("published_on") == cut_off.year) & (F.col("venue") == F.col("other")))
+        .agg(
+            F.min("date").alias("published_on"),
+            F.when(F.min(venue) == F.max(venue), F.min(venue)).alias("venue"),
+        )
+        .where((F.year("published_on") == cut_off.year) & F.col("venue").isNotNull())
     )
     paper = ["paper_url", "published_on", "venue"]
     linked = skew_join(named_links(links), placed, "paper_url").select(*paper, "name").distinct()
     linked = materialize(linked)
     week = F.trunc(utc_day("created_at"), "week").alias("token")
     weekly = (
-        skew_join(linked, push_counts(events, linked.select("name").distinct(), week), "name")
+        skew_join(linked, push_totals(events, linked.select("name").distinct(), week), "name")
         .groupBy(*paper, "token")
         .agg(F.sum("push_count").alias("pushes"))
     )
@@ -97,16 +100,12 @@ def guess_venue(papers: DataFrame, links: DataFrame, events: DataFrame, cut_off:
     return guessed.withColumnRenamed("label", "guessed_venue")
 
 
-def _dated_papers(papers: DataFrame) -> DataFrame:
-    """Each dated paper's earliest date, and the weight that makes its rows count as one."""
-    return (
-        papers.groupBy("paper_url")
-        .agg(F.min("date").alias("published_on"), (1 / F.count("*")).alias("weight"))
-        .where(F.col("published_on").isNotNull())
-    )
+def _dated(papers: DataFrame, *columns: str) -> DataFrame:
+    return fullest_listings(papers, *columns).where(F.col("date").isNotNull())
 
 
 def _tagged(kind: str, values: Column) -> Column:
     """Values as terms that cannot be confused with words or with values of another kind."""
-    terms = F.transform(values, lambda value: F.concat_ws(":", F.lit(f"#{kind}"), F.lower(F.trim(value))))
+    tag = F.lit(f"#{kind}")
+    terms = F.transform(values, lambda value: F.concat_ws(":", tag, F.lower(F.trim(value))))
     return F.coalesce(terms, F.array())

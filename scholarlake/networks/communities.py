@@ -19,12 +19,12 @@ def propagate_labels(network: Authorship, max_iterations: int = 8) -> DataFrame:
     oscillate, and ties go to the least label, so the result does not depend on partitioning.
     """
     labels = network.authors.select("person", F.xxhash64("author").alias("label"))
-    fingerprint = None
+    fingerprint, checksum = None, F.bit_xor(F.xxhash64("person", "label"))
     for _ in range(max_iterations):
         ballots = skew_join(network.seats, _paper_labels(network, labels), "paper")
         elected = _majority(ballots, "person", F.ceil(2**20 / F.col("team_size")))
         previous = fingerprint
-        labels, fingerprint = materialize_measured(elected, F.bit_xor(F.xxhash64("person", "label")))
+        labels, fingerprint = materialize_measured(elected, checksum)
         if fingerprint == previous:
             break
     return labels
@@ -48,7 +48,8 @@ def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
     output = materialize(with_code_flags(assigned, links).groupBy("label").agg(*paper_counts()))
     overall = output.agg(F.try_divide(F.sum("paper_with_repo_count"), F.sum("paper_count")))
     lift = F.try_divide(code_ratio(), overall.scalar()).alias("code_lift")
-    return groups.join(output, "label", "left").drop("label").fillna(0).select("*", code_ratio(), lift)
+    counted = groups.join(output, "label", "left").drop("label").fillna(0)
+    return counted.select("*", code_ratio(), lift)
 
 
 def _paper_labels(network: Authorship, labels: DataFrame) -> DataFrame:

@@ -33,13 +33,18 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def paper_components(links: DataFrame) -> DataFrame:
-    """Papers that shared repositories connect, each under the least paper_url of its component."""
-    pairs = materialize(named_links(links).select("paper_url", "name").distinct())
-    anchors = pairs.groupBy("paper_url").agg(F.min("name").alias("anchor"))
-    edges = skew_join(pairs, anchors, "paper_url").select("name", "anchor").toDF("a", "b")
-    roots = component_roots(edges).withColumnRenamed("node", "name")
-    rooted = skew_join(pairs, roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
-    rooted = materialize(rooted)
+    """Papers that shared repositories connect, each under the least paper_url of its component.
+
+    Each paper is represented by its most linked repository, its anchor. The graph to contract
+    then has edges only for the few papers with a second repository that others link too.
+    """
+    pairs = named_links(links).select("paper_url", "name").distinct()
+    pairs = materialize(skew_join(pairs, pairs.groupBy("name").count(), "name"))
+    most_linked = F.max(F.struct("count", "name"))["name"].alias("anchor")
+    anchored = skew_join(pairs, pairs.groupBy("paper_url").agg(most_linked), "paper_url")
+    edges = anchored.where("count > 1").select("name", "anchor").toDF("a", "b")
+    rooted = skew_join(anchored, component_roots(edges).toDF("anchor", "root"), "anchor", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "anchor")).drop("anchor"))
     components = rooted.groupBy("root").agg(
         F.min("paper_url").alias("component"),
         F.count_distinct("paper_url").alias("paper_count"),

@@ -1,9 +1,10 @@
 """PageRank over distinct co-authors, without an edge for every pair of an author list.
 
 An author's neighbours are everyone on their *home* paper, the one with the most authors, plus
-the *outsiders*: co-authors from their other papers who are not on it. What flows in from the home
-paper is one sum that all its residents share, so a list of n authors costs n rows, and further
-papers of the same large team cost only their differences from it.
+the *outsiders*: co-authors from their other papers who are not on it. A score is accordingly kept
+in two accounts. That of the home paper is fed by all its authors and shared by all its residents;
+the author's own is fed by their outsiders, and takes back what they paid into the shared one. So a
+list of n authors costs n rows, and further papers of a large team only their differences from it.
 """
 
 from __future__ import annotations
@@ -23,26 +24,20 @@ def coauthor_pagerank(papers: DataFrame, iterations: int = 20, damping: float =
     network = Authorship.of(papers)
     outsiders = materialize(_outsiders(network.seats))
     authors = materialize(_with_coauthor_count(network.authors, outsiders))
-    feeds = materialize(_feeds(network.seats, outsiders, authors))
-    channels = F.explode(F.array("person", _channel_of("home"))).alias("channel")
-    listeners = authors.select("person", channels)
+    transfers = materialize(_transfers(network.seats, outsiders, authors))
 
     even_share = 1 / max(network.author_count, 1)
-    scores = authors.select("person", F.lit(even_share).alias("score"))
+    restart = F.when(F.col("account") >= 0, (1 - damping) * even_share).otherwise(0.0)
+    balance = (restart + damping * F.sum(F.col("weight") * F.col("balance"))).alias("balance")
+    accounts = authors.select("person", F.lit(even_share)).toDF("account", "balance")
     for iteration in range(1, iterations + 1):
-        flows = (
-            skew_join(feeds, scores, "person")
-            .groupBy("channel")
-            .agg(F.sum(F.col("weight") * F.col("score")).alias("flow"))
-        )
-        scores = (
-            skew_join(listeners, flows, "channel")
-            .groupBy("person")
-            .agg(((1 - damping) * even_share + damping * F.sum("flow")).alias("score"))
-        )
+        # A merge join lets the iterations between two writes share one shuffle of the transfers.
+        payers = accounts.withColumnRenamed("account", "payer").hint("merge")
+        accounts = skew_join(transfers, payers, "payer").groupBy("account").agg(balance)
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return authors.join(scores, "person").select("author", "coauthor_count", "score")
+            accounts = materialize(accounts)
+    held = skew_join(authors.withColumn("account", _each_account()), accounts, "account")
+    return held.groupBy("author", "coauthor_count").agg(F.sum("balance").alias("score"))
 
 
 def _outsiders(seats: DataFrame) -> DataFrame:
@@ -60,23 +55,23 @@ def _with_coauthor_count(authors: DataFrame, outsiders: DataFrame) -> DataFrame:
     return counted.select("author", "person", "home", coauthors)
 
 
-def _feeds(seats: DataFrame, outsiders: DataFrame, authors: DataFrame) -> DataFrame:
-    """The share of each person's score that goes into each channel.
-
-    A person listens to two channels. Their home paper's is fed by all its authors. Their own is
-    fed by their outsiders, and takes their own contribution to the home paper out again.
-    """
+def _transfers(seats: DataFrame, outsiders: DataFrame, authors: DataFrame) -> DataFrame:
+    """The share (weight) of a payer's balance that an iteration moves into an account."""
     homes = authors.select(F.col("home").alias("paper")).distinct()
     to_homes = skew_join(seats, homes, "paper", "left_semi").select(
-        "person", _channel_of("paper").alias("channel"), F.lit(1).alias("sign")
+        "person", _shared_account("paper").alias("account"), F.lit(1).alias("sign")
     )
     to_people = outsiders.select("other", "person", F.lit(1))
-    from_self = authors.select("person", "person", F.lit(-1))
-    feeds = skew_join(to_homes.union(to_people).union(from_self), authors, "person")
-    weight = (F.col("sign") / F.col("coauthor_count")).alias("weight")
-    return feeds.select("person", "channel", weight)
+    taken_back = authors.select("person", "person", F.lit(-1))
+    payments = skew_join(to_homes.union(to_people).union(taken_back), authors, "person")
+    weight = F.sum(F.col("sign") / F.col("coauthor_count")).alias("weight")
+    return payments.withColumn("payer", _each_account()).groupBy("payer", "account").agg(weight)
+
+
+def _each_account() -> Column:
+    return F.explode(F.array("person", _shared_account("home")))
 
 
-def _channel_of(paper: str) -> Column:
-    """Negative, so that it differs from every person's channel, which is their id."""
+def _shared_account(paper: str) -> Column:
+    """Negative, so that it differs from every person's own account, which is their id."""
     return -1 - F.col(paper)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.joins import skew_join
+from scholarlake.operators.joins import prefilter, skew_join
 from scholarlake.operators.links import links_of
+from scholarlake.operators.manifests import PyprojectMode, preferred_manifests
 from scholarlake.sources.archive import DayRange
 
 
@@ -19,13 +20,26 @@ def candidate_links(papers: DataFrame, links: DataFrame, dates: DayRange) -> Dat
 
 def without_stored_repos(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the candidates whose repo_url already has dependencies, under whichever paper."""
-    return skew_join(candidates, stored.select("repo_url").distinct(), "repo_url", "left_anti")
+    known = stored.select("repo_url").distinct()
+    return skew_join(candidates, known, "repo_url", "left_anti")
 
 
-def dependency_rows(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
-    """One row, with its ``copies``, per candidate and entry of its `preferred_manifests` row."""
-    matched = skew_join(candidates, _by_root(manifests), "root_url")
-    return matched.select("paper_url", "repo_url", F.explode("entries").alias("repo_dep"), "copies")
+def with_entries(
+    candidates: DataFrame, files: DataFrame, mode: PyprojectMode = PyprojectMode.SECTIONS
+) -> DataFrame:
+    """The candidates that have a manifest, with its ``entries`` in place of their root_url.
+
+    Files that no candidate asks for, which on a daily run is nearly all, are not even decoded.
+    Candidates are read twice, so pass stored ones.
+    """
+    wanted = prefilter(files, candidates.select(F.col("root_url").alias("repo_url")), "repo_url")
+    manifests = _by_root(preferred_manifests(wanted, mode)).drop("path")
+    return skew_join(candidates, manifests, "root_url").drop("root_url")
+
+
+def dependency_rows(matched: DataFrame) -> DataFrame:
+    """One row per row of `with_entries` and entry, which it holds as repo_dep."""
+    return matched.withColumn("repo_dep", F.explode("entries")).drop("entries")
 
 
 def pending_links(candidates: DataFrame, manifests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import is_bot
-from scholarlake.operators.joins import lookup_join
+from scholarlake.operators.joins import lookup_join, prefilter
 
 # Event types, as the archive spells them.
 PUSH = "PushEvent"
@@ -31,20 +31,17 @@ def by_people(events: DataFrame) -> DataFrame:
     return events.where(F.col("actor_id").isNotNull() & ~is_bot(F.col("login")))
 
 
-def on_repos(events: DataFrame, repos: DataFrame) -> DataFrame:
-    """The events of the repositories that ``repos`` names."""
-    return lookup_join(events, repos.select("name"), "name", "left_semi")
+def push_totals(events: DataFrame, repos: DataFrame, *periods: Column) -> DataFrame:
+    """The push_count, without repeats, and last_push_at per name and any further periods.
 
-
-def distinct_pushes(events: DataFrame, repos: DataFrame) -> DataFrame:
-    """Each push to the given repositories once, spread over tasks by event and not by name."""
-    return on_repos(push_rows(events), repos).select(*EVENT_KEY).distinct()
-
-
-def push_counts(events: DataFrame, repos: DataFrame, period: Column) -> DataFrame:
-    """Distinct pushes per name and period: even the busiest name has one row per period."""
-    counted = F.count("*").alias("push_count")
-    return distinct_pushes(events, repos).groupBy("name", period).agg(counted)
+    ``repos`` has one row per wanted name, whose other columns are kept. Pushes are spread over
+    tasks by event and counted before the join, so the busiest name brings it one row per period.
+    """
+    pushes = prefilter(push_rows(events), repos, "name").select(*EVENT_KEY).distinct()
+    totals = pushes.groupBy("name", *periods).agg(
+        F.count("*").alias("push_count"), F.max("created_at").alias("last_push_at")
+    )
+    return totals.join(repos, "name")
 
 
 def tracked_pushes(events: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -43,46 +43,43 @@ def frequent_itemsets(
     chunks = _chunks(weighted.where(F.size("items") > 1))
     if max_size > 2:
         chunks = materialize(chunks)
-    growing = _advance(chunks, F.slice("rest", 1, _HEADS_PER_CHUNK))
-    found = []
+    prefix, found = ["item_1"], []
+    growing = _advance(chunks, F.slice("rest", 1, _HEADS_PER_CHUNK), prefix)
     for size in range(2, max_size + 1):
         frequent = (
-            growing.select("prefix", F.explode("rest").alias("item"), "weight")
-            .groupBy("prefix", "item")
+            growing.select(*prefix, F.explode("rest").alias("item"), "weight")
+            .groupBy(*prefix, "item")
             .agg(F.sum("weight").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
+        items = F.sort_array(F.array(*prefix, "item")).alias("items")
         if size < max_size:
             frequent = materialize(frequent)
-            growing = _advance(_keep_frequent(growing, frequent), F.col("rest"))
-        found.append(frequent)
-    items = F.sort_array(F.array_append("prefix", F.col("item"))).alias("items")
-    return reduce(DataFrame.unionByName, found).select(items, "baskets")
+            growing = _keep_frequent(growing, frequent, prefix)
+            prefix = [*prefix, f"item_{size}"]
+            growing = _advance(growing, F.col("rest"), prefix)
+        found.append(frequent.select(items, "baskets"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _chunks(baskets: DataFrame) -> DataFrame:
     """Deal a long basket out as several suffixes, each responsible for its first few items."""
     start = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(_HEADS_PER_CHUNK)))
-    suffixes = baskets.withColumn("start", start).select(
-        F.slice("items", 1, 0).alias("prefix"),
-        F.slice("items", F.col("start"), F.size("items")).alias("rest"),
-        "weight",
-    )
+    rest = F.slice("items", F.col("start"), F.size("items")).alias("rest")
+    suffixes = baskets.withColumn("start", start).select(rest, "weight")
     return suffixes.repartition(shuffle_partitions(baskets.sparkSession))
 
 
-def _advance(growing: DataFrame, heads: Column) -> DataFrame:
-    """Move each head into the prefix, leaving the items after it as possible extensions."""
-    return growing.select("*", F.posexplode(heads).alias("index", "head")).select(
-        F.array_append("prefix", F.col("head")).alias("prefix"),
-        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-        "weight",
-    )
+def _advance(growing: DataFrame, heads: Column, prefix: list[str]) -> DataFrame:
+    """Make each head the last prefix column, leaving the items after it as possible extensions."""
+    rest = F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+    headed = growing.select("*", F.posexplode(heads).alias("index", prefix[-1]))
+    return headed.select(*prefix, rest, "weight")
 
 
-def _keep_frequent(growing: DataFrame, frequent: DataFrame) -> DataFrame:
+def _keep_frequent(growing: DataFrame, frequent: DataFrame, prefix: list[str]) -> DataFrame:
     """A prefix has at most as many extensions as there are frequent items."""
-    extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+    extensions = frequent.groupBy(prefix).agg(F.collect_list("item").alias("extensions"))
     rest = F.array_intersect("rest", "extensions").alias("rest")
     extendable = growing.where(F.size("rest") > 1)
-    return skew_join(extendable, extensions, "prefix").select("prefix", rest, "weight")
+    return skew_join(extendable, extensions, prefix).select(*prefix, rest, "weight")

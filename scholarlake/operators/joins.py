@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.session import shuffle_partitions
+from scholarlake.settings import Settings
+from scholarlake.sources.scratch import materialize_measured
 
 _KEY_HASH = "_key_hash"
-_LIMIT_SETTING = "spark.scholarlake.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_FILTER_WORDS = 2**20
+_FILTER_BITS_PER_KEY = 3
 
 
 def skew_join(
@@ -32,24 +35,38 @@ def skew_join(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Drop most of the facts whose key is not among the keys, without shuffling them.
+
+    The keys are folded into a Bloom filter of 2^20 words, so the broadcast never has more than
+    that many rows of two numbers, however many keys there are. Every matching fact is kept, and
+    so are some others (one in twenty at ten million keys): an exact join has to follow, best
+    after the facts have been aggregated.
+    """
+    key_hash, has_key = F.xxhash64(on), F.col(on).isNotNull()
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    positions = [F.shiftright(key_hash, 32 + 6 * n) for n in range(_FILTER_BITS_PER_KEY)]
+    bits = reduce(lambda one, other: one.bitwiseOR(other), map(_single_bit, positions))
+    words = keys.where(has_key).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.where(has_key).join(F.broadcast(words), may_match, "left_semi")
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join a large table to a much smaller, derived one, without shuffling it if possible.
+    """Join facts that cannot be aggregated first to a much smaller, derived table.
 
     Spark learns the size of a derived table only when the large side's shuffle is already
-    running, so the lookup is measured first. It is broadcast if it is within
-    ``spark.scholarlake.broadcastLimitBytes``; beyond that this is a `skew_join`.
+    running, so the lookup is stored and measured first. It is broadcast if it is within the
+    `Settings` limit; beyond that this is a `skew_join`.
     """
-    if _fits_broadcast(lookup):
+    lookup, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
+    if size <= Settings.of(lookup.sparkSession).broadcast_limit_bytes:
         return facts.join(F.broadcast(lookup), on, how)
+    if how in ("inner", "left_semi"):
+        facts = prefilter(facts, lookup, on)
     return skew_join(facts, lookup, on, how)
 
 
-def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Drop the facts that a later join with these keys would drop, if that takes no shuffle."""
-    keys = keys.select(on)
-    return facts.join(F.broadcast(keys), on, "left_semi") if _fits_broadcast(keys) else facts
-
-
 def block_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 512) -> DataFrame:
     """A many-to-many inner join that shares out the result of a key that is hot on both sides.
 
@@ -63,34 +80,33 @@ def block_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 512
         F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("_columns"),
     )
     grid = grid.where("_rows > 0 AND _columns > 0")
-    cell = [on, "_row", "_column"]
+    # One plain column, which the optimizer cannot rewrite into a key that needs another shuffle.
+    cell = F.concat_ws(":", F.col(on).cast("string"), "_row", "_column").alias("_cell")
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
             skew_join(side, grid, on)
-            .select(
-                *side.columns,
-                F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-            )
-            .repartition(shuffle_partitions(side.sparkSession), *cell)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*side.columns, cell)
+            .repartition(shuffle_partitions(side.sparkSession), "_cell")
         )
 
     cells = placed(left, "_row", "_column").hint("merge")
-    return cells.join(placed(right, "_column", "_row"), cell).drop("_row", "_column")
+    return cells.join(placed(right, "_column", "_row").drop(on), "_cell").drop("_cell")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return _size_in_bytes(rows) <= int(limit)
+def _single_bit(position: Column) -> Column:
+    """A 64-bit word with one bit set; a shift heeds only the lowest six bits of the position."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The in-memory size of a table of text and fixed-width columns."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
+def _row_bytes(rows: DataFrame) -> Column:
+    """The in-memory size of a row of text and fixed-width columns."""
+    size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if "<" in data_type:
             raise TypeError(f"cannot bound the size of nested column {name}")
         if data_type in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+    return size

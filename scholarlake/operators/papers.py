@@ -19,6 +19,13 @@ def publication_days(papers: DataFrame) -> DataFrame:
     return papers.groupBy("paper_url").agg(F.min("date").alias("date"))
 
 
+def fullest_listings(papers: DataFrame, *columns: str) -> DataFrame:
+    """One row per paper: its earliest date, and columns of its row with the longest abstract."""
+    fullest = F.max(F.struct(F.octet_length("abstract"), *columns)).alias("fullest")
+    listings = papers.groupBy("paper_url").agg(F.min("date").alias("date"), fullest)
+    return listings.select("paper_url", "date", *[f"fullest.{name}" for name in columns])
+
+
 def paper_tasks(papers: DataFrame, *extra: Column | str) -> DataFrame:
     """Distinct rows of paper_url, any extra columns and task, trimmed and in lower case."""
     listed = papers.select("paper_url", *extra, F.explode("tasks").alias("task"))

@@ -35,7 +35,8 @@ def stage_pushes(
     warehouse: Warehouse, archive: str, run_day: date, *, backfill: bool = False
 ) -> Load:
     """Replace repo_activity with all pushes filed on the run day, or in its year up to it."""
-    events = read_events(warehouse.spark, archive, _archive_days(run_day, backfill))
+    days = DayRange.year_to(run_day) if backfill else DayRange.single(run_day)
+    events = read_events(warehouse.spark, archive, days)
     return load_accepted(warehouse, REPO_ACTIVITY, push_rows(events))
 
 
@@ -54,12 +55,15 @@ def refresh_activity(
 ) -> ActivityRun:
     """Replace paper_repo_activity: with the year so far at first, later with the run day alone.
 
-    The archive is filtered and joined in one pass, so no staging table is needed.
+    Running the first day again loads the year again, so a flow that stopped after this step does
+    not lose it. The archive is filtered and joined in one pass, without a staging table.
     """
-    days = _archive_days(run_day, backfill=not warehouse.is_loaded(PAPER_REPO_ACTIVITY))
+    table, days = PAPER_REPO_ACTIVITY, DayRange.year_to(run_day)
+    if warehouse.is_loaded(table) and warehouse.describe(table)["covers"] != str(days):
+        days = DayRange.single(run_day)
     pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked_repos())
-    stored = warehouse.replace(PAPER_REPO_ACTIVITY, expand_copies(pushes))
-    log.info("%s: stored %d rows for %s to %s", PAPER_REPO_ACTIVITY.name, stored, *days)
+    stored = warehouse.replace(table, expand_copies(pushes), covers=str(days))
+    log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)
 
 
@@ -71,9 +75,5 @@ def merge_activity(
     pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked_repos())
     rows = expand_copies(pushes, table.partition_by, len(days.days()))
     stored = warehouse.replace_partitions(table, rows, days.days())
-    log.info("%s: stored %d rows for %s to %s", table.name, stored, *days)
+    log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)
-
-
-def _archive_days(run_day: date, backfill: bool) -> DayRange:
-    return DayRange.year_to(run_day) if backfill else DayRange.single(run_day)

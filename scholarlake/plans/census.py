@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.sources.tables import PAPER, PAPER_REPO, PAPER_REPO_ACTIVITY, PAPER_REPO_DEPS, Table
+from scholarlake.sources.tables import (
+    PAPER,
+    PAPER_REPO,
+    PAPER_REPO_ACTIVITY,
+    PAPER_REPO_DEPS,
+    Table,
+)
 from scholarlake.sources.warehouse import Warehouse
 
 _ENTITY_COLUMNS = {
@@ -40,6 +46,16 @@ def table_census(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def dependency_census(warehouse: Warehouse) -> DataFrame:
+    """The distinct papers, distinct dependencies and rows that each stored repository has."""
+    repos = warehouse.read(PAPER_REPO_DEPS).groupBy("repo_url")
+    return repos.agg(
+        F.count_distinct("paper_url").alias("paper_count"),
+        F.count_distinct("repo_dep").alias("dep_count"),
+        F.count("*").alias("row_count"),
+    )
+
+
 def _rows_per_entity(warehouse: Warehouse, table: Table) -> DataFrame:
     entity = F.col(_ENTITY_COLUMNS[table]).alias("entity")
     return warehouse.read(table).groupBy(entity).agg(F.count("*").alias("row_count"))

@@ -7,20 +7,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.operators.copies import expand_copies
 from scholarlake.operators.dependencies import (
     candidate_links,
     dependency_rows,
+    with_entries,
     without_stored_repos,
 )
-from scholarlake.operators.joins import prefilter
-from scholarlake.operators.manifests import PyprojectMode, preferred_manifests
+from scholarlake.operators.manifests import PyprojectMode
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.catalogue import Catalogue
-from scholarlake.sources.scratch import staged
+from scholarlake.sources.scratch import staged_measured
 from scholarlake.sources.tables import PAPER_REPO_DEPS
 from scholarlake.sources.warehouse import Warehouse
 
@@ -29,9 +29,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DependencyRun:
+    """What a run looked at and stored; ``parts`` are the partitions that hold its rows."""
+
     dates: DayRange
     candidates: int
     appended_rows: int
+    parts: range
 
 
 def append_dependencies(
@@ -42,35 +45,35 @@ def append_dependencies(
     *,
     mode: PyprojectMode = PyprojectMode.SECTIONS,
     commits: int = 1,
-    after_commit: Callable[[int], None] | None = None,
+    after_commit: Callable[[int], None] = lambda appended_rows: None,
 ) -> DependencyRun:
     """Append to paper_repo_deps for the papers dated in a range, skipping stored repositories.
 
-    Running again, or over a wider range, therefore never doubles rows. A long backfill can be
-    divided into several ``commits`` of whole repositories, so that a stop loses only the current
-    one; ``after_commit`` is told the number of rows appended so far.
+    Running again, or over a wider range, therefore never doubles rows. Each commit adds a new
+    partition, which appears as a whole, so a repository is stored for all its candidates or for
+    none. A long backfill can be divided into several ``commits``, so that a stop loses only the
+    current one; ``after_commit`` is told the number of rows appended so far.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
     candidates = candidate_links(catalogue.papers, catalogue.links, dates)
-    if not warehouse.create(PAPER_REPO_DEPS):
+    warehouse.create(PAPER_REPO_DEPS)
+    stored_parts = [int(part) for part in warehouse.partitions(PAPER_REPO_DEPS)]
+    if stored_parts:
         candidates = without_stored_repos(candidates, warehouse.read(PAPER_REPO_DEPS))
-    appended = 0
-    with staged(candidates) as candidates:
-        candidate_count = candidates.agg(F.sum("copies")).first()[0] or 0
-        log.info("%d candidate links for papers dated %s to %s", candidate_count, *dates)
-        for commit in range(commits):
-            rows = _extract(
-                candidates.where(_belongs_to(commit, commits, "root_url")),
-                files.where(_belongs_to(commit, commits, "repo_url")),
-                mode,
-            )
-            is_last = commit == commits - 1
-            appended += warehouse.append(PAPER_REPO_DEPS, rows, completes_load=is_last)
+    first_part = max(stored_parts, default=0) + 1
+    parts, appended = range(first_part, first_part + commits), 0
+    with staged_measured(candidates, F.zeroifnull(F.sum("copies"))) as (candidates, total):
+        log.info("%d candidate links for papers dated %s", total, dates)
+        for commit, part in enumerate(parts):
+            share = candidates.where(F.pmod(F.xxhash64("root_url"), F.lit(commits)) == commit)
+            rows = dependency_rows(expand_copies(with_entries(share, files, mode)))
+            rows = rows.withColumn(PAPER_REPO_DEPS.partition_by, F.lit(part))
+            appended += warehouse.replace_partitions(PAPER_REPO_DEPS, rows)
             log.info("commit %d of %d: %d rows appended so far", commit + 1, commits, appended)
-            if after_commit:
-                after_commit(appended)
-    return DependencyRun(dates, candidate_count, appended)
+            after_commit(appended)
+    warehouse.mark_loaded(PAPER_REPO_DEPS, covers=str(dates))
+    return DependencyRun(dates, total, appended, parts)
 
 
 def update_dependencies(
@@ -83,16 +86,3 @@ def update_dependencies(
     """The daily run: all tracked papers until a run has finished, then only the run day's."""
     first = run_day if warehouse.is_loaded(PAPER_REPO_DEPS) else catalogue.tracked_since
     return append_dependencies(warehouse, catalogue, files, DayRange(first, run_day), mode=mode)
-
-
-def _extract(candidates: DataFrame, files: DataFrame, mode: PyprojectMode) -> DataFrame:
-    """With few candidates, as on a daily run, only their own files are decoded."""
-    wanted = candidates.select(F.col("root_url").alias("repo_url")).distinct()
-    manifests = preferred_manifests(prefilter(files, wanted, "repo_url"), mode)
-    return expand_copies(dependency_rows(candidates, manifests))
-
-
-def _belongs_to(commit: int, commits: int, root_url: str) -> Column:
-    if commits == 1:
-        return F.lit(True)
-    return F.pmod(F.xxhash64(root_url), F.lit(commits)) == commit

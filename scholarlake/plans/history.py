@@ -24,7 +24,7 @@ from scholarlake.sources.tables import (
 )
 from scholarlake.sources.warehouse import Warehouse
 
-_AS_OF = Field("as_of", "date", "Day of the dump that produced this version.", required=True)
+_AS_OF = Field("as_of", "date", "Day of the dump that produced this version.", internal=True)
 
 PAPER_STATE = Table(
     "paper_state",
@@ -59,7 +59,7 @@ LINK_HISTORY = Table(
 def version_at(warehouse: Warehouse, table: Table, day: date = date.max) -> DataFrame:
     """The table as the last merge on or before a day left it; empty if there was none."""
     days = [stored for stored in warehouse.partitions(table) if date.fromisoformat(stored) <= day]
-    return warehouse.read_partitions(table, sorted(days)[-1:]).drop("as_of")
+    return warehouse.read_partitions(table, sorted(days)[-1:])
 
 
 def merge_papers(warehouse: Warehouse, papers: DataFrame, day: date) -> int:

@@ -4,32 +4,27 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from scholarlake.operators.papers import with_typed_date
 from scholarlake.plans.loading import Load, load_accepted
 from scholarlake.session import concurrently
-from scholarlake.sources.dumps import read_link_dump, read_paper_dump
-from scholarlake.sources.scratch import staged
-from scholarlake.sources.tables import PAPER, PAPER_REPO, Table
+from scholarlake.sources.dumps import LINK_DUMP_SCHEMA, PAPER_LISTING_SCHEMA, parsed_dump
+from scholarlake.sources.tables import PAPER, PAPER_REPO
 from scholarlake.sources.warehouse import Warehouse
 
 
 def ingest_papers(warehouse: Warehouse, dump_dir: str) -> Load:
-    return _ingest(warehouse, PAPER, with_typed_date(read_paper_dump(warehouse.spark, dump_dir)))
+    """Replace table paper with ``papers*.gz``, or with the gzip parts in a ``papers*`` folder."""
+    with parsed_dump(warehouse.spark, f"{dump_dir}/papers*", PAPER_LISTING_SCHEMA) as rows:
+        return load_accepted(warehouse, PAPER, with_typed_date(rows))
 
 
 def ingest_links(warehouse: Warehouse, dump_dir: str) -> Load:
-    return _ingest(warehouse, PAPER_REPO, read_link_dump(warehouse.spark, dump_dir))
+    """Replace paper_repo with ``links*.gz``, or with the gzip parts in a ``links*`` folder."""
+    with parsed_dump(warehouse.spark, f"{dump_dir}/links*", LINK_DUMP_SCHEMA) as rows:
+        return load_accepted(warehouse, PAPER_REPO, rows)
 
 
 def ingest_dumps(warehouse: Warehouse, dump_dir: str) -> list[Load]:
-    """Load both dumps side by side, since a few gzip files cannot keep a cluster busy."""
+    """Load both dumps side by side, since unpacking a few gzip files leaves a cluster idle."""
     jobs = [partial(job, warehouse, dump_dir) for job in (ingest_papers, ingest_links)]
     return concurrently(warehouse.spark, jobs)
-
-
-def _ingest(warehouse: Warehouse, table: Table, dump: DataFrame) -> Load:
-    """Parse the dump once, into staging, so that a broken one fails before the table is touched."""
-    with staged(dump.select(table.columns)) as rows:
-        return load_accepted(warehouse, table, rows)

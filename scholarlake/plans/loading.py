@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scholarlake.operators.checks import NullCheck, check_required
+from scholarlake.session import concurrently
 from scholarlake.sources.tables import Table
 from scholarlake.sources.warehouse import Warehouse
 
@@ -27,10 +29,13 @@ class Load:
 
 
 def load_accepted(warehouse: Warehouse, table: Table, rows: DataFrame) -> Load:
-    """Set incomplete rows aside in ``rejected/<table>``, then replace the table with the rest."""
+    """Set incomplete rows aside in ``rejected/<table>``, and replace the table with the rest."""
     created = warehouse.create(table)
-    rejected = warehouse.replace(table.rejects, rows.where(~table.accepts()).hint("rebalance"))
-    stored = warehouse.replace(table, rows.where(table.accepts()))
+    writes = [
+        partial(warehouse.replace, table.rejects, rows.where(~table.accepts()).hint("rebalance")),
+        partial(warehouse.replace, table, rows.where(table.accepts())),
+    ]
+    rejected, stored = concurrently(warehouse.spark, writes)
     log.info("%s: stored %d rows, rejected %d", table.name, stored, rejected)
     return Load(table.name, created, stored, rejected)
 

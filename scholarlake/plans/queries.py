@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.operators.copies import expand_copies
-from scholarlake.operators.dependencies import without_stored_repos
 from scholarlake.operators.events import named_push_rows, push_rows, tracked_pushes
 from scholarlake.operators.papers import with_typed_date
 from scholarlake.plans import activity, dependencies, history
+from scholarlake.plans.census import dependency_census
 from scholarlake.plans.loading import load_all_or_nothing
 from scholarlake.session import concurrently
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
-from scholarlake.sources.scratch import materialize
 from scholarlake.sources.tables import (
     PAPER,
     PAPER_REPO,
@@ -76,11 +76,24 @@ def deps_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
     earlier, files = lake.previous(), lake.repo_files()
     dependencies.update_dependencies(warehouse, earlier.catalogue(), files, earlier.day)
-    known_before = materialize(warehouse.read(PAPER_REPO_DEPS).select("repo_url").distinct())
     up_to_today = DayRange(lake.settings.tracked_since, lake.day + timedelta(days=1))
-    dependencies.append_dependencies(warehouse, lake.catalogue(), files, up_to_today)
-    appended = without_stored_repos(warehouse.read(PAPER_REPO_DEPS), known_before)
-    return appended.select(PAPER_REPO_DEPS.columns)
+    run = dependencies.append_dependencies(warehouse, lake.catalogue(), files, up_to_today)
+    return warehouse.read_partitions(PAPER_REPO_DEPS, run.parts)
+
+
+def deps_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each repository has in paper_repo_deps after a backfill was stopped and resumed."""
+
+    def stop_once_rows_are_stored(appended_rows: int) -> None:
+        if appended_rows:
+            raise InterruptedError
+
+    lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
+    job = (warehouse, lake.catalogue(), lake.repo_files(), lake.tracked_dates())
+    with suppress(InterruptedError):
+        dependencies.append_dependencies(*job, commits=2, after_commit=stop_once_rows_are_stored)
+    dependencies.append_dependencies(*job)
+    return dependency_census(warehouse)
 
 
 def push_events_write_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +18,28 @@ from scholarlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class BuiltReport(NamedTuple):
-    model: str
+@dataclass(frozen=True)
+class BuiltReport:
+    """A stored report; ``failures`` counts repeated keys, and is None if it has no such test."""
+
+    report: Report
     row_count: int
-    count_total: int
-    tested_column: str | None
     failures: int | None
 
 
-def publish_report(warehouse: Warehouse, report: Report, *inputs: DataFrame) -> int | None:
-    """Replace a report's table and test the stored rows; returns 0, or None if it has no test.
+def publish_report(warehouse: Warehouse, report: Report, rows: DataFrame) -> BuiltReport:
+    """Replace a report's table and test the stored rows.
 
     Raises `DataTestError` if a value of its unique column is stored more than once.
     """
-    row_count = warehouse.replace(report.table, report.model(*inputs))
-    log.info("%s: stored %d rows", report.table.name, row_count)
-    if report.unique_column is None:
-        return None
-    failures = repeated_keys(warehouse.read(report.table), F.col(report.unique_column)).count()
+    table, failures = report.table, None
+    row_count = warehouse.replace(table, rows)
+    log.info("%s: stored %d rows", table.name, row_count)
+    if report.unique_column:
+        failures = repeated_keys(warehouse.read(table), F.col(report.unique_column)).count()
     if failures:
-        raise DataTestError(f"{report.table.name}: {failures} repeated {report.unique_column}")
-    return failures
+        raise DataTestError(f"{table.name}: {failures} repeated {report.unique_column}")
+    return BuiltReport(report, row_count, failures)
 
 
 def build_reports(
@@ -48,7 +49,10 @@ def build_reports(
 
     With a ``database``, each is also registered under that name for Spark SQL.
     """
-    jobs = [partial(_build, warehouse, report) for report in reports]
+    jobs = [
+        partial(publish_report, warehouse, report, report.rows_from(warehouse))
+        for report in reports
+    ]
     built = concurrently(warehouse.spark, jobs)
     if database:
         for report in reports:
@@ -56,8 +60,16 @@ def build_reports(
     return built
 
 
-def _build(warehouse: Warehouse, report: Report) -> BuiltReport:
-    failures = publish_report(warehouse, report, *map(warehouse.read, report.inputs))
-    stored = warehouse.read(report.table)
-    row_count, total = stored.agg(F.count("*"), F.sum(report.count_column)).first()
-    return BuiltReport(report.table.name, row_count, total or 0, report.unique_column, failures)
+def build_summary(warehouse: Warehouse, built: Sequence[BuiltReport]) -> DataFrame:
+    """One row per report: its stored rows, the total of its counts, and how its test ended."""
+    summaries = [
+        warehouse.read(each.report.table).agg(
+            F.lit(each.report.table.name).alias("model"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(each.report.count_column)).alias("count_total"),
+            F.lit(each.report.unique_column).cast("string").alias("tested_column"),
+            F.lit(each.failures).cast("bigint").alias("failures"),
+        )
+        for each in built
+    ]
+    return reduce(DataFrame.unionByName, summaries)

@@ -17,6 +17,7 @@ from scholarlake.sources.tables import (
     Field,
     Table,
 )
+from scholarlake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,9 @@ class Report:
     unique_column: str | None = None
     largest_first: bool = True
 
+    def rows_from(self, warehouse: Warehouse) -> DataFrame:
+        return self.model(*map(warehouse.read, self.inputs))
+
     def ordered(self, rows: DataFrame) -> DataFrame:
         """Rows in the order the report is read in; a stored table has none."""
         leading = [F.desc(self.count_column)] if self.largest_first else []
@@ -104,7 +108,7 @@ DL_FRAMEWORK_COUNTS = Report(
         "How the main deep-learning frameworks compare in the code of tracked papers.",
         (
             Field("dl_framework", "string", "The framework's package name."),
-            Field("repo_count", "bigint", "Manifest entries, each once per link to the repository."),
+            Field("repo_count", "bigint", "Manifest entries naming it, each once per link."),
         ),
     ),
     models.dl_framework_counts,

@@ -1,7 +1,7 @@
 """What each report computes from the core tables.
 
-The models of the dependency and activity tables also accept rows that still carry ``copies``,
-which gives the same report without ever expanding them.
+The models of the dependency table also accept rows that still carry ``copies``, which gives the
+same report without ever expanding them.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def dl_framework_counts(dependencies: DataFrame) -> DataFrame:
 def repo_actions(activity: DataFrame) -> DataFrame:
     push_month = utc_midnight(utc_month("created_at")).alias("push_month")
     groups = activity.groupBy(push_month, F.col("name").alias("repo"))
-    return groups.agg(_row_count(activity).alias("push_count"))
+    return groups.agg(F.count("*").alias("push_count"))
 
 
 def _row_count(rows: DataFrame) -> Column:

@@ -5,55 +5,64 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarlake.operators.dependencies import candidate_links, dependency_rows
-from scholarlake.operators.events import tracked_pushes
-from scholarlake.operators.manifests import preferred_manifests
+from scholarlake.operators.dependencies import candidate_links, dependency_rows, with_entries
+from scholarlake.operators.events import push_rows
+from scholarlake.operators.joins import prefilter
 from scholarlake.plans.activity import refresh_activity
 from scholarlake.plans.dependencies import update_dependencies
 from scholarlake.reports import definitions, models
-from scholarlake.reports.build import build_reports, publish_report
+from scholarlake.reports.build import build_reports, build_summary, publish_report
 from scholarlake.session import concurrently
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
+from scholarlake.sources.scratch import materialize
 from scholarlake.sources.tables import PAPER, PAPER_REPO
 from scholarlake.sources.warehouse import Warehouse
 
 
 def by_conference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of catalogue entries per conference proceeding."""
-    return _published(spark, definitions.BY_CONFERENCE, Lake(spark, data_dir).papers())
+    rows = models.by_conference(Lake(spark, data_dir).papers())
+    return _published(definitions.BY_CONFERENCE, rows)
 
 
 def monthly_paper_with_repo_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many papers appeared and what share of them links a repository."""
     lake = Lake(spark, data_dir)
-    return _published(spark, definitions.MONTHLY_PAPER_WITH_REPO_RATIO, lake.papers(), lake.links())
+    rows = models.monthly_paper_with_repo_ratio(lake.papers(), lake.links())
+    return _published(definitions.MONTHLY_PAPER_WITH_REPO_RATIO, rows)
 
 
 def top_github_paper_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of papers for which each repository owner provides code."""
-    return _published(spark, definitions.TOP_GITHUB_PAPER_PUBLISHERS, Lake(spark, data_dir).links())
+    rows = models.top_github_paper_publishers(Lake(spark, data_dir).links())
+    return _published(definitions.TOP_GITHUB_PAPER_PUBLISHERS, rows)
 
 
 def top_libs_in_research(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dependency occurs in the repositories of tracked papers."""
-    return _published(spark, definitions.TOP_LIBS_IN_RESEARCH, _dependencies(Lake(spark, data_dir)))
+    rows = models.top_libs_in_research(_dependencies(Lake(spark, data_dir)))
+    return _published(definitions.TOP_LIBS_IN_RESEARCH, rows)
 
 
 def dl_framework_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each deep-learning framework occurs in the repositories of tracked papers."""
-    return _published(spark, definitions.DL_FRAMEWORK_COUNTS, _dependencies(Lake(spark, data_dir)))
+    rows = models.dl_framework_counts(_dependencies(Lake(spark, data_dir)))
+    return _published(definitions.DL_FRAMEWORK_COUNTS, rows)
 
 
 def repo_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's pushes per month and repository of a tracked paper, once per link."""
-    return _published(spark, definitions.REPO_ACTIONS, _activity(Lake(spark, data_dir)))
+    per_link = F.col("push_count") * F.col("copies")
+    rows = _monthly_pushes(Lake(spark, data_dir)).withColumn("push_count", per_link)
+    return _published(definitions.REPO_ACTIONS, rows)
 
 
 def repo_actions_once_per_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's pushes per month and repository of a tracked paper, however many link it."""
-    return models.repo_actions(_activity(Lake(spark, data_dir)).drop("copies"))
+    return _monthly_pushes(Lake(spark, data_dir)).drop("copies")
 
 
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,25 +76,28 @@ def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(refresh_activity, warehouse, catalogue, lake.archive, lake.day),
     ]
     concurrently(spark, fills)
-    return spark.createDataFrame(
-        build_reports(warehouse),
-        "model string, row_count bigint, count_total bigint, tested_column string, failures bigint",
-    )
+    return build_summary(warehouse, build_reports(warehouse))
 
 
-def _published(spark: SparkSession, report: definitions.Report, *inputs: DataFrame) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    publish_report(warehouse, report, *inputs)
+def _published(report: definitions.Report, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse.temporary(rows.sparkSession)
+    publish_report(warehouse, report, rows)
     return report.ordered(warehouse.read(report.table))
 
 
 def _dependencies(lake: Lake) -> DataFrame:
-    """What a first run stores in paper_repo_deps, with its copies not expanded."""
-    dates = DayRange(lake.settings.tracked_since, lake.day)
-    candidates = candidate_links(lake.papers(), lake.links(), dates)
-    return dependency_rows(candidates, preferred_manifests(lake.repo_files()))
+    """What a first run stores in paper_repo_deps, with a repository's links summed as copies."""
+    candidates = candidate_links(lake.papers(), lake.links(), lake.tracked_dates())
+    linked = materialize(candidates.groupBy("root_url").agg(F.sum("copies").alias("copies")))
+    return dependency_rows(with_entries(linked, lake.repo_files()))
 
 
-def _activity(lake: Lake) -> DataFrame:
-    """What a first run stores in paper_repo_activity, with its copies not expanded."""
-    return tracked_pushes(lake.events(DayRange.year_to(lake.day)), lake.catalogue().tracked_repos())
+def _monthly_pushes(lake: Lake) -> DataFrame:
+    """The year's pushes per month and tracked repository, beside its links as copies.
+
+    Pushes are counted before the join, so the busiest repository brings it one row per month.
+    """
+    pushes = push_rows(lake.events(DayRange.year_to(lake.day)))
+    monthly = models.repo_actions(prefilter(pushes, lake.links(), "name"))
+    tracked = lake.catalogue().tracked_repos().withColumnRenamed("name", "repo")
+    return monthly.join(tracked, "repo").select(*monthly.columns, "copies")

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and sharing one between independent jobs."""
+"""Starting a Spark session, and keeping all its processors busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -45,6 +45,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan with few splits out to all processors, ahead of costly parsing.
+
+    A gzip file or a Parquet row group is read by one task. A scan with more splits than there
+    are processors is left as it is, so large inputs are never shuffled for this.
+    """
+    processors = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(processors) if scan.rdd.getNumPartitions() <= processors else scan
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 

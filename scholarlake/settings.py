@@ -15,11 +15,13 @@ class Settings:
     code_host: URL prefix of the host whose repositories have manifests and events.
     tracked_since: papers dated before this day get neither dependencies nor push activity.
     snapshot_day: the day on which the current dumps of a data folder were taken.
+    broadcast_limit_bytes: the largest measured lookup table that is sent to every executor.
     """
 
     code_host: str = "https://code.hub.example/"
     tracked_since: date = date(2023, 1, 1)
     snapshot_day: date = date(2023, 9, 30)
+    broadcast_limit_bytes: int = 64 * 1024 * 1024
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
@@ -30,4 +32,5 @@ class Settings:
             code_host=setting("codeHost", cls.code_host).rstrip("/") + "/",
             tracked_since=date.fromisoformat(setting("trackedSince", cls.tracked_since)),
             snapshot_day=date.fromisoformat(setting("snapshotDay", cls.snapshot_day)),
+            broadcast_limit_bytes=int(setting("broadcastLimitBytes", cls.broadcast_limit_bytes)),
         )

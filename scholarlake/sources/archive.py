@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarlake.session import spread
 from scholarlake.sources import storage
 
 # The payload is left out: no job needs it, and it is most of the archive's bytes.
@@ -33,6 +34,9 @@ class DayRange(NamedTuple):
     def year_to(cls, day: date) -> DayRange:
         return cls(date(day.year, 1, 1), day)
 
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}"
+
     def days(self) -> list[date]:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
@@ -49,6 +53,8 @@ def read_events(spark: SparkSession, archive: str, days: DayRange | None = None)
     wanted = f"{archive}/archive_day={{{','.join(map(str, days.days()))}}}"
     if storage.matches_anything(spark, wanted):
         events = reader.option("basePath", archive).parquet(wanted)
+    elif storage.matches_anything(spark, f"{archive}/archive_day=*"):
+        events = spark.createDataFrame([], EVENT_SCHEMA)
     else:
         events = reader.parquet(archive)
     return flatten_events(events.where(F.col("archive_day").between(*days)))
@@ -70,4 +76,4 @@ def flatten_events(events: DataFrame) -> DataFrame:
 
 def read_repo_files(spark: SparkSession, location: str) -> DataFrame:
     """Fetched repository files. Rows equal in repo_url and path are copies left by retries."""
-    return spark.read.schema(REPO_FILE_SCHEMA).parquet(location)
+    return spread(spark.read.schema(REPO_FILE_SCHEMA).parquet(location))

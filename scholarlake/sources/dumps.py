@@ -2,35 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-PAPER_DUMP_SCHEMA = """
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from scholarlake.session import spread
+from scholarlake.sources.scratch import staged
+
+PAPER_LISTING_SCHEMA = """
     paper_url string, arxiv_id string, title string, abstract string, url_abs string,
-    url_pdf string, proceeding string, authors array<string>, tasks array<string>, date string,
-    methods array<struct<name: string>>
+    url_pdf string, proceeding string, date string
+"""
+
+PAPER_DUMP_SCHEMA = f"""
+    {PAPER_LISTING_SCHEMA},
+    authors array<string>, tasks array<string>, methods array<struct<name: string>>
 """
 
 LINK_DUMP_SCHEMA = """
     paper_url string, repo_url string, mentioned_in_paper boolean, mentioned_in_github boolean
 """
 
+_GZIP_FILES = "*.gz"
+
+
+class IncompleteDumpError(Exception):
+    """A dump's files can be unpacked, but do not hold whole arrays."""
+
 
-def read_paper_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Read ``papers*.json.gz``, or the ``*.gz`` parts in a ``papers*`` folder."""
-    return _read_json_arrays(spark, f"{dump_dir}/papers*", PAPER_DUMP_SCHEMA)
+@contextmanager
+def parsed_dump(spark: SparkSession, pattern: str, schema: str) -> Iterator[DataFrame]:
+    """One row per array element of the gzip files that match a pattern or lie in such folders.
 
+    A dump replaces a table, so it is parsed in full, into staging, before the block begins: a
+    missing, cut-off or malformed dump is an error and never a shorter table.
 
-def read_link_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Read ``links*.json.gz``, or the ``*.gz`` parts in a ``links*`` folder."""
-    return _read_json_arrays(spark, f"{dump_dir}/links*", LINK_DUMP_SCHEMA)
+    Spark's JSON reader holds a whole array in one task's memory. Where every element begins on a
+    line of its own, as in pretty-printed JSON, a task therefore only unpacks its file and cuts it
+    at those lines, and the whole cluster parses the pieces.
+    """
+    separator = _element_separator(spark, pattern)
+    unclosed = Observation()
+    if separator:
+        pieces = spark.read.text(pattern, lineSep=separator, pathGlobFilter=_GZIP_FILES)
+        arrays = (F.count_if(_opens_array()) - F.count_if(_closes_array())).alias("arrays")
+        rows = _elements(spread(pieces).observe(unclosed, arrays), schema)
+    else:
+        rows = spark.read.json(
+            pattern, schema, multiLine=True, mode="FAILFAST", pathGlobFilter=_GZIP_FILES
+        )
+    with staged(rows) as stored:
+        if separator and unclosed.get["arrays"]:
+            raise IncompleteDumpError(f"an array in {pattern} is cut off")
+        yield stored
 
 
-def _read_json_arrays(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
-    """One row per array element, one task per file: neither gzip nor an array can be split.
+def _element_separator(spark: SparkSession, pattern: str) -> str | None:
+    """The line break, indentation and brace that begin each element; None for other layouts.
 
-    A dump replaces a table, so a missing, cut-off or malformed one is an error, not an empty one.
+    They occur nowhere else: strings cannot hold line breaks, and nested objects lie deeper.
     """
-    rows = spark.read.json(pattern, schema, multiLine=True, mode="FAILFAST", pathGlobFilter="*.gz")
-    if not rows.inputFiles():
+    lines = spark.read.text(pattern, pathGlobFilter=_GZIP_FILES)
+    if not lines.inputFiles():
         raise FileNotFoundError(f"no gzip file matches {pattern}")
-    return rows
+    beginning = [line for (line,) in lines.select(F.substring("value", 1, 80)).head(2)]
+    if not beginning:
+        raise IncompleteDumpError(f"{pattern} holds no array, not even an empty one")
+    layout = re.fullmatch(r"\[(\n[ \t]+\{)", "\n".join(beginning))
+    return layout and layout[1]
+
+
+def _elements(pieces: DataFrame, schema: str) -> DataFrame:
+    """Each piece is made a whole array again, with null for the element after its comma."""
+    array = F.concat(
+        F.when(_opens_array(), "").otherwise("[{"),
+        "value",
+        F.when(_closes_array(), "").otherwise("null]"),
+    )
+    parsed = F.from_json(array, f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    elements = pieces.select(F.explode(parsed).alias("element"))
+    return elements.where(F.col("element").isNotNull()).select("element.*")
+
+
+def _opens_array() -> Column:
+    return F.col("value").rlike(r"^\s*\[")
+
+
+def _closes_array() -> Column:
+    return F.substring_index("value", "}", -1).contains("]")

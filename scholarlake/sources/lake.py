@@ -35,6 +35,10 @@ class Lake:
         """The same folder as the run of the day before saw it."""
         return Lake(self.spark, self.data_dir, day_before=True)
 
+    def tracked_dates(self) -> DayRange:
+        """The publication dates whose papers a first run extracts dependencies for."""
+        return DayRange(self.settings.tracked_since, self.day)
+
     def paper_dump(self) -> DataFrame:
         return self._dump("paper_dump", PAPER_DUMP_SCHEMA)
 

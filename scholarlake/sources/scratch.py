@@ -7,8 +7,9 @@ optimizer its true size. Every folder gets a fresh name, and only those folders
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -43,10 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
     """Like `materialize`, also returning an aggregate (the row count) taken during the write."""
-    observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"] or 0
+    observed, value = _observed(rows, F.count("*") if measure is None else measure)
+    return materialize(observed), value() or 0
 
 
 @contextmanager
@@ -65,6 +64,21 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def staged_measured(
+    rows: DataFrame, measure: Column, spark: SparkSession | None = None
+) -> Iterator[tuple[DataFrame, Any]]:
+    """Like `staged`, also giving an aggregate taken during the write."""
+    observed, value = _observed(rows, measure)
+    with staged(observed, spark) as stored:
+        yield stored, value()
+
+
+def _observed(rows: DataFrame, measure: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    observation = Observation()
+    return rows.observe(observation, measure.alias("value")), lambda: observation.get["value"]
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     location = f"{folder}/rows"
     rows.write.parquet(location)

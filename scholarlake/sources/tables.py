@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Field:
+    """A column. An internal one only arranges the table's files, and readers do not see it."""
+
     name: str
     type: str
     description: str
     required: bool = False
+    internal: bool = False
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return [field.name for field in self.fields]
+        return [field.name for field in self.fields if not field.internal]
 
     @property
     def required_columns(self) -> list[str]:
@@ -43,7 +47,7 @@ class Table:
         return Table(
             f"rejected/{self.name}",
             f"Rows kept out of {self.name} because a required column is null.",
-            tuple(Field(field.name, field.type, field.description) for field in self.fields),
+            tuple(replace(field, required=False) for field in self.fields),
             self.partition_by,
         )
 
@@ -52,6 +56,9 @@ class Table:
         present = (F.col(name).isNotNull() for name in self.required_columns)
         return reduce(and_, present, F.lit(True))
 
+    def in_partitions(self, values: Iterable[object]) -> Column:
+        return F.col(self.partition_by).isin(list(values))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in declared order, with their descriptions as column comments."""
         return rows.select([_declared(field) for field in self.fields])
@@ -104,7 +111,9 @@ PAPER_REPO_DEPS = Table(
         PAPER_URL,
         REPO_URL,
         Field("repo_dep", "string", "Dependency, as the manifest spells it.", required=True),
+        Field("part", "int", "Number of the append that stored the row.", internal=True),
     ),
+    partition_by="part",
 )
 
 REPO_ACTIVITY = Table(

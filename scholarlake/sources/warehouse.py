@@ -1,7 +1,7 @@
 """A warehouse: a folder with one Parquet folder per table.
 
-``_catalog/<table>.json`` records each table's descriptions and whether a load of it has ever
-finished, so successive runs need no metastore to find out what earlier ones left behind.
+``_catalog/<table>.json`` records each table's descriptions and how its loads ended, so successive
+runs need no metastore to find out what earlier ones left behind.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from scholarlake.sources import scratch, storage
 from scholarlake.sources.tables import Table
 
 
+class TableNotReadyError(Exception):
+    """A table was never created, or the job that was replacing it has not finished."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -36,14 +40,6 @@ class Warehouse:
             for location in (self._catalog_entry(table), self.location(table))
         )
 
-    def is_loaded(self, table: Table) -> bool:
-        """Whether a load has finished. A table that was only created does not count."""
-        return self.exists(table) and self.describe(table)["loaded"]
-
-    def describe(self, table: Table) -> dict:
-        """The stored descriptions of a table and its columns."""
-        return json.loads(storage.read_text(self.spark, self._catalog_entry(table)))
-
     def create(self, table: Table) -> bool:
         """Create the table if it is absent, and tell whether it was.
 
@@ -53,13 +49,24 @@ class Warehouse:
             return False
         if storage.matches_anything(self.spark, f"{self.location(table)}/*"):
             raise FileExistsError(f"{self.location(table)} has files but is no warehouse table")
-        self._record(table, loaded=False)
+        self._record(table, {"loaded": False, "covers": None, "intact": True})
         storage.make_folder(self.spark, self.location(table))
         return True
 
+    def describe(self, table: Table) -> dict:
+        """The stored descriptions of a table and its columns, and the state of its loads."""
+        return json.loads(storage.read_text(self.spark, self._catalog_entry(table)))
+
+    def is_loaded(self, table: Table) -> bool:
+        """Whether a load has finished. A table that was only created does not count."""
+        return self.exists(table) and self.describe(table)["loaded"]
+
+    def mark_loaded(self, table: Table, covers: str | None = None) -> None:
+        """Record that a load has finished, and which part of its source it ``covers``."""
+        self._record(table, {"loaded": True, "covers": covers, "intact": True})
+
     def read(self, table: Table) -> DataFrame:
-        stored = self.spark.read.schema(table.schema).parquet(self.location(table))
-        return table.conform(stored)
+        return self._stored(table).select(table.columns)
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the table's partition column that have a folder, as text."""
@@ -67,15 +74,22 @@ class Warehouse:
         return [folder.partition("=")[2] for folder in folders]
 
     def read_partitions(self, table: Table, values: Iterable[object]) -> DataFrame:
-        return self.read(table).where(F.col(table.partition_by).isin(list(values)))
+        return self._stored(table).where(table.in_partitions(values)).select(table.columns)
+
+    def replace(self, table: Table, rows: DataFrame, covers: str | None = None) -> int:
+        """Replace the table's whole content; returns the number of rows written.
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the table's whole content; returns the number of rows written."""
-        return self._write(table, rows, "overwrite", partitionOverwriteMode="static")["rows"]
+        Spark clears the folder first, so the table refuses readers until the write has finished.
+        """
+        self.create(table)
+        self._record(table, {**self.describe(table), "intact": False})
+        written = self._write(table, rows, "overwrite", partitionOverwriteMode="static")
+        self.mark_loaded(table, covers)
+        return written["rows"]
 
-    def append(self, table: Table, rows: DataFrame, *, completes_load: bool = True) -> int:
-        """Add rows; returns their number. A load in several parts completes with its last."""
-        return self._write(table, rows, "append", completes_load)["rows"]
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows; returns their number."""
+        return self._write(table, rows, "append")["rows"]
 
     def write_once(self, table: Table, rows: DataFrame) -> bool:
         """Fill an absent or empty table. One that has rows is left alone, and False returned."""
@@ -89,7 +103,8 @@ class Warehouse:
     ) -> int:
         """Replace the partitions that rows fall into, and empty those of ``values`` without rows.
 
-        Spark swaps partitions in when the job commits, so rows may be read from the table itself.
+        Spark moves each partition in as a whole when the job commits, so rows may be read from
+        the table itself.
         """
         written = self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
         for value in set(values) - set(written["partitions"]):
@@ -102,13 +117,14 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows or replace those with their key, rewriting only the partitions they touch.
 
-        The key must determine the partition. Rows are read three times, so pass stored ones.
+        The key must determine the partition.
         """
-        touched = partition_values(table, rows)
-        if touched:
-            kept = self.read_partitions(table, touched).join(rows, list(key), "left_anti")
-            merged = kept.unionByName(table.conform(rows))
-            self.replace_partitions(table, merged.hint("rebalance", table.partition_by))
+        touched = F.collect_set(table.partition_by)
+        with scratch.staged_measured(table.conform(rows), touched) as (rows, partitions):
+            if partitions:
+                stored = self._stored(table).where(table.in_partitions(partitions))
+                merged = stored.join(rows, list(key), "left_anti").unionByName(rows)
+                self.replace_partitions(table, merged.hint("rebalance", table.partition_by))
 
     def register(self, table: Table, database: str) -> None:
         """Make the table, with its descriptions, visible to Spark SQL as ``database.table``."""
@@ -122,9 +138,14 @@ class Warehouse:
             )
         self.spark.catalog.refreshTable(name)
 
-    def _write(
-        self, table: Table, rows: DataFrame, mode: str, completes_load: bool = True, **options: str
-    ) -> dict:
+    def _stored(self, table: Table) -> DataFrame:
+        if not self.exists(table):
+            raise TableNotReadyError(f"{self.root} has no table {table.name}")
+        if not self.describe(table)["intact"]:
+            raise TableNotReadyError(f"the job that replaces {table.name} has not finished")
+        return table.conform(self.spark.read.schema(table.schema).parquet(self.location(table)))
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> dict:
         self.create(table)
         measures = [F.count("*").alias("rows")]
         if table.partition_by:
@@ -132,8 +153,6 @@ class Warehouse:
         written = Observation()
         writer = table.conform(rows).observe(written, *measures).write.options(**options)
         writer.parquet(self.location(table), mode=mode, partitionBy=table.partition_by)
-        if completes_load:
-            self._record(table, loaded=True)
         return written.get
 
     def _partition_folder(self, table: Table, value: object) -> str:
@@ -142,11 +161,6 @@ class Warehouse:
     def _catalog_entry(self, table: Table) -> str:
         return f"{self.root}/_catalog/{table.name}.json"
 
-    def _record(self, table: Table, loaded: bool) -> None:
-        entry = json.dumps({**asdict(table), "loaded": loaded}, indent=2)
+    def _record(self, table: Table, state: dict) -> None:
+        entry = json.dumps({**state, **asdict(table)}, indent=2)
         storage.write_text(self.spark, self._catalog_entry(table), entry)
-
-
-def partition_values(table: Table, rows: DataFrame) -> list:
-    """The partitions of a table that rows fall into: one value per folder, not per row."""
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]

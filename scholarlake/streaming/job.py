@@ -13,8 +13,8 @@ from scholarlake.sources.tables import Field, Table
 from scholarlake.sources.warehouse import Warehouse
 
 REPO = Field("repo", "string", "The repository's owner/repo name.", required=True)
-MONTH = Field("month", "date", "UTC month by which the table is partitioned.", required=True)
-BUCKET = Field("bucket", "int", "Hash bucket by which the table is partitioned.", required=True)
+MONTH = Field("month", "date", "UTC month by which the table is partitioned.", internal=True)
+BUCKET = Field("bucket", "int", "Hash bucket by which the table is partitioned.", internal=True)
 
 # Part of the layout of stored tables: changing it means rebuilding them.
 _BUCKETS = 8

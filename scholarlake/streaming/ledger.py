@@ -9,11 +9,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import utc_month
 from scholarlake.operators.events import EVENT_KEY
+from scholarlake.operators.joins import prefilter
 from scholarlake.sources.tables import Field, Table
-from scholarlake.sources.warehouse import Warehouse, partition_values
+from scholarlake.sources.warehouse import Warehouse
 from scholarlake.streaming.job import MONTH
 
 
@@ -31,11 +33,9 @@ def record_events(warehouse: Warehouse, ledger: Table, events: DataFrame) -> lis
     """Append the events that the ledger lacks, and return the months that the events fall in."""
     warehouse.create(ledger)
     delivered = events.select(*EVENT_KEY, utc_month("created_at").alias(MONTH.name))
-    months = partition_values(ledger, delivered)
+    (months,) = delivered.agg(F.collect_set(MONTH.name)).first()
     if months:
-        key, arrived = list(EVENT_KEY), delivered.distinct()
-        # In this order a small batch is broadcast to the ledger, which is then only scanned.
-        known = warehouse.read_partitions(ledger, months).join(arrived, key, "left_semi")
-        unseen = arrived.join(known, key, "left_anti")
+        known = prefilter(warehouse.read_partitions(ledger, months), delivered, "event_id")
+        unseen = delivered.distinct().join(known, list(EVENT_KEY), "left_anti")
         warehouse.append(ledger, unseen.hint("rebalance", MONTH.name))
     return months

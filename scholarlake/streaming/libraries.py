@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.manifests import PYPROJECT, REQUIREMENTS
 from scholarlake.operators.manifests import library_sets, prefer_requirements
+from scholarlake.session import spread
 from scholarlake.sources.tables import Field, Table
 from scholarlake.streaming.job import BUCKET, MergingJob, bucket_of
 
@@ -60,7 +61,7 @@ class LibraryCountStream(MergingJob):
         in_force = prefer_requirements(concerned, "libraries").toDF("repo_url", "was", "withdrawn")
         is_upgrade = (F.col("was") == PYPROJECT) & (F.col("path") == REQUIREMENTS)
         changes = (
-            library_sets(files)
+            library_sets(spread(files))
             .join(in_force, "repo_url", "left")
             .where(F.col("was").isNull() | is_upgrade)
             .withColumn("batch_id", F.lit(batch_id))

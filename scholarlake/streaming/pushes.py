@@ -55,6 +55,3 @@ class PushDedupStream(MergingJob):
         nameless = batch.where(F.col("name").isNull()).withColumn("batch_id", F.lit(batch_id))
         self.warehouse.replace_partitions(self.rejects, nameless.hint("rebalance"))
         record_events(self.warehouse, self.table, batch.where(F.col("name").isNotNull()))
-
-    def result(self) -> DataFrame:
-        return super().result().select(*EVENT_KEY)

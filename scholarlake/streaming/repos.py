@@ -48,9 +48,6 @@ class RepoActionsStream(MergingJob):
         )
         self.warehouse.upsert(self.table, changed, ["push_month", "repo"])
 
-    def result(self) -> DataFrame:
-        return super().result().drop(MONTH.name)
-
 
 class LastPushStream(MergingJob):
     """Keeps each paper repository's first and latest push, in whatever order pushes arrive."""
@@ -90,6 +87,3 @@ class LastPushStream(MergingJob):
             bucket_of("name"),
         )
         self.warehouse.upsert(self.table, changed, ["repo"])
-
-    def result(self) -> DataFrame:
-        return super().result().drop(BUCKET.name)

@@ -6,20 +6,19 @@ ledger and replace their stored versions. Both steps are safe to repeat.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import month_of, utc_day, utc_midnight
-from scholarlake.operators.events import EVENT_KEY, PUSH, WATCH, on_repos
-from scholarlake.operators.joins import skew_join
+from scholarlake.operators.events import EVENT_KEY, PUSH, WATCH
+from scholarlake.operators.joins import lookup_join, skew_join
 from scholarlake.operators.links import paper_repos
 from scholarlake.operators.sessions import merge_sessions, sessionize
 from scholarlake.sources.catalogue import Catalogue
-from scholarlake.sources.scratch import materialize, staged
 from scholarlake.sources.tables import Field, Table
-from scholarlake.sources.warehouse import Warehouse, partition_values
+from scholarlake.sources.warehouse import Warehouse
 from scholarlake.streaming.job import MONTH, REPO, MergingJob
 from scholarlake.streaming.ledger import ledger_table, record_events
 
@@ -33,11 +32,11 @@ class _PaperRepoEventStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.repos = materialize(paper_repos(catalogue.links))
+        self.repos = paper_repos(catalogue.links)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(F.col("type") == self.event_type)
-        return on_repos(wanted, self.repos).select(*EVENT_KEY)
+        return lookup_join(wanted, self.repos, "name", "left_semi").select(*EVENT_KEY)
 
 
 class PushSessionStream(_PaperRepoEventStream):
@@ -69,8 +68,7 @@ class PushSessionStream(_PaperRepoEventStream):
         recorded = _by_repo_and_day(self.warehouse.read_partitions(self.ledger, months))
         touched = _by_repo_and_day(batch).select(key).distinct()
         pieces = sessionize(skew_join(recorded, touched, key, "left_semi"), key, SESSION_GAP)
-        with staged(pieces.withColumn(MONTH.name, month_of("day"))) as changed:
-            self.warehouse.upsert(self.table, changed, key)
+        self.warehouse.upsert(self.table, pieces.withColumn(MONTH.name, month_of("day")), key)
 
     def result(self) -> DataFrame:
         return merge_sessions(super().result(), ["repo"], SESSION_GAP)
@@ -95,13 +93,10 @@ class TrendingRepoStream(_PaperRepoEventStream):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a window below the threshold never has a row to withdraw."""
-        record_events(self.warehouse, self.ledger, batch)
-        reach = TREND_DAYS - 1
-        day, first, last = F.col("day"), F.date_sub("day", reach), F.date_add("day", reach)
-        window = F.explode(F.sequence(first, day)).alias("first_day")
+        months = record_events(self.warehouse, self.ledger, batch)
+        recorded = self.warehouse.read_partitions(self.ledger, _with_neighbours(months))
+        window = F.explode(F.sequence(F.date_sub("day", TREND_DAYS - 1), "day")).alias("first_day")
         days = _by_repo_and_day(batch).select("repo", "day").distinct()
-        nearby = days.select(F.explode(F.array(month_of(first), month_of(last))).alias(MONTH.name))
-        recorded = self.warehouse.read_partitions(self.ledger, partition_values(self.ledger, nearby))
         counts = (
             _by_repo_and_day(recorded)
             .groupBy("repo", "day")
@@ -114,13 +109,14 @@ class TrendingRepoStream(_PaperRepoEventStream):
         trending = counts.where(F.col("watch_count") >= TREND_MIN_WATCHES).withColumns(
             {"window_start": utc_midnight("first_day"), MONTH.name: month_of("first_day")}
         )
-        with staged(trending) as changed:
-            self.warehouse.upsert(self.table, changed, ["window_start", "repo"])
-
-    def result(self) -> DataFrame:
-        return super().result().drop(MONTH.name)
+        self.warehouse.upsert(self.table, trending, ["window_start", "repo"])
 
 
 def _by_repo_and_day(events: DataFrame) -> DataFrame:
     day = utc_day("created_at").alias("day")
     return events.select(F.col("name").alias("repo"), day, "created_at")
+
+
+def _with_neighbours(months: list[date]) -> set[date]:
+    """The months, given by their first days, and those just before and after each."""
+    return {(month + timedelta(days)).replace(day=1) for month in months for days in (-1, 0, 31)}

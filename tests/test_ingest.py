@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from scholarlake.plans.ingest import ingest_dumps, ingest_links, ingest_papers
 from scholarlake.plans.loading import Load, load_all_or_nothing
+from scholarlake.sources.dumps import parsed_dump
 from scholarlake.sources.tables import PAPER, PAPER_REPO
 from tests.comparison import bag, rows_of
 from tests.rows import HOST, day, frame, link, paper, write_dump, write_dumps
 
+LAYOUTS = {
+    "two spaces": lambda rows: json.dumps(rows, indent=2),
+    "tabs and CRLF": lambda rows: json.dumps(rows, indent="\t").replace("\n", "\r\n") + "\r\n",
+    "no indentation": lambda rows: json.dumps(rows, indent=0),
+    "one line": json.dumps,
+}
+
 
 def test_text_survives_unchanged_and_dates_are_typed(warehouse, tmp_path):
     title = ' "Quoted" \\ Ünï\r\ncode 😀 '
@@ -56,6 +66,33 @@ def test_a_broken_dump_leaves_the_table_as_it_was(warehouse, tmp_path, broken):
     assert rows_of(warehouse.read(PAPER).select("paper_url")) == [("kept",)]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_layout_of_a_dump_does_not_matter(warehouse, tmp_path, layout):
+    title = 'looks like the next\n  {"paper_url": "x"}]'
+    papers = [paper("p1", title=title, methods=[{"name": "a"}, {}]), {}, paper("p2", tasks=[])]
+    write_dump(tmp_path / "papers" / "1.gz", LAYOUTS[layout](papers))
+    write_dump(tmp_path / "papers" / "2.gz", json.dumps([{"paper_url": "p3"}]))
+    assert ingest_papers(warehouse, str(tmp_path)).rejected_rows == 1
+    stored = rows_of(warehouse.read(PAPER).select("paper_url", "title"))
+    assert stored == [("p1", title), ("p2", None), ("p3", None)]
+
+
+def test_one_pretty_printed_file_is_parsed_by_many_tasks(spark, tmp_path):
+    dumps = write_dumps(tmp_path, [paper(f"p{number}") for number in range(100)])
+    with parsed_dump(spark, f"{dumps}/papers*", "paper_url string") as rows:
+        assert rows.distinct().count() == 100
+        assert len(rows.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("ending", ["", "[", '"p1', "}", "},", '"p2"\n  }'])
+def test_a_dump_is_refused_wherever_it_is_cut_off(warehouse, tmp_path, ending):
+    whole = json.dumps([{"paper_url": "p1"}, {"paper_url": "p2"}], indent=2)
+    cut_off = whole[: whole.index(ending) + len(ending)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD|cut off|no array"):
+        ingest_papers(warehouse, write_dumps(tmp_path / "dumps", cut_off))
+    assert not warehouse.exists(PAPER)
+
+
 def test_a_dump_folder_without_files_is_not_an_empty_dump(warehouse, tmp_path):
     (tmp_path / "dumps" / "papers").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):

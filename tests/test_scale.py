@@ -55,18 +55,29 @@ def lookup(spark) -> DataFrame:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_between_two_aggregations_on_it(set_conf, facts, lookup, how):
     set_conf({**NO_BROADCAST, **SMALL_PARTITIONS})
-    totals = skew_join(facts, lookup, "key", how).groupBy("key").agg(F.sum("id"))
-    assert sum(total for _, total in totals.collect()) == sum(range(300_000))
+    joined = skew_join(facts, lookup, "key", how)
+    # The optimizer removes a left join of which no looked-up column is used.
+    totals = joined.groupBy("key").agg(F.sum("id"), F.max(joined.columns[-1]))
+    assert sum(total for _, total, _ in totals.collect()) == sum(range(300_000))
     assert "skew=true" in plan_of(totals)
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(set_conf, facts, lookup):
     set_conf({**NO_BROADCAST, "spark.scholarlake.broadcastLimitBytes": "1000000"})
     assert "Broadcast" in plan_of(lookup_join(facts, lookup, "key"))
-    assert "Broadcast" in plan_of(prefilter(facts, lookup, "key"))
     set_conf({"spark.scholarlake.broadcastLimitBytes": "100000"})
-    assert "Broadcast" not in plan_of(lookup_join(facts, lookup, "key"))
-    assert prefilter(facts, lookup, "key") is facts
+    assert "Broadcast" not in plan_of(lookup_join(facts, lookup, "key", "left"))
+    inner = lookup_join(facts, lookup, "key")
+    assert "SortMergeJoin Inner" in plan_of(inner) and "HashJoin Inner" not in plan_of(inner)
+    assert inner.count() == 300_000
+
+
+def test_the_prefilter_keeps_every_match_and_few_others_even_with_more_keys_than_words(spark):
+    keys, facts = spark.range(2_000_000), spark.range(1_900_000, 3_000_000)
+    kept = prefilter(facts, keys, "id")
+    matches, others = kept.agg(F.count_if(F.col("id") < 2_000_000), F.count("*")).first()
+    assert matches == 100_000 and others - matches < 5_000
+    assert "SortMergeJoin" not in plan_of(kept)
 
 
 def test_a_key_that_is_hot_on_both_sides_is_shared_out(spark):

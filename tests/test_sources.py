@@ -13,7 +13,7 @@ from scholarlake.settings import Settings
 from scholarlake.sources import scratch
 from scholarlake.sources.archive import DayRange, read_events
 from scholarlake.sources.tables import Field, Table
-from scholarlake.sources.warehouse import Warehouse
+from scholarlake.sources.warehouse import TableNotReadyError, Warehouse
 from tests.comparison import bag, rows_of
 from tests.rows import day, event, frame, write_archive
 
@@ -50,6 +50,18 @@ def test_replace_and_append_store_the_declared_columns(spark, warehouse):
     assert bag(warehouse.read(PLAIN)) == {(2, "x"): 2, (3, "x"): 1}
 
 
+def test_a_half_replaced_table_refuses_readers_until_it_is_written_again(spark, warehouse):
+    with pytest.raises(TableNotReadyError, match="has no table"):
+        warehouse.read(PLAIN)
+    warehouse.replace(PLAIN, plain(spark, 1))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace(PLAIN, plain(spark, 2).withColumn("key", F.raise_error("lost")))
+    with pytest.raises(TableNotReadyError, match="has not finished"):
+        warehouse.read(PLAIN)
+    warehouse.replace(PLAIN, plain(spark, 3))
+    assert rows_of(warehouse.read(PLAIN)) == [(3, "x")]
+
+
 def test_write_once_fills_only_an_absent_or_empty_table(spark, warehouse):
     attempts = [plain(spark), plain(spark, 1), plain(spark, 2)]
     assert [warehouse.write_once(PLAIN, rows) for rows in attempts] == [True, True, False]
