@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import utc_month
 from scholarlake.operators.events import named_push_rows
-from scholarlake.operators.joins import lookup_join
+from scholarlake.operators.joins import Lookup
 from scholarlake.operators.links import named_links, paper_repos
 from scholarlake.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ _SKETCH_MERGERS = 256
 
 def monthly_reach(links: DataFrame, events: DataFrame) -> DataFrame:
     """Distinct repositories and pushers per month; the overall row merges the months' sketches."""
-    pushes = lookup_join(named_push_rows(events), _flagged(paper_repos(links)), "name", "left")
+    pushes = Lookup.of(_flagged(paper_repos(links))).join(named_push_rows(events), "name", "left")
     sketches = (
         pushes.fillna(False, ["is_paper_repo"])
         .groupBy("is_paper_repo", utc_month("created_at").alias("month"))

@@ -15,7 +15,7 @@ from scholarlake.functions.manifests import (
     pinned_version,
     required_library,
 )
-from scholarlake.operators.itemsets import frequent_itemsets, item_counts
+from scholarlake.operators.itemsets import frequent_itemsets, frequent_pairs, item_counts
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import repos_by_group
 from scholarlake.operators.manifests import library_sets, requirements_lines
@@ -79,17 +79,13 @@ def version_pins(files: DataFrame) -> DataFrame:
 def library_pairs(files: DataFrame, min_repos: int = 5) -> DataFrame:
     """Pairs of libraries used together, with the lift over what chance would give."""
     usage, repo_total = _library_baskets(files)
-    counts = item_counts(usage)
-    pairs = frequent_itemsets(usage, counts, min_repos, max_size=2).select(
-        F.col("items")[0].alias("library_a"),
-        F.col("items")[1].alias("library_b"),
+    together, alone = F.col("baskets").cast("double"), F.col("baskets_a").cast("double")
+    return frequent_pairs(usage, item_counts(usage), min_repos).select(
+        F.least("item_a", "item_b").alias("library_a"),
+        F.greatest("item_a", "item_b").alias("library_b"),
         F.col("baskets").alias("repo_count"),
+        (together * repo_total / (alone * F.col("baskets_b"))).alias("lift"),
     )
-    for side in "ab":
-        pairs = skew_join(pairs, counts.toDF(f"library_{side}", f"repos_{side}"), f"library_{side}")
-    together, alone = F.col("repo_count").cast("double"), F.col("repos_a").cast("double")
-    lift = together * repo_total / (alone * F.col("repos_b"))
-    return pairs.select("library_a", "library_b", "repo_count", lift.alias("lift"))
 
 
 def library_bundles(

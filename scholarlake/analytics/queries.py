@@ -103,6 +103,12 @@ def repo_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.monthly_trend(lake.links(), lake.events())
 
 
+def repo_pushes_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pushes per paper repository, followed through renames and misspelled links."""
+    lake = Lake(spark, data_dir)
+    return timelines.pushes_across_renames(lake.links(), lake.events())
+
+
 def top_repos_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten busiest paper repositories, with their places the month before."""
     lake = Lake(spark, data_dir)

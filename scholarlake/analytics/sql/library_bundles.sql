@@ -16,7 +16,8 @@ fours AS (
     FROM threes a JOIN ones b ON a.repo_url = b.repo_url AND a.library < b.library
     QUALIFY count(*) OVER (PARTITION BY quadruple) >= (SELECT needed FROM total)
 )
-SELECT bundle, library_count, count(*) AS repo_count, count(*) / (SELECT repos FROM total) AS support
+SELECT bundle, library_count, count(*) AS repo_count,
+       count(*) / (SELECT repos FROM total) AS support
 FROM (
     SELECT pair, 2 FROM twos
     UNION ALL SELECT triple, 3 FROM threes

@@ -10,9 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import month_of, months_apart, utc_day, utc_month
-from scholarlake.operators.events import push_rows, push_totals
+from scholarlake.functions.urls import loose_repo_name
+from scholarlake.operators.events import EVENT_KEY, push_rows, push_totals
 from scholarlake.operators.joins import prefilter, skew_join
-from scholarlake.operators.links import paper_repos, repo_publication_days, repos_by_group
+from scholarlake.operators.links import (
+    link_spellings,
+    paper_repos,
+    repo_publication_days,
+    repos_by_group,
+)
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.sources.scratch import materialize
 
@@ -89,6 +95,28 @@ def monthly_trend(links: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def pushes_across_renames(links: DataFrame, events: DataFrame) -> DataFrame:
+    """Monthly pushes per lasting repo_id that a link names, in any spelling and at any time.
+
+    recovered_count is the part of push_count that matching by exact name does not find.
+    """
+    repos, month = paper_repos(links), utc_month("created_at").alias("month")
+    names = events.select("repo_id", "name").dropna().distinct()
+    loose = materialize(names.withColumn("loose_name", loose_repo_name("name")))
+    matched = skew_join(loose, link_spellings(repos), "loose_name")
+    ids = materialize(matched.groupBy("repo_id").agg(F.min("link_name").alias("link_name")))
+    pushes = prefilter(push_rows(events), ids, "repo_id").select("repo_id", *EVENT_KEY).distinct()
+    by_name = pushes.groupBy("repo_id", "name", month).count()
+    recovered = F.when(F.col("exact"), 0).otherwise(F.col("count"))
+    return (
+        skew_join(by_name, repos.withColumn("exact", F.lit(True)), "name", "left")
+        .groupBy("repo_id", "month")
+        .agg(F.sum("count").alias("push_count"), F.sum(recovered).alias("recovered_count"))
+        .join(ids, "repo_id")
+        .select("repo_id", "link_name", "month", "push_count", "recovered_count")
+    )
+
+
 def monthly_leaders(links: DataFrame, events: DataFrame, count: int = 10) -> DataFrame:
     """The most pushed-to paper repositories of each month, with their place the month before.
 

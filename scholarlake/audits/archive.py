@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarlake.functions.dates import utc_day
-from scholarlake.functions.urls import loose_repo_name
+from scholarlake.functions.dates import utc_day, utc_month
 from scholarlake.operators.events import PUSH, named_push_rows, push_totals
 from scholarlake.operators.joins import prefilter, skew_join
+from scholarlake.operators.links import link_spellings
 from scholarlake.sources.scratch import materialize
 
 
@@ -38,6 +38,21 @@ def daily_health(events: DataFrame) -> DataFrame:
     )
 
 
+def lateness(events: DataFrame) -> DataFrame:
+    """Per month and delay in days: the events first filed then, and the share filed by then.
+
+    This tells how long to wait before a month's counts can be taken as final.
+    """
+    first = events.groupBy("event_id", "created_at").agg(F.min("archive_day").alias("filed"))
+    delays = first.groupBy(
+        utc_month("created_at").alias("month"),
+        F.datediff("filed", utc_day("created_at")).alias("delay_days"),
+    ).agg(F.count("*").alias("event_count"))
+    month, total = Window.partitionBy("month"), F.sum("event_count")
+    arrived = total.over(month.orderBy("delay_days")) / total.over(month)
+    return delays.withColumn("arrived_share", arrived)
+
+
 def renamed_repos(events: DataFrame, repos: DataFrame) -> DataFrame:
     """Every name of each repository that had several, if a paper links at least one of them.
 
@@ -70,12 +85,9 @@ def renamed_repos(events: DataFrame, repos: DataFrame) -> DataFrame:
 
 def misspelled_repos(events: DataFrame, repos: DataFrame) -> DataFrame:
     """The pushed-to names that no link has, but a tidied link_name does (the least such)."""
-    spellings = repos.groupBy(loose_repo_name("name").alias("loose_name")).agg(
-        F.min("name").alias("link_name")
-    )
     unmatched = named_push_rows(events).select("name").distinct().join(repos, "name", "left_anti")
-    near = skew_join(unmatched.withColumn("loose_name", F.lower("name")), spellings, "loose_name")
-    return near.drop("loose_name")
+    lowered = unmatched.withColumn("loose_name", F.lower("name"))
+    return skew_join(lowered, link_spellings(repos), "loose_name").drop("loose_name")
 
 
 def missed_pushes(events: DataFrame, repos: DataFrame) -> DataFrame:

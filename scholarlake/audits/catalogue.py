@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.dates import month_of
+from scholarlake.functions.dates import month_of, parse_date
 from scholarlake.functions.manifests import PYPROJECT, REQUIREMENTS
 from scholarlake.functions.urls import url_host
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import repos_by_group
 from scholarlake.operators.manifests import preferred_manifests
+from scholarlake.operators.papers import paper_counts, with_code_flags
 from scholarlake.sources.tables import PAPER
 
 _COMPARED_COLUMNS = [name for name in PAPER.columns if name != "paper_url"]
@@ -52,6 +55,26 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def date_forms(dump: DataFrame, links: DataFrame, dump_day: date) -> DataFrame:
+    """How the dump writes its dates, and how many papers with code each form affects.
+
+    Undated papers are never tracked. A daily run misses those dated only by year or month, which
+    are read as the first day, and takes up future ones only when their day has come.
+    """
+    written, day = F.col("date"), F.col("day")
+    form = (
+        F.when(written.isNull() | (F.trim(written) == ""), "missing")
+        .when(day.isNull(), "unreadable")
+        .when(day > dump_day, "future")
+        .when(~written.contains("-"), "year_only")
+        .when(~written.like("%-%-%"), "month_only")
+        .otherwise("full")
+    )
+    rows = dump.where(PAPER.accepts()).withColumn("day", parse_date(written))
+    papers = with_code_flags(rows.groupBy("paper_url", form.alias("form")).count(), links)
+    return papers.groupBy("form").agg(F.sum("count").alias("row_count"), *paper_counts())
+
+
 def links_by_host(papers: DataFrame, links: DataFrame) -> DataFrame:
     """Per host: its links, and how many are usable, orphaned or confirmed from both sides."""
     known = papers.select("paper_url").distinct().withColumn("known", F.lit(True))

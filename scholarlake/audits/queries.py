@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.audits import archive, catalogue
+from scholarlake.audits import archive, catalogue, dependencies
 from scholarlake.operators.checks import repeated_keys
-from scholarlake.operators.dependencies import candidate_links, pending_links
+from scholarlake.operators.dependencies import candidate_links, pending_links, with_entries
 from scholarlake.operators.links import paper_repos
 from scholarlake.operators.manifests import preferred_manifests
+from scholarlake.plans.queries import deps_daily_append
 from scholarlake.sources.lake import Lake
 
 
@@ -34,6 +35,12 @@ def paper_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.snapshot_diff(lake.previous().papers(), lake.papers())
 
 
+def paper_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The papers whose date is missing, partial or in the future, so that daily runs miss them."""
+    lake = Lake(spark, data_dir)
+    return catalogue.date_forms(lake.paper_dump(), lake.links(), lake.day)
+
+
 def link_host_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links per host: how many are usable, orphaned, or confirmed by paper and repository."""
     lake = Lake(spark, data_dir)
@@ -53,11 +60,29 @@ def deps_pending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_links(candidates, preferred_manifests(lake.repo_files()))
 
 
+def deps_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the dependency table of two daily runs differs from a fresh backfill, and why."""
+    lake = Lake(spark, data_dir)
+    candidates = candidate_links(lake.papers(), lake.links(), lake.tracked_dates())
+    expected = with_entries(candidates, preferred_manifests(lake.repo_files()))
+    return dependencies.dependency_drift(deps_daily_append(spark, data_dir), expected)
+
+
+def library_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each library's use the reports file under other spellings of its name."""
+    return dependencies.library_spellings(Lake(spark, data_dir).repo_files())
+
+
 def archive_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, late events, repeated deliveries and missing names for each day of the archive."""
     return archive.daily_health(Lake(spark, data_dir).events())
 
 
+def archive_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each month's events took to reach the archive."""
+    return archive.lateness(Lake(spark, data_dir).events())
+
+
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renamed or moved paper repositories, whose other names a match by name misses."""
     lake = Lake(spark, data_dir)

@@ -15,13 +15,14 @@ from scholarlake.plans import activity, history
 from scholarlake.plans.census import table_census
 from scholarlake.plans.daily import Sources, run_daily, utc_today, utc_yesterday
 from scholarlake.plans.dependencies import append_dependencies
-from scholarlake.plans.ingest import ingest_dumps
+from scholarlake.plans.ingest import convert_dumps, ingest_dumps
 from scholarlake.registry import named_queries
 from scholarlake.reports.build import build_reports
 from scholarlake.reports.definitions import REPORTS
 from scholarlake.session import build_session
 from scholarlake.sources.archive import DayRange, read_repo_files
 from scholarlake.sources.catalogue import Catalogue
+from scholarlake.sources.lake import Lake
 from scholarlake.sources.warehouse import Warehouse
 from scholarlake.streaming.inbox import event_stream, repo_file_stream
 from scholarlake.streaming.libraries import LibraryCountStream
@@ -41,6 +42,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _SHARED_OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--dumps": {"required": True, "help": "folder with the gzip JSON dumps papers* and links*"},
+    "--data": {"required": True, "help": "data folder: the inputs as Parquet"},
     "--archive": {"required": True, "help": "the event archive (Parquet)"},
     "--repo-files": {"required": True, "help": "the fetched repository files (Parquet)"},
     "--day": {**_DAY, "help": "the day to run for (default: yesterday in UTC)"},
@@ -140,6 +142,11 @@ def _stream(args: Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
 
 
+def _convert_dumps(args: Namespace) -> None:
+    """Store the dumps as Parquet in a data folder, for the named queries."""
+    convert_dumps(Lake(_session(args), args.data, day_before=args.day_before), args.dumps)
+
+
 def _query(args: Namespace) -> None:
     """Run a named query on a data folder."""
     result = named_queries()[args.name](_session(args), args.data)
@@ -209,9 +216,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="such as '1 hour' (default: catch up, then stop)")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
 
-    query = command("query", _query)
+    convert = command("convert-dumps", _convert_dumps, "--dumps", "--data")
+    convert.add_argument("--day-before", action="store_true", help="as the earlier day's dumps")
+    query = command("query", _query, "--data")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see command list")
-    query.add_argument("--data", required=True, help="folder with the inputs as Parquet")
     query.add_argument("--output", help="write all rows to this new folder (default: show some)")
     command("list", _list)
     return parser

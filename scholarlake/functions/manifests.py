@@ -74,11 +74,15 @@ def normalise_name(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), r"[._-]++", "-")
 
 
-def libraries_of(entries: Column | str) -> Column:
-    """The distinct libraries in an array of entries; options, paths and URLs name none."""
+def library_of(entry: Column | str) -> Column:
+    """The library that an entry names; empty text for options, paths and URLs."""
     package = rf"^[\s\uFEFF]*+({_NAME})(?=[\s\[~!;@(]|\z)"
-    names = F.transform(entries, lambda entry: normalise_name(F.regexp_extract(entry, package, 1)))
-    return F.array_remove(F.array_distinct(names), "")
+    return normalise_name(F.regexp_extract(entry, package, 1))
+
+
+def libraries_of(entries: Column | str) -> Column:
+    """The distinct libraries in an array of entries."""
+    return F.array_remove(F.array_distinct(F.transform(entries, library_of)), "")
 
 
 def bare_requirement(line: Column | str) -> Column:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.itemsets import frequent_itemsets, item_counts
+from scholarlake.operators.itemsets import frequent_pairs, item_counts
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.manifests import library_sets
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.sources.scratch import materialize
 
-_MIN_SHARED_REPOS = 5
 # A library's companions are trusted by half once it has this many users.
-_HALF_TRUST_REPOS = 100
-# Companions that raise the chance of a library by less than this are noise, and left out.
-_MIN_GAIN = 0.02
+_HALF_TRUST_REPOS = 50
+# A companion raises the chance of being used by at least this much; weaker ties are noise.
+_MIN_GAIN = 0.1
+# A tie is learned from no fewer repositories than this number, and than this share of all.
+_MIN_SHARED_REPOS = 5
+_MIN_SUPPORT = 0.001
 _MIN_LIBRARIES_TO_HIDE_ONE = 5
 
 
@@ -23,26 +27,25 @@ def recommend(sets: DataFrame, count: int = 10) -> DataFrame:
     """Rank ``count`` further libraries for each row of repo_url and distinct ``libraries``.
 
     A candidate scores its overall share of repositories, plus how much more common it is among
-    the users of each library that the repository has. Rows are read repeatedly; pass stored ones.
+    the users of each library that the repository has. The best are therefore either companions
+    or the most used of the rest. Rows are read repeatedly, so pass stored ones.
     """
     repo_total, longest = sets.agg(F.count("*"), F.max(F.size("libraries"))).first()
     usage = sets.select(F.col("repo_url").alias("basket"), F.explode("libraries").alias("item"))
-    counts = materialize(item_counts(usage))
+    counts = item_counts(usage)
     suggested = skew_join(usage, materialize(_companions(usage, counts, repo_total)), "item")
     offers = (
-        suggested.select("basket", F.col("companion").alias("item"), "gain")
-        .union(_favourites(sets, counts, count, longest or 0).withColumn("gain", F.lit(0.0)))
-        .union(usage.withColumn("gain", F.lit(None)))
+        suggested.selectExpr("basket", "companion AS item", "companion_users AS baskets", "gain")
+        .unionByName(_favourites(sets, counts, count, longest or 0).withColumn("gain", F.lit(0.0)))
+        .unionByName(usage.withColumn("owned", F.lit(True)), allowMissingColumns=True)
     )
-    is_new = F.count("gain") == F.count("*")
+    score = (F.max("baskets") / repo_total + F.sum("gain")).alias("score")
     candidates = (
         offers.groupBy("basket", "item")
-        .agg(F.sum("gain").alias("gain"), is_new.alias("is_new"))
-        .where("is_new")
+        .agg(score, F.count("owned").alias("owned"))
+        .where("owned = 0")
     )
-    score = F.col("baskets") / repo_total + F.col("gain")
-    scored = skew_join(candidates, counts, "item")
-    top = top_per_group(scored, "basket", [score.desc(), "item"], count, "library_rank")
+    top = top_per_group(candidates, "basket", [F.desc("score"), "item"], count, "library_rank")
     return top.select("basket", "library_rank", "item").toDF("repo_url", "library_rank", "library")
 
 
@@ -66,26 +69,30 @@ def recommend_with_one_hidden(files: DataFrame, count: int = 10) -> DataFrame:
 
 def _companions(usage: DataFrame, counts: DataFrame, repo_total: int) -> DataFrame:
     """The model: the ``gain`` in the chance of using a companion for those who use an item."""
-    pairs = frequent_itemsets(usage, counts, _MIN_SHARED_REPOS, max_size=2)
-    both_ways = F.explode(F.array("items", F.reverse("items")))
-    pairs = pairs.withColumn("items", both_ways).select(
-        F.col("items")[0].alias("item"), F.col("items")[1].alias("companion"), "baskets"
-    )
-    for side in ("item", "companion"):
-        pairs = skew_join(pairs, counts.toDF(side, f"{side}_users"), side)
-    by_chance = F.col("item_users") * (F.col("companion_users") / repo_total)
-    gain = (F.col("baskets") - by_chance) / (F.col("item_users") + _HALF_TRUST_REPOS)
-    return pairs.select("item", "companion", gain.alias("gain")).where(F.col("gain") >= _MIN_GAIN)
+    needed = max(_MIN_SHARED_REPOS, math.ceil(_MIN_SUPPORT * repo_total))
+    pairs = frequent_pairs(usage, counts, needed)
+    beyond_chance = F.col("baskets") - F.col("baskets_a") * (F.col("baskets_b") / repo_total)
+    rules = [
+        F.struct(
+            F.col(f"item_{one}").alias("item"),
+            F.col(f"item_{other}").alias("companion"),
+            F.col(f"baskets_{other}").alias("companion_users"),
+            (beyond_chance / (F.col(f"baskets_{one}") + _HALF_TRUST_REPOS)).alias("gain"),
+        )
+        for one, other in ("ab", "ba")
+    ]
+    return pairs.select(F.inline(F.array(rules))).where(F.col("gain") >= _MIN_GAIN)
 
 
 def _favourites(sets: DataFrame, counts: DataFrame, count: int, longest: int) -> DataFrame:
-    """For each repository, enough of the most used libraries that ``count`` are new to it.
+    """For each repository, the ``count`` most used libraries that it lacks.
 
-    The ranking that is sorted and broadcast is only that much longer than the longest manifest.
+    The ranking that is broadcast is only that much longer than the longest manifest.
     """
-    by_use = [F.desc("baskets"), "item"]
-    most_used = counts.orderBy(by_use).limit(longest + count)
-    ranking = most_used.select("item", F.row_number().over(Window.orderBy(by_use)).alias("place"))
-    place = F.explode(F.sequence(F.lit(1), F.size("libraries") + count)).alias("place")
-    places = sets.select(F.col("repo_url").alias("basket"), place)
-    return places.join(F.broadcast(ranking), "place").select("basket", "item")
+    most_used = counts.drop("code").orderBy(F.desc("baskets"), "item").limit(longest + count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("baskets"), "item")))["item"]
+    enough = F.slice(most_used.agg(in_order).scalar(), 1, F.size("libraries") + count)
+    lacking = F.slice(F.array_except(enough, "libraries"), 1, count).alias("items")
+    offered = sets.select(F.col("repo_url").alias("basket"), lacking)
+    offers = offered.select("basket", F.explode("items").alias("item"))
+    return offers.join(F.broadcast(most_used), "item")

@@ -7,8 +7,6 @@ table write expands it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +15,14 @@ from scholarlake.session import shuffle_partitions
 _CHUNK_COPIES = 4096
 
 
-def expand_copies(rows: DataFrame, group_by: str | None = None, groups: int = 1) -> DataFrame:
+def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, sharing the work evenly between tasks.
 
-    Rows are cut into chunks of a bounded number of copies and dealt out before they are
-    repeated. For a partitioned table, name its column and the number of partitions being
-    written: each then goes to just its share of the tasks, which keeps the file count down.
+    Rows are cut into chunks of a bounded number of copies and dealt out before they are repeated.
     """
     columns = [name for name in rows.columns if name != "copies"]
     remaining = F.explode(F.sequence(F.col("copies"), F.lit(1), F.lit(-_CHUNK_COPIES)))
     chunks = rows.select(*columns, remaining.alias("remaining"))
-    tasks = shuffle_partitions(rows.sparkSession)
-    if group_by is None or groups == 1:
-        chunks = chunks.repartition(tasks)
-    else:
-        salt = F.pmod(F.xxhash64(*chunks.columns), F.lit(math.ceil(tasks / groups)))
-        chunks = chunks.repartition(tasks, group_by, salt)
+    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession))
     size = F.least("remaining", F.lit(_CHUNK_COPIES)).cast("int")
     return chunks.select(*columns, F.explode(F.array_repeat(F.lit(True), size))).select(columns)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.joins import prefilter, skew_join
+from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import links_of
-from scholarlake.operators.manifests import PyprojectMode, preferred_manifests
 from scholarlake.sources.archive import DayRange
 
 
@@ -24,17 +23,10 @@ def without_stored_repos(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return skew_join(candidates, known, "repo_url", "left_anti")
 
 
-def with_entries(
-    candidates: DataFrame, files: DataFrame, mode: PyprojectMode = PyprojectMode.SECTIONS
-) -> DataFrame:
-    """The candidates that have a manifest, with its ``entries`` in place of their root_url.
-
-    Files that no candidate asks for, which on a daily run is nearly all, are not even decoded.
-    Candidates are read twice, so pass stored ones.
-    """
-    wanted = prefilter(files, candidates.select(F.col("root_url").alias("repo_url")), "repo_url")
-    manifests = _by_root(preferred_manifests(wanted, mode)).drop("path")
-    return skew_join(candidates, manifests, "root_url").drop("root_url")
+def with_entries(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The candidates that have a row in `preferred_manifests`, each with its ``entries``."""
+    matched = skew_join(candidates, _by_root(manifests), "root_url")
+    return matched.select("paper_url", "repo_url", "entries", "copies")
 
 
 def dependency_rows(matched: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.text import is_bot
-from scholarlake.operators.joins import lookup_join, prefilter
+from scholarlake.operators.joins import Lookup, prefilter
 
 # Event types, as the archive spells them.
 PUSH = "PushEvent"
@@ -44,7 +44,7 @@ def push_totals(events: DataFrame, repos: DataFrame, *periods: Column) -> DataFr
     return totals.join(repos, "name")
 
 
-def tracked_pushes(events: DataFrame, tracked: DataFrame) -> DataFrame:
+def tracked_pushes(events: DataFrame, tracked: Lookup) -> DataFrame:
     """The deliveries of pushes to `tracked_repos`, with one of their ``copies`` per link."""
-    matched = lookup_join(push_rows(events), tracked, "name")
+    matched = tracked.join(push_rows(events), "name")
     return matched.select("archive_day", "name", "created_at", "copies")

@@ -20,19 +20,47 @@ _HEADS_PER_CHUNK = 32
 
 
 def item_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("item").agg(F.count("*").alias("baskets"))
+    """A stored table of each item, its number of baskets, and a numeric code to compute with."""
+    counts = rows.groupBy("item").agg(F.count("*").alias("baskets"))
+    return materialize(counts.withColumn("code", F.monotonically_increasing_id()))
 
 
 def rarest_first(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each basket's ``items`` that occur in `item_counts` rows, ordered from rare to common."""
-    ordered = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
+    """Each basket's ``items`` that occur in `item_counts` rows, as codes from rare to common."""
+    ordered = F.sort_array(F.collect_list(F.struct("baskets", "code")))["code"]
     return skew_join(rows, counts, "item").groupBy("basket").agg(ordered.alias("items"))
 
 
+def frequent_pairs(rows: DataFrame, counts: DataFrame, min_baskets: int) -> DataFrame:
+    """Every pair of items in at least ``min_baskets`` baskets, once and in either order.
+
+    Columns: item_a, item_b, the baskets of both together, and baskets_a and baskets_b of each.
+    """
+    pairs = _frequent_codes(rows, counts, min_baskets, max_size=2)
+    for index, side in enumerate("ab"):
+        named = counts.toDF(f"item_{side}", f"baskets_{side}", "code")
+        pairs = skew_join(pairs.withColumn("code", F.col("codes")[index]), named, "code")
+    return pairs.drop("codes", "code")
+
+
 def frequent_itemsets(
     rows: DataFrame, counts: DataFrame, min_baskets: int, max_size: int
 ) -> DataFrame:
-    """Every set of 2 to ``max_size`` items in at least ``min_baskets`` baskets: items, baskets.
+    """Every set of 2 to ``max_size`` items in at least ``min_baskets`` baskets: items, baskets."""
+    found = _frequent_codes(rows, counts, min_baskets, max_size)
+    members = found.withColumn("code", F.explode("codes"))
+    return (
+        skew_join(members, counts.select("code", "item"), "code")
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "baskets")
+    )
+
+
+def _frequent_codes(
+    rows: DataFrame, counts: DataFrame, min_baskets: int, max_size: int
+) -> DataFrame:
+    """The frequent sets as arrays of ``codes``, with their number of baskets.
 
     Three things keep this far below enumerating subsets. Rare items are removed first; baskets
     that are then equal are counted as one with a weight; and a set is extended only by items
@@ -52,13 +80,13 @@ def frequent_itemsets(
             .agg(F.sum("weight").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        items = F.sort_array(F.array(*prefix, "item")).alias("items")
+        codes = F.array(*prefix, "item").alias("codes")
         if size < max_size:
             frequent = materialize(frequent)
             growing = _keep_frequent(growing, frequent, prefix)
             prefix = [*prefix, f"item_{size}"]
             growing = _advance(growing, F.col("rest"), prefix)
-        found.append(frequent.select(items, "baskets"))
+        found.append(frequent.select(codes, "baskets"))
     return reduce(DataFrame.unionByName, found)
 
 

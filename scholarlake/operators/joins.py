@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,19 +53,27 @@ def prefilter(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return facts.where(has_key).join(F.broadcast(words), may_match, "left_semi")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join facts that cannot be aggregated first to a much smaller, derived table.
+@dataclass(frozen=True)
+class Lookup:
+    """A derived table, stored and measured, to join to facts that cannot be aggregated first.
 
-    Spark learns the size of a derived table only when the large side's shuffle is already
-    running, so the lookup is stored and measured first. It is broadcast if it is within the
-    `Settings` limit; beyond that this is a `skew_join`.
+    Spark itself learns its size only when the shuffle of the facts is already running.
     """
-    lookup, size = materialize_measured(lookup, F.sum(_row_bytes(lookup)))
-    if size <= Settings.of(lookup.sparkSession).broadcast_limit_bytes:
-        return facts.join(F.broadcast(lookup), on, how)
-    if how in ("inner", "left_semi"):
-        facts = prefilter(facts, lookup, on)
-    return skew_join(facts, lookup, on, how)
+
+    rows: DataFrame
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        return cls(*materialize_measured(rows, F.sum(_row_bytes(rows))))
+
+    def join(self, facts: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Broadcast the lookup if it is within the `Settings` limit; beyond that, `skew_join`."""
+        if self.size_in_bytes <= Settings.of(self.rows.sparkSession).broadcast_limit_bytes:
+            return facts.join(F.broadcast(self.rows), on, how)
+        if how in ("inner", "left_semi"):
+            facts = prefilter(facts, self.rows, on)
+        return skew_join(facts, self.rows, on, how)
 
 
 def block_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = 512) -> DataFrame:

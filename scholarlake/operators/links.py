@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.urls import repo_name
+from scholarlake.functions.urls import loose_repo_name, repo_name
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.papers import publication_days
 
@@ -34,6 +34,12 @@ def paper_repos(links: DataFrame) -> DataFrame:
     return named_links(links).select("name").distinct()
 
 
+def link_spellings(repos: DataFrame) -> DataFrame:
+    """One row per loose_name among `paper_repos`, with its least spelling as link_name."""
+    loose = loose_repo_name("name").alias("loose_name")
+    return repos.groupBy(loose).agg(F.min("name").alias("link_name"))
+
+
 def links_of(papers: DataFrame, links: DataFrame) -> DataFrame:
     """The links of the given paper rows, with as many ``copies`` as their paper has rows."""
     listings = papers.groupBy("paper_url").agg(F.count("*").alias("copies"))

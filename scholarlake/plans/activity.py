@@ -6,8 +6,6 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from scholarlake.operators.copies import expand_copies
 from scholarlake.operators.events import named_push_rows, push_rows, tracked_pushes
 from scholarlake.plans.loading import Load, load_accepted
@@ -61,7 +59,7 @@ def refresh_activity(
     table, days = PAPER_REPO_ACTIVITY, DayRange.year_to(run_day)
     if warehouse.is_loaded(table) and warehouse.describe(table)["covers"] != str(days):
         days = DayRange.single(run_day)
-    pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked_repos())
+    pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked)
     stored = warehouse.replace(table, expand_copies(pushes), covers=str(days))
     log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)
@@ -72,8 +70,11 @@ def merge_activity(
 ) -> ActivityRun:
     """Replace just these days of paper_repo_activity_by_day, so any day can be run again."""
     table = PAPER_REPO_ACTIVITY_BY_DAY
-    pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked_repos())
-    rows = expand_copies(pushes, table.partition_by, len(days.days()))
+    pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked)
+    rows = expand_copies(pushes)
+    if days.first < days.last:
+        # A quiet day becomes one file, and a busy one is split by its size.
+        rows = rows.hint("rebalance", table.partition_by)
     stored = warehouse.replace_partitions(table, rows, days.days())
     log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)

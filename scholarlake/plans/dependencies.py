@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.operators.copies import expand_copies
@@ -17,7 +17,8 @@ from scholarlake.operators.dependencies import (
     with_entries,
     without_stored_repos,
 )
-from scholarlake.operators.manifests import PyprojectMode
+from scholarlake.operators.joins import prefilter
+from scholarlake.operators.manifests import PyprojectMode, preferred_manifests
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.scratch import staged_measured
@@ -66,9 +67,11 @@ def append_dependencies(
     with staged_measured(candidates, F.zeroifnull(F.sum("copies"))) as (candidates, total):
         log.info("%d candidate links for papers dated %s", total, dates)
         for commit, part in enumerate(parts):
-            share = candidates.where(F.pmod(F.xxhash64("root_url"), F.lit(commits)) == commit)
-            rows = dependency_rows(expand_copies(with_entries(share, files, mode)))
-            rows = rows.withColumn(PAPER_REPO_DEPS.partition_by, F.lit(part))
+            rows = _extract(
+                candidates.where(_belongs_to(commit, commits, "root_url")),
+                files.where(_belongs_to(commit, commits, "repo_url")),
+                mode,
+            ).withColumn(PAPER_REPO_DEPS.partition_by, F.lit(part))
             appended += warehouse.replace_partitions(PAPER_REPO_DEPS, rows)
             log.info("commit %d of %d: %d rows appended so far", commit + 1, commits, appended)
             after_commit(appended)
@@ -86,3 +89,17 @@ def update_dependencies(
     """The daily run: all tracked papers until a run has finished, then only the run day's."""
     first = run_day if warehouse.is_loaded(PAPER_REPO_DEPS) else catalogue.tracked_since
     return append_dependencies(warehouse, catalogue, files, DayRange(first, run_day), mode=mode)
+
+
+def _extract(candidates: DataFrame, files: DataFrame, mode: PyprojectMode) -> DataFrame:
+    """Files that no candidate asks for, which on a daily run is nearly all, are not decoded."""
+    wanted = candidates.select(F.col("root_url").alias("repo_url"))
+    manifests = preferred_manifests(prefilter(files, wanted, "repo_url"), mode)
+    return dependency_rows(expand_copies(with_entries(candidates, manifests)))
+
+
+def _belongs_to(commit: int, commits: int, root_url: str) -> Column:
+    """Every repository belongs to exactly one commit."""
+    if commits == 1:
+        return F.lit(True)
+    return F.pmod(F.xxhash64(root_url), F.lit(commits)) == commit

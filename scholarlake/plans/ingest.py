@@ -7,20 +7,28 @@ from functools import partial
 from scholarlake.operators.papers import with_typed_date
 from scholarlake.plans.loading import Load, load_accepted
 from scholarlake.session import concurrently
-from scholarlake.sources.dumps import LINK_DUMP_SCHEMA, PAPER_LISTING_SCHEMA, parsed_dump
+from scholarlake.sources.dumps import (
+    LINK_DUMP_SCHEMA,
+    PAPER_DUMP_SCHEMA,
+    PAPER_LISTING_SCHEMA,
+    parsed_dump,
+)
+from scholarlake.sources.lake import Lake
 from scholarlake.sources.tables import PAPER, PAPER_REPO
 from scholarlake.sources.warehouse import Warehouse
 
+# The names of the dumps' gzip files, or of folders with their gzip parts.
+_PAPERS = "papers*"
+_LINKS = "links*"
+
 
 def ingest_papers(warehouse: Warehouse, dump_dir: str) -> Load:
-    """Replace table paper with ``papers*.gz``, or with the gzip parts in a ``papers*`` folder."""
-    with parsed_dump(warehouse.spark, f"{dump_dir}/papers*", PAPER_LISTING_SCHEMA) as rows:
+    with parsed_dump(warehouse.spark, f"{dump_dir}/{_PAPERS}", PAPER_LISTING_SCHEMA) as rows:
         return load_accepted(warehouse, PAPER, with_typed_date(rows))
 
 
 def ingest_links(warehouse: Warehouse, dump_dir: str) -> Load:
-    """Replace paper_repo with ``links*.gz``, or with the gzip parts in a ``links*`` folder."""
-    with parsed_dump(warehouse.spark, f"{dump_dir}/links*", LINK_DUMP_SCHEMA) as rows:
+    with parsed_dump(warehouse.spark, f"{dump_dir}/{_LINKS}", LINK_DUMP_SCHEMA) as rows:
         return load_accepted(warehouse, PAPER_REPO, rows)
 
 
@@ -28,3 +36,14 @@ def ingest_dumps(warehouse: Warehouse, dump_dir: str) -> list[Load]:
     """Load both dumps side by side, since unpacking a few gzip files leaves a cluster idle."""
     jobs = [partial(job, warehouse, dump_dir) for job in (ingest_papers, ingest_links)]
     return concurrently(warehouse.spark, jobs)
+
+
+def convert_dumps(lake: Lake, dump_dir: str) -> None:
+    """Store both dumps, unchanged and with all their columns, in a data folder that has none."""
+
+    def convert(name: str, files: str, schema: str) -> None:
+        with parsed_dump(lake.spark, f"{dump_dir}/{files}", schema) as rows:
+            rows.write.parquet(lake.dump_location(name))
+
+    dumps = [("paper_dump", _PAPERS, PAPER_DUMP_SCHEMA), ("link_dump", _LINKS, LINK_DUMP_SCHEMA)]
+    concurrently(lake.spark, [partial(convert, *dump) for dump in dumps])

@@ -46,10 +46,10 @@ def activity_daily_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table kept by day, after a backfill and the next day's run, done twice."""
     latest, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
-    earlier = latest.previous()
-    backfill, daily = DayRange.year_to(earlier.day), DayRange.single(latest.day)
-    for lake, days in ((earlier, backfill), (latest, daily), (latest, daily)):
-        activity.merge_activity(warehouse, lake.catalogue(), lake.archive, days)
+    backfill = (latest.previous().catalogue(), DayRange.year_to(latest.previous().day))
+    daily = (latest.catalogue(), DayRange.single(latest.day))
+    for catalogue, days in (backfill, daily, daily):
+        activity.merge_activity(warehouse, catalogue, latest.archive, days)
     return warehouse.read(PAPER_REPO_ACTIVITY_BY_DAY)
 
 
@@ -119,7 +119,7 @@ def required_column_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         PAPER: with_typed_date(lake.paper_dump()),
         PAPER_REPO: lake.link_dump(),
         REPO_ACTIVITY: push_rows(lake.events()),
-        PAPER_REPO_ACTIVITY: expand_copies(tracked_pushes(year, lake.catalogue().tracked_repos())),
+        PAPER_REPO_ACTIVITY: expand_copies(tracked_pushes(year, lake.catalogue().tracked)),
     }
     loads = [partial(load_all_or_nothing, warehouse, *offer) for offer in offers.items()]
     outcomes = [

@@ -19,4 +19,5 @@ SELECT n.paper_url, n.title, n.proceeding, n.date,
        END AS status
 FROM later n LEFT JOIN earlier o ON o.paper_url = n.paper_url
 UNION ALL
-SELECT paper_url, title, proceeding, date, 'withdrawn' FROM earlier ANTI JOIN later USING (paper_url)
+SELECT paper_url, title, proceeding, date, 'withdrawn'
+FROM earlier ANTI JOIN later USING (paper_url)

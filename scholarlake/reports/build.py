@@ -36,7 +36,8 @@ def publish_report(warehouse: Warehouse, report: Report, rows: DataFrame) -> Bui
     row_count = warehouse.replace(table, rows)
     log.info("%s: stored %d rows", table.name, row_count)
     if report.unique_column:
-        failures = repeated_keys(warehouse.read(table), F.col(report.unique_column)).count()
+        repeated = repeated_keys(warehouse.read(table), F.col(report.unique_column))
+        failures = 0 if repeated.isEmpty() else repeated.count()
     if failures:
         raise DataTestError(f"{table.name}: {failures} repeated {report.unique_column}")
     return BuiltReport(report, row_count, failures)

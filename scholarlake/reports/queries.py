@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from scholarlake.operators.dependencies import candidate_links, dependency_rows, with_entries
 from scholarlake.operators.events import push_rows
 from scholarlake.operators.joins import prefilter
+from scholarlake.operators.links import tracked_repos
+from scholarlake.operators.manifests import preferred_manifests
 from scholarlake.plans.activity import refresh_activity
 from scholarlake.plans.dependencies import update_dependencies
 from scholarlake.reports import definitions, models
@@ -17,7 +19,6 @@ from scholarlake.reports.build import build_reports, build_summary, publish_repo
 from scholarlake.session import concurrently
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
-from scholarlake.sources.scratch import materialize
 from scholarlake.sources.tables import PAPER, PAPER_REPO
 from scholarlake.sources.warehouse import Warehouse
 
@@ -86,10 +87,9 @@ def _published(report: definitions.Report, rows: DataFrame) -> DataFrame:
 
 
 def _dependencies(lake: Lake) -> DataFrame:
-    """What a first run stores in paper_repo_deps, with a repository's links summed as copies."""
+    """What a first run stores in paper_repo_deps, with its copies not expanded."""
     candidates = candidate_links(lake.papers(), lake.links(), lake.tracked_dates())
-    linked = materialize(candidates.groupBy("root_url").agg(F.sum("copies").alias("copies")))
-    return dependency_rows(with_entries(linked, lake.repo_files()))
+    return dependency_rows(with_entries(candidates, preferred_manifests(lake.repo_files())))
 
 
 def _monthly_pushes(lake: Lake) -> DataFrame:
@@ -99,5 +99,5 @@ def _monthly_pushes(lake: Lake) -> DataFrame:
     """
     pushes = push_rows(lake.events(DayRange.year_to(lake.day)))
     monthly = models.repo_actions(prefilter(pushes, lake.links(), "name"))
-    tracked = lake.catalogue().tracked_repos().withColumnRenamed("name", "repo")
-    return monthly.join(tracked, "repo").select(*monthly.columns, "copies")
+    tracked = tracked_repos(lake.papers(), lake.links(), lake.settings.tracked_since)
+    return monthly.join(tracked, F.col("repo") == F.col("name")).drop("name")

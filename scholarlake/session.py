@@ -14,6 +14,9 @@ T = TypeVar("T")
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, and with these reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Applied unless the cluster or the caller sets them. No result depends on any of them.
@@ -48,11 +51,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan with few splits out to all processors, ahead of costly parsing.
 
-    A gzip file or a Parquet row group is read by one task. A scan with more splits than there
-    are processors is left as it is, so large inputs are never shuffled for this.
+    A gzip file or a Parquet row group is read by one task. A scan with enough splits or files
+    for all processors is left as it is, so large inputs are never shuffled for this.
     """
     processors = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(processors) if scan.rdd.getNumPartitions() <= processors else scan
+    if scan.rdd.getNumPartitions() > processors or len(scan.inputFiles()) >= processors:
+        return scan
+    return scan.repartition(processors)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -54,7 +54,7 @@ def read_events(spark: SparkSession, archive: str, days: DayRange | None = None)
     if storage.matches_anything(spark, wanted):
         events = reader.option("basePath", archive).parquet(wanted)
     elif storage.matches_anything(spark, f"{archive}/archive_day=*"):
-        events = spark.createDataFrame([], EVENT_SCHEMA)
+        events = reader.parquet()
     else:
         events = reader.parquet(archive)
     return flatten_events(events.where(F.col("archive_day").between(*days)))

@@ -88,7 +88,7 @@ def _elements(pieces: DataFrame, schema: str) -> DataFrame:
 
 
 def _opens_array() -> Column:
-    return F.col("value").rlike(r"^\s*\[")
+    return F.substring_index("value", '"', 1).rlike(r"^\s*\[")
 
 
 def _closes_array() -> Column:

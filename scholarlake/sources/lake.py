@@ -63,8 +63,11 @@ class Lake:
     def events(self, days: DayRange | None = None) -> DataFrame:
         return read_events(self.spark, self.archive, days)
 
+    def dump_location(self, name: str) -> str:
+        return self._location(name + self._dump_suffix)
+
     def _dump(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._location(name + self._dump_suffix))
+        return self.spark.read.schema(schema).parquet(self.dump_location(name))
 
     def _location(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

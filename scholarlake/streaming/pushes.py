@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from scholarlake.operators.copies import expand_copies
 from scholarlake.operators.events import EVENT_KEY, push_rows, tracked_pushes
 from scholarlake.sources.catalogue import Catalogue
-from scholarlake.sources.scratch import materialize
 from scholarlake.sources.tables import PUSH_FIELDS, Field, Table
 from scholarlake.sources.warehouse import Warehouse
 from scholarlake.streaming.job import MergingJob, StreamJob
@@ -27,11 +26,12 @@ class ActivityStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.tracked = materialize(catalogue.tracked_repos())
+        self.tracked = catalogue.tracked
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = self.table.conform(expand_copies(tracked_pushes(stream, self.tracked)))
-        return rows.writeStream.format("parquet").option("path", self.warehouse.location(self.table))
+        location = self.warehouse.location(self.table)
+        return rows.writeStream.format("parquet").option("path", location)
 
 
 class PushDedupStream(MergingJob):

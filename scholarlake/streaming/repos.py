@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from scholarlake.functions.dates import utc_midnight, utc_month
 from scholarlake.operators.events import named_push_rows
 from scholarlake.operators.joins import prefilter
-from scholarlake.operators.links import paper_repos
 from scholarlake.reports.definitions import REPO_ACTIONS
 from scholarlake.sources.catalogue import Catalogue
-from scholarlake.sources.scratch import materialize
 from scholarlake.sources.tables import Field, Table
 from scholarlake.sources.warehouse import Warehouse
 from scholarlake.streaming.job import BUCKET, MONTH, REPO, MergingJob, bucket_of
@@ -33,7 +31,7 @@ class RepoActionsStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.tracked = materialize(catalogue.tracked_repos())
+        self.tracked = catalogue.tracked.rows
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pushes = prefilter(named_push_rows(stream), self.tracked, "name")
@@ -68,7 +66,7 @@ class LastPushStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.repos = materialize(paper_repos(catalogue.links))
+        self.repos = catalogue.linked.rows
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pushes = prefilter(named_push_rows(stream), self.repos, "name")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import month_of, utc_day, utc_midnight
 from scholarlake.operators.events import EVENT_KEY, PUSH, WATCH
-from scholarlake.operators.joins import lookup_join, skew_join
-from scholarlake.operators.links import paper_repos
+from scholarlake.operators.joins import skew_join
 from scholarlake.operators.sessions import merge_sessions, sessionize
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.tables import Field, Table
@@ -32,11 +31,11 @@ class _PaperRepoEventStream(MergingJob):
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.repos = paper_repos(catalogue.links)
+        self.repos = catalogue.linked
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(F.col("type") == self.event_type)
-        return lookup_join(wanted, self.repos, "name", "left_semi").select(*EVENT_KEY)
+        return self.repos.join(wanted, "name", "left_semi").select(*EVENT_KEY)
 
 
 class PushSessionStream(_PaperRepoEventStream):

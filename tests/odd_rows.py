@@ -6,6 +6,8 @@ from tests.rows import HOST, event, link, paper, pyproject, repo_file
 
 _STACK = [f"lib{number}" for number in range(11)]
 
+_UNTIDY = "\ufefftorch==1.12.0+x\r\nNum_Py >= 1\n# c\n\n \n-r b.txt\ntorch\nk~=2"
+
 _BOTH_STYLES = """\
 [project]
 dependencies = [  # pinned ["loosely"]
@@ -22,7 +24,9 @@ requires = ["nothing"]"""
 
 PAPERS = [
     paper("p1", "2023-01-05", proceeding="VENA 2023", authors=["Ann", " Bo ", "Bo", None, ""]),
-    paper("p1", "2023-01-05", proceeding="VENA 2023", authors=["Cy"], tasks=["Parsing ", "parsing"]),
+    paper(
+        "p1", "2023-01-05", proceeding="VENA 2023", authors=["Cy"], tasks=["Parsing ", "parsing"]
+    ),
     paper("p1", "2022-12", proceeding=" vena 2022 11", title="Again", abstract="Words, words."),
     paper("p2", "2023-9-30T10:00", proceeding="", authors=["Ann", "Bo", "Đi"], tasks=["Parsing"]),
     paper("p3", " 2023-09-30 ", arxiv_id="1", authors=["ann", "Đi"], tasks=[None, "", "Vision"]),
@@ -74,14 +78,14 @@ EARLIER_LINKS = [
 ]
 
 FILES = [
-    *[repo_file("a/x", "\ufefftorch==1.12.0+x\r\nNum_Py >= 1\n# c\n\n \n-r b.txt\ntorch\nk~=2")] * 2,
+    *[repo_file("a/x", _UNTIDY)] * 2,
     pyproject("a/x", "ignored"),
     repo_file("a/y", "tensorflow".encode("utf-16")),
     repo_file("a/y", _BOTH_STYLES, "pyproject.toml"),
     {"repo_url": HOST + "A/new", "path": "requirements.txt", "content": "keras\ntorch[a] ==2.0;x"},
     repo_file("c/empty", ""),
     pyproject("c/empty", "ignored"),
-    {"repo_url": HOST + "c/broken", "path": "requirements.txt", "encoding": "base64", "content": "a"},
+    {**repo_file("c/broken", ""), "content": "a"},
     {"repo_url": HOST + "c/broken", "path": "pyproject.toml", "encoding": "utf-8"},
     repo_file("c/future", 'dependencies = [\n "never", "closed"', "pyproject.toml"),
     repo_file("c/future", "torch", "docs/requirements.txt"),

@@ -92,7 +92,7 @@ def filled(spark, sources, tmp_path_factory) -> Warehouse:
 
 def test_reports_hold_the_expected_rows_in_reading_order(filled):
     assert build_reports(filled) == build_reports(filled)
-    built = {report.table.name: tuples(report.ordered(filled.read(report.table))) for report in REPORTS}
+    built = {each.table.name: tuples(each.ordered(filled.read(each.table))) for each in REPORTS}
     assert built == {
         "by_conference": [(None, 2), ("VENA 2023", 2), ("VENB 2022 11", 2)],
         "monthly_paper_with_repo_ratio": [
@@ -192,9 +192,10 @@ def test_each_job_has_its_own_command(spark, warehouse, sources, capsys):
         run("export-pushes", *from_archive, "--table", "export")
 
 
-def test_named_queries_can_be_listed_and_written_out(spark, make_lake, tmp_path, capsys):
+def test_named_queries_can_be_listed_and_written_out(spark, sources, tmp_path, capsys):
     main(["list"])
     assert "by_conference" in capsys.readouterr().out
-    output = str(tmp_path / "result")
-    main(["query", "by_conference", "--data", make_lake(papers=PAPERS).data_dir, "--output", output])
+    data, output = str(tmp_path / "data"), str(tmp_path / "result")
+    main(["convert-dumps", "--dumps", sources.dumps, "--data", data])
+    main(["query", "by_conference", "--data", data, "--output", output])
     assert spark.read.parquet(output).count() == 3

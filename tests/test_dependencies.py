@@ -53,7 +53,12 @@ def test_daily_runs_skip_known_repos_and_a_catch_up_finds_late_papers(make_lake,
         earlier_papers=[paper("first"), paper("untracked", "2022-12-31")],
         earlier_links=[link("first", "a/x"), link("untracked", "a/z")],
         papers=[*(paper(name, "2023-09-30") for name in today), paper("late", "2023-02-02")],
-        links=[link("known", "a/x"), link("twin1", "a/y"), link("twin2", "a/y"), link("late", "a/z")],
+        links=[
+            link("known", "a/x"),
+            link("twin1", "a/y"),
+            link("twin2", "a/y"),
+            link("late", "a/z"),
+        ],
         files=[repo_file(f"a/{name}", name) for name in "xyz"],
     )
     runs = [

@@ -112,7 +112,8 @@ def test_requirements_entries_are_cut_but_not_tidied(spark, text):
     lines += ["pandas~=2.0; python_version<'3'", "A[b]!=1", "torch\r", "a\rb"]
     expected = ["torch", "numpy ", " ", "-r base.txt", "git+https://x/y", "pandas~", "A[b]!"]
     expected += ["torch\r", "a\rb"]
-    assert_maps(spark, manifests.line_entries(text), {"\n".join(lines): expected, "": [], None: None})
+    cases = {"\n".join(lines): expected, "": [], None: None}
+    assert_maps(spark, manifests.line_entries(text), cases)
 
 
 def test_table_style_ends_at_the_next_section(spark, text):
@@ -184,7 +185,8 @@ def test_whole_file_mode_needs_both_markers_and_strips_lines(spark, text):
 
 
 def test_libraries_are_normalised_package_names(spark, text):
-    entries = ["\ufeff Torch", "torch\r", "A_b.-C[x]", "d~", "e @ u", "-r f", "./g", "git+https://h", " "]
+    entries = ["\ufeff Torch", "torch\r", "A_b.-C[x]", "d~", "e @ u"]
+    entries += ["-r f", "./g", "git+https://h", " "]
     found = manifests.libraries_of(F.split(text, "\n"))
     assert_maps(spark, found, {"\n".join(entries): ["torch", "a-b-c", "d", "e"]})
 

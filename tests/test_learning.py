@@ -84,15 +84,25 @@ def test_recommendations_find_more_hidden_libraries_than_popularity(result, libr
     assert (ranked.library == ranked.hidden_library).sum() > by_popularity + 0.08 * len(hidden)
 
 
-def test_stacks_explain_part_of_the_variance(result, libraries):
-    stacks = result("cluster_repo_stacks").set_index("repo_url").sort_index()
+def unexplained_variance(stacks: pd.DataFrame, libraries: pd.DataFrame) -> float:
+    stacks = stacks.set_index("repo_url").sort_index()
     users = libraries.groupby("library").repo_url.transform("size")
     common = libraries[users * 100 >= len(stacks)]
     vectors = pd.crosstab(common.repo_url, common.library).reindex(stacks.index, fill_value=0)
     assert (vectors.sum(axis=1) == stacks.common_count).all()
     assert stacks.cluster_id.between(0, 7).all()
     within = vectors - vectors.groupby(stacks.cluster_id).transform("mean")
-    assert (within**2).values.sum() < 0.85 * ((vectors - vectors.mean()) ** 2).values.sum()
+    return (within**2).values.sum() / ((vectors - vectors.mean()) ** 2).values.sum()
+
+
+def test_stacks_explain_part_of_the_variance(result, libraries):
+    assert unexplained_variance(result("cluster_repo_stacks"), libraries) < 0.85
+
+
+def test_stacks_are_found_among_a_few_hundred_repositories(spark, data_root):
+    files = Lake(spark, str(data_root / "sf0.01")).repo_files()
+    stacks, libraries = clusters.cluster_stacks(files), repo_libraries(files)
+    assert unexplained_variance(stacks.toPandas(), libraries.toPandas()) < 0.85
 
 
 def test_topics_share_out_all_papers(result, lake):
@@ -157,7 +167,8 @@ def test_a_venue_is_guessed_from_pushes_alone(make_lake):
 
 def test_dormancy_scores_ignore_later_events(spark, data_root):
     lake = Lake(spark, str(data_root / "sf0.01"))
-    earlier = lake.events().where(F.col("created_at") < F.lit(f"{CUT_OFF}T00:00:00Z").cast("timestamp"))
+    midnight = F.lit(f"{CUT_OFF}T00:00:00Z").cast("timestamp")
+    earlier = lake.events().where(F.col("created_at") < midnight)
     with_later, without = (
         dict(rows_of(dormancy.predict_dormancy(lake.links(), events, CUT_OFF).drop("dormant")))
         for events in (lake.events(), earlier)
@@ -167,5 +178,6 @@ def test_dormancy_scores_ignore_later_events(spark, data_root):
 
 def test_recommendations_run_out_only_with_the_candidates(spark):
     sets = [("r1", ["a"]), ("r2", ["a", "b"]), ("r3", ["a", "b", "c"])]
-    ranked = recommendations.recommend(frame(spark, sets, "repo_url string, libraries array<string>"))
+    schema = "repo_url string, libraries array<string>"
+    ranked = recommendations.recommend(frame(spark, sets, schema))
     assert rows_of(ranked) == [("r1", 1, "b"), ("r1", 2, "c"), ("r2", 1, "c")]

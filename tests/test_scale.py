@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.operators.copies import expand_copies
-from scholarlake.operators.joins import block_join, lookup_join, prefilter, skew_join
+from scholarlake.operators.joins import Lookup, block_join, prefilter, skew_join
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.registry import named_queries
 from scholarlake.sql_text import statement
@@ -63,11 +63,12 @@ def test_a_hot_key_is_split_between_two_aggregations_on_it(set_conf, facts, look
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(set_conf, facts, lookup):
+    measured = Lookup.of(lookup)
     set_conf({**NO_BROADCAST, "spark.scholarlake.broadcastLimitBytes": "1000000"})
-    assert "Broadcast" in plan_of(lookup_join(facts, lookup, "key"))
+    assert "BroadcastHashJoin Inner" in plan_of(measured.join(facts, "key"))
     set_conf({"spark.scholarlake.broadcastLimitBytes": "100000"})
-    assert "Broadcast" not in plan_of(lookup_join(facts, lookup, "key", "left"))
-    inner = lookup_join(facts, lookup, "key")
+    assert "Broadcast" not in plan_of(measured.join(facts, "key", "left"))
+    inner = measured.join(facts, "key")
     assert "SortMergeJoin Inner" in plan_of(inner) and "HashJoin Inner" not in plan_of(inner)
     assert inner.count() == 300_000
 
@@ -93,12 +94,11 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     assert largest_share(expand_copies(rows)) < 0.25
 
 
-@pytest.mark.parametrize("grouping", [(), ("id", 5)])
-def test_copies_are_exact_at_chunk_boundaries(spark, grouping):
+def test_copies_are_exact_at_chunk_boundaries(spark):
     counts = [1, 4095, 4096, 4097, 8192]
     rows = spark.range(5).select("id", F.lit(counts)[F.col("id")].alias("copies"))
     expected = {(index,): copies for index, copies in enumerate(counts)}
-    assert bag(expand_copies(rows, *grouping)) == expected
+    assert bag(expand_copies(rows)) == expected
 
 
 def test_top_rows_are_limited_before_the_shuffle(facts):

@@ -110,7 +110,7 @@ def test_a_late_push_joins_two_sessions_across_the_end_of_a_month(warehouse, cat
 
 def test_a_late_watch_completes_windows_in_the_month_before(warehouse, catalogue, inbox):
     job = TrendingRepoStream(warehouse, catalogue)
-    watches = [event("b/y", f"2023-{day} 00:00", "WatchEvent") for day in ("01-29", "01-31", "02-03")]
+    watches = [event("b/y", f"2023-{day}", "WatchEvent") for day in ("01-29", "01-31", "02-03")]
     assert inbox.feed(job, *watches[:2], watches[0], event("b/y", "2023-01-30")) == []
     assert inbox.feed_with_replay(job, watches[2]) == [
         (at("2023-01-28"), "b/y", 3),
