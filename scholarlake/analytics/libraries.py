@@ -36,7 +36,8 @@ def framework_share_by_month(papers: DataFrame, links: DataFrame, files: DataFra
     users = [F.count_if(name).alias(name) for name in FRAMEWORKS]
     share = (F.col("repo_count") / F.col("parsed_repo_count")).alias("repo_share")
     return (
-        skew_join(repos_by_group(months, links, "month", "root_url"), usage, "root_url")
+        repos_by_group(months, links, "month", "root_url")
+        .join(usage, "root_url")
         .groupBy("month")
         .agg(F.count_if("parsed").alias("parsed_repo_count"), *users)
         .where("parsed_repo_count > 0")

@@ -100,7 +100,8 @@ def manifest_coverage(papers: DataFrame, links: DataFrame, files: DataFrame) ->
     )
     kind = F.col("kind")
     return (
-        skew_join(repos_by_group(months, links, "month", "root_url"), offered, "root_url", "left")
+        repos_by_group(months, links, "month", "root_url")
+        .join(offered, "root_url", "left")
         .groupBy("month")
         .agg(
             F.count("*").alias("repo_count"),

@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.operators.manifests import PyprojectMode
 from scholarlake.plans import activity, history
@@ -45,6 +45,7 @@ _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "data folder: the inputs as Parquet"},
     "--archive": {"required": True, "help": "the event archive (Parquet)"},
     "--repo-files": {"required": True, "help": "the fetched repository files (Parquet)"},
+    "--output": {"help": "write all rows to this new folder (default: show some)"},
     "--day": {**_DAY, "help": "the day to run for (default: yesterday in UTC)"},
     "--pyproject-mode": {
         "choices": [mode.value for mode in PyprojectMode],
@@ -121,6 +122,8 @@ def _history(args: Namespace) -> None:
 def _reports(args: Namespace) -> None:
     """Rebuild and test the report tables."""
     chosen = [report for report in REPORTS if not args.only or report.table.name in args.only]
+    if args.all_days:
+        chosen = [report.over_all_days() for report in chosen]
     build_reports(_warehouse(args), chosen, args.database)
 
 
@@ -129,6 +132,11 @@ def _census(args: Namespace) -> None:
     table_census(_warehouse(args)).show(truncate=False)
 
 
+def _sql(args: Namespace) -> None:
+    """Run Spark SQL over the warehouse, with table names in braces."""
+    _deliver(_warehouse(args).sql(args.statement), args.output)
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current from files that arrive in a folder."""
     warehouse, open_stream = _warehouse(args), event_stream
@@ -149,11 +157,7 @@ def _convert_dumps(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query on a data folder."""
-    result = named_queries()[args.name](_session(args), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(named_queries()[args.name](_session(args), args.data), args.output)
 
 
 def _list(args: Namespace) -> None:
@@ -162,6 +166,13 @@ def _list(args: Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _session(args: Namespace) -> SparkSession:
     return build_session(f"scholarlake {args.command}")
 
@@ -208,7 +219,10 @@ def _parser() -> ArgumentParser:
     reports = command("reports", _reports, "--warehouse")
     reports.add_argument("--only", nargs="+", choices=[report.table.name for report in REPORTS])
     reports.add_argument("--database", help="also register the reports in this SQL database")
+    reports.add_argument("--all-days", action="store_true", help="count what merge-activity keeps")
     command("census", _census, "--warehouse")
+    sql = command("sql", _sql, "--warehouse", "--output")
+    sql.add_argument("statement", help="such as 'SELECT count(*) FROM {paper}'")
 
     stream = command("stream", _stream, "--warehouse")
     stream.add_argument("job", choices=[*_CATALOGUE_STREAMS, "pushes", "library-counts"])
@@ -218,8 +232,7 @@ def _parser() -> ArgumentParser:
 
     convert = command("convert-dumps", _convert_dumps, "--dumps", "--data")
     convert.add_argument("--day-before", action="store_true", help="as the earlier day's dumps")
-    query = command("query", _query, "--data")
+    query = command("query", _query, "--data", "--output")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see command list")
-    query.add_argument("--output", help="write all rows to this new folder (default: show some)")
     command("list", _list)
     return parser

@@ -39,7 +39,8 @@ def recommend(sets: DataFrame, count: int = 10) -> DataFrame:
         .unionByName(_favourites(sets, counts, count, longest or 0).withColumn("gain", F.lit(0.0)))
         .unionByName(usage.withColumn("owned", F.lit(True)), allowMissingColumns=True)
     )
-    score = (F.max("baskets") / repo_total + F.sum("gain")).alias("score")
+    # The last digits of a sum depend on its order, and must not decide a tie.
+    score = F.round(F.max("baskets") / repo_total + F.sum("gain"), 9).alias("score")
     candidates = (
         offers.groupBy("basket", "item")
         .agg(score, F.count("owned").alias("owned"))

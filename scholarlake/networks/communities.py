@@ -10,22 +10,30 @@ from scholarlake.operators.joins import skew_join
 from scholarlake.operators.papers import code_ratio, paper_counts, with_code_flags
 from scholarlake.sources.scratch import materialize, materialize_measured
 
+# Votes are whole numbers, so that ties do not depend on the order of addition.
+_FULL_VOTE = 2**20
 
-def propagate_labels(network: Authorship, max_iterations: int = 8) -> DataFrame:
+
+def propagate_labels(
+    network: Authorship, max_iterations: int = 10, tolerance: float = 0.02
+) -> DataFrame:
     """A ``label`` for each person that their research group shares.
 
-    A paper takes the label most of its authors have; an author takes the label most of their
-    papers have, a paper weighing less the more authors it has. Alternating the two cannot
-    oscillate, and ties go to the least label, so the result does not depend on partitioning.
+    A paper takes the label most of its authors have. It offers that label to each of them, weighed
+    by the share of the team that has it apart from them, and an author takes the best offer. Ties
+    go to the least label, so the result does not depend on partitioning. Iterations end when no
+    more than a ``tolerance`` of the authors still move.
     """
-    labels = network.authors.select("person", F.xxhash64("author").alias("label"))
-    fingerprint, checksum = None, F.bit_xor(F.xxhash64("person", "label"))
+    labels = network.authors.select("person", _first_label().alias("label"))
+    others = F.col("votes") - (F.col("own") == F.col("label")).cast("int")
+    backing = F.floor(others * _FULL_VOTE / F.col("team_size"))
     for _ in range(max_iterations):
-        ballots = skew_join(network.seats, _paper_labels(network, labels), "paper")
-        elected = _majority(ballots, "person", F.ceil(2**20 / F.col("team_size")))
-        previous = fingerprint
-        labels, fingerprint = materialize_measured(elected, checksum)
-        if fingerprint == previous:
+        seats = skew_join(network.seats, labels.withColumnRenamed("label", "own"), "person")
+        offers = skew_join(seats, _paper_labels(network, labels), "paper")
+        elected = _majority(offers, ["person", "own"], backing)
+        elected, moved = materialize_measured(elected, F.count_if(F.col("own") != F.col("label")))
+        labels = elected.select("person", "label")
+        if moved <= tolerance * network.author_count:
             break
     return labels
 
@@ -52,12 +60,18 @@ def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
     return counted.select("*", code_ratio(), lift)
 
 
+def _first_label() -> Column:
+    """A hash of the name, made less for more papers, so that groups gather around their core."""
+    seniority = F.shiftleft(F.least("paper_count", F.lit(127)), 56)
+    return F.shiftrightunsigned(F.xxhash64("author"), 8) - seniority
+
+
 def _paper_labels(network: Authorship, labels: DataFrame) -> DataFrame:
-    return _majority(skew_join(network.seats, labels, "person"), "paper", F.lit(1))
+    return _majority(skew_join(network.seats, labels, "person"), ["paper"], F.lit(1))
 
 
-def _majority(ballots: DataFrame, voter: str, weight: Column) -> DataFrame:
-    """Weights are whole numbers, so that ties do not depend on the order of addition."""
-    tallies = ballots.groupBy(voter, "label").agg(F.sum(weight).alias("votes"))
+def _majority(ballots: DataFrame, voter: list[str], weight: Column) -> DataFrame:
+    """Each voter's label with the most votes, and those votes."""
+    tallies = ballots.groupBy(*voter, "label").agg(F.sum(weight).alias("votes"))
     winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
-    return tallies.groupBy(voter).agg(winner.alias("label"))
+    return tallies.groupBy(voter).agg(winner.alias("label"), F.max("votes").alias("votes"))

@@ -30,7 +30,7 @@ def with_entries(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def dependency_rows(matched: DataFrame) -> DataFrame:
-    """One row per row of `with_entries` and entry, which it holds as repo_dep."""
+    """Each row once per element of its ``entries``, which it holds as repo_dep."""
     return matched.withColumn("repo_dep", F.explode("entries")).drop("entries")
 
 
@@ -45,8 +45,8 @@ def pending_links(candidates: DataFrame, manifests: DataFrame) -> DataFrame:
         .when(F.col("entry_count").isNull(), "unreadable")
         .when(F.col("entry_count") == 0, "no_deps")
     )
-    judged = skew_join(candidates, outcomes, "root_url", "left")
-    return judged.select("paper_url", "repo_url", reason.alias("reason")).dropna().distinct()
+    matched = skew_join(candidates, outcomes, "root_url", "left")
+    return matched.select("paper_url", "repo_url", reason.alias("reason")).dropna().distinct()
 
 
 def _by_root(manifests: DataFrame) -> DataFrame:

@@ -23,11 +23,13 @@ _LINKS = "links*"
 
 
 def ingest_papers(warehouse: Warehouse, dump_dir: str) -> Load:
+    """Replace table paper, typing the dates and setting aside rows without a paper_url."""
     with parsed_dump(warehouse.spark, f"{dump_dir}/{_PAPERS}", PAPER_LISTING_SCHEMA) as rows:
         return load_accepted(warehouse, PAPER, with_typed_date(rows))
 
 
 def ingest_links(warehouse: Warehouse, dump_dir: str) -> Load:
+    """Replace table paper_repo, setting aside rows that lack either URL."""
     with parsed_dump(warehouse.spark, f"{dump_dir}/{_LINKS}", LINK_DUMP_SCHEMA) as rows:
         return load_accepted(warehouse, PAPER_REPO, rows)
 

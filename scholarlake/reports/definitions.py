@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from scholarlake.sources.tables import (
     PAPER,
     PAPER_REPO,
     PAPER_REPO_ACTIVITY,
+    PAPER_REPO_ACTIVITY_BY_DAY,
     PAPER_REPO_DEPS,
     Field,
     Table,
@@ -32,6 +33,11 @@ class Report:
     def rows_from(self, warehouse: Warehouse) -> DataFrame:
         return self.model(*map(warehouse.read, self.inputs))
 
+    def over_all_days(self) -> Report:
+        """The same report with the pushes of all merged days, not just those of the latest run."""
+        by_day = {PAPER_REPO_ACTIVITY: PAPER_REPO_ACTIVITY_BY_DAY}
+        return replace(self, inputs=tuple(by_day.get(table, table) for table in self.inputs))
+
     def ordered(self, rows: DataFrame) -> DataFrame:
         """Rows in the order the report is read in; a stored table has none."""
         leading = [F.desc(self.count_column)] if self.largest_first else []

@@ -15,11 +15,15 @@ from scholarlake.functions.urls import url_owner
 
 
 def by_conference(papers: DataFrame) -> DataFrame:
+    """Rows per proceeding as it is spelled; papers without one form a group too."""
     return papers.groupBy("proceeding").agg(F.count("*").alias("paper_count"))
 
 
 def monthly_paper_with_repo_ratio(papers: DataFrame, links: DataFrame) -> DataFrame:
-    """Both sides are made distinct first, so the join sees a paper at most once per month."""
+    """Distinct papers per publication month, and the share of them that has any link.
+
+    Both sides are made distinct first, so the join sees a paper at most once per month.
+    """
     listed = papers.select("paper_url", month_of("date").alias("month")).distinct()
     linked = links.select("paper_url").distinct().withColumn("linked", F.lit(True))
     monthly = (
@@ -32,15 +36,18 @@ def monthly_paper_with_repo_ratio(papers: DataFrame, links: DataFrame) -> DataFr
 
 
 def top_github_paper_publishers(links: DataFrame) -> DataFrame:
+    """Distinct papers per owner, on any host and whether or not the catalogue lists them."""
     owner = url_owner("repo_url").alias("github_user")
     return links.groupBy(owner).agg(F.count_distinct("paper_url").alias("paper_count"))
 
 
 def top_libs_in_research(dependencies: DataFrame) -> DataFrame:
+    """Rows per dependency as it is spelled, so a repository counts once per link and line."""
     return dependencies.groupBy("repo_dep").agg(_row_count(dependencies).alias("dep_count"))
 
 
 def dl_framework_counts(dependencies: DataFrame) -> DataFrame:
+    """Rows per framework, for entries that are exactly its package name."""
     return (
         dependencies.where(F.col("repo_dep").isin(*FRAMEWORKS))
         .groupBy(F.col("repo_dep").alias("dl_framework"))
@@ -49,6 +56,7 @@ def dl_framework_counts(dependencies: DataFrame) -> DataFrame:
 
 
 def repo_actions(activity: DataFrame) -> DataFrame:
+    """Rows per repository and UTC month in which the push was made, however late it was filed."""
     push_month = utc_midnight(utc_month("created_at")).alias("push_month")
     groups = activity.groupBy(push_month, F.col("name").alias("repo"))
     return groups.agg(F.count("*").alias("push_count"))

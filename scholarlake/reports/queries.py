@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.operators.dependencies import candidate_links, dependency_rows, with_entries
+from scholarlake.operators.dependencies import candidate_links, dependency_rows
 from scholarlake.operators.events import push_rows
 from scholarlake.operators.joins import prefilter
 from scholarlake.operators.links import tracked_repos
@@ -87,9 +87,10 @@ def _published(report: definitions.Report, rows: DataFrame) -> DataFrame:
 
 
 def _dependencies(lake: Lake) -> DataFrame:
-    """What a first run stores in paper_repo_deps, with its copies not expanded."""
+    """What a first run stores in paper_repo_deps, with a repository's links summed as copies."""
     candidates = candidate_links(lake.papers(), lake.links(), lake.tracked_dates())
-    return dependency_rows(with_entries(candidates, preferred_manifests(lake.repo_files())))
+    repos = candidates.groupBy("root_url").agg(F.sum("copies")).toDF("repo_url", "copies")
+    return dependency_rows(repos.join(preferred_manifests(lake.repo_files()), "repo_url"))
 
 
 def _monthly_pushes(lake: Lake) -> DataFrame:

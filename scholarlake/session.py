@@ -9,8 +9,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from scholarlake.sources import storage
+
 T = TypeVar("T")
 
+# Less compressed input than this is parsed sooner than a task for it is scheduled.
+_MIN_TASK_BYTES = 512 * 1024
+
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,15 +54,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan with few splits out to all processors, ahead of costly parsing.
+    """Deal the rows of a few large files out to idle processors, ahead of costly parsing.
 
-    A gzip file or a Parquet row group is read by one task. A scan with enough splits or files
-    for all processors is left as it is, so large inputs are never shuffled for this.
+    A gzip file or a Parquet row group is read by one task. A scan with more splits than there are
+    processors is left as it is, so large inputs are never shuffled for this.
     """
-    processors = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > processors or len(scan.inputFiles()) >= processors:
+    spark = scan.sparkSession
+    processors = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > processors:
         return scan
-    return scan.repartition(processors)
+    files = scan.inputFiles()
+    tasks = min(processors, sum(storage.size(spark, file) for file in files) // _MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > len(files) else scan
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, file: str) -> int:
+    """The size in bytes of a file, given as the URI under which a DataFrame lists it."""
+    file_system, path = locate(spark, unquote(file))
+    return file_system.getFileStatus(path).getLen()
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = locate(spark, location)
     file_system.mkdirs(path)

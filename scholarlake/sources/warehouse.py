@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
+from string import Formatter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.sources import scratch, storage
-from scholarlake.sources.tables import Table
+from scholarlake.sources.tables import Field, Table
 
 
 class TableNotReadyError(Exception):
@@ -55,6 +56,8 @@ class Warehouse:
 
     def describe(self, table: Table) -> dict:
         """The stored descriptions of a table and its columns, and the state of its loads."""
+        if not self.exists(table):
+            raise TableNotReadyError(f"{self.root} has no table {table.name}")
         return json.loads(storage.read_text(self.spark, self._catalog_entry(table)))
 
     def is_loaded(self, table: Table) -> bool:
@@ -127,20 +130,29 @@ class Warehouse:
                 self.replace_partitions(table, merged.hint("rebalance", table.partition_by))
 
     def register(self, table: Table, database: str) -> None:
-        """Make the table, with its descriptions, visible to Spark SQL as ``database.table``."""
+        """Enter an unpartitioned table, with its descriptions, in a database of Spark's catalog."""
+        if table.partition_by:
+            raise ValueError(f"{table.name} is partitioned; query it through `sql` instead")
         name = f"{database}.{table.name}"
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         if not self.spark.catalog.tableExists(name):
-            if table.partition_by:
-                raise ValueError(f"{table.name} is partitioned; register it in your metastore")
-            self.spark.catalog.createTable(
-                name, self.location(table), "parquet", self.read(table).schema, table.description
-            )
+            location = storage.absolute(self.spark, self.location(table))
+            schema = self.read(table).schema
+            self.spark.catalog.createTable(name, location, "parquet", schema, table.description)
         self.spark.catalog.refreshTable(name)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL in which ``{name}`` stands for the stored table of that name."""
+        names = {name for _, name, _, _ in Formatter().parse(query) if name}
+        return self.spark.sql(query, **{name: self.read(self._declared(name)) for name in names})
+
+    def _declared(self, name: str) -> Table:
+        """A table as its last writer declared it."""
+        entry = self.describe(Table(name, "", ()))
+        fields = tuple(Field(**field) for field in entry["fields"])
+        return Table(name, entry["description"], fields, entry["partition_by"])
+
     def _stored(self, table: Table) -> DataFrame:
-        if not self.exists(table):
-            raise TableNotReadyError(f"{self.root} has no table {table.name}")
         if not self.describe(table)["intact"]:
             raise TableNotReadyError(f"the job that replaces {table.name} has not finished")
         return table.conform(self.spark.read.schema(table.schema).parquet(self.location(table)))

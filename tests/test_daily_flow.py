@@ -176,6 +176,9 @@ def test_each_job_has_its_own_command(spark, warehouse, sources, capsys):
     run("census")
     assert "paper_repo_deps" in capsys.readouterr().out
 
+    run("sql", "SELECT max(repo_dep) FROM {paper} JOIN {paper_repo_deps} USING (paper_url)")
+    assert "torch" in capsys.readouterr().out
+
     run("reports", "--only", "dl_framework_counts", "--database", "from_command")
     assert rows_of(spark.table("from_command.dl_framework_counts")) == [("torch", 5)]
     assert not warehouse.exists(BY_CONFERENCE.table)
@@ -186,6 +189,8 @@ def test_each_job_has_its_own_command(spark, warehouse, sources, capsys):
     run("stream", "last-push", "--inbox", sources.archive)
     tables = (REPO_ACTIVITY, PAPER_REPO_ACTIVITY_BY_DAY, LINK_HISTORY, LastPushStream.table)
     assert [warehouse.read(table).count() for table in tables] == [4, 3, 7, 3]
+    run("reports", "--only", "repo_actions", "--all-days")
+    assert rows_of(warehouse.sql("SELECT sum(push_count) FROM {repo_actions}")) == [(3,)]
 
     run("export-pushes", *from_archive, "--table", "export")
     with pytest.raises(SystemExit, match="already has rows"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -77,11 +78,13 @@ def test_the_layout_of_a_dump_does_not_matter(warehouse, tmp_path, layout):
     assert stored == [("p1", title), ("p2", None), ("p3", None)]
 
 
-def test_one_pretty_printed_file_is_parsed_by_many_tasks(spark, tmp_path):
-    dumps = write_dumps(tmp_path, [paper(f"p{number}") for number in range(100)])
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
+    draw = random.Random(3)
+    papers = [paper(f"p{number}", abstract=draw.randbytes(2048).hex()) for number in range(1024)]
+    dumps = write_dumps(tmp_path / "with space", papers)
     with parsed_dump(spark, f"{dumps}/papers*", "paper_url string") as rows:
-        assert rows.distinct().count() == 100
-        assert len(rows.inputFiles()) == spark.sparkContext.defaultParallelism
+        assert rows.distinct().count() == len(papers)
+        assert len(rows.inputFiles()) == min(4, spark.sparkContext.defaultParallelism)
 
 
 @pytest.mark.parametrize("ending", ["", "[", '"p1', "}", "},", '"p2"\n  }'])

@@ -7,7 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from scholarlake.networks.communities import coauthor_communities
+from scholarlake.networks.authorship import Authorship
+from scholarlake.networks.communities import coauthor_communities, propagate_labels
 from scholarlake.networks.components import paper_components
 from scholarlake.networks.distance import distance_from_research
 from scholarlake.networks.pagerank import coauthor_pagerank
@@ -94,3 +95,17 @@ def test_one_joint_paper_does_not_merge_two_groups(make_lake):
         ("a0", 5, 5, 3, 0.6, pytest.approx(1.8)),
         ("b0", 5, 4, 0, 0.0, 0.0),
     ]
+
+
+def test_planted_groups_are_found_from_small_teams(make_lake):
+    draw, labs = random.Random(4), [[f"{lab} {n}" for n in range(8)] for lab in range(40)]
+    teams = [draw.sample(lab, draw.randint(2, 5)) for lab in labs for _ in range(12)]
+    for team in teams[::10]:
+        team.append(draw.choice(draw.choice(labs)))
+    lake = make_lake(papers=[paper(f"p{n}", authors=team) for n, team in enumerate(teams)])
+    network = Authorship.of(lake.papers())
+    labelled = network.authors.join(propagate_labels(network), "person")
+    groups = defaultdict(list)
+    for author, label in rows_of(labelled.select("author", "label")):
+        groups[label].append(author)
+    assert sum(group in labs for group in groups.values()) >= 0.9 * len(labs)

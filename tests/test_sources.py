@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -102,12 +103,19 @@ def test_descriptions_reach_the_files_and_the_sql_catalog(spark, warehouse):
         assert stored.schema["key"].metadata["comment"] == "The key."
 
 
+def test_a_warehouse_under_a_relative_path_is_registered_where_it_lies(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
+    warehouse.replace(PLAIN, plain(spark, 1))
+    warehouse.register(PLAIN, "relative")
+    assert rows_of(spark.table("relative.plain")) == [(1, "x")]
+
+
 def test_staging_lies_in_the_shared_folder_and_is_dropped_on_failure(spark):
     with pytest.raises(ZeroDivisionError), scratch.staged(spark.range(3)) as rows:
         files = [Path(urlparse(name).path) for name in rows.inputFiles()]
         assert rows.count() == 3
         raise ZeroDivisionError
-    shared = urlparse(scratch.shared_folder(spark)).path
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert files and all(file.is_relative_to(shared) and not file.exists() for file in files)
 
 
@@ -116,10 +124,12 @@ def test_a_measure_is_taken_while_rows_are_stored(spark):
     assert scratch.materialize_measured(spark.range(0), F.sum("id"))[1] == 0
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_only_a_local_session_may_go_without_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    context.master = "local[2]"
+    assert Path(scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
 
 
 def test_only_the_wanted_day_folders_are_listed(spark, tmp_path):
