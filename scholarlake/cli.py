@@ -14,7 +14,7 @@ from scholarlake.operators.manifests import PyprojectMode
 from scholarlake.plans import activity, history
 from scholarlake.plans.census import table_census
 from scholarlake.plans.daily import Sources, run_daily, utc_today, utc_yesterday
-from scholarlake.plans.dependencies import append_dependencies
+from scholarlake.plans.dependencies import append_dependencies, rebuild_dependencies
 from scholarlake.plans.ingest import convert_dumps, ingest_dumps
 from scholarlake.registry import named_queries
 from scholarlake.reports.build import build_reports
@@ -77,14 +77,13 @@ def _dependencies(args: Namespace) -> None:
     """Append the missing dependencies of the papers dated in a range."""
     warehouse = _warehouse(args)
     catalogue = Catalogue.stored_in(warehouse)
-    append_dependencies(
-        warehouse,
-        catalogue,
-        read_repo_files(warehouse.spark, args.repo_files),
-        DayRange(args.first_date or catalogue.tracked_since, args.last_date or utc_today()),
-        mode=PyprojectMode(args.pyproject_mode),
-        commits=args.commits,
-    )
+    files = read_repo_files(warehouse.spark, args.repo_files)
+    dates = DayRange(args.first_date or catalogue.tracked_since, args.last_date or utc_today())
+    mode = PyprojectMode(args.pyproject_mode)
+    if args.rebuild:
+        rebuild_dependencies(warehouse, catalogue, files, dates, mode=mode)
+    else:
+        append_dependencies(warehouse, catalogue, files, dates, mode=mode, commits=args.commits)
 
 
 def _activity(args: Namespace) -> None:
@@ -205,7 +204,9 @@ def _parser() -> ArgumentParser:
     extract = command("dependencies", _dependencies, "--warehouse", *from_manifests)
     extract.add_argument("--first-date", **_DAY, help="default: the first tracked day")
     extract.add_argument("--last-date", **_DAY, help="default: today in UTC")
-    extract.add_argument("--commits", type=int, default=1, help="append in this many parts")
+    how = extract.add_mutually_exclusive_group()
+    how.add_argument("--commits", type=int, default=1, help="append in this many parts")
+    how.add_argument("--rebuild", action="store_true", help="replace the table instead")
 
     command("activity", _activity, *from_archive)
     merge = command("merge-activity", _merge_activity, *from_archive)

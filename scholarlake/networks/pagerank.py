@@ -16,6 +16,7 @@ from scholarlake.operators.joins import skew_join
 from scholarlake.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
+_VISITORS_PER_BLOCK = 32
 
 
 def coauthor_pagerank(papers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -46,12 +47,21 @@ def coauthor_pagerank(papers: DataFrame, iterations: int = 20, damping: float =
 
 
 def _outsiders(seats: DataFrame) -> DataFrame:
-    """Distinct (person, other) where the two share a paper but other is not on person's home."""
-    members = seats.select("paper", F.col("person").alias("other"))
+    """Distinct (person, other) where the two share a paper but other is not on person's home.
+
+    The visitors that a paper has from one home are salted into blocks, so that where two large
+    teams overlap, many tasks share the work.
+    """
+    visit, members = ["home", "paper"], seats.select("paper", F.col("person").alias("other"))
     away = seats.where("paper <> home")
-    met = skew_join(away.select("home", "paper").distinct(), members, "paper")
+    visits = away.groupBy(visit).agg(F.ceil(F.count("*") / _VISITORS_PER_BLOCK).alias("blocks"))
+    met = skew_join(visits, members, "paper")
     strangers = skew_join(met, members.toDF("home", "other"), ["home", "other"], "left_anti")
-    return skew_join(away, strangers, ["home", "paper"]).select("person", "other").distinct()
+    own_block = F.pmod(F.xxhash64("person"), F.col("blocks")).alias("block")
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    visitors = skew_join(away, visits, visit).select(*visit, "person", own_block)
+    pairs = skew_join(visitors, strangers.select(*visit, "other", each_block), [*visit, "block"])
+    return pairs.select("person", "other").distinct()
 
 
 def _with_coauthor_count(authors: DataFrame, outsiders: DataFrame) -> DataFrame:

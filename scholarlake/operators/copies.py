@@ -15,14 +15,17 @@ from scholarlake.session import shuffle_partitions
 _CHUNK_COPIES = 4096
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
+def expand_copies(rows: DataFrame, expected: int | None = None) -> DataFrame:
     """Repeat each row ``copies`` times, sharing the work evenly between tasks.
 
     Rows are cut into chunks of a bounded number of copies and dealt out before they are repeated.
+    If the copies are known to add up to about ``expected`` rows, a small result gets fewer tasks.
     """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if expected is not None:
+        tasks = min(tasks, expected // _CHUNK_COPIES + 1)
     columns = [name for name in rows.columns if name != "copies"]
     remaining = F.explode(F.sequence(F.col("copies"), F.lit(1), F.lit(-_CHUNK_COPIES)))
-    chunks = rows.select(*columns, remaining.alias("remaining"))
-    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession))
+    chunks = rows.select(*columns, remaining.alias("remaining")).repartition(tasks)
     size = F.least("remaining", F.lit(_CHUNK_COPIES)).cast("int")
     return chunks.select(*columns, F.explode(F.array_repeat(F.lit(True), size))).select(columns)

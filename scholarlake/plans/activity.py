@@ -56,11 +56,13 @@ def refresh_activity(
     Running the first day again loads the year again, so a flow that stopped after this step does
     not lose it. The archive is filtered and joined in one pass, without a staging table.
     """
-    table, days = PAPER_REPO_ACTIVITY, DayRange.year_to(run_day)
-    if warehouse.is_loaded(table) and warehouse.describe(table)["covers"] != str(days):
-        days = DayRange.single(run_day)
+    table, year = PAPER_REPO_ACTIVITY, DayRange.year_to(run_day)
+    backfill = not warehouse.is_loaded(table) or warehouse.describe(table)["covers"] == str(year)
+    days = year if backfill else DayRange.single(run_day)
     pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked)
-    stored = warehouse.replace(table, expand_copies(pushes), covers=str(days))
+    # A day's rows would give every task a tiny file, so they are regrouped by size.
+    rows = expand_copies(pushes) if backfill else expand_copies(pushes).hint("rebalance")
+    stored = warehouse.replace(table, rows, covers=str(days))
     log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)
 
@@ -71,10 +73,7 @@ def merge_activity(
     """Replace just these days of paper_repo_activity_by_day, so any day can be run again."""
     table = PAPER_REPO_ACTIVITY_BY_DAY
     pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked)
-    rows = expand_copies(pushes)
-    if days.first < days.last:
-        # A quiet day becomes one file, and a busy one is split by its size.
-        rows = rows.hint("rebalance", table.partition_by)
+    rows = expand_copies(pushes).hint("rebalance", table.partition_by)
     stored = warehouse.replace_partitions(table, rows, days.days())
     log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)

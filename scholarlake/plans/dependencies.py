@@ -57,21 +57,19 @@ def append_dependencies(
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
-    candidates = candidate_links(catalogue.papers, catalogue.links, dates)
     warehouse.create(PAPER_REPO_DEPS)
-    stored_parts = [int(part) for part in warehouse.partitions(PAPER_REPO_DEPS)]
-    if stored_parts:
-        candidates = without_stored_repos(candidates, warehouse.read(PAPER_REPO_DEPS))
-    first_part = max(stored_parts, default=0) + 1
-    parts, appended = range(first_part, first_part + commits), 0
-    with staged_measured(candidates, F.zeroifnull(F.sum("copies"))) as (candidates, total):
+    stored = warehouse.read(PAPER_REPO_DEPS)
+    last_part = max(map(int, warehouse.partitions(PAPER_REPO_DEPS)), default=0)
+    candidates = candidate_links(catalogue.papers, catalogue.links, dates)
+    if last_part:
+        candidates = without_stored_repos(candidates, stored)
+    parts, appended = range(last_part + 1, last_part + 1 + commits), 0
+    with staged_measured(candidates, _link_count()) as (candidates, total):
         log.info("%d candidate links for papers dated %s", total, dates)
         for commit, part in enumerate(parts):
-            rows = _extract(
-                candidates.where(_belongs_to(commit, commits, "root_url")),
-                files.where(_belongs_to(commit, commits, "repo_url")),
-                mode,
-            ).withColumn(PAPER_REPO_DEPS.partition_by, F.lit(part))
+            own_links = candidates.where(_belongs_to(commit, commits, "root_url"))
+            own_files = files.where(_belongs_to(commit, commits, "repo_url"))
+            rows = _part_rows(part, own_links, total // commits, own_files, mode)
             appended += warehouse.replace_partitions(PAPER_REPO_DEPS, rows)
             log.info("commit %d of %d: %d rows appended so far", commit + 1, commits, appended)
             after_commit(appended)
@@ -91,11 +89,38 @@ def update_dependencies(
     return append_dependencies(warehouse, catalogue, files, DayRange(first, run_day), mode=mode)
 
 
-def _extract(candidates: DataFrame, files: DataFrame, mode: PyprojectMode) -> DataFrame:
+def rebuild_dependencies(
+    warehouse: Warehouse,
+    catalogue: Catalogue,
+    files: DataFrame,
+    dates: DayRange,
+    *,
+    mode: PyprojectMode = PyprojectMode.SECTIONS,
+) -> int:
+    """Replace paper_repo_deps with a fresh backfill; returns the number of rows stored.
+
+    Only this drops withdrawn links, and adds the later papers of a repository that is stored.
+    """
+    candidates = candidate_links(catalogue.papers, catalogue.links, dates)
+    with staged_measured(candidates, _link_count()) as (candidates, total):
+        rows = _part_rows(1, candidates, total, files, mode)
+        stored = warehouse.replace(PAPER_REPO_DEPS, rows, covers=str(dates))
+    log.info("%s: rebuilt with %d rows from %d links", PAPER_REPO_DEPS.name, stored, total)
+    return stored
+
+
+def _link_count() -> Column:
+    return F.zeroifnull(F.sum("copies"))
+
+
+def _part_rows(
+    part: int, candidates: DataFrame, link_count: int, files: DataFrame, mode: PyprojectMode
+) -> DataFrame:
     """Files that no candidate asks for, which on a daily run is nearly all, are not decoded."""
     wanted = candidates.select(F.col("root_url").alias("repo_url"))
     manifests = preferred_manifests(prefilter(files, wanted, "repo_url"), mode)
-    return dependency_rows(expand_copies(with_entries(candidates, manifests)))
+    rows = dependency_rows(expand_copies(with_entries(candidates, manifests), link_count))
+    return rows.withColumn(PAPER_REPO_DEPS.partition_by, F.lit(part))
 
 
 def _belongs_to(commit: int, commits: int, root_url: str) -> Column:

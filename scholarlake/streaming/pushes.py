@@ -29,7 +29,8 @@ class ActivityStream(StreamJob):
         self.tracked = catalogue.tracked
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = self.table.conform(expand_copies(tracked_pushes(stream, self.tracked)))
+        pushes = expand_copies(tracked_pushes(stream, self.tracked))
+        rows = self.table.conform(pushes).hint("rebalance")
         location = self.warehouse.location(self.table)
         return rows.writeStream.format("parquet").option("path", location)
 

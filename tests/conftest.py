@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from scholarlake.session import build_session
 from scholarlake.sources.lake import Lake
 from scholarlake.sources.warehouse import Warehouse
+from tests import odd_rows, random_rows
 from tests.rows import write_data_folder
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -54,6 +55,15 @@ def make_lake(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return make
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "random", "empty"])
+def data_dir(request, data_root: Path, make_lake: Callable[..., Lake]) -> str:
+    """Each kind of data folder on which every query has to work."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    made_up = {"odd": odd_rows.TABLES, "random": random_rows.tables(seed=3), "empty": {}}
+    return make_lake(**made_up[request.param]).data_dir
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""

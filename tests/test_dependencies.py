@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from scholarlake.operators.manifests import PyprojectMode
-from scholarlake.plans.dependencies import append_dependencies, update_dependencies
+from scholarlake.plans.dependencies import (
+    append_dependencies,
+    rebuild_dependencies,
+    update_dependencies,
+)
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.tables import PAPER_REPO_DEPS
 from tests.comparison import bag, rows_of
@@ -73,6 +77,20 @@ def test_daily_runs_skip_known_repos_and_a_catch_up_finds_late_papers(make_lake,
     )
 
 
+def test_a_rebuild_drops_withdrawn_links_and_adds_later_papers(make_lake, warehouse):
+    lake = make_lake(
+        earlier_papers=[paper("gone")],
+        earlier_links=[link("gone", "a/x"), link("gone", "a/y")],
+        papers=[paper("later")],
+        links=[link("later", "a/x")],
+        files=[repo_file("a/x", "x"), repo_file("a/y", "y")],
+    )
+    files = lake.repo_files()
+    append_dependencies(warehouse, lake.previous().catalogue(), files, YEAR, commits=2)
+    assert rebuild_dependencies(warehouse, lake.catalogue(), files, YEAR) == 1
+    assert stored(warehouse) == {("later", "x"): 1}
+
+
 def test_a_stopped_backfill_keeps_whole_repos_and_is_finished_by_the_next_run(make_lake, warehouse):
     repos = [f"owner/{number}" for number in range(30)]
     lake = make_lake(

@@ -122,3 +122,8 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, set_conf, dat
     set_conf(NO_BROADCAST)
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(named_queries()[name](spark, data_dir).toArrow(), statement(name), data_dir)
+
+
+@pytest.mark.parametrize("name, runs", [("activity_daily_replace", 1), ("deps_daily_append", 2)])
+def test_a_small_run_writes_one_file(spark, data_root, name, runs):
+    assert len(named_queries()[name](spark, str(data_root / "sf0.01")).inputFiles()) == runs

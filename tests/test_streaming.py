@@ -76,6 +76,12 @@ def test_activity_is_appended_once_across_restarts(warehouse, catalogue, inbox):
     assert bag(restarted.result()) == {("a/x", at("2023-05-01")): 4, ("a/x", at("2021-01-01")): 2}
 
 
+def test_a_small_batch_of_activity_is_one_file(warehouse, catalogue, inbox):
+    job = ActivityStream(warehouse, catalogue)
+    inbox.feed(job, *(event("a/x", f"2023-05-{day}") for day in range(10, 30)))
+    assert len(job.result().inputFiles()) == 1
+
+
 def test_monthly_counts_take_late_events_and_survive_a_replay(warehouse, catalogue, inbox):
     job = RepoActionsStream(warehouse, catalogue)
     inbox.feed(job, event("a/x", "2023-01-31 23:59"), event("a/x", "2023-06-01"), event("b/y"))
