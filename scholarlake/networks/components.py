@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import named_links
+from scholarlake.operators.manifests import repo_libraries
+from scholarlake.operators.similarity import similar_sets
 from scholarlake.sources.scratch import materialize, materialize_measured
 
 
@@ -53,6 +57,24 @@ def paper_components(links: DataFrame) -> DataFrame:
     return skew_join(rooted.select("paper_url", "root").distinct(), components, "root").drop("root")
 
 
+def repo_families(
+    files: DataFrame, threshold: Fraction = Fraction(4, 5), min_libraries: int = 10
+) -> DataFrame:
+    """Repositories that chains of nearly equal libraries connect, under the least repo_url of each.
+
+    The nodes are distinct sets of libraries, so n copies of a manifest cost n rows and no pairs.
+    """
+    usage = repo_libraries(files).select("repo_url", "library").toDF("basket", "item")
+    pairs, members = similar_sets(materialize(usage), threshold, min_libraries)
+    roots = component_roots(pairs.select("set_a", "set_b").toDF("a", "b")).toDF("set_id", "root")
+    rooted = skew_join(members, roots, "set_id", "left")
+    rooted = materialize(rooted.selectExpr("basket AS repo_url", "coalesce(root, set_id) AS root"))
+    families = rooted.groupBy("root").agg(
+        F.min("repo_url").alias("family"), F.count("*").alias("family_size")
+    )
+    return skew_join(rooted, families.where("family_size > 1"), "root").drop("root")
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where("a <> b").distinct()

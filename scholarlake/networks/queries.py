@@ -13,6 +13,11 @@ def paper_repo_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.paper_components(Lake(spark, data_dir).links())
 
 
+def similar_repo_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of repositories with nearly the same libraries, one row per member."""
+    return components.repo_families(Lake(spark, data_dir).repo_files())
+
+
 def coauthor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's influence in the co-authorship network."""
     return pagerank.coauthor_pagerank(Lake(spark, data_dir).papers())

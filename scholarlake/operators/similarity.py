@@ -24,10 +24,17 @@ _ITEMS_PER_CLASS = 10
 
 
 def similar_baskets(rows: DataFrame, threshold: Fraction, min_items: int) -> DataFrame:
-    """All pairs basket_a < basket_b with a Jaccard ``similarity`` of at least the threshold.
+    """All pairs basket_a < basket_b with a Jaccard ``similarity`` of at least the threshold."""
+    return _basket_pairs(*similar_sets(rows, threshold, min_items))
 
-    Input rows are distinct pairs of a basket and an item. Equal baskets are searched as one set
-    and told apart again only in the result.
+
+def similar_sets(
+    rows: DataFrame, threshold: Fraction, min_items: int
+) -> tuple[DataFrame, DataFrame]:
+    """The similar pairs set_a, set_b, and the set_id of each basket.
+
+    Input rows are distinct pairs of a basket and an item. Equal baskets are searched as one set,
+    which is then paired with itself.
     """
     if not Fraction(1, 2) <= threshold <= 1 or math.ceil(threshold * min_items) < _SIGNATURE_ITEMS:
         raise ValueError("similar baskets must share half their items, and at least three")
@@ -40,7 +47,7 @@ def similar_baskets(rows: DataFrame, threshold: Fraction, min_items: int) -> Dat
         F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0)
     )
     set_pairs = _verified(_candidates(sets, threshold), sets, threshold).union(equal)
-    return _basket_pairs(set_pairs, baskets)
+    return set_pairs, baskets.select("set_id", "basket")
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -100,8 +107,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     return similar.select("set_a", "set_b", (shared / either).alias("similarity"))
 
 
-def _basket_pairs(set_pairs: DataFrame, baskets: DataFrame) -> DataFrame:
-    members = baskets.select("set_id", "basket")
+def _basket_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     halves = materialize(skew_join(set_pairs, members.toDF("set_a", "one"), "set_a"))
     pairs = block_join(halves, members.toDF("set_b", "other"), "set_b")
     once = (F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other"))

@@ -58,6 +58,7 @@ def append_dependencies(
     if commits < 1:
         raise ValueError("commits must be at least 1")
     warehouse.create(PAPER_REPO_DEPS)
+    # Reading refuses a table whose rebuild was cut short, even if it looks empty.
     stored = warehouse.read(PAPER_REPO_DEPS)
     last_part = max(map(int, warehouse.partitions(PAPER_REPO_DEPS)), default=0)
     candidates = candidate_links(catalogue.papers, catalogue.links, dates)

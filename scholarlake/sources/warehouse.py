@@ -142,7 +142,7 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
 
     def sql(self, query: str) -> DataFrame:
-        """Run Spark SQL in which ``{name}`` stands for the stored table of that name."""
+        """Run Spark SQL in which ``{name}`` stands for a stored table; double any other braces."""
         names = {name for _, name, _, _ in Formatter().parse(query) if name}
         return self.spark.sql(query, **{name: self.read(self._declared(name)) for name in names})
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.manifests import PYPROJECT, REQUIREMENTS
+from scholarlake.operators.joins import prefilter
 from scholarlake.operators.manifests import library_sets, prefer_requirements
 from scholarlake.session import spread
 from scholarlake.sources.tables import Field, Table
@@ -57,7 +58,7 @@ class LibraryCountStream(MergingJob):
     def _record_changes(self, files: DataFrame, batch_id: int) -> None:
         self.warehouse.create(self.changes)
         earlier = self.warehouse.read(self.changes).where(F.col("batch_id") < batch_id)
-        concerned = earlier.join(files.select("repo_url").distinct(), "repo_url", "left_semi")
+        concerned = prefilter(earlier, files, "repo_url")
         in_force = prefer_requirements(concerned, "libraries").toDF("repo_url", "was", "withdrawn")
         is_upgrade = (F.col("was") == PYPROJECT) & (F.col("path") == REQUIREMENTS)
         changes = (

@@ -9,11 +9,11 @@ import pytest
 
 from scholarlake.networks.authorship import Authorship
 from scholarlake.networks.communities import coauthor_communities, propagate_labels
-from scholarlake.networks.components import paper_components
+from scholarlake.networks.components import paper_components, repo_families
 from scholarlake.networks.distance import distance_from_research
 from scholarlake.networks.pagerank import coauthor_pagerank
 from tests.comparison import bag, rows_of
-from tests.rows import event, link, paper
+from tests.rows import HOST, event, link, paper, repo_file
 
 
 def test_a_long_chain_and_a_hub_are_one_component_each(make_lake):
@@ -27,6 +27,20 @@ def test_a_long_chain_and_a_hub_are_one_component_each(make_lake):
     }
 
 
+def test_many_copies_and_a_chain_of_near_copies_are_one_family(make_lake):
+    def manifest(first: int) -> str:
+        return "\n".join(f"lib{number}" for number in range(first, first + 12))
+
+    copies = [repo_file(f"copy/{number}", manifest(0)) for number in range(20_000)]
+    chain = [repo_file(f"near/{shift}", manifest(shift)) for shift in range(1, 6)]
+    twins = [repo_file(f"twin/{number}", manifest(50)) for number in range(2)]
+    files = make_lake(files=[*copies, *chain, *twins, repo_file("a/b", manifest(7))]).repo_files()
+    assert bag(repo_families(files).drop("repo_url")) == {
+        (f"{HOST}copy/0", 20_005): 20_005,
+        (f"{HOST}twin/0", 2): 2,
+    }
+
+
 def test_pagerank_equals_that_of_the_graph_of_all_pairs(make_lake):
     draw, names = random.Random(2), [f"author {number}" for number in range(120)]
     teams = [draw.sample(names, draw.randint(1, 5)) for _ in range(60)]
