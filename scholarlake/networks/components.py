@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
+"""Papers and repositories that hang together."""
 
 from __future__ import annotations
 
@@ -7,33 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.operators.graphs import component_roots
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import named_links
 from scholarlake.operators.manifests import repo_libraries
 from scholarlake.operators.similarity import similar_sets
-from scholarlake.sources.scratch import materialize, materialize_measured
-
-
-def component_roots(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges (a, b), a ``root`` that all connected nodes share.
-
-    In every step each node merges into the neighbour, or itself, with the least hash. A fresh
-    hash per step removes a constant share of the nodes whatever the graph's shape, so even a long
-    chain takes a logarithmic number of steps, each on a smaller graph.
-    """
-    merges: list[DataFrame] = []
-    edges, remaining = materialize_measured(_tidy(edges))
-    while remaining or not merges:
-        merges.append(_choose_roots(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            renamed = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
-            edges = renamed.drop(end).withColumnRenamed("root", end)
-        edges, remaining = materialize_measured(_tidy(edges))
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        followed = skew_join(earlier, roots.toDF("root", "final"), "root", "left")
-        roots = followed.select("node", F.coalesce("final", "root").alias("root"))
-    return roots
+from scholarlake.sources.scratch import materialize
 
 
 def paper_components(links: DataFrame) -> DataFrame:
@@ -73,17 +52,3 @@ def repo_families(
         F.min("repo_url").alias("family"), F.count("*").alias("family_size")
     )
     return skew_join(rooted, families.where("family_size > 1"), "root").drop("root")
-
-
-def _tidy(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a <> b").distinct()
-
-
-def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("root"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["root"].alias("root"))

@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.sources import storage
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -37,9 +40,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """An empty folder that is removed when the block ends, even on failure."""
+    folder = new_folder(spark, "staging")
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a working table that lasts until the application ends."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, "work"))
+    """Compute rows once, into a working table that lasts until `discard` or the application ends."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "work")
+    try:
+        stored = _write_and_read(spark, rows, folder)
+    except Exception:
+        _remove(spark, folder)
+        raise
+    _FOLDER_OF[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
@@ -48,6 +69,12 @@ def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return materialize(observed), value() or 0
 
 
+def discard(*tables: DataFrame) -> None:
+    """Drop working tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _FOLDER_OF.pop(table))
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold rows in a staging table that is dropped when the block ends, even on failure.
@@ -55,13 +82,8 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     The table is read through ``spark``, by default the session that the rows belong to.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "staging")
-    try:
+    with staging_folder(spark) as folder:
         yield _write_and_read(spark, rows, folder)
-    finally:
-        file_system, path = storage.locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
@@ -81,5 +103,11 @@ def _observed(rows: DataFrame, measure: Column) -> tuple[DataFrame, Callable[[],
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     location = f"{folder}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = storage.locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)

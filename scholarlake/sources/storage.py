@@ -47,19 +47,34 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size in bytes of every file that a glob pattern matches, by its absolute location."""
+    file_system, path = locate(spark, pattern)
+    found = file_system.globStatus(path) or ()
+    return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = locate(spark, location)
     stream = file_system.create(path)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode())
