@@ -31,13 +31,17 @@ class Ragged:
         return cls(values, bounds)
 
     @classmethod
-    def of_lists(cls, rows: Iterable[Sequence[int]], dtype: DTypeLike) -> Ragged:
+    def of_lists(cls, rows: Iterable[Iterable[int]], dtype: DTypeLike) -> Ragged:
         values, bounds = [], [0]
         for row in rows:
             values += row
             bounds.append(len(values))
         return cls(np.array(values, dtype), np.array(bounds, np.int64))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Ragged:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_bytes(cls, column: pa.Array, dtype: DTypeLike = np.uint8) -> Ragged:
         """A view of the bytes of a text or binary column without nulls."""
@@ -72,6 +76,20 @@ class Ragged:
         lengths = self.bounds[1:][rows] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def where(self, kept: np.ndarray) -> Ragged:
+        """The same rows with only the values that a mask marks."""
+        return Ragged.of_lengths(self.values[kept], Ragged(kept, self.bounds).sums())
+
+    def distinct(self) -> Ragged:
+        """Every row sorted and without repeats."""
+        ordered = Ragged(self.values.copy(), self.bounds)
+        for row in range(len(self)):
+            ordered[row].sort()
+        is_new = np.ones(len(self.values) + 1, bool)
+        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[self.bounds] = True
+        return ordered.where(is_new[:-1])
+
     def joined(self, bounds: np.ndarray) -> Ragged:
         """One row for the rows from ``bounds[n]`` up to ``bounds[n + 1]``."""
         return Ragged(self.values, self.bounds[bounds])

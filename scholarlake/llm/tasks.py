@@ -70,6 +70,25 @@ def sliced(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> B
     return (batch[rows] for batch in batches for rows in slices(batch[column], size))
 
 
+def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Batches sorted by an integer key, recut so that none splits a group, with their groups."""
+
+    def grouped(batch: pa.RecordBatch) -> list[slice]:
+        keys = batch[key].to_numpy()
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        return list(map(slice, bounds, bounds[1:]))
+
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        *groups, last = grouped(batch)
+        unfinished = [batch[last]]
+        if groups:
+            yield batch[: last.start], groups
+    for batch in unfinished:
+        yield batch, grouped(batch)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application."""
     with _supplying:
