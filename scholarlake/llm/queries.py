@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarlake.llm import secret_scan, toxicity, vector_search, warc
+from scholarlake.llm.chat import rotate_perspectives, with_token_masks
 from scholarlake.llm.corpus import Corpus
+from scholarlake.llm.decontamination import find_contamination
+from scholarlake.llm.minhash import MinHash
+from scholarlake.llm.near_duplicates import find_near_duplicates
 from scholarlake.llm.packing import cut_pieces, pack
 from scholarlake.llm.token_counts import count_tokens
 from scholarlake.llm.token_files import read_token_files, write_token_files
@@ -40,5 +47,81 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum_for_ids(read_token_files(spark, folder))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product."""
+    vectors = vector_search.quantize(Corpus(spark, data_dir).embeddings())
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return vector_search.top_k(vector_search.build_index(vectors), queries, k=5)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the side of each participant, as text and as tokens with masks."""
+    examples = rotate_perspectives(Corpus(spark, data_dir).conversations())
+    return with_token_masks(examples, tokenizer_file(COUNTING_TOKENIZER))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies at 85 percent similarity, and whether it is the one kept."""
+    return find_near_duplicates(Corpus(spark, data_dir).documents(), MinHash(Fraction(85, 100)))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where its secrets are, with counts and a digest of those that patterns find."""
+    found = secret_scan.find_secrets(Corpus(spark, data_dir).documents())
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as written or with other values filled in."""
+    corpus = Corpus(spark, data_dir)
+    return find_contamination(corpus.documents(), corpus.benchmark())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, and list each page as it is read back from them."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(Corpus(spark, data_dir).pages(), folder)
+    records = warc.read_archives(spark, folder, split_bytes=4 * 1024**2)
+    records = records.where("record_type <> 'warcinfo'").select(
+        F.col("headers")["page-id"].cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    payload = ("payload_bytes", "payload_digest")
+    return warc.with_originals(records, "page_id", *payload).select(
+        "page_id",
+        *(F.coalesce(f"original.{name}", name).alias(name) for name in payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model from which a fifth of the labels is held out."""
+    corpus = Corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(corpus.documents(), corpus.labels().where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_documents(corpus.documents(), model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def _with_checksum_for_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
