@@ -58,14 +58,14 @@ def find_near_duplicates(
     compare = partial(_links_in_cells, sets, texts, minhash)
 
     members, largest = materialize_measured(_bucket_members(sets), F.max("size"))
-    groups = _connect(compare(_first_cells(members, cell_rows)))
+    groups = _connect(compare(_first_cells(members, cell_rows)).union(_copies(sketches, sets)))
     if largest > cell_rows:
         so_far = groups
         further = compare(_remaining_cells(members, so_far, cell_rows))
         groups = _connect(further.union(so_far))
         discard(so_far)
 
-    result = materialize(_components(sketches, sets, groups))
+    result = materialize(_components(sketches, groups))
     discard(sketches, sets, members, groups)
     return result
 
@@ -86,6 +86,12 @@ def _one_per_set(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _copies(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """A link from every document to the first with the same set."""
+    firsts = sets.select("set_key", F.col("doc_id").alias("first"))
+    return skew_join(sketches, firsts, "set_key").select("doc_id", "first")
+
+
 def _bucket_members(sets: DataFrame) -> DataFrame:
     entries = sets.select("doc_id", F.posexplode("band_keys").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -159,13 +165,11 @@ def _connect(links: DataFrame) -> DataFrame:
     return component_roots(links, finish, _LINKS_IN_A_TASK)
 
 
-def _components(sketches: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _components(sketches: DataFrame, groups: DataFrame) -> DataFrame:
     least = groups.groupBy("root").agg(F.min("node").alias("least"))
     least = skew_join(groups, least, "root").selectExpr("node AS doc_id", "least")
-    of_set = sets.join(least, "doc_id", "left")
-    of_set = of_set.select("set_key", F.coalesce("least", "doc_id").alias("least"))
-    component = F.when(F.isnotnull("doc_id"), F.coalesce("least", "doc_id"))
-    return skew_join(sketches, of_set, "set_key", "left").select(
+    component = F.coalesce("least", "doc_id")
+    return skew_join(sketches, least, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
