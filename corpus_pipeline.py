@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before kept, and the data folder, which
-also holds the ``labels`` and the ``benchmark``. All but the last return the columns they were given.
+also holds the ``labels`` and the ``benchmark``. All but the last return the columns they are given.
 """
 
 from __future__ import annotations
@@ -52,12 +52,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of a document, with its sequence_id and its offset there.
+    """The token ids of every piece of a document, with their checksum and their place.
 
     A null or empty text is one piece, the end id. `packing.assemble` joins the pieces up.
     """
     pieces = cut_pieces(docs, tokenizer_file(TRAINING_TOKENIZER), SEQUENCE_TOKENS)
-    return pack(pieces, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
