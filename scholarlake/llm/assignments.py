@@ -1,7 +1,7 @@
 """The literals in source code and configuration that end up under a sensitive name.
 
 One forgiving lexer reads the assignments of many syntaxes, also in the midst of prose: ``a = "x"``,
-``a: x``, ``"a": "x"``, ``A=x``, ``a := b + "x"``, ``$a => 'x'``, ``#define A "x"``, ``<a>x</a>`` and
+``a: x``, ``"a": "x"``, ``A=x``, ``a := b + "x"``, ``$a => 'x'``, ``#define A "x"``, ``<a>x</a>``,
 ``setA("x")``. A name in a value stands for what was last assigned to it.
 """
 

@@ -32,7 +32,7 @@ class ChatFormat:
 
     def without_markers(self, text: Column) -> Column:
         """A text that cannot forge a message: each marker in it becomes U+FFFD."""
-        return F.regexp_replace(text, f"{re.escape(self.begin)}|{re.escape(self.end)}", "�")
+        return F.regexp_replace(text, f"{re.escape(self.begin)}|{re.escape(self.end)}", "\ufffd")
 
     def header(self, speaker: Column, perspective: Column) -> Column:
         name = F.regexp_replace(self.without_markers(speaker), r"(?U)\s+", "_")

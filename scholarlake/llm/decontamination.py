@@ -101,7 +101,8 @@ def _best_alignments(shared: DataFrame) -> DataFrame:
     view = [*pair, "text_hash", "is_template", "item_words"]
     places = F.sequence("place", F.col("place") + F.col("width") - 1)
     alignments = shared.groupBy(*view, F.col("position") - F.col("place")).agg(
-        _union_of(places).alias("places"), _union_of(F.arrays_zip("original", "found")).alias("fills")
+        _union_of(places).alias("places"),
+        _union_of(F.arrays_zip("original", "found")).alias("fills"),
     )
     fills = F.col("fills")
     names = F.filter(fills, lambda fill: _kind(fill["original"]) == templates.NAME)
@@ -117,7 +118,8 @@ def _best_alignments(shared: DataFrame) -> DataFrame:
     measures = ["matched_words", "item_words", "changed_slots"]
     share = F.col("matched_words") / F.col("item_words")
     best = F.max(F.struct(share, ~F.col("is_template"), *measures)).alias("best")
-    return views.groupBy(pair).agg(best).select("doc_id", "item_id", *(f"best.{m}" for m in measures))
+    pairs = views.groupBy(pair).agg(best)
+    return pairs.select("doc_id", "item_id", *(f"best.{measure}" for measure in measures))
 
 
 def _union_of(arrays: Column) -> Column:
@@ -176,7 +178,9 @@ def _item_windows(window_words: int, batches: Batches) -> Iterator[Columns]:
                 yield *item, *window, places, slots.take(kept).to_lists()
 
 
-def _document_windows(bloom: Broadcast, widths: Sequence[int], batches: Batches) -> Iterator[Columns]:
+def _document_windows(
+    bloom: Broadcast, widths: Sequence[int], batches: Batches
+) -> Iterator[Columns]:
     for batch in sliced(batches, size=_SCAN_BYTES):
         for is_template, codes in _views(batch["text"]):
             canonical = templates.with_placeholders(codes)
@@ -187,7 +191,8 @@ def _document_windows(bloom: Broadcast, widths: Sequence[int], batches: Batches)
                 positions = kept - hashes.bounds[rows]
                 document = (batch["doc_id"].take(rows), batch["text_hash"].take(rows))
                 window = _window_columns(hashes.values[kept], is_template, width)
-                yield *document, *window, positions, _slots(codes, rows, positions, width).to_lists()
+                found = _slots(codes, rows, positions, width).to_lists()
+                yield *document, *window, positions, found
 
 
 def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:

@@ -131,7 +131,8 @@ class Search:
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
         self.ids[rows] = np.take_along_axis(ids, best, axis=1)
         self.scores[rows] = np.take_along_axis(scores, best, axis=1)
-        self._reach[rows] = self._distances(rows, self.scores[rows, -1]) + _SLACK * self._tree.sphere
+        slack = _SLACK * self._tree.sphere
+        self._reach[rows] = self._distances(rows, self.scores[rows, -1]) + slack
 
     def _inner_products(self, rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         self.computed += len(rows) * len(vectors)

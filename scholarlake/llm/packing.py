@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from scholarlake.llm.best_fit import Run, plan_runs
 from scholarlake.llm.ragged import Ragged, ranges
 from scholarlake.llm.tasks import Batches, Columns, document_texts, map_batches, sliced
-from scholarlake.llm.tokenizer import ENCODE_BYTES, Encoder
+from scholarlake.llm.tokenizer import Encoder
+from scholarlake.llm.words import MEMO_SLICE_BYTES
 from scholarlake.sources.scratch import materialize
 
 # The pieces of one length, which may be most of all, are numbered in this many groups.
@@ -71,7 +72,7 @@ def assemble(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )
@@ -90,7 +91,7 @@ def _ranked_within_length(pieces: DataFrame) -> DataFrame:
 
 
 def _cut(encoder: Encoder, capacity: int, end_id: int, batches: Batches) -> Iterator[Columns]:
-    for batch in sliced(batches, size=ENCODE_BYTES):
+    for batch in sliced(batches, size=MEMO_SLICE_BYTES):
         ids = encoder.encode(batch["text"], end_id)
         counts = -(-ids.lengths // capacity)
         rows = np.repeat(np.arange(len(ids)), counts)

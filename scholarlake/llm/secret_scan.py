@@ -38,7 +38,7 @@ _SPAN = "kind: string, start: long, end: long, secret_start: long, target: strin
 class Span(NamedTuple):
     """Offsets count code points, and the end is exclusive.
 
-    A span of kind ``assign`` begins with the name, and its secret at ``secret_start``. A ``literal``
+    An ``assign`` span begins with the name, and its secret at ``secret_start``. A ``literal``
     is assigned to the sensitive name ``target``; a ``propagated`` one gets there by other names.
     """
 
@@ -75,7 +75,8 @@ def spans_in(threshold: float, text: str) -> list[Span]:
         if len(found[pattern.groups]) >= least
     ]
     for start, end, target, score, is_direct in sensitive_literals(text, threshold):
-        spans.append(Span("literal" if is_direct else "propagated", start, end, start, target, score))
+        kind = "literal" if is_direct else "propagated"
+        spans.append(Span(kind, start, end, start, target, score))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 

@@ -1,7 +1,8 @@
 -- Every pair of documents that share a shingle is compared.
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[n:n + 4], ' ') FOR n IN generate_series(1, greatest(len(words) - 4, 1))
+        array_to_string(words[n:n + 4], ' ')
+        FOR n IN generate_series(1, greatest(len(words) - 4, 1))
     ]) AS shingle
     FROM (
         SELECT doc_id, regexp_extract_all(

@@ -122,7 +122,8 @@ class SubwordModel:
 
         draws = np.ceil(_BATCH_ROWS * sizes**0.5 / (sizes**0.5).sum()).astype(int)
         rates = (_RATE * evidence[:, None] / evidence.max(), _RATE, _RATE)
-        squares = [np.full_like(layer, 1e-12) for layer in (embeddings, weights, bias)]
+        layers = (embeddings, weights, bias)
+        squares = [np.full_like(layer, 1e-12) for layer in layers]
         for _ in range(steps):
             rows = np.concatenate(list(map(random.choice, classes, draws)))
             present = entries.take(rows)
@@ -132,7 +133,7 @@ class SubwordModel:
             error = _softmax(means @ weights + bias)
             error[np.arange(len(rows)), labels[rows]] -= 1
             slopes = (bags.T @ (error @ weights.T), means.T @ error, error.sum(axis=0))
-            for layer, slope, rate, seen in zip((embeddings, weights, bias), slopes, rates, squares):
+            for layer, slope, rate, seen in zip(layers, slopes, rates, squares):
                 seen += slope**2
                 layer -= rate * slope / np.sqrt(seen)
         return cls(vocabulary, embeddings * _GAIN, weights, bias)

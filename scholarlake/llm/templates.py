@@ -20,7 +20,7 @@ WORD, NUMBER, NAME, UNIT = range(4)
 KIND_BITS = 3
 
 # Scripts without spaces count each character as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}]|[^\W\d_{_UNSPACED}]+|[$€£¥%°]")
 
 # English number words, units in the singular, and words that often begin a sentence.
@@ -31,9 +31,9 @@ _NUMBER_WORDS = frozenset(
 )
 _UNITS = frozenset(
     "$ € £ ¥ % ° dollar cent euro yen percent degree mm cm m km millimeter millimetre centimeter"
-    " centimetre meter metre kilometer kilometre inch inches foot feet ft yard mile mph mg g kg gram"
-    " kilogram ton tonne ounce oz pound lb ml liter litre gallon pint quart cup second sec minute"
-    " min hour hr day week month year acre hectare watt kw volt joule kb mb gb tb".split()
+    " centimetre meter metre kilometer kilometre inch inches foot feet ft yard mile mph mg g kg"
+    " gram kilogram ton tonne ounce oz pound lb ml liter litre gallon pint quart cup second sec"
+    " minute min hour hr day week month year acre hectare watt kw volt joule kb mb gb tb".split()
 )
 _COMMON_WORDS = frozenset(
     "a after all an and are as at before but by calculate can compute determine did do does during"

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.llm.tasks import Batches, Columns, document_texts, map_batches, sliced
-from scholarlake.llm.tokenizer import ENCODE_BYTES, Encoder
+from scholarlake.llm.tokenizer import Encoder
+from scholarlake.llm.words import MEMO_SLICE_BYTES
 from scholarlake.operators.joins import prefilter, skew_join
 from scholarlake.session import shuffle_partitions
 from scholarlake.sources.scratch import materialize_measured
@@ -96,7 +97,7 @@ def _splice(chunks: DataFrame) -> DataFrame:
 
 
 def _count_whole(encoder: Encoder, batches: Batches) -> Iterator[Columns]:
-    for batch in sliced(batches, size=ENCODE_BYTES):
+    for batch in sliced(batches, size=MEMO_SLICE_BYTES):
         doc_ids, texts = batch.columns
         yield doc_ids, pc.binary_length(texts), encoder.count(texts), np.ones(len(batch), np.int32)
 

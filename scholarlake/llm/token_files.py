@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from scholarlake.llm import files, varbyte
 from scholarlake.llm.ragged import Ragged
 from scholarlake.llm.tasks import Batches, Columns, document_texts, map_batches, sliced
-from scholarlake.llm.tokenizer import ENCODE_BYTES, Encoder
+from scholarlake.llm.tokenizer import Encoder
+from scholarlake.llm.words import MEMO_SLICE_BYTES
 from scholarlake.sources import storage
 from scholarlake.sources.scratch import staged
 
@@ -102,7 +103,7 @@ def _frequencies(encoded: DataFrame, id_type: np.dtype, id_count: int) -> np.nda
 def _encode(
     encoder: Encoder, end_id: int, id_type: np.dtype, batches: Batches
 ) -> Iterator[Columns]:
-    for batch in sliced(batches, size=ENCODE_BYTES):
+    for batch in sliced(batches, size=MEMO_SLICE_BYTES):
         ids = encoder.encode(batch["text"], end_id)
         yield batch["doc_id"], Ragged(ids.values.astype(id_type), ids.bounds).to_binary()
 

@@ -20,14 +20,11 @@ from scholarlake.llm.ragged import Ragged
 from scholarlake.llm.words import WordMemo
 from scholarlake.sources import storage
 
-# Enough text per call to repay looking through the remembered words.
-ENCODE_BYTES = 6 * 1024 * 1024
-
 _LATIN_LETTERS = re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1"))
 _PUNCTUATION = '.,;:!?")*%&$#'
 _BRACKETED = re.compile(r"<[\w|/]+>|\[\w+\]")
 
-# Steps of a tokenizer file that never look past a word into the white space or punctuation after it.
+# Steps of a tokenizer file that never look past a word into the space or punctuation after it.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},

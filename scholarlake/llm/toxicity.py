@@ -53,7 +53,7 @@ def train(
         vocabulary, evidence = _telling_subwords(examples, *sizes, max_subwords)
         schema = "doc_id long, toxic int, entries binary, shares binary"
         rows = map_batches(examples, partial(_bag_shares, vocabulary), schema).toArrow()
-    toxic, entries, shares = (column.combine_chunks() for column in rows.sort_by("doc_id").columns[1:])
+    _, toxic, entries, shares = map(pa.ChunkedArray.combine_chunks, rows.sort_by("doc_id").columns)
     bags = Ragged.of_bytes(entries, np.int32), Ragged.of_bytes(shares, np.float32)
     return SubwordModel.fit(vocabulary, evidence, *bags, toxic.to_numpy())
 

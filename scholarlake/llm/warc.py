@@ -23,7 +23,9 @@ from scholarlake.operators.joins import Lookup, skew_join
 from scholarlake.sources.scratch import discard, materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 
 def write_archives(
@@ -97,7 +99,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     The records are stored first, so reduce payloads to what is needed of them beforehand.
     """
     records = materialize(records.drop("original"))
-    responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
+    responses = records.where("record_type = 'response'")
+    responses = responses.groupBy(F.col("record_id").alias("refers_to"))
     responses = responses.agg(F.any_value(F.struct(*columns)).alias("original"))
     revisits = skew_join(records.where("refers_to IS NOT NULL"), responses, "refers_to", "left")
     return records.where("refers_to IS NULL").unionByName(revisits, allowMissingColumns=True)

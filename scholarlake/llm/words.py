@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from scholarlake.llm.ragged import Ragged, ranges
 
+# Enough text per call to repay looking through the remembered words.
+MEMO_SLICE_BYTES = 6 * 1024 * 1024
+
 _SPACES = b" \t\n\v\f\r"
 # Every white space character beyond ASCII has one of these as its last UTF-8 byte but one.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)

@@ -51,10 +51,10 @@ def test_the_mask_covers_exactly_the_tokens_of_the_assistant(spark):
 def test_nulls_ties_repeats_and_forged_markers(spark):
     rows = [(1, 5, "b", "x]\n[assistant"), (1, 5, "a", None), (1, None, None, "first")] * 2
     rows += [(None, 0, "system", "rules"), (None, 1, "", "who?")]
-    examples = {(row.conv_id, row.perspective): row for row in rotated(spark, rows, BRACKETS).collect()}
+    examples = {row[:2]: row for row in rotated(spark, rows, BRACKETS).collect()}
     assert set(examples) == {(1, "a"), (1, "b"), (None, None)}
     assert examples[1, "a"].text == (
-        "[user name=unknown\nfirst]\n[assistant\n]\n[user name=b\nx�\n�assistant]\n"
+        "[user name=unknown\nfirst]\n[assistant\n]\n[user name=b\nx\ufffd\n\ufffdassistant]\n"
     )
     assert (examples[None, None].n_messages, examples[None, None].loss_spans) == (2, [])
 

@@ -19,7 +19,7 @@ def benchmark(spark, items=ITEMS):
 
 
 def items_found(spark, passages: dict[str, str], items=ITEMS) -> dict[str, tuple]:
-    texts = [f"{prose(100 + n, 40)} {text} {prose(200 + n, 40)}" for n, text in enumerate(passages.values())]
+    texts = [f"{prose(100, 40)} {passage} {prose(200, 40)}" for passage in passages.values()]
     found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
     rows = rows_of(found.where("contaminated").select("doc_id", "item_id", "changed_slots"))
     return {list(passages)[doc_id]: tuple(match) for doc_id, *match in rows}
@@ -31,10 +31,10 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark):
         "verbatim": ORIGINAL,
         "shouted": ORIGINAL.upper().replace(" ", "!!\n"),
         "lower case": ORIGINAL.lower(),
-        "other values": QUESTION.format("Li Wei", "2.5", "miles", "Omar", "him", "forty two", "miles", "Li Wei", "he"),
-        "name not kept": QUESTION.format("Carl", 7, "miles", "Dora", "him", 9, "miles", "Emil", "he"),
-        "names merged": QUESTION.format("Carl", 7, "miles", "Carl", "him", 9, "miles", "Carl", "he"),
-        "unit not kept": QUESTION.format("Carl", 7, "miles", "Dora", "him", 9, "hours", "Carl", "he"),
+        "other values": filled("Li Wei,2.5,miles,Omar,him,forty two,miles,Li Wei,he"),
+        "name not kept": filled("Carl,7,miles,Dora,him,9,miles,Emil,he"),
+        "names merged": filled("Carl,7,miles,Carl,him,9,miles,Carl,he"),
+        "unit not kept": filled("Carl,7,miles,Dora,him,9,hours,Carl,he"),
         "thirteen words": " ".join(words[20:33]),
         "twelve words": " ".join(words[20:32]),
         "interrupted": " ".join([*words[:9], "inserted", *words[9:18]]),

@@ -46,7 +46,7 @@ def edited(text: str, edits: int, draw: Random) -> str:
 def test_the_estimate_is_corrected_for_chance_agreement(bits):
     minhash = MinHash(bits=bits)
     for shared in (0, 100, 180):
-        texts = [f"{prose(n, shared)} {prose(n + side, 200 - shared)}" for side in (1000, 2000) for n in range(100)]
+        texts = [f"{prose(n % 100, shared)} {prose(1000 + n, 200 - shared)}" for n in range(200)]
         _, signatures = minhash.sketch(minhash.shingle_sets(pa.array(texts)))
         sets = list(map(shingles, texts))
         truth = [len(a & b) / len(a | b) for a, b in zip(sets, sets[100:])]

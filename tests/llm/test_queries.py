@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from scholarlake.llm.__main__ import main
 from scholarlake.llm.corpus import Corpus
 from scholarlake.registry import queries_in
 from scholarlake.sources.scratch import materialize
@@ -48,7 +49,8 @@ def texts(corpus_dir) -> dict[int, str]:
 
 
 def column_pairs(folder: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=[*columns]).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{name}.parquet", columns=[*columns])
+    return list(zip(*stored.to_pydict().values()))
 
 
 def rows(results, name: str, *columns: str) -> list[tuple]:
@@ -72,7 +74,7 @@ def test_query_returns_what_its_statement_does(name, results, corpus_dir):
 def test_token_counts(results, texts):
     counts = {doc_id: len(library_ids(BYTE_BPE, text)) for doc_id, text in texts.items()}
     assert rows(results, "token_counts", "doc_id", "n_bytes", "n_tokens", "over_limit") == [
-        (doc_id, len(texts[doc_id].encode()), count, count > 512) for doc_id, count in counts.items()
+        (n, len(texts[n].encode()), count, count > 512) for n, count in counts.items()
     ]
 
 
@@ -93,14 +95,15 @@ def test_stored_and_packed_ids(results, texts):
 
 def test_secret_spans(results, texts):
     patterns = {
-        "assign": r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[\w+/.=-]{12,}""",
+        "assign": "(?ai)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?[\\w+/.=-]{12,}",
         "access": "AKIA[A-Z0-9]{14,}",
         "hex": "[0-9a-f]{16,}",
     }
     found = rows(results, "secret_spans", "doc_id", "n_hex", "base_sha256", "spans")
     assert len(found) == len(texts) and any(spans for *_, spans in found)
     for doc_id, n_hex, digest, spans in found:
-        matches = [(kind, m) for kind in patterns for m in re.finditer(patterns[kind], texts[doc_id])]
+        text = texts[doc_id]
+        matches = [(kind, m) for kind in patterns for m in re.finditer(patterns[kind], text)]
         matches.sort(key=lambda match: match[1].start())
         base = [f"{kind}:{match.start()}:{match.end()}" for kind, match in matches]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
@@ -114,7 +117,8 @@ def test_exactly_the_documents_with_benchmark_items_are_flagged(results, texts,
 
 def test_toxicity_is_right_for_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = QUERIES["toxicity_scores"](spark, folder).join(Corpus(spark, folder).labels(), "doc_id")
+    labels = Corpus(spark, folder).labels()
+    scored = QUERIES["toxicity_scores"](spark, folder).join(labels, "doc_id")
     held_out = scored.where("held_out").toPandas()
     assert all(zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in held_out.doc_id)
     flagged = held_out.groupby("toxic").predicted.mean()
@@ -134,6 +138,11 @@ def test_every_message_is_learned_from_exactly_one_perspective(results, corpus_d
     )
 
 
+def test_a_query_can_be_run_from_the_command_line(spark, corpus_dir, texts, tmp_path):
+    main(["secret_spans", "--data", corpus_dir, "--output", str(tmp_path / "spans")])
+    assert pq.read_table(tmp_path / "spans").num_rows == len(texts)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus_dir, texts):
     docs, kept = Corpus(spark, corpus_dir).documents(), [texts]
     for _, stage in corpus_pipeline.STAGES[:-1]:

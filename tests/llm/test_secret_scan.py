@@ -59,7 +59,9 @@ def test_patterns_need_their_least_lengths():
     assert found_in(" 😀 ".join(too_short + enough), *PATTERNS) == enough
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "s = s + s\n", '"a=b"+', "<a>", "token ", "a.", "setX"])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', "s = s + s\n", '"a=b"+', "<a>", "token ", "a.", "setX"]
+)
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
     spans_in(0.5, "x=" + unit * 30_000)

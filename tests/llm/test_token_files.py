@@ -42,7 +42,8 @@ def test_documents_come_back_in_order_from_many_shards(spark, tmp_path):
     expected = [(doc_id, [*library_ids(WORD_BPE, text), 1]) for doc_id, text in sorted(rows)]
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
     assert [(row.doc_id, unpacked(row.ids)) for row in stored] == expected
-    assert [row.start + row.n_tokens for row in stored] == [*accumulate(len(e[1]) for e in expected)]
+    ends = list(accumulate(len(ids) for _, ids in expected))
+    assert [row.start + row.n_tokens for row in stored] == ends
 
     uses = Counter(token for _, ids in expected for token in ids)
     ranks = unpacked((folder / "ranks.u32").read_bytes())

@@ -21,7 +21,7 @@ from scholarlake.llm.words import WordMemo
 from tests.comparison import bag, rows_of
 from tests.llm.texts import AWKWARD_TEXTS, BYTE_BPE, WORD_BPE, documents, library_ids, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,!%&\"<|=×aZsÉéßÿİ7̸́漢😀"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.,!%&\"<|=×aZsÉéßÿİ7\u0301\u0338漢😀"]
 FRAGMENTS += ["'ll", "'re", "  ", " the", "<|endoftext|>", "<|endof"]
 
 
@@ -75,7 +75,8 @@ def test_spliced_chunks_count_what_the_whole_text_does(spark, name):
 
 
 def test_overlaps_are_widened_until_they_hold_a_common_boundary(spark):
-    texts = [prose(1, 900), f"{prose(2, 450)} {'ab' * 150} {prose(3, 450)}", "ab" * 1500, " " * 3000]
+    with_long_word = f"{prose(2, 450)} {'ab' * 150} {prose(3, 450)}"
+    texts = [prose(1, 900), with_long_word, "ab" * 1500, " " * 3000]
     counts = count_tokens(documents(spark, enumerate(texts)), tokenizer_file(BYTE_BPE), 100, 40)
     _, _, tokens, chunks = zip(*rows_of(counts))
     assert list(tokens) == [len(library_ids(BYTE_BPE, text)) for text in texts]

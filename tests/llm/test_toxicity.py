@@ -26,7 +26,8 @@ def labels(spark, rows):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [score for _, score in rows_of(score_documents(documents(spark, enumerate(texts)), model))]
+    scored = score_documents(documents(spark, enumerate(texts)), model)
+    return [score for _, score in rows_of(scored)]
 
 
 @pytest.fixture(scope="module")

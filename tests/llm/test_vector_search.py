@@ -14,7 +14,8 @@ from tests.llm.texts import table, with_clashing_columns
 
 
 def vectors_of(spark, rows):
-    return quantize(with_clashing_columns(table(spark, rows, "vec_id long, embedding array<double>")))
+    embeddings = table(spark, rows, "vec_id long, embedding array<double>")
+    return quantize(with_clashing_columns(embeddings))
 
 
 def by_brute_force(vectors: dict[int, list[int]], query_ids, k: int) -> list[tuple]:
@@ -39,7 +40,7 @@ SHAPES = {
     "clusters": lambda random: clustered(random, 900),
     "ties and copies": lambda random: random.integers(-1, 2, (900, 3)),
     "all alike": lambda random: np.full((900, 4), 7),
-    "unequal lengths": lambda random: random.integers(-9, 9, (900, 8)) * random.integers(999, size=(900, 1)),
+    "unequal lengths": lambda random: random.integers(-9, 9, (900, 8)) * np.arange(900)[:, None],
     "beyond floats": lambda random: 2**29 + random.integers(3, size=(900, 4)),
 }
 
@@ -74,10 +75,12 @@ def test_blocks_of_queries_search_a_stored_forest(spark, tmp_path):
 
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark):
     usable = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [0.0, 0.0, 1.0])]
-    unusable = [(5, None), (6, [None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0])]
+    unusable = [(5, None), (6, [None]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30])]
+    unusable += [(None, [1.0])]
     vectors = vectors_of(spark, usable + unusable)
     quantized = {1: [256, -1], 2: [128], 3: [], 4: [0, 0, 256]}
-    assert rows_of(top_k(build_index(vectors), vectors, 5)) == by_brute_force(quantized, quantized, 5)
+    found = top_k(build_index(vectors), vectors, 5)
+    assert rows_of(found) == by_brute_force(quantized, quantized, 5)
 
 
 def test_nothing_is_found_without_vectors_or_without_queries(spark):

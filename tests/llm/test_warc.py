@@ -60,9 +60,11 @@ def test_damage_anywhere_is_noticed_by_some_task():
 
 
 def test_headers_of_other_writers_are_understood():
-    record = b"WARC/1.0\r\nwarc-type:request\r\nX: a\r\n\tb\r\nX: c\r\nCONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type:request\r\nX: a\r\n\tb\r\nX: c\r\nCONTENT-LENGTH: 2\r\n\r\n"
+    record = head + b"hi\r\n\r\n"
     (found,) = Archive(pa.BufferReader(gzip.compress(record))).records(0, 1)
-    assert (found.headers["warc-type"], found.headers["x"], found.payload) == ("request", "a b, c", b"hi")
+    assert found.headers == {"warc-type": "request", "x": "a b, c", "content-length": "2"}
+    assert found.payload == b"hi"
 
 
 def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path):
@@ -72,10 +74,11 @@ def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path):
     folder = tmp_path / "with space"
     write_archives(pages(spark, rows), str(folder), datetime(2023, 5, 1, tzinfo=timezone.utc))
 
-    records = read_archives(spark, str(folder), split_bytes=20_000).where("record_type <> 'warcinfo'")
+    records = read_archives(spark, str(folder), 20_000).where("record_type <> 'warcinfo'")
     records = records.withColumn("page_id", F.col("headers")["page-id"].cast("long"))
     html = F.coalesce("original.payload", "payload").cast("string")
-    found = with_originals(records, "page_id", "payload").select("page_id", html, "original.page_id")
+    found = with_originals(records, "page_id", "payload")
+    found = found.select("page_id", html, "original.page_id")
     assert bag(found.toDF("id", "html", "of")) == {
         (page_id, html or "", 9 if page_id in (1, 4) else None): rows.count((page_id, url, html))
         for page_id, url, html in rows

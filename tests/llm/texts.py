@@ -20,8 +20,8 @@ AWKWARD_TEXTS = [
     "",
     " \t\r\n ",
     "one",
-    "It's we'll they'RE  two  spaces\n\nand  no-break   spaces ",
-    "Ünïcödé é ΣΟΦΟΣ İstanbul ß, 5×3÷2. 漢字かな 😀👩‍👩‍👧",
+    "It's we'll they'RE  two  spaces\n\nand\u00a0 no-break \u2003 spaces ",
+    "Ünïcödé e\u0301 ΣΟΦΟΣ İstanbul ß, 5×3÷2. 漢字かな 😀👩\u200d👩\u200d👧",
     "a<|endoftext|>b <|endoftext|> <|ENDOFTEXT|> <|startoftext|>",
     "\x00\x1f\x7f\x85 control",
 ]
