@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.learning.convergence import MAX_ITERATIONS, require_convergence
 from scholarlake.operators.joins import skew_join
 from scholarlake.sources.scratch import materialize, materialize_measured, new_folder
 
@@ -19,7 +20,7 @@ _MIN_DEVIATIONS = 2
 
 
 def with_logistic_score(
-    rows: DataFrame, training: DataFrame, penalty: float, max_iterations: int = 20
+    rows: DataFrame, training: DataFrame, penalty: float, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Add ``score``, the probability of a true label, learned from training rows.
 
@@ -33,9 +34,11 @@ def with_logistic_score(
     learner = LogisticRegression(
         regParam=penalty / total, standardization=False, maxIter=max_iterations, tol=1e-4
     )
+    fitted = learner.fit(training.withColumn("label", F.col("label").cast("double")))
+    require_convergence("logistic regression", fitted.summary.totalIterations, max_iterations)
     # Storing the model sheds its training summary, whose session Spark 4.1 cannot send to tasks.
     location = f"{new_folder(rows.sparkSession, 'model')}/logistic"
-    learner.fit(training.withColumn("label", F.col("label").cast("double"))).save(location)
+    fitted.save(location)
     model = LogisticRegressionModel.load(location)
     score = vector_to_array("probability")[1].alias("score")
     return model.transform(rows).select(*rows.columns, score)

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import month_of
 from scholarlake.functions.text import words_of
+from scholarlake.learning.convergence import MAX_ITERATIONS, require_convergence
 from scholarlake.operators.manifests import library_sets
-from scholarlake.operators.papers import code_ratio, fullest_listings, paper_counts, with_code_flags
+from scholarlake.operators.papers import code_ratio, paper_counts, paper_terms, with_code_flags
 from scholarlake.operators.ranking import top_per_group
+from scholarlake.session import concurrently
 from scholarlake.sources.scratch import materialize, materialize_measured
 
 _SEED = 1
-_ITERATIONS = 20
 _HASHED_WORDS = 2**15
 
 
@@ -39,28 +41,28 @@ def cluster_stacks(
 
 
 def paper_topics(papers: DataFrame, topics: int = 12) -> DataFrame:
-    """One row per paper: its month, the telling words of its longest abstract, and its topic_id.
+    """One row per paper: its month, the words of all its abstracts, and its topic_id.
 
-    Topics are clusters of word sets by cosine similarity. A word in more papers than two average
-    topics hold tells nothing, and a paper without telling words has no topic.
+    Topics are clusters of word sets by cosine similarity, in which a word weighs less the more
+    papers have it. Only a paper without words has no topic.
     """
-    texts = fullest_listings(papers, "abstract").select(
-        "paper_url",
-        month_of("date").alias("month"),
-        F.array_distinct(words_of("abstract")).alias("all"),
-    )
-    texts, paper_total = materialize_measured(texts)
-    everyday = _widespread(texts, "all", Fraction(2 * paper_total, topics))
-    remover = StopWordsRemover(
-        inputCol="all", outputCol="words", stopWords=everyday, caseSensitive=True
-    )
-    texts, has_words = remover.transform(texts).drop("all"), F.size("words") > 0
+    texts = paper_terms(papers, words_of("abstract")).withColumnRenamed("terms", "words")
+    texts = materialize(texts.select("paper_url", month_of("date").alias("month"), "words"))
+    has_words = F.size("words") > 0
     worded = texts.where(has_words)
     wordless = texts.where(~has_words).withColumn("topic_id", F.lit(None).cast("int"))
     if worded.isEmpty():
         return wordless
-    hashing = HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="features")
-    clustered = _with_cluster(hashing.transform(worded), topics, "topic_id", "cosine")
+    hashing = HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="counts")
+    # One more text without words leaves some weight even to a word that every paper has.
+    blank = papers.sparkSession.range(1).select(F.array().cast("array<string>"))
+    rarity = IDF(inputCol="counts").fit(hashing.transform(worded.select("words").union(blank))).idf
+    # With the root on both sides, a shared word counts by its rarity and not by the square of it.
+    weighing = ElementwiseProduct(
+        scalingVec=rarity.toArray() ** 0.5, inputCol="counts", outputCol="features"
+    )
+    vectors = weighing.transform(hashing.transform(worded))
+    clustered = _with_cluster(vectors, topics, "topic_id", "cosine")
     return clustered.select(wordless.columns).union(wordless)
 
 
@@ -89,15 +91,26 @@ def _keywords(assigned: DataFrame, count: int) -> DataFrame:
     """The words that are both frequent in a topic and concentrated in it."""
     words = assigned.select("topic_id", F.explode("words").alias("word"))
     uses = words.groupBy("topic_id", "word").count()
-    concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    rated = uses.withColumn("rating", F.col("count") * concentration**2)
+    uses = uses.withColumn("overall", F.sum("count").over(Window.partitionBy("word")))
+    telling = uses.where(F.col("overall") < assigned.agg(F.count("topic_id")).scalar())
+    rated = telling.withColumn("rating", F.col("count") * (F.col("count") / F.col("overall")) ** 2)
     top = top_per_group(rated, "topic_id", [F.desc("rating"), "word"], count, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return top.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("keywords"))
 
 
 def _with_cluster(vectors: DataFrame, clusters: int, column: str, distance: str) -> DataFrame:
-    """Uses the row solver: the block solver fails on fewer distinct vectors than clusters."""
-    learner = KMeans(k=clusters, seed=_SEED, maxIter=_ITERATIONS, solver="row")
-    learner.setDistanceMeasure(distance).setPredictionCol(column)
-    return learner.fit(vectors.select("features")).transform(vectors)
+    """The better of two fits: spread-out starts find small groups, but among texts mere outliers.
+
+    Uses the row solver: the block solver fails on fewer distinct vectors than clusters.
+    """
+
+    def fit(starts: str) -> KMeansModel:
+        learner = KMeans(k=clusters, seed=_SEED, maxIter=MAX_ITERATIONS, solver="row")
+        learner.setInitMode(starts).setDistanceMeasure(distance).setPredictionCol(column)
+        model = learner.fit(vectors.select("features"))
+        require_convergence("k-means", model.summary.numIter, MAX_ITERATIONS)
+        return model
+
+    fits = concurrently(vectors.sparkSession, [partial(fit, "k-means||"), partial(fit, "random")])
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -14,7 +14,7 @@ from scholarlake.learning.classifiers import SparseNaiveBayes, with_logistic_sco
 from scholarlake.operators.events import push_totals
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import named_links
-from scholarlake.operators.papers import fullest_listings, paper_tasks, with_code_flags
+from scholarlake.operators.papers import paper_tasks, paper_terms, with_code_flags
 from scholarlake.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**16
@@ -26,7 +26,6 @@ _INDEPENDENT_PUSHES = 5
 
 def predict_has_code(papers: DataFrame, links: DataFrame, cut_off: date) -> DataFrame:
     """Score how likely each later paper is to have code, from text, venue, tasks and methods."""
-    listings = _dated(papers, "title", "abstract", "tasks", "methods", "proceeding")
     terms = F.concat(
         words_of("title", "abstract"),
         _tagged("task", F.col("tasks")),
@@ -37,7 +36,7 @@ def predict_has_code(papers: DataFrame, links: DataFrame, cut_off: date) -> Data
     hashing = HashingTF(
         numFeatures=_HASHED_FEATURES, binary=True, inputCol="terms", outputCol="features"
     )
-    vectors = hashing.transform(listings.select("paper_url", "date", terms.alias("terms")))
+    vectors = hashing.transform(_dated(papers, terms))
     examples = materialize(with_code_flags(vectors.drop("terms"), links))
     is_earlier = F.col("date") < cut_off
     training = examples.where(is_earlier).withColumnRenamed("has_code", "label")
@@ -47,10 +46,9 @@ def predict_has_code(papers: DataFrame, links: DataFrame, cut_off: date) -> Data
 
 def suggest_task(papers: DataFrame, cut_off: date) -> DataFrame:
     """Suggest a research task for each later paper from the words of its title and abstract."""
-    words = F.array_distinct(words_of("title", "abstract")).alias("words")
-    texts = materialize(_dated(papers, "title", "abstract").select("paper_url", "date", words))
+    texts = materialize(_dated(papers, words_of("title", "abstract")))
     tasks = paper_tasks(papers).withColumnRenamed("task", "label")
-    each_word = [F.explode("words").alias("token"), F.lit(1.0).alias("weight")]
+    each_word = [F.explode("terms").alias("token"), F.lit(1.0).alias("weight")]
     is_earlier = F.col("date") < cut_off
 
     examples = materialize(skew_join(tasks, texts.where(is_earlier), "paper_url"))
@@ -100,8 +98,8 @@ def guess_venue(papers: DataFrame, links: DataFrame, events: DataFrame, cut_off:
     return guessed.withColumnRenamed("label", "guessed_venue")
 
 
-def _dated(papers: DataFrame, *columns: str) -> DataFrame:
-    return fullest_listings(papers, *columns).where(F.col("date").isNotNull())
+def _dated(papers: DataFrame, terms: Column) -> DataFrame:
+    return paper_terms(papers, terms).where(F.col("date").isNotNull())
 
 
 def _tagged(kind: str, values: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,8 @@ from scholarlake.sources.scratch import materialize
 _HALF_TRUST_REPOS = 50
 # A companion raises the chance of being used by at least this much; weaker ties are noise.
 _MIN_GAIN = 0.1
-# A tie is learned from no fewer repositories than this number, and than this share of all.
+# A tie is learned from no fewer repositories than this, however many there are in all.
 _MIN_SHARED_REPOS = 5
-_MIN_SUPPORT = 0.001
 _MIN_LIBRARIES_TO_HIDE_ONE = 5
 
 
@@ -70,8 +67,7 @@ def recommend_with_one_hidden(files: DataFrame, count: int = 10) -> DataFrame:
 
 def _companions(usage: DataFrame, counts: DataFrame, repo_total: int) -> DataFrame:
     """The model: the ``gain`` in the chance of using a companion for those who use an item."""
-    needed = max(_MIN_SHARED_REPOS, math.ceil(_MIN_SUPPORT * repo_total))
-    pairs = frequent_pairs(usage, counts, needed)
+    pairs = frequent_pairs(usage, counts, _MIN_SHARED_REPOS)
     beyond_chance = F.col("baskets") - F.col("baskets_a") * (F.col("baskets_b") / repo_total)
     rules = [
         F.struct(

@@ -19,11 +19,13 @@ def publication_days(papers: DataFrame) -> DataFrame:
     return papers.groupBy("paper_url").agg(F.min("date").alias("date"))
 
 
-def fullest_listings(papers: DataFrame, *columns: str) -> DataFrame:
-    """One row per paper: its earliest date, and columns of its row with the longest abstract."""
-    fullest = F.max(F.struct(F.octet_length("abstract"), *columns)).alias("fullest")
-    listings = papers.groupBy("paper_url").agg(F.min("date").alias("date"), fullest)
-    return listings.select("paper_url", "date", *[f"fullest.{name}" for name in columns])
+def paper_terms(papers: DataFrame, terms: Column) -> DataFrame:
+    """One row per paper: its earliest date, and the distinct ``terms`` of all its rows, sorted."""
+    term = F.explode_outer(F.array_distinct(terms)).alias("term")
+    listed = papers.select("paper_url", "date", term)
+    return listed.groupBy("paper_url").agg(
+        F.min("date").alias("date"), F.sort_array(F.collect_set("term")).alias("terms")
+    )
 
 
 def paper_tasks(papers: DataFrame, *extra: Column | str) -> DataFrame:

@@ -6,9 +6,12 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from scholarlake.learning import clusters, dormancy, papers, recommendations
+from scholarlake.learning.classifiers import with_logistic_score
+from scholarlake.learning.convergence import NotConvergedError
 from scholarlake.operators.manifests import repo_libraries
 from scholarlake.operators.papers import paper_tasks
 from scholarlake.registry import queries_in
@@ -126,6 +129,28 @@ def test_topics_separate_unrelated_vocabularies(make_lake):
     }
 
 
+def test_a_topic_with_a_quarter_of_all_papers_is_found(make_lake):
+    themes = ["cats dogs pets"] * 110 + [f"a{n % 11} b{n % 11} c{n % 11}" for n in range(330)]
+    lake = make_lake(papers=[paper(f"p{n}", abstract=f"On {x}.") for n, x in enumerate(themes)])
+    trends = clusters.topic_trends(lake.papers(), lake.links())
+    assert ("cats, dogs, pets", 110) in rows_of(trends.select("keywords", "paper_count"))
+
+
+def test_the_words_of_every_listing_of_a_paper_count(make_lake):
+    earlier = [paper(f"y{n}", abstract="we release code", tasks=["Open"]) for n in range(40)]
+    earlier += [paper(f"n{n}", abstract="we prove bounds", tasks=["Theory"]) for n in range(41)]
+    listings = [paper("twice", "2023-08-01", abstract=text) for text in ("a longer text", "code")]
+    lake = make_lake(papers=[*earlier, *listings])
+    assert rows_of(papers.suggest_task(lake.papers(), CUT_OFF)) == [("twice", False, "open")]
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark):
+    features = array_to_vector(F.array(F.col("id") / 7, F.col("id") % 5 / 1)).alias("features")
+    rows = spark.range(200).select(features, (F.col("id") % 5 + F.col("id") > 90).alias("label"))
+    with pytest.raises(NotConvergedError):
+        with_logistic_score(rows, rows, penalty=1.0, max_iterations=2)
+
+
 def test_a_later_papers_own_links_and_tasks_do_not_matter(make_lake):
     earlier = [paper(f"y{n}", abstract="we release code", tasks=["Open"]) for n in range(40)]
     earlier += [paper(f"n{n}", abstract="we prove bounds", tasks=["Theory"]) for n in range(41)]
@@ -176,6 +201,15 @@ def test_dormancy_scores_ignore_later_events(spark, data_root):
     assert with_later and with_later == pytest.approx(without)
 
 
+def test_a_niche_pair_is_recommended_however_many_other_repositories_there_are(spark):
+    number = F.col("id")
+    common = F.array(F.concat(F.lit("common"), (number % 20).cast("string")))
+    libraries = F.when(number == 0, F.lit(["a"])).when(number <= 30, F.lit(["a", "b"]))
+    sets = spark.range(40_000).select(number.cast("string"), libraries.otherwise(common))
+    ranked = recommendations.recommend(sets.toDF("repo_url", "libraries"), count=1)
+    assert rows_of(ranked.where("repo_url = '0'")) == [("0", 1, "b")]
+
+
 def test_recommendations_run_out_only_with_the_candidates(spark):
     sets = [("r1", ["a"]), ("r2", ["a", "b"]), ("r3", ["a", "b", "c"])]
     schema = "repo_url string, libraries array<string>"
