@@ -2,40 +2,48 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.networks.authorship import Authorship
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.papers import code_ratio, paper_counts, with_code_flags
-from scholarlake.sources.scratch import materialize, materialize_measured
+from scholarlake.sources.scratch import discard, materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
 # Votes are whole numbers, so that ties do not depend on the order of addition.
 _FULL_VOTE = 2**20
 
 
-def propagate_labels(
-    network: Authorship, max_iterations: int = 10, tolerance: float = 0.02
-) -> DataFrame:
+def propagate_labels(network: Authorship) -> DataFrame:
     """A ``label`` for each person that their research group shares.
 
     A paper takes the label most of its authors have. It offers that label to each of them, weighed
     by the share of the team that has it apart from them, and an author takes the best offer. Ties
-    go to the least label, so the result does not depend on partitioning. Iterations end when no
-    more than a ``tolerance`` of the authors still move.
+    go to the least label, so the result does not depend on partitioning. Iterations end when nobody
+    moves, or when the labels are back in an earlier state and would only go round in circles.
     """
-    labels = network.authors.select("person", _first_label().alias("label"))
+    labels = materialize(network.authors.select("person", _first_label().alias("label")))
     others = F.col("votes") - (F.col("own") == F.col("label")).cast("int")
     backing = F.floor(others * _FULL_VOTE / F.col("team_size"))
-    for _ in range(max_iterations):
-        seats = skew_join(network.seats, labels.withColumnRenamed("label", "own"), "person")
-        offers = skew_join(seats, _paper_labels(network, labels), "paper")
+    moves = F.count_if(F.col("own") != F.col("label"))
+    progress = F.struct(moves, F.bit_xor(F.xxhash64("person", "label")))
+    earlier_states = set()
+    while True:
+        current = labels.select("person", "label")
+        seats = skew_join(network.seats, current.withColumnRenamed("label", "own"), "person")
+        offers = skew_join(seats, _paper_labels(network, current), "paper")
         elected = _majority(offers, ["person", "own"], backing)
-        elected, moved = materialize_measured(elected, F.count_if(F.col("own") != F.col("label")))
-        labels = elected.select("person", "label")
-        if moved <= tolerance * network.author_count:
-            break
-    return labels
+        elected, (moved, state) = materialize_measured(elected, progress)
+        discard(labels)
+        labels = elected
+        if not moved or state in earlier_states:
+            log.info("%d rounds; %d authors keep changing sides", len(earlier_states) + 1, moved)
+            return labels.select("person", "label")
+        earlier_states.add(state)
 
 
 def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
@@ -61,9 +69,8 @@ def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _first_label() -> Column:
-    """A hash of the name, made less for more papers, so that groups gather around their core."""
-    seniority = F.shiftleft(F.least("paper_count", F.lit(127)), 56)
-    return F.shiftrightunsigned(F.xxhash64("author"), 8) - seniority
+    """Less for an author of more papers, so that groups gather around their core."""
+    return F.struct((-F.col("paper_count")).alias("rank"), F.xxhash64("author").alias("draw"))
 
 
 def _paper_labels(network: Authorship, labels: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from scholarlake.operators.graphs import component_roots
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import named_links
 from scholarlake.operators.manifests import repo_libraries
-from scholarlake.operators.similarity import similar_sets
+from scholarlake.operators.similarity import basket_groups
 from scholarlake.sources.scratch import materialize
 
 
@@ -41,13 +41,11 @@ def repo_families(
 ) -> DataFrame:
     """Repositories that chains of nearly equal libraries connect, under the least repo_url of each.
 
-    The nodes are distinct sets of libraries, so n copies of a manifest cost n rows and no pairs.
+    Copies and near copies of a manifest cost rows in proportion to their number, not their pairs.
     """
     usage = repo_libraries(files).select("repo_url", "library").toDF("basket", "item")
-    pairs, members = similar_sets(materialize(usage), threshold, min_libraries)
-    roots = component_roots(pairs.select("set_a", "set_b").toDF("a", "b")).toDF("set_id", "root")
-    rooted = skew_join(members, roots, "set_id", "left")
-    rooted = materialize(rooted.selectExpr("basket AS repo_url", "coalesce(root, set_id) AS root"))
+    rooted = basket_groups(materialize(usage), threshold, min_libraries).toDF("repo_url", "root")
+    rooted = materialize(rooted)
     families = rooted.groupBy("root").agg(
         F.min("repo_url").alias("family"), F.count("*").alias("family_size")
     )

@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 from scholarlake.operators.events import by_people, named_push_rows
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.links import paper_repos
-from scholarlake.sources.scratch import materialize, materialize_measured
+from scholarlake.sources.scratch import discard, materialize, materialize_measured, staged
 
 
 def distance_from_research(links: DataFrame, events: DataFrame) -> DataFrame:
     """Each repository that shared contributors connect to a paper repository, with the nearest.
 
     A step goes from repositories to people and on to their other repositories, keeping one
-    origin per person in between.
+    origin per person in between. Those people are then spent, so every step has fewer rows.
     """
-    bridges = _bridges(events)
+    bridges = stored = _bridges(events)
     frontier, size = materialize_measured(paper_repos(links).withColumn("origin", F.col("name")))
     layers = [frontier]
     least_origin = F.min("origin").alias("origin")
     while size:
         people = skew_join(bridges, frontier, "name").groupBy("actor_id").agg(least_origin)
-        reached = skew_join(bridges, people, "actor_id").groupBy("name").agg(least_origin)
-        # Steps work both ways, so a neighbour seen before is in one of the last two layers.
-        seen = reduce(DataFrame.union, layers[-2:])
-        frontier, size = materialize_measured(reached.join(seen, "name", "left_anti"))
+        before, stored = stored, materialize(skew_join(bridges, people, "actor_id", "left"))
+        discard(before)
+        reached = stored.where("origin IS NOT NULL").groupBy("name").agg(least_origin)
+        # Whoever pushed to a repository of an earlier layer was spent in an earlier step.
+        frontier, size = materialize_measured(reached.join(frontier, "name", "left_anti"))
         layers.append(frontier)
+        bridges = stored.where("origin IS NULL").drop("origin")
+    discard(stored)
     numbered = [
         layer.select("name", F.lit(distance), "origin") for distance, layer in enumerate(layers)
     ]
@@ -39,6 +42,6 @@ def distance_from_research(links: DataFrame, events: DataFrame) -> DataFrame:
 def _bridges(events: DataFrame) -> DataFrame:
     """Who pushed where, without the many people who know one repository and so lead nowhere."""
     pushed = by_people(named_push_rows(events)).select("name", "actor_id").distinct()
-    pushed = materialize(pushed)
-    travellers = pushed.groupBy("actor_id").count().where("count > 1")
-    return materialize(skew_join(pushed, travellers, "actor_id", "left_semi"))
+    with staged(pushed) as pushed:
+        travellers = pushed.groupBy("actor_id").count().where("count > 1")
+        return materialize(skew_join(pushed, travellers, "actor_id", "left_semi"))

@@ -1,92 +1,139 @@
 """PageRank over distinct co-authors, without an edge for every pair of an author list.
 
-An author's neighbours are everyone on their *home* paper, the one with the most authors, plus
-the *outsiders*: co-authors from their other papers who are not on it. What flows in from the home
-paper is one sum that all its residents share, so a list of n authors costs n rows, and further
-papers of the same large team cost only their differences from it.
+Scores flow through *channels*: sums that several authors may listen to. An author's neighbours are
+
+- everyone on their *home* paper, the one with the most authors, in one channel per home;
+- the further members of their other large teams, in one channel per *circle*, which is the authors
+  who are in the same large teams;
+- the further co-authors of their small papers, in a channel of their own.
+
+So a list of n authors costs n rows, and so does its overlap with another large one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.networks.authorship import Authorship
 from scholarlake.operators.joins import skew_join
-from scholarlake.sources.scratch import materialize
+from scholarlake.session import shuffle_partitions
+from scholarlake.sources.scratch import discard, materialize, materialize_measured, staged
 
 _ITERATIONS_PER_WRITE = 5
-_VISITORS_PER_BLOCK = 32
+_SMALL_TEAM = 32
+# The feeds of one person, and the listeners of one channel, are split into blocks of this many.
+_BLOCK_ROWS = 50_000
+_OWN, _HOME, _CIRCLE = _KINDS = range(3)
 
 
 def coauthor_pagerank(papers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every author who has a co-author, with coauthor_count and a score; scores add up to 1."""
     network = Authorship.of(papers)
-    outsiders = materialize(_outsiders(network.seats))
-    authors = materialize(_with_coauthor_count(network.authors, outsiders))
-    feeds = materialize(_feeds(network.seats, outsiders, authors))
-    channels = F.explode(F.array("person", _channel_of("home"))).alias("channel")
-    listeners = authors.select("person", channels)
+    feeds, listeners = channels(network)
+    sizes = feeds.groupBy("channel").agg(F.sum("sign").alias("size"))
+    counts = skew_join(listeners, sizes, "channel").groupBy("person")
+    counts = counts.agg(F.sum("size").alias("coauthor_count"))
+    people = network.authors.select("person", "author").join(counts, "person")
+    people = materialize(people.join(_blocks(feeds, "person"), "person"))
+    audiences = _blocks(listeners, "channel")
+
+    # Each side knows its own block, and into how many blocks the other side splits its result.
+    weighted = skew_join(feeds, people, "person").select(
+        "person", "channel", _block_of("channel"), F.expr("sign / coauthor_count AS weight")
+    )
+    weighted, feed_count = materialize_measured(skew_join(weighted, audiences, "channel"))
+    hearing = skew_join(listeners, audiences, "channel")
+    hearing = hearing.select("channel", "person", _block_of("person"))
+    hearing = materialize(hearing.join(people.select("person", "blocks"), "person"))
+    discard(feeds, listeners)
 
     even_share = 1 / max(network.author_count, 1)
-    scores = authors.select("person", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        flows = (
-            skew_join(feeds, scores, "person")
-            .groupBy("channel")
-            .agg(F.sum(F.col("weight") * F.col("score")).alias("flow"))
-        )
-        scores = (
-            skew_join(listeners, flows, "channel")
-            .groupBy("person")
-            .agg(((1 - damping) * even_share + damping * F.sum("flow")).alias("score"))
+    flow = F.sum(F.col("weight") * F.col("score")).alias("flow")
+    score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("score")
+    tasks = min(shuffle_partitions(papers.sparkSession), feed_count // _BLOCK_ROWS + 1)
+    scores, stored = people.select("person", "blocks", F.lit(even_share).alias("score")), []
+    with _pinned(weighted, "person", tasks) as out, _pinned(hearing, "channel", tasks) as back:
+        for iteration in range(1, iterations + 1):
+            flows = _meet(out, scores, "person", tasks).groupBy("channel", "blocks").agg(flow)
+            scores = _meet(back, flows, "channel", tasks).groupBy("person", "blocks").agg(score)
+            if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+                scores = materialize(scores)
+                discard(*stored)
+                stored = [scores]
+    discard(weighted, hearing)
+    return people.join(scores, "person").select("author", "coauthor_count", "score")
+
+
+def channels(network: Authorship) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: who feeds each channel and with which ``sign``, and who listens to it.
+
+    A person's own channel takes their own contribution to their home out again.
+    """
+    members = network.seats.select("paper", F.col("person").alias("other"))
+
+    def strangers(visits: DataFrame) -> DataFrame:
+        met = skew_join(visits, members, "paper")
+        return skew_join(met, members.toDF("home", "other"), ["home", "other"], "left_anti")
+
+    is_large = F.col("team_size") > _SMALL_TEAM
+    with staged(_circles(network.seats.where(is_large))) as circles:
+        away = skew_join(network.seats.where("paper <> home"), circles, "person", "left")
+        of_circles = strangers(away.where(is_large).select("circle", "home", "paper").distinct())
+        of_circles = of_circles.select("circle", "other").distinct()
+        of_people = strangers(away.where(~is_large))
+        of_people = skew_join(of_people, of_circles, ["circle", "other"], "left_anti")
+        homes = network.authors.select(F.col("home").alias("paper")).distinct()
+        of_homes = skew_join(members, homes, "paper", "left_semi")
+        plus = F.lit(1).alias("sign")
+        feeds = (
+            of_homes.select(F.col("other").alias("person"), _channel(_HOME, "paper"), plus)
+            .union(of_circles.select("other", _channel(_CIRCLE, "circle"), plus))
+            .union(of_people.select("other", _channel(_OWN, "person"), plus).distinct())
+            .union(network.authors.select("person", _channel(_OWN, "person"), F.lit(-1)))
         )
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return authors.join(scores, "person").select("author", "coauthor_count", "score")
+        heard = F.array_compact(F.array(*map(_channel, _KINDS, ("person", "home", "circle"))))
+        listeners = network.authors.join(circles, "person", "left")
+        listeners = listeners.select("person", F.explode(heard).alias("channel"))
+        return materialize(feeds), materialize(listeners)
 
 
-def _outsiders(seats: DataFrame) -> DataFrame:
-    """Distinct (person, other) where the two share a paper but other is not on person's home.
+def _circles(large_seats: DataFrame) -> DataFrame:
+    """Each person's ``circle``, the least person whose large papers have the same 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "paper")) for seed in (0, 1)]
+    hashed = large_seats.groupBy("person").agg(F.struct(halves).alias("papers"))
+    circles = hashed.groupBy("papers").agg(F.min("person").alias("circle"))
+    return skew_join(hashed, circles, "papers").drop("papers")
 
-    The visitors that a paper has from one home are salted into blocks, so that where two large
-    teams overlap, many tasks share the work.
-    """
-    visit, members = ["home", "paper"], seats.select("paper", F.col("person").alias("other"))
-    away = seats.where("paper <> home")
-    visits = away.groupBy(visit).agg(F.ceil(F.count("*") / _VISITORS_PER_BLOCK).alias("blocks"))
-    met = skew_join(visits, members, "paper")
-    strangers = skew_join(met, members.toDF("home", "other"), ["home", "other"], "left_anti")
-    own_block = F.pmod(F.xxhash64("person"), F.col("blocks")).alias("block")
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    visitors = skew_join(away, visits, visit).select(*visit, "person", own_block)
-    pairs = skew_join(visitors, strangers.select(*visit, "other", each_block), [*visit, "block"])
-    return pairs.select("person", "other").distinct()
 
+def _channel(kind: int, number: str) -> Column:
+    return (F.col(number) * len(_KINDS) + kind).alias("channel")
 
-def _with_coauthor_count(authors: DataFrame, outsiders: DataFrame) -> DataFrame:
-    counted = authors.join(outsiders.groupBy("person").count(), "person", "left")
-    coauthors = (F.col("home_size") - 1 + F.zeroifnull("count")).alias("coauthor_count")
-    return counted.select("author", "person", "home", coauthors)
 
+def _blocks(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
 
-def _feeds(seats: DataFrame, outsiders: DataFrame, authors: DataFrame) -> DataFrame:
-    """The share of each person's score that goes into each channel.
 
-    A person listens to two channels. Their home paper's is fed by all its authors. Their own is
-    fed by their outsiders, and takes their own contribution to the home paper out again.
-    """
-    homes = authors.select(F.col("home").alias("paper")).distinct()
-    to_homes = skew_join(seats, homes, "paper", "left_semi").select(
-        "person", _channel_of("paper").alias("channel"), F.lit(1).alias("sign")
-    )
-    to_people = outsiders.select("other", "person", F.lit(1))
-    from_self = authors.select("person", "person", F.lit(-1))
-    feeds = skew_join(to_homes.union(to_people).union(from_self), authors, "person")
-    weight = (F.col("sign") / F.col("coauthor_count")).alias("weight")
-    return feeds.select("person", "channel", weight)
+def _block_of(member: str) -> Column:
+    return F.pmod(F.xxhash64(member), F.col("blocks")).alias("block")
+
+
+@contextmanager
+def _pinned(stored: DataFrame, key: str, tasks: int) -> Iterator[DataFrame]:
+    """A table shuffled once for all iterations. Spark rebuilds what a lost executor held of it."""
+    rows = stored.repartition(tasks, key, "block").persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
-def _channel_of(paper: str) -> Column:
-    """Negative, so that it differs from every person's channel, which is their id."""
-    return -1 - F.col(paper)
+def _meet(pinned: DataFrame, values: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Send each key's value to all of its blocks."""
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sent = values.withColumn("block", each_block).drop("blocks").repartition(tasks, key, "block")
+    return pinned.join(sent.hint("shuffle_hash"), [key, "block"])

@@ -15,43 +15,60 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.operators.graphs import component_roots
 from scholarlake.operators.itemsets import item_counts, rarest_first
 from scholarlake.operators.joins import block_join, skew_join
-from scholarlake.sources.scratch import materialize
+from scholarlake.sources.scratch import discard, materialize
 
 _SIGNATURE_ITEMS = 3
 _ITEMS_PER_CLASS = 10
 
 
 def similar_baskets(rows: DataFrame, threshold: Fraction, min_items: int) -> DataFrame:
-    """All pairs basket_a < basket_b with a Jaccard ``similarity`` of at least the threshold."""
-    return _basket_pairs(*similar_sets(rows, threshold, min_items))
-
-
-def similar_sets(
-    rows: DataFrame, threshold: Fraction, min_items: int
-) -> tuple[DataFrame, DataFrame]:
-    """The similar pairs set_a, set_b, and the set_id of each basket.
+    """All pairs basket_a < basket_b with a Jaccard ``similarity`` of at least the threshold.
 
     Input rows are distinct pairs of a basket and an item. Equal baskets are searched as one set,
     which is then paired with itself.
     """
+    sets, members = _distinct_sets(rows, threshold, min_items)
+    equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1.0D")
+    candidates = _candidates(*_signature_sides(sets, threshold), threshold)
+    return _basket_pairs(_verified(candidates, sets, threshold).union(equal), members)
+
+
+def basket_groups(rows: DataFrame, threshold: Fraction, min_items: int) -> DataFrame:
+    """For each basket, a ``root`` that it shares with all that chains of similar ones lead to.
+
+    Each set is first compared with one set per signature, which joins most near copies. After that
+    only sets of different groups are compared, so n near copies cost about n comparisons.
+    """
+    sets, members = _distinct_sets(rows, threshold, min_items)
+    smaller, larger = map(materialize, _signature_sides(sets, threshold))
+    leaders = smaller.groupBy("signature").agg(F.min("set_a").alias("set_a"))
+    stars = skew_join(larger, leaders, "signature").where("set_a <> set_b").select("set_a", "set_b")
+    roots = component_roots(_edges(_verified(stars.distinct(), sets, threshold)))
+    across = _candidates(*_across_groups(smaller, larger, roots), threshold)
+    final = component_roots(_edges(_verified(across, sets, threshold)).union(roots))
+    discard(smaller, larger, roots)
+    rooted = skew_join(members, final.toDF("set_id", "root"), "set_id", "left")
+    return rooted.select("basket", F.coalesce("root", "set_id").alias("root"))
+
+
+def _distinct_sets(
+    rows: DataFrame, threshold: Fraction, min_items: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each set_id with its items and copies, and the set_id of each basket."""
     if not Fraction(1, 2) <= threshold <= 1 or math.ceil(threshold * min_items) < _SIGNATURE_ITEMS:
         raise ValueError("similar baskets must share half their items, and at least three")
     baskets = rarest_first(rows, item_counts(rows)).where(F.size("items") >= min_items)
     set_id = F.unhex(F.md5(F.to_json("items"))).alias("set_id")
     baskets = materialize(baskets.select("basket", set_id, "items"))
-    sets = baskets.groupBy("set_id", "items").agg(F.count("*").alias("copies"))
-    sets = materialize(sets)
-    equal = sets.where("copies > 1").select(
-        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0)
-    )
-    set_pairs = _verified(_candidates(sets, threshold), sets, threshold).union(equal)
-    return set_pairs, baskets.select("set_id", "basket")
+    sets = materialize(baskets.groupBy("set_id", "items").agg(F.count("*").alias("copies")))
+    return sets, baskets.select("set_id", "basket")
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different sets with a common signature; set_a is the one that is not larger."""
+def _signature_sides(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The signatures of each set as the smaller of a pair (side a), and as the larger (side b)."""
     p, q = threshold.numerator, threshold.denominator
     size = F.size("items")
     smallest_partner = F.ceil(size * p / q)
@@ -59,14 +76,49 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     as_smaller = _signatures(sets, F.array(_classes(size)), F.floor(size * (q - p) / (q + p)))
     either = F.array_distinct(F.array(_classes(smallest_partner), _classes(size)))
     as_larger = _signatures(sets, either, size - smallest_partner)
-    met = block_join(
-        as_smaller.toDF("signature", "set_a", "size_a"),
-        as_larger.toDF("signature", "set_b", "size_b"),
-        "signature",
+    return (
+        as_smaller.toDF("signature", "set_a", "size_a", "passed_a"),
+        as_larger.toDF("signature", "set_b", "size_b", "passed_b"),
     )
+
+
+def _across_groups(
+    smaller: DataFrame, larger: DataFrame, roots: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The sides under new signatures, which no longer match within each one's largest group."""
+
+    def rooted(side: DataFrame, set_id: str) -> DataFrame:
+        joined = side.join(roots.toDF(set_id, "root"), set_id, "left")
+        return joined.withColumn("root", F.coalesce("root", set_id))
+
+    def rekeyed(side: DataFrame, if_main: list[int], if_stray: list[int]) -> DataFrame:
+        lanes = F.when(F.col("root") == F.col("main"), F.lit(if_main)).otherwise(F.lit(if_stray))
+        laned = skew_join(side, main, "signature").withColumn("lane", F.explode(lanes))
+        laned = laned.withColumn("signature", F.xxhash64("signature", "lane"))
+        return materialize(laned.drop("root", "main", "lane"))
+
+    smaller, larger = rooted(smaller, "set_a"), rooted(larger, "set_b")
+    sizes = smaller.groupBy("signature", "root").count()
+    main = sizes.groupBy("signature").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
+    return rekeyed(smaller, [0], [1]), rekeyed(larger, [1], [0, 1])
+
+
+def _candidates(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of different sets with a common signature; set_a is the one that is not larger.
+
+    Within a class, a pair is kept only at its first common triple: there, no item that either set
+    passed over is in the other.
+    """
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-    return met.where(in_order & (size_a * q >= size_b * p)).select("set_a", "set_b").distinct()
+    is_first = ~F.arrays_overlap("passed_a", "passed_b")
+    met = block_join(smaller, larger, "signature")
+    met = met.where(in_order & (size_a * threshold.denominator >= size_b * threshold.numerator))
+    return met.where(is_first).select("set_a", "set_b").distinct()
+
+
+def _edges(pairs: DataFrame) -> DataFrame:
+    return pairs.select("set_a", "set_b").toDF("a", "b")
 
 
 def _classes(size: Column) -> Column:
@@ -75,7 +127,7 @@ def _classes(size: Column) -> Column:
 
 
 def _signatures(sets: DataFrame, class_counts: Column, may_lack: Column) -> DataFrame:
-    """A hash of every triple of prefix items that fall into the same class."""
+    """A hash of every triple of prefix items of one class, with the items ``passed`` over."""
     classes = F.col("classes")
     length = (may_lack + (_SIGNATURE_ITEMS - 1) * classes + 1).cast("int")
     prefixes = sets.withColumn("classes", F.explode(class_counts)).select(
@@ -86,12 +138,16 @@ def _signatures(sets: DataFrame, class_counts: Column, may_lack: Column) -> Data
     )
     by_class = prefixes.withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
     members = F.filter("prefix", lambda item: F.pmod(item, classes) == F.col("class"))
-    partial = by_class.select(classes.alias("signature"), "set_id", "size", members.alias("rest"))
+    none = F.array().cast("array<bigint>").alias("passed")
+    partial = by_class.select(
+        classes.alias("signature"), "set_id", "size", none, members.alias("rest")
+    )
     for _ in range(_SIGNATURE_ITEMS):
         partial = partial.select("*", F.posexplode("rest").alias("index", "item")).select(
             F.xxhash64("signature", "item").alias("signature"),
             "set_id",
             "size",
+            F.concat("passed", F.slice("rest", 1, F.col("index"))).alias("passed"),
             F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         )
     return partial.drop("rest")

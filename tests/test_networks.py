@@ -11,7 +11,8 @@ from scholarlake.networks.authorship import Authorship
 from scholarlake.networks.communities import coauthor_communities, propagate_labels
 from scholarlake.networks.components import paper_components, repo_families
 from scholarlake.networks.distance import distance_from_research
-from scholarlake.networks.pagerank import coauthor_pagerank
+from scholarlake.networks.pagerank import channels, coauthor_pagerank
+from scholarlake.operators import similarity
 from tests.comparison import bag, rows_of
 from tests.rows import HOST, event, link, paper, repo_file
 
@@ -41,7 +42,23 @@ def test_many_copies_and_a_chain_of_near_copies_are_one_family(make_lake):
     }
 
 
-def test_pagerank_equals_that_of_the_graph_of_all_pairs(make_lake):
+def test_near_copies_are_compared_about_once_each(make_lake, monkeypatch):
+    compared, verify = [], similarity._verified
+
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    template = "".join(f"lib{number}\n" for number in range(30))
+    files = [repo_file(f"near/{number}", f"{template}own{number}") for number in range(2000)]
+    families = repo_families(make_lake(files=files).repo_files())
+    assert bag(families.drop("repo_url")) == {(f"{HOST}near/0", 2000): 2000}
+    assert sum(compared) < 2 * len(files)
+
+
+def test_pagerank_equals_that_of_the_graph_of_all_pairs(make_lake, monkeypatch):
+    monkeypatch.setattr("scholarlake.networks.pagerank._BLOCK_ROWS", 7)
     draw, names = random.Random(2), [f"author {number}" for number in range(120)]
     teams = [draw.sample(names, draw.randint(1, 5)) for _ in range(60)]
     teams += [names[:50], names[:50], names[2:52], names[30:70]]
@@ -72,6 +89,14 @@ def test_pagerank_handles_a_team_with_a_billion_pairs(make_lake):
     assert ranked.score.sum() == pytest.approx(1)
 
 
+def test_two_overlapping_teams_cost_rows_in_proportion_to_their_size(make_lake):
+    names = [f"author {number}" for number in range(3000)]
+    teams = [names[:2000], names[1000:], *([name, f"student of {name}"] for name in names)]
+    lake = make_lake(papers=[paper(f"p{n}", authors=team) for n, team in enumerate(teams)])
+    feeds, _ = channels(Authorship.of(lake.papers()))
+    assert feeds.count() < 10 * len(names)
+
+
 def test_distance_follows_people_but_not_bots(make_lake):
     pushes = {
         (1, "ann"): ["paper/b", "step/1"],
