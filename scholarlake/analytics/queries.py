@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.analytics import estimates, libraries, mart, papers, people, timelines
+from scholarlake.operators.fetches import migrations
+from scholarlake.plans.queries import library_history
 from scholarlake.sources.lake import Lake
 from scholarlake.sources.warehouse import Warehouse
 
@@ -74,6 +76,11 @@ def library_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return libraries.library_bundles(Lake(spark, data_dir).repo_files())
 
 
+def library_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which libraries repositories replace by which, and how often the opposite happens."""
+    return migrations(library_history(spark, data_dir))
+
+
 def similar_repos_by_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of repositories that share four fifths of their libraries, a sign of reused code."""
     return libraries.similar_repos(Lake(spark, data_dir).repo_files())

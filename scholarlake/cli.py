@@ -11,16 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.operators.manifests import PyprojectMode
-from scholarlake.plans import activity, history
+from scholarlake.plans import activity, history, manifest_changes
 from scholarlake.plans.census import table_census
+from scholarlake.plans.compaction import TARGET_BYTES, compact_tables
 from scholarlake.plans.daily import Sources, run_daily, utc_today, utc_yesterday
 from scholarlake.plans.dependencies import append_dependencies, rebuild_dependencies
 from scholarlake.plans.ingest import convert_dumps, ingest_dumps
+from scholarlake.plans.sql_access import publish_core_tables
 from scholarlake.registry import named_queries
 from scholarlake.reports.build import build_reports
+from scholarlake.reports.changes import run_daily_with_reports
 from scholarlake.reports.definitions import REPORTS
 from scholarlake.session import build_session
-from scholarlake.sources.archive import DayRange, read_repo_files
+from scholarlake.sources.archive import DayRange, read_file_fetches, read_repo_files, require_day
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.lake import Lake
 from scholarlake.sources.warehouse import Warehouse
@@ -45,8 +48,11 @@ _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "data folder: the inputs as Parquet"},
     "--archive": {"required": True, "help": "the event archive (Parquet)"},
     "--repo-files": {"required": True, "help": "the fetched repository files (Parquet)"},
+    "--fetches": {"required": True, "help": "the answers to later requests for files (Parquet)"},
     "--output": {"help": "write all rows to this new folder (default: show some)"},
     "--day": {**_DAY, "help": "the day to run for (default: yesterday in UTC)"},
+    "--first-date": {**_DAY, "help": "of the papers (default: the first tracked day)"},
+    "--last-date": {**_DAY, "help": "of the papers (default: today in UTC)"},
     "--pyproject-mode": {
         "choices": [mode.value for mode in PyprojectMode],
         "default": PyprojectMode.SECTIONS.value,
@@ -65,7 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily(args: Namespace) -> None:
     """Ingest the dumps, then update dependencies and activity; safe to start again."""
     sources = Sources(args.dumps, args.repo_files, args.archive)
-    run_daily(_warehouse(args), sources, _day(args), mode=PyprojectMode(args.pyproject_mode))
+    run = run_daily_with_reports if args.reports else run_daily
+    run(_warehouse(args), sources, _day(args), mode=PyprojectMode(args.pyproject_mode))
 
 
 def _ingest(args: Namespace) -> None:
@@ -78,35 +85,49 @@ def _dependencies(args: Namespace) -> None:
     warehouse = _warehouse(args)
     catalogue = Catalogue.stored_in(warehouse)
     files = read_repo_files(warehouse.spark, args.repo_files)
-    dates = DayRange(args.first_date or catalogue.tracked_since, args.last_date or utc_today())
-    mode = PyprojectMode(args.pyproject_mode)
+    dates, mode = _paper_dates(args, catalogue), PyprojectMode(args.pyproject_mode)
     if args.rebuild:
         rebuild_dependencies(warehouse, catalogue, files, dates, mode=mode)
     else:
         append_dependencies(warehouse, catalogue, files, dates, mode=mode, commits=args.commits)
 
 
+def _refresh_dependencies(args: Namespace) -> None:
+    """Replace the stored dependencies of the repositories whose manifest has changed."""
+    warehouse = _warehouse(args)
+    catalogue = Catalogue.stored_in(warehouse)
+    dates, mode = _paper_dates(args, catalogue), PyprojectMode(args.pyproject_mode)
+    manifest_changes.refresh_dependencies(warehouse, catalogue, *_fetched(args), dates, mode)
+
+
+def _library_history(args: Namespace) -> None:
+    """Replace the table of which libraries each repository used from when to when."""
+    manifest_changes.store_library_history(_warehouse(args), *_fetched(args))
+
+
 def _activity(args: Namespace) -> None:
     """Replace paper_repo_activity with the day's pushes, or on a first run with the year's."""
     warehouse = _warehouse(args)
-    activity.refresh_activity(warehouse, Catalogue.stored_in(warehouse), args.archive, _day(args))
+    catalogue = Catalogue.stored_in(warehouse)
+    activity.refresh_arrived_activity(warehouse, catalogue, args.archive, _day(args))
 
 
 def _merge_activity(args: Namespace) -> None:
     """Load one or several days into the activity table that keeps all other days."""
-    warehouse, days = _warehouse(args), DayRange(args.since or _day(args), _day(args))
+    warehouse, days = _warehouse(args), DayRange(args.since or _day(args), _arrived_day(args))
     activity.merge_activity(warehouse, Catalogue.stored_in(warehouse), args.archive, days)
 
 
 def _stage_pushes(args: Namespace) -> None:
     """Replace repo_activity with the pushes to all repositories."""
-    activity.stage_pushes(_warehouse(args), args.archive, _day(args), backfill=args.backfill)
+    day = _arrived_day(args)
+    activity.stage_pushes(_warehouse(args), args.archive, day, backfill=args.backfill)
 
 
 def _export_pushes(args: Namespace) -> None:
     """Write a day's pushes to a table that is absent or empty."""
     target = activity.push_export_table(args.table)
-    if not activity.export_pushes(_warehouse(args), args.archive, _day(args), target):
+    if not activity.export_pushes(_warehouse(args), args.archive, _arrived_day(args), target):
         raise SystemExit(f"{args.table} already has rows; nothing was written")
 
 
@@ -126,6 +147,25 @@ def _reports(args: Namespace) -> None:
     build_reports(_warehouse(args), chosen, args.database)
 
 
+def _publish(args: Namespace) -> None:
+    """Give the four core tables their own names in a SQL database."""
+    publish_core_tables(_warehouse(args), args.database)
+
+
+def _compact(args: Namespace) -> None:
+    """Merge the small files of tables, without changing a row."""
+    warehouse = _warehouse(args)
+    compact_tables(warehouse, list(map(warehouse.declared, args.tables)), args.target_bytes)
+
+
+def _unused(args: Namespace) -> None:
+    """List the folders of tables that later writes have replaced."""
+    warehouse = _warehouse(args)
+    for table in map(warehouse.declared, args.tables):
+        for folder in warehouse.unused_folders(table):
+            print(folder)
+
+
 def _census(args: Namespace) -> None:
     """Show how many rows the core tables hold."""
     table_census(_warehouse(args)).show(truncate=False)
@@ -184,6 +224,20 @@ def _day(args: Namespace) -> date:
     return args.day or utc_yesterday()
 
 
+def _arrived_day(args: Namespace) -> date:
+    require_day(_session(args), args.archive, _day(args))
+    return _day(args)
+
+
+def _paper_dates(args: Namespace, catalogue: Catalogue) -> DayRange:
+    return DayRange(args.first_date or catalogue.tracked_since, args.last_date or utc_today())
+
+
+def _fetched(args: Namespace) -> tuple[DataFrame, DataFrame]:
+    spark = _session(args)
+    return read_repo_files(spark, args.repo_files), read_file_fetches(spark, args.fetches)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="scholarlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -198,15 +252,17 @@ def _parser() -> ArgumentParser:
     from_archive = ("--warehouse", "--archive", "--day")
     from_manifests = ("--repo-files", "--pyproject-mode")
 
-    command("daily", _daily, *from_archive, "--dumps", *from_manifests)
+    daily = command("daily", _daily, *from_archive, "--dumps", *from_manifests)
+    daily.add_argument("--reports", action="store_true", help="then build and compare the reports")
     command("ingest", _ingest, "--warehouse", "--dumps")
 
-    extract = command("dependencies", _dependencies, "--warehouse", *from_manifests)
-    extract.add_argument("--first-date", **_DAY, help="default: the first tracked day")
-    extract.add_argument("--last-date", **_DAY, help="default: today in UTC")
+    of_papers = ("--warehouse", *from_manifests, "--first-date", "--last-date")
+    extract = command("dependencies", _dependencies, *of_papers)
     how = extract.add_mutually_exclusive_group()
     how.add_argument("--commits", type=int, default=1, help="append in this many parts")
     how.add_argument("--rebuild", action="store_true", help="replace the table instead")
+    command("refresh-dependencies", _refresh_dependencies, *of_papers, "--fetches")
+    command("library-history", _library_history, "--warehouse", "--repo-files", "--fetches")
 
     command("activity", _activity, *from_archive)
     merge = command("merge-activity", _merge_activity, *from_archive)
@@ -221,6 +277,12 @@ def _parser() -> ArgumentParser:
     reports.add_argument("--only", nargs="+", choices=[report.table.name for report in REPORTS])
     reports.add_argument("--database", help="also register the reports in this SQL database")
     reports.add_argument("--all-days", action="store_true", help="count what merge-activity keeps")
+    publish = command("publish", _publish, "--warehouse")
+    publish.add_argument("--database", required=True, help="name of the SQL database")
+    compact = command("compact", _compact, "--warehouse")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="default: 128 MiB")
+    for of_tables in (compact, command("unused", _unused, "--warehouse")):
+        of_tables.add_argument("tables", nargs="+", metavar="TABLE")
     command("census", _census, "--warehouse")
     sql = command("sql", _sql, "--warehouse", "--output")
     sql.add_argument("statement", help="such as 'SELECT count(*) FROM {paper}'")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.operators.copies import copies_of
 from scholarlake.sources.tables import Table
 
 
@@ -33,6 +34,7 @@ def repeated_keys(rows: DataFrame, key: Column) -> DataFrame:
 
 def check_required(table: Table, rows: DataFrame) -> NullCheck:
     """Count the rows and the nulls in each of the table's required columns, in one pass."""
-    nulls = [F.count_if(F.col(name).isNull()) for name in table.required_columns]
-    row_count, *null_counts = rows.agg(F.count("*"), *nulls).first()
+    conditions = [F.lit(True), *map(F.isnull, table.required_columns)]
+    counts = [F.zeroifnull(F.sum(F.when(condition, copies_of(rows)))) for condition in conditions]
+    row_count, *null_counts = rows.agg(*counts).first()
     return NullCheck(row_count, dict(zip(table.required_columns, null_counts)))

@@ -7,25 +7,63 @@ table write expands it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.session import shuffle_partitions
+from scholarlake.sources.scratch import staged_measured
+
+_CHUNK_ROWS = 4096
+# Fewer rows than this are not worth a task and a file of their own.
+_TASK_ROWS = 250_000
 
-_CHUNK_COPIES = 4096
 
+def copies_of(rows: DataFrame) -> Column:
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
 
-def expand_copies(rows: DataFrame, expected: int | None = None) -> DataFrame:
+
+def expand_copies(
+    rows: DataFrame,
+    total: int | None = None,
+    rows_each: Column | None = None,
+    by: str | None = None,
+) -> DataFrame:
     """Repeat each row ``copies`` times, sharing the work evenly between tasks.
 
-    Rows are cut into chunks of a bounded number of copies and dealt out before they are repeated.
-    If the copies are known to add up to about ``expected`` rows, a small result gets fewer tasks.
+    Rows are cut into chunks of bounded size and shuffled once, before they are repeated. A copy
+    weighs the ``rows_each`` that the caller will make of it, and a small ``total`` of those gets
+    fewer tasks. With ``by``, a column of days, each day goes to as few tasks as its size allows;
+    that reads the rows twice.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    if expected is not None:
-        tasks = min(tasks, expected // _CHUNK_COPIES + 1)
+    rows_each = F.lit(1) if rows_each is None else rows_each
     columns = [name for name in rows.columns if name != "copies"]
-    remaining = F.explode(F.sequence(F.col("copies"), F.lit(1), F.lit(-_CHUNK_COPIES)))
-    chunks = rows.select(*columns, remaining.alias("remaining")).repartition(tasks)
-    size = F.least("remaining", F.lit(_CHUNK_COPIES)).cast("int")
+    per_chunk = F.ceil(_CHUNK_ROWS / rows_each)
+    remaining = F.explode(F.sequence(F.col("copies"), F.lit(1), -per_chunk))
+    chunks = rows.select(*columns, remaining.alias("remaining"))
+    if by:
+        # The broadcast has one row per day.
+        shares = rows.groupBy(by).agg(F.ceil(_total(rows_each) / _TASK_ROWS).alias("shares"))
+        share = F.pmod(F.xxhash64(*chunks.columns), F.col("shares"))
+        chunks = chunks.join(F.broadcast(shares), by).repartition(tasks, by, share)
+    else:
+        chunks = chunks.repartition(tasks if total is None else min(tasks, total // _TASK_ROWS + 1))
+    size = F.least("remaining", per_chunk).cast("int")
     return chunks.select(*columns, F.explode(F.array_repeat(F.lit(True), size))).select(columns)
+
+
+@contextmanager
+def expanded(
+    rows: DataFrame, rows_each: Column | None = None, by: str | None = None
+) -> Iterator[DataFrame]:
+    """`expand_copies` of rows that are measured and held, still compact, while the block lasts."""
+    rows_each = F.lit(1) if rows_each is None else rows_each
+    with staged_measured(rows, _total(rows_each)) as (compact, total):
+        yield expand_copies(compact, total, rows_each, by)
+
+
+def _total(rows_each: Column) -> Column:
+    return F.zeroifnull(F.sum(F.col("copies") * rows_each))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarlake.session import shuffle_partitions
 from scholarlake.settings import Settings
-from scholarlake.sources.scratch import materialize_measured
+from scholarlake.sources.scratch import materialize_measured, staged_measured
 
 _KEY_HASH = "_key_hash"
 _BYTES_PER_FIELD = 16
@@ -67,6 +68,13 @@ class Lookup:
     def of(cls, rows: DataFrame) -> Lookup:
         return cls(*materialize_measured(rows, F.sum(_row_bytes(rows))))
 
+    @classmethod
+    @contextmanager
+    def staged(cls, rows: DataFrame) -> Iterator[Lookup]:
+        """A lookup that is dropped when the block ends."""
+        with staged_measured(rows, F.zeroifnull(F.sum(_row_bytes(rows)))) as measured:
+            yield cls(*measured)
+
     def join(self, facts: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """Broadcast the lookup if it is within the `Settings` limit; beyond that, `skew_join`."""
         if self.size_in_bytes <= Settings.of(self.rows.sparkSession).broadcast_limit_bytes:

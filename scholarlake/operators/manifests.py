@@ -61,14 +61,25 @@ def preferred_manifests(
     are null if neither can be read. Files are parsed where they are read, so the one shuffle
     carries entries and not contents.
     """
+    return prefer_requirements(parsed_manifests(files, mode), "entries")
+
+
+def parsed_manifests(files: DataFrame, mode: PyprojectMode = PyprojectMode.SECTIONS) -> DataFrame:
+    """The rows of both kinds of manifest, with ``entries`` that are null if it is unreadable."""
     text = F.col("text")
     if mode is PyprojectMode.SECTIONS:
         fallback = F.concat(parse.table_style_entries(text), parse.array_style_entries(text))
     else:
         fallback = parse.line_entries(parse.stripped_pyproject(text))
     entries = F.when(F.col("path") == REQUIREMENTS, parse.line_entries(text)).otherwise(fallback)
-    parsed = _decoded(files, REQUIREMENTS, PYPROJECT).withColumn("entries", entries)
-    return prefer_requirements(parsed, "entries")
+    return _decoded(files, REQUIREMENTS, PYPROJECT).withColumn("entries", entries).drop("text")
+
+
+def manifest_digests(files: DataFrame) -> DataFrame:
+    """Per repository with a readable manifest, a ``digest`` of the chosen one's path and text."""
+    digest = F.sha2(F.concat("path", F.lit("\n"), "text"), 256)
+    decoded = _decoded(files, REQUIREMENTS, PYPROJECT).withColumn("digest", digest)
+    return prefer_requirements(decoded, "digest").drop("path").dropna()
 
 
 def prefer_requirements(parsed: DataFrame, content: str) -> DataFrame:
@@ -94,7 +105,7 @@ def _decoded(files: DataFrame, *paths: str) -> DataFrame:
     if paths:
         files = files.where(F.col("path").isin(*paths))
     text = parse.decode_content(F.col("content"), F.col("encoding"))
-    return files.select("repo_url", "path", text.alias("text"))
+    return files.withColumn("text", text).drop("encoding", "content")
 
 
 def _numbered_lines(decoded: DataFrame, text: Column) -> DataFrame:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from scholarlake.operators.copies import expand_copies
+from pyspark.sql import DataFrame
+
+from scholarlake.operators.copies import expanded
 from scholarlake.operators.events import named_push_rows, push_rows, tracked_pushes
+from scholarlake.operators.joins import Lookup
 from scholarlake.plans.loading import Load, load_accepted
-from scholarlake.sources.archive import DayRange, read_events
+from scholarlake.sources.archive import DayRange, read_events, require_day
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.tables import (
     PAPER_REPO_ACTIVITY,
@@ -54,26 +59,40 @@ def refresh_activity(
     """Replace paper_repo_activity: with the year so far at first, later with the run day alone.
 
     Running the first day again loads the year again, so a flow that stopped after this step does
-    not lose it. The archive is filtered and joined in one pass, without a staging table.
+    not lose it.
     """
     table, year = PAPER_REPO_ACTIVITY, DayRange.year_to(run_day)
     backfill = not warehouse.is_loaded(table) or warehouse.describe(table)["covers"] == str(year)
     days = year if backfill else DayRange.single(run_day)
-    pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked)
-    # A day's rows would give every task a tiny file, so they are regrouped by size.
-    rows = expand_copies(pushes) if backfill else expand_copies(pushes).hint("rebalance")
-    stored = warehouse.replace(table, rows, covers=str(days))
+    with activity_rows(catalogue, read_events(warehouse.spark, archive, days), table) as rows:
+        stored = warehouse.replace(table, rows, covers=str(days))
     log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)
 
 
+def refresh_arrived_activity(
+    warehouse: Warehouse, catalogue: Catalogue, archive: str, run_day: date
+) -> ActivityRun:
+    """`refresh_activity` for a scheduler, which must not empty the table if the archive is late."""
+    require_day(warehouse.spark, archive, run_day)
+    return refresh_activity(warehouse, catalogue, archive, run_day)
+
+
 def merge_activity(
     warehouse: Warehouse, catalogue: Catalogue, archive: str, days: DayRange
 ) -> ActivityRun:
     """Replace just these days of paper_repo_activity_by_day, so any day can be run again."""
     table = PAPER_REPO_ACTIVITY_BY_DAY
-    pushes = tracked_pushes(read_events(warehouse.spark, archive, days), catalogue.tracked)
-    rows = expand_copies(pushes).hint("rebalance", table.partition_by)
-    stored = warehouse.replace_partitions(table, rows, days.days())
+    with activity_rows(catalogue, read_events(warehouse.spark, archive, days), table) as rows:
+        stored = warehouse.replace_partitions(table, rows, days.days())
     log.info("%s: stored %d rows for %s", table.name, stored, days)
     return ActivityRun(days, stored)
+
+
+@contextmanager
+def activity_rows(catalogue: Catalogue, events: DataFrame, table: Table) -> Iterator[DataFrame]:
+    """The pushes to tracked repositories, once per link, for as long as the block lasts."""
+    with Lookup.staged(catalogue.tracked()) as tracked:
+        pushes = tracked_pushes(events, tracked).select(*table.columns, "copies")
+        with expanded(pushes, by=table.partition_by) as rows:
+            yield rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -46,6 +47,20 @@ def table_census(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def repeat_census(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """The stored rows, and the different ones among them, per table and paper or repository."""
+    parts = [
+        warehouse.read(table)
+        .groupBy(table.columns)
+        .count()
+        .groupBy(F.lit(table.name), _ENTITY_COLUMNS[table])
+        .agg(F.sum("count"), F.count("*"))
+        .toDF("table_name", "entity", "row_count", "distinct_count")
+        for table in tables
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dependency_census(warehouse: Warehouse) -> DataFrame:
     """The distinct papers, distinct dependencies and rows that each stored repository has."""
     repos = warehouse.read(PAPER_REPO_DEPS).groupBy("repo_url")

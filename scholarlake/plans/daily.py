@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from scholarlake.operators.manifests import PyprojectMode
 from scholarlake.plans.activity import ActivityRun, refresh_activity
@@ -12,9 +13,10 @@ from scholarlake.plans.dependencies import DependencyRun, update_dependencies
 from scholarlake.plans.ingest import ingest_dumps
 from scholarlake.plans.loading import Load
 from scholarlake.session import concurrently
-from scholarlake.sources.archive import read_repo_files
+from scholarlake.sources.archive import read_repo_files, require_day
 from scholarlake.sources.catalogue import Catalogue
-from scholarlake.sources.tables import PAPER_REPO_ACTIVITY, PAPER_REPO_DEPS
+from scholarlake.sources.lake import Lake
+from scholarlake.sources.tables import PAPER, PAPER_REPO, PAPER_REPO_ACTIVITY, PAPER_REPO_DEPS
 from scholarlake.sources.warehouse import Warehouse
 
 
@@ -49,16 +51,20 @@ def run_daily(
     run_day: date | None = None,
     *,
     mode: PyprojectMode = PyprojectMode.SECTIONS,
+    check_arrival: bool = True,
     after_step: Callable[[str], None] = lambda step: None,
 ) -> DailyRun:
     """Bring the four core tables up to date for a day, by default yesterday.
 
     The steps are ``ingest``, ``create_tables`` and then, side by side, ``dependencies`` and
     ``activity``; ``after_step`` is told of each as it ends. The last two backfill until they have
-    finished once, so a flow that stopped anywhere is simply started again.
+    finished once, so a flow that stopped anywhere is simply started again. A day that the archive
+    has not reached is refused before anything is written, unless ``check_arrival`` is off.
     """
     spark = warehouse.spark
     day = run_day or utc_yesterday()
+    if check_arrival:
+        require_day(spark, sources.archive, day)
 
     loads = ingest_dumps(warehouse, sources.dumps)
     after_step("ingest")
@@ -81,3 +87,15 @@ def run_daily(
         return run
 
     return DailyRun(day, loads, *concurrently(spark, [dependencies, activity]))
+
+
+def fill_core_tables(warehouse: Warehouse, lake: Lake) -> None:
+    """What a first daily run does, for inputs that a data folder already holds as Parquet."""
+    catalogue = lake.catalogue()
+    fills = [
+        partial(warehouse.replace, PAPER, catalogue.papers),
+        partial(warehouse.replace, PAPER_REPO, catalogue.links),
+        partial(update_dependencies, warehouse, catalogue, lake.repo_files(), lake.day),
+        partial(refresh_activity, warehouse, catalogue, lake.archive, lake.day),
+    ]
+    concurrently(warehouse.spark, fills)

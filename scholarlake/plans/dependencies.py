@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.copies import expand_copies
+from scholarlake.operators.copies import expanded
 from scholarlake.operators.dependencies import (
     candidate_links,
     dependency_rows,
@@ -21,7 +22,7 @@ from scholarlake.operators.joins import prefilter
 from scholarlake.operators.manifests import PyprojectMode, preferred_manifests
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.catalogue import Catalogue
-from scholarlake.sources.scratch import staged_measured
+from scholarlake.sources.scratch import staged, staged_measured
 from scholarlake.sources.tables import PAPER_REPO_DEPS
 from scholarlake.sources.warehouse import Warehouse
 
@@ -30,12 +31,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DependencyRun:
-    """What a run looked at and stored; ``parts`` are the partitions that hold its rows."""
+    """What a run looked at and stored; ``paths`` are those of the table that hold its rows."""
 
     dates: DayRange
     candidates: int
     appended_rows: int
-    parts: range
+    paths: list[str]
 
 
 def append_dependencies(
@@ -50,32 +51,29 @@ def append_dependencies(
 ) -> DependencyRun:
     """Append to paper_repo_deps for the papers dated in a range, skipping stored repositories.
 
-    Running again, or over a wider range, therefore never doubles rows. Each commit adds a new
-    partition, which appears as a whole, so a repository is stored for all its candidates or for
-    none. A long backfill can be divided into several ``commits``, so that a stop loses only the
-    current one; ``after_commit`` is told the number of rows appended so far.
+    Running again, or over a wider range, therefore never doubles rows. A commit appears as a whole,
+    so a repository is stored for all its candidates or for none. A long backfill can be divided
+    into several ``commits``, so that a stop loses only the current one; ``after_commit`` is told
+    the number of rows appended so far.
     """
     if commits < 1:
         raise ValueError("commits must be at least 1")
     warehouse.create(PAPER_REPO_DEPS)
-    # Reading refuses a table whose rebuild was cut short, even if it looks empty.
-    stored = warehouse.read(PAPER_REPO_DEPS)
-    last_part = max(map(int, warehouse.partitions(PAPER_REPO_DEPS)), default=0)
+    paths_before, appended = len(warehouse.paths(PAPER_REPO_DEPS)), 0
     candidates = candidate_links(catalogue.papers, catalogue.links, dates)
-    if last_part:
-        candidates = without_stored_repos(candidates, stored)
-    parts, appended = range(last_part + 1, last_part + 1 + commits), 0
-    with staged_measured(candidates, _link_count()) as (candidates, total):
+    if paths_before:
+        candidates = without_stored_repos(candidates, warehouse.read(PAPER_REPO_DEPS))
+    with staged_measured(candidates, F.zeroifnull(F.sum("copies"))) as (candidates, total):
         log.info("%d candidate links for papers dated %s", total, dates)
-        for commit, part in enumerate(parts):
+        for commit in range(commits):
             own_links = candidates.where(_belongs_to(commit, commits, "root_url"))
             own_files = files.where(_belongs_to(commit, commits, "repo_url"))
-            rows = _part_rows(part, own_links, total // commits, own_files, mode)
-            appended += warehouse.replace_partitions(PAPER_REPO_DEPS, rows)
+            with rows_of_links(own_links, own_files, mode) as rows:
+                appended += warehouse.append(PAPER_REPO_DEPS, rows)
             log.info("commit %d of %d: %d rows appended so far", commit + 1, commits, appended)
             after_commit(appended)
     warehouse.mark_loaded(PAPER_REPO_DEPS, covers=str(dates))
-    return DependencyRun(dates, total, appended, parts)
+    return DependencyRun(dates, total, appended, warehouse.paths(PAPER_REPO_DEPS)[paths_before:])
 
 
 def update_dependencies(
@@ -103,25 +101,25 @@ def rebuild_dependencies(
     Only this drops withdrawn links, and adds the later papers of a repository that is stored.
     """
     candidates = candidate_links(catalogue.papers, catalogue.links, dates)
-    with staged_measured(candidates, _link_count()) as (candidates, total):
-        rows = _part_rows(1, candidates, total, files, mode)
+    with staged(candidates) as candidates, rows_of_links(candidates, files, mode) as rows:
         stored = warehouse.replace(PAPER_REPO_DEPS, rows, covers=str(dates))
-    log.info("%s: rebuilt with %d rows from %d links", PAPER_REPO_DEPS.name, stored, total)
+    log.info("%s: rebuilt with %d rows", PAPER_REPO_DEPS.name, stored)
     return stored
 
 
-def _link_count() -> Column:
-    return F.zeroifnull(F.sum("copies"))
+@contextmanager
+def rows_of_links(
+    candidates: DataFrame, files: DataFrame, mode: PyprojectMode
+) -> Iterator[DataFrame]:
+    """What stored `candidate_links` put into paper_repo_deps, for as long as the block lasts.
 
-
-def _part_rows(
-    part: int, candidates: DataFrame, link_count: int, files: DataFrame, mode: PyprojectMode
-) -> DataFrame:
-    """Files that no candidate asks for, which on a daily run is nearly all, are not decoded."""
+    Files that no candidate asks for, which on a daily run is nearly all, are not decoded.
+    """
     wanted = candidates.select(F.col("root_url").alias("repo_url"))
     manifests = preferred_manifests(prefilter(files, wanted, "repo_url"), mode)
-    rows = dependency_rows(expand_copies(with_entries(candidates, manifests), link_count))
-    return rows.withColumn(PAPER_REPO_DEPS.partition_by, F.lit(part))
+    matched = with_entries(candidates, manifests).where(F.size("entries") > 0)
+    with expanded(matched, rows_each=F.size("entries")) as links:
+        yield dependency_rows(links)
 
 
 def _belongs_to(commit: int, commits: int, root_url: str) -> Column:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from scholarlake.operators.papers import with_typed_date
-from scholarlake.plans.loading import Load, load_accepted
+from scholarlake.plans.loading import Load, PendingLoad
 from scholarlake.session import concurrently
 from scholarlake.sources.dumps import (
     LINK_DUMP_SCHEMA,
     PAPER_DUMP_SCHEMA,
     PAPER_LISTING_SCHEMA,
-    parsed_dump,
+    parse_dump,
 )
 from scholarlake.sources.lake import Lake
+from scholarlake.sources.scratch import staging_folder
 from scholarlake.sources.tables import PAPER, PAPER_REPO
 from scholarlake.sources.warehouse import Warehouse
 
@@ -24,28 +25,47 @@ _LINKS = "links*"
 
 def ingest_papers(warehouse: Warehouse, dump_dir: str) -> Load:
     """Replace table paper, typing the dates and setting aside rows without a paper_url."""
-    with parsed_dump(warehouse.spark, f"{dump_dir}/{_PAPERS}", PAPER_LISTING_SCHEMA) as rows:
-        return load_accepted(warehouse, PAPER, with_typed_date(rows))
+    with warehouse.draft(PAPER) as draft:
+        return _write_papers(PendingLoad(warehouse, draft), dump_dir).publish()
 
 
 def ingest_links(warehouse: Warehouse, dump_dir: str) -> Load:
     """Replace table paper_repo, setting aside rows that lack either URL."""
-    with parsed_dump(warehouse.spark, f"{dump_dir}/{_LINKS}", LINK_DUMP_SCHEMA) as rows:
-        return load_accepted(warehouse, PAPER_REPO, rows)
+    with warehouse.draft(PAPER_REPO) as draft:
+        return _write_links(PendingLoad(warehouse, draft), dump_dir).publish()
 
 
 def ingest_dumps(warehouse: Warehouse, dump_dir: str) -> list[Load]:
-    """Load both dumps side by side, since unpacking a few gzip files leaves a cluster idle."""
-    jobs = [partial(job, warehouse, dump_dir) for job in (ingest_papers, ingest_links)]
-    return concurrently(warehouse.spark, jobs)
+    """Read both dumps to their ends, side by side, and only then replace both tables."""
+    with warehouse.draft(PAPER) as papers, warehouse.draft(PAPER_REPO) as links:
+        writes = [
+            partial(_write_papers, PendingLoad(warehouse, papers), dump_dir),
+            partial(_write_links, PendingLoad(warehouse, links), dump_dir),
+        ]
+        return [load.publish() for load in concurrently(warehouse.spark, writes)]
 
 
 def convert_dumps(lake: Lake, dump_dir: str) -> None:
     """Store both dumps, unchanged and with all their columns, in a data folder that has none."""
+    spark = lake.spark
+    dumps = {"paper_dump": (_PAPERS, PAPER_DUMP_SCHEMA), "link_dump": (_LINKS, LINK_DUMP_SCHEMA)}
 
-    def convert(name: str, files: str, schema: str) -> None:
-        with parsed_dump(lake.spark, f"{dump_dir}/{files}", schema) as rows:
-            rows.write.parquet(lake.dump_location(name))
+    def parse(files: str, schema: str, target: str) -> None:
+        pattern = f"{dump_dir}/{files}"
+        parse_dump(spark, pattern, schema, lambda rows: rows.write.parquet(target, "overwrite"))
 
-    dumps = [("paper_dump", _PAPERS, PAPER_DUMP_SCHEMA), ("link_dump", _LINKS, LINK_DUMP_SCHEMA)]
-    concurrently(lake.spark, [partial(convert, *dump) for dump in dumps])
+    with staging_folder(spark) as staging:
+        concurrently(spark, [partial(parse, *dumps[name], f"{staging}/{name}") for name in dumps])
+        for name in dumps:
+            spark.read.parquet(f"{staging}/{name}").write.parquet(lake.dump_location(name))
+
+
+def _write_papers(load: PendingLoad, dump_dir: str) -> PendingLoad:
+    spark, pattern = load.warehouse.spark, f"{dump_dir}/{_PAPERS}"
+    parse_dump(spark, pattern, PAPER_LISTING_SCHEMA, lambda rows: load.write(with_typed_date(rows)))
+    return load
+
+
+def _write_links(load: PendingLoad, dump_dir: str) -> PendingLoad:
+    parse_dump(load.warehouse.spark, f"{dump_dir}/{_LINKS}", LINK_DUMP_SCHEMA, load.write)
+    return load

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from scholarlake.operators.checks import NullCheck, check_required
-from scholarlake.session import concurrently
+from scholarlake.operators.copies import expand_copies
+from scholarlake.sources import storage
 from scholarlake.sources.tables import Table
-from scholarlake.sources.warehouse import Warehouse
+from scholarlake.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
+_ACCEPTED = "accepted"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -28,23 +31,52 @@ class Load:
         return self.stored_rows + self.rejected_rows
 
 
+@dataclass
+class PendingLoad:
+    """A table's next content and its rejects, which readers see only after `publish`."""
+
+    warehouse: Warehouse
+    draft: Draft
+    rejected_rows: int = 0
+
+    def write(self, rows: DataFrame) -> None:
+        """Store complete and incomplete rows apart, in one pass over them."""
+        table, rejected = self.draft.table, Observation()
+        flagged = table.conform(rows).withColumn(_ACCEPTED, table.accepts())
+        flagged = flagged.observe(rejected, F.count_if(~F.col(_ACCEPTED)).alias("rows"))
+        self.warehouse.write(self.draft, flagged, partition_by=_ACCEPTED)
+        self.rejected_rows = rejected.get["rows"]
+
+    def publish(self) -> Load:
+        """Replace ``rejected/<table>`` with the incomplete rows, and the table with the rest."""
+        warehouse, draft, table = self.warehouse, self.draft, self.draft.table
+        created = warehouse.create(table)
+        with warehouse.draft(table.rejects) as rejects:
+            if self.rejected_rows:
+                draft.paths.remove(folder := f"{draft.folder}/{_ACCEPTED}=false")
+                target = warehouse.location(table.rejects, rejects.folder)
+                storage.move(warehouse.spark, warehouse.location(table, folder), target)
+                rejects.paths.append(rejects.folder)
+            warehouse.publish(rejects, loaded=True)
+        warehouse.publish(draft, loaded=True)
+        load = Load(table.name, created, draft.row_count - self.rejected_rows, self.rejected_rows)
+        log.info("%s: stored %d, rejected %d", table.name, load.stored_rows, load.rejected_rows)
+        return load
+
+
 def load_accepted(warehouse: Warehouse, table: Table, rows: DataFrame) -> Load:
     """Set incomplete rows aside in ``rejected/<table>``, and replace the table with the rest."""
-    created = warehouse.create(table)
-    writes = [
-        partial(warehouse.replace, table.rejects, rows.where(~table.accepts()).hint("rebalance")),
-        partial(warehouse.replace, table, rows.where(table.accepts())),
-    ]
-    rejected, stored = concurrently(warehouse.spark, writes)
-    log.info("%s: stored %d rows, rejected %d", table.name, stored, rejected)
-    return Load(table.name, created, stored, rejected)
+    with warehouse.draft(table) as draft:
+        load = PendingLoad(warehouse, draft)
+        load.write(rows)
+        return load.publish()
 
 
 def load_all_or_nothing(warehouse: Warehouse, table: Table, rows: DataFrame) -> NullCheck:
     """Replace the table only if every row is complete; otherwise leave the warehouse as it is."""
     check = check_required(table, rows)
     if check.passed:
-        warehouse.replace(table, rows)
+        warehouse.replace(table, expand_copies(rows) if "copies" in rows.columns else rows)
     else:
         log.warning("%s: load refused, nulls in required columns %s", table.name, check.null_counts)
     return check

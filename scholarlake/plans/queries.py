@@ -5,18 +5,21 @@ from __future__ import annotations
 from contextlib import suppress
 from datetime import timedelta
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarlake.operators.copies import expand_copies
 from scholarlake.operators.events import named_push_rows, push_rows, tracked_pushes
+from scholarlake.operators.joins import Lookup
 from scholarlake.operators.papers import with_typed_date
-from scholarlake.plans import activity, dependencies, history
+from scholarlake.plans import activity, dependencies, history, manifest_changes, sql_access
 from scholarlake.plans.census import dependency_census
+from scholarlake.plans.daily import fill_core_tables
 from scholarlake.plans.loading import load_all_or_nothing
 from scholarlake.session import concurrently
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
+from scholarlake.sources.scratch import materialize, staged
 from scholarlake.sources.tables import (
     PAPER,
     PAPER_REPO,
@@ -78,7 +81,7 @@ def deps_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     dependencies.update_dependencies(warehouse, earlier.catalogue(), files, earlier.day)
     up_to_today = DayRange(lake.settings.tracked_since, lake.day + timedelta(days=1))
     run = dependencies.append_dependencies(warehouse, lake.catalogue(), files, up_to_today)
-    return warehouse.read_partitions(PAPER_REPO_DEPS, run.parts)
+    return warehouse.read(PAPER_REPO_DEPS, run.paths)
 
 
 def deps_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,31 @@ def deps_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependency_census(warehouse)
 
 
+def deps_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table paper_repo_deps after a backfill and a refresh from later fetches, which is marked."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
+    job = (warehouse, lake.catalogue(), lake.repo_files())
+    dependencies.update_dependencies(*job, lake.day)
+    manifest_changes.refresh_dependencies(*job, lake.file_fetches(), lake.tracked_dates())
+    return manifest_changes.with_refreshed_flag(warehouse)
+
+
+def library_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each repository used each library, over repeated fetches of its files."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
+    manifest_changes.store_library_history(warehouse, lake.repo_files(), lake.file_fetches())
+    return warehouse.read(manifest_changes.LIBRARY_HISTORY)
+
+
+def warehouse_sql_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of the four core tables' columns, read by name from a second SQL session."""
+    warehouse, database = Warehouse.temporary(spark), f"scholarlake_{uuid4().hex}"
+    fill_core_tables(warehouse, Lake(spark, data_dir))
+    sql_access.publish_core_tables(warehouse, database)
+    with staged(sql_access.column_profile(spark.newSession(), database), spark) as profile:
+        return materialize(profile)
+
+
 def push_events_write_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of exporting two successive days' pushes to one write-once table."""
     lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
@@ -115,16 +143,18 @@ def required_column_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per required column of four loads, and which loads strict validation lets in."""
     lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
     year = lake.events(DayRange.year_to(lake.day))
-    offers = {
-        PAPER: with_typed_date(lake.paper_dump()),
-        PAPER_REPO: lake.link_dump(),
-        REPO_ACTIVITY: push_rows(lake.events()),
-        PAPER_REPO_ACTIVITY: expand_copies(tracked_pushes(year, lake.catalogue().tracked)),
-    }
-    loads = [partial(load_all_or_nothing, warehouse, *offer) for offer in offers.items()]
+    with Lookup.staged(lake.catalogue().tracked()) as tracked:
+        offers = {
+            PAPER: with_typed_date(lake.paper_dump()),
+            PAPER_REPO: lake.link_dump(),
+            REPO_ACTIVITY: push_rows(lake.events()),
+            PAPER_REPO_ACTIVITY: tracked_pushes(year, tracked),
+        }
+        loads = [partial(load_all_or_nothing, warehouse, *offer) for offer in offers.items()]
+        checks = concurrently(spark, loads)
     outcomes = [
         (table.name, column, check.row_count, nulls, check.passed)
-        for table, check in zip(offers, concurrently(spark, loads))
+        for table, check in zip(offers, checks)
         for column, nulls in check.null_counts.items()
     ]
     return spark.createDataFrame(

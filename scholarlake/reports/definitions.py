@@ -33,6 +33,9 @@ class Report:
     def rows_from(self, warehouse: Warehouse) -> DataFrame:
         return self.model(*map(warehouse.read, self.inputs))
 
+    def columns_of_type(self, *types: str) -> list[str]:
+        return [field.name for field in self.table.fields if field.type in types]
+
     def over_all_days(self) -> Report:
         """The same report with the pushes of all merged days, not just those of the latest run."""
         by_day = {PAPER_REPO_ACTIVITY: PAPER_REPO_ACTIVITY_BY_DAY}

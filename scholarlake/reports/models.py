@@ -6,12 +6,13 @@ same report without ever expanding them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import month_of, utc_midnight, utc_month
 from scholarlake.functions.manifests import FRAMEWORKS
 from scholarlake.functions.urls import url_owner
+from scholarlake.operators.copies import copies_of
 
 
 def by_conference(papers: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def top_github_paper_publishers(links: DataFrame) -> DataFrame:
 
 def top_libs_in_research(dependencies: DataFrame) -> DataFrame:
     """Rows per dependency as it is spelled, so a repository counts once per link and line."""
-    return dependencies.groupBy("repo_dep").agg(_row_count(dependencies).alias("dep_count"))
+    return dependencies.groupBy("repo_dep").agg(F.sum(copies_of(dependencies)).alias("dep_count"))
 
 
 def dl_framework_counts(dependencies: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def dl_framework_counts(dependencies: DataFrame) -> DataFrame:
     return (
         dependencies.where(F.col("repo_dep").isin(*FRAMEWORKS))
         .groupBy(F.col("repo_dep").alias("dl_framework"))
-        .agg(_row_count(dependencies).alias("repo_count"))
+        .agg(F.sum(copies_of(dependencies)).alias("repo_count"))
     )
 
 
@@ -60,7 +61,3 @@ def repo_actions(activity: DataFrame) -> DataFrame:
     push_month = utc_midnight(utc_month("created_at")).alias("push_month")
     groups = activity.groupBy(push_month, F.col("name").alias("repo"))
     return groups.agg(F.count("*").alias("push_count"))
-
-
-def _row_count(rows: DataFrame) -> Column:
-    return F.sum("copies") if "copies" in rows.columns else F.count("*")

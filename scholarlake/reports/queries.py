@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarlake.operators.dependencies import candidate_links, dependency_rows
 from scholarlake.operators.events import push_rows
 from scholarlake.operators.joins import prefilter
-from scholarlake.operators.links import tracked_repos
 from scholarlake.operators.manifests import preferred_manifests
-from scholarlake.plans.activity import refresh_activity
-from scholarlake.plans.dependencies import update_dependencies
+from scholarlake.plans.daily import fill_core_tables
 from scholarlake.reports import definitions, models
 from scholarlake.reports.build import build_reports, build_summary, publish_report
-from scholarlake.session import concurrently
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
-from scholarlake.sources.tables import PAPER, PAPER_REPO
+from scholarlake.sources.scratch import materialize
 from scholarlake.sources.warehouse import Warehouse
 
 
@@ -68,15 +63,8 @@ def repo_actions_once_per_push(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the four core tables, build all reports from them, and sum up each report."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse.temporary(spark)
-    catalogue = lake.catalogue()
-    fills = [
-        partial(warehouse.replace, PAPER, catalogue.papers),
-        partial(warehouse.replace, PAPER_REPO, catalogue.links),
-        partial(update_dependencies, warehouse, catalogue, lake.repo_files(), lake.day),
-        partial(refresh_activity, warehouse, catalogue, lake.archive, lake.day),
-    ]
-    concurrently(spark, fills)
+    warehouse = Warehouse.temporary(spark)
+    fill_core_tables(warehouse, Lake(spark, data_dir))
     return build_summary(warehouse, build_reports(warehouse))
 
 
@@ -90,7 +78,9 @@ def _dependencies(lake: Lake) -> DataFrame:
     """What a first run stores in paper_repo_deps, with a repository's links summed as copies."""
     candidates = candidate_links(lake.papers(), lake.links(), lake.tracked_dates())
     repos = candidates.groupBy("root_url").agg(F.sum("copies")).toDF("repo_url", "copies")
-    return dependency_rows(repos.join(preferred_manifests(lake.repo_files()), "repo_url"))
+    repos = materialize(repos)
+    manifests = preferred_manifests(prefilter(lake.repo_files(), repos, "repo_url"))
+    return dependency_rows(repos.join(manifests, "repo_url"))
 
 
 def _monthly_pushes(lake: Lake) -> DataFrame:
@@ -99,6 +89,6 @@ def _monthly_pushes(lake: Lake) -> DataFrame:
     Pushes are counted before the join, so the busiest repository brings it one row per month.
     """
     pushes = push_rows(lake.events(DayRange.year_to(lake.day)))
-    monthly = models.repo_actions(prefilter(pushes, lake.links(), "name"))
-    tracked = tracked_repos(lake.papers(), lake.links(), lake.settings.tracked_since)
+    tracked = materialize(lake.catalogue().tracked())
+    monthly = models.repo_actions(prefilter(pushes, tracked, "name"))
     return monthly.join(tracked, F.col("repo") == F.col("name")).drop("name")

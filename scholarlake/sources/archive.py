@@ -19,6 +19,12 @@ EVENT_SCHEMA = """
 
 REPO_FILE_SCHEMA = "repo_url string, path string, encoding string, content string"
 
+FILE_FETCH_SCHEMA = f"{REPO_FILE_SCHEMA}, fetched_at timestamp, status int"
+
+
+class DayNotArrivedError(Exception):
+    """The archive ends before the day that a job was started for."""
+
 
 class DayRange(NamedTuple):
     """Consecutive days, both ends included."""
@@ -60,6 +66,17 @@ def read_events(spark: SparkSession, archive: str, days: DayRange | None = None)
     return flatten_events(events.where(F.col("archive_day").between(*days)))
 
 
+def require_day(spark: SparkSession, archive: str, day: date) -> None:
+    """Refuse a day that the archive has not reached. An earlier day without rows is just quiet."""
+    if folders := storage.matching_names(spark, f"{archive}/archive_day=*"):
+        later = (folder for folder in sorted(folders) if folder >= f"archive_day={day}")
+        arrived = any(storage.matches_anything(spark, f"{archive}/{name}/[^._]*") for name in later)
+    else:
+        arrived = not read_events(spark, archive).where(F.col("archive_day") >= day).isEmpty()
+    if not arrived:
+        raise DayNotArrivedError(f"{archive} has nothing yet for {day} or later")
+
+
 def flatten_events(events: DataFrame) -> DataFrame:
     """Lift the nested repository and actor fields to top-level columns."""
     return events.select(
@@ -77,3 +94,8 @@ def flatten_events(events: DataFrame) -> DataFrame:
 def read_repo_files(spark: SparkSession, location: str) -> DataFrame:
     """Fetched repository files. Rows equal in repo_url and path are copies left by retries."""
     return spread(spark.read.schema(REPO_FILE_SCHEMA).parquet(location))
+
+
+def read_file_fetches(spark: SparkSession, location: str) -> DataFrame:
+    """The answers to later requests for manifests, each with its time and its HTTP status."""
+    return spread(spark.read.schema(FILE_FETCH_SCHEMA).parquet(location))

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from scholarlake.operators.joins import Lookup
 from scholarlake.operators.links import paper_repos, tracked_repos, with_repo_names
 from scholarlake.settings import Settings
 from scholarlake.sources.tables import PAPER, PAPER_REPO
@@ -28,12 +26,8 @@ class Catalogue:
         links = with_repo_names(warehouse.read(PAPER_REPO), settings.code_host)
         return cls(warehouse.read(PAPER), links, settings.tracked_since)
 
-    @cached_property
-    def tracked(self) -> Lookup:
-        """The `tracked_repos`. They are stored, so a later ingest does not disturb their user."""
-        return Lookup.of(tracked_repos(self.papers, self.links, self.tracked_since))
+    def tracked(self) -> DataFrame:
+        return tracked_repos(self.papers, self.links, self.tracked_since)
 
-    @cached_property
-    def linked(self) -> Lookup:
-        """The `paper_repos`, stored likewise."""
-        return Lookup.of(paper_repos(self.links))
+    def linked(self) -> DataFrame:
+        return paper_repos(self.links)

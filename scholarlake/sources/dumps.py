@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scholarlake.session import spread
-from scholarlake.sources.scratch import staged
+from scholarlake.session import concurrently, spread
+from scholarlake.sources import storage
+
+log = logging.getLogger(__name__)
 
 PAPER_LISTING_SCHEMA = """
     paper_url string, arxiv_id string, title string, abstract string, url_abs string,
@@ -27,58 +34,81 @@ LINK_DUMP_SCHEMA = """
 """
 
 _GZIP_FILES = "*.gz"
+_HEAD_BYTES = 64 * 1024
+_BEFORE_ELEMENT = re.compile(r"\s*[\[,]\s*")
+# The brace and the indentation of the first key, or without any indentation that key itself.
+_OPENING = re.compile(r'\{\r?\n[ \t]+"|\{\s*"\w+"')
 
 
 class IncompleteDumpError(Exception):
     """A dump's files can be unpacked, but do not hold whole arrays."""
 
 
-@contextmanager
-def parsed_dump(spark: SparkSession, pattern: str, schema: str) -> Iterator[DataFrame]:
-    """One row per array element of the gzip files that match a pattern or lie in such folders.
+def parse_dump(
+    spark: SparkSession, pattern: str, schema: str, write: Callable[[DataFrame], object]
+) -> None:
+    """Have ``write`` store a row per array element of the gzip files or folders that match.
 
-    A dump replaces a table, so it is parsed in full, into staging, before the block begins: a
-    missing, cut-off or malformed dump is an error and never a shorter table.
+    A missing, empty, cut-off or malformed file is an error, which may show only after the write.
+    So ``write`` must go to a draft, and replace that if it is called a second time.
 
-    Spark's JSON reader holds a whole array in one task's memory. Where every element begins on a
-    line of its own, as in pretty-printed JSON, a task therefore only unpacks its file and cuts it
-    at those lines, and the whole cluster parses the pieces.
-    """
-    separator = _element_separator(spark, pattern)
-    unclosed = Observation()
-    if separator:
-        pieces = spark.read.text(pattern, lineSep=separator, pathGlobFilter=_GZIP_FILES)
-        arrays = (F.count_if(_opens_array()) - F.count_if(_closes_array())).alias("arrays")
-        rows = _elements(spread(pieces).observe(unclosed, arrays), schema)
-    else:
-        rows = spark.read.json(
-            pattern, schema, multiLine=True, mode="FAILFAST", pathGlobFilter=_GZIP_FILES
-        )
-    with staged(rows) as stored:
-        if separator and unclosed.get["arrays"]:
-            raise IncompleteDumpError(f"an array in {pattern} is cut off")
-        yield stored
-
-
-def _element_separator(spark: SparkSession, pattern: str) -> str | None:
-    """The line break, indentation and brace that begin each element; None for other layouts.
-
-    They occur nowhere else: strings cannot hold line breaks, and nested objects lie deeper.
+    Spark's JSON reader holds a whole array in one task's memory. Here a task only unpacks its file
+    and cuts it where elements begin, as the file's first few show, and the whole cluster parses the
+    pieces. A cut inside an element always leaves a malformed piece; only then are files read whole.
     """
-    lines = spark.read.text(pattern, pathGlobFilter=_GZIP_FILES)
-    if not lines.inputFiles():
+    files = [*map(unquote, spark.read.text(pattern, pathGlobFilter=_GZIP_FILES).inputFiles())]
+    if not files:
         raise FileNotFoundError(f"no gzip file matches {pattern}")
-    beginning = [line for (line,) in lines.select(F.substring("value", 1, 80)).head(2)]
-    if not beginning:
-        raise IncompleteDumpError(f"{pattern} holds no array, not even an empty one")
-    layout = re.fullmatch(r"\[(\n[ \t]+\{)", "\n".join(beginning))
-    return layout and layout[1]
+    alike = defaultdict(list)
+    openings = concurrently(spark, [partial(_usual_opening, spark, file) for file in files])
+    for file, opening in zip(files, openings):
+        alike[opening].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    pieces = reduce(DataFrame.union, (_pieces(spark, *layout) for layout in alike.items()))
+    closed = Observation()
+    pieces = spread(pieces).observe(closed, F.count_if(_closes_array()).alias("arrays"))
+    try:
+        write(_elements(pieces, schema))
+    except Exception as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        log.warning("%s is malformed or laid out unevenly; reading each file whole", pattern)
+        whole = {"multiLine": True, "mode": "FAILFAST", "pathGlobFilter": _GZIP_FILES}
+        write(spark.read.json(pattern, schema, **whole))
+        return
+    if closed.get["arrays"] != len(files):
+        raise IncompleteDumpError(f"an array in {pattern} is cut off")
+
+
+def _usual_opening(spark: SparkSession, file: str) -> str:
+    """The text with which most of a file's first elements begin.
+
+    No string can hold it, since it has a bare quote or line break, and nested objects lie deeper or
+    as a rule begin with another key.
+    """
+    head = storage.read_gzip_head(spark, file, _HEAD_BYTES).decode("utf-8-sig", "replace")
+    if not head.lstrip().startswith("["):
+        raise IncompleteDumpError(f"{file} holds no array, not even an empty one")
+    found = (_OPENING.match(head, start) for start in _element_starts(head))
+    openings = Counter(opening[0] for opening in found if opening)
+    return max(openings, key=openings.get, default='{\n"')
+
+
+def _element_starts(head: str) -> Iterator[int]:
+    position = 0
+    with suppress(json.JSONDecodeError):
+        while gap := _BEFORE_ELEMENT.match(head, position):
+            yield gap.end()
+            _, position = json.JSONDecoder().raw_decode(head, gap.end())
+
+
+def _pieces(spark: SparkSession, opening: str, files: list[str]) -> DataFrame:
+    return spark.read.text(files, lineSep=opening).withColumn("opening", F.lit(opening))
 
 
 def _elements(pieces: DataFrame, schema: str) -> DataFrame:
     """Each piece is made a whole array again, with null for the element after its comma."""
     array = F.concat(
-        F.when(_opens_array(), "").otherwise("[{"),
+        F.when(_opens_array(), "").otherwise(F.concat(F.lit("["), "opening")),
         "value",
         F.when(_closes_array(), "").otherwise("null]"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarlake.operators.links import with_repo_names
 from scholarlake.operators.papers import with_typed_date
 from scholarlake.settings import Settings
-from scholarlake.sources.archive import DayRange, read_events, read_repo_files
+from scholarlake.sources.archive import DayRange, read_events, read_file_fetches, read_repo_files
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.dumps import LINK_DUMP_SCHEMA, PAPER_DUMP_SCHEMA
 from scholarlake.sources.tables import PAPER, PAPER_REPO
@@ -20,6 +20,7 @@ class Lake:
 
     The folder holds ``paper_dump``, ``link_dump``, ``repo_files`` and ``archive_events``, and the
     dumps of the day before as ``paper_dump_prev`` and ``link_dump_prev``, each as ``NAME.parquet``.
+    ``repo_file_fetches`` has the answers from when the manifests were requested again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *, day_before: bool = False):
@@ -60,6 +61,9 @@ class Lake:
     def repo_files(self) -> DataFrame:
         return read_repo_files(self.spark, self.manifests)
 
+    def file_fetches(self) -> DataFrame:
+        return read_file_fetches(self.spark, self._location("repo_file_fetches"))
+
     def events(self, days: DayRange | None = None) -> DataFrame:
         return read_events(self.spark, self.archive, days)
 

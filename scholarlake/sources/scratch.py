@@ -51,7 +51,7 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a working table that lasts until `discard` or the application ends."""
+    """Compute rows once, into a table that lasts until `discard` or the application's end."""
     spark = rows.sparkSession
     folder = new_folder(spark, "work")
     try:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+from pathlib import Path
 from urllib.parse import unquote
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -54,11 +57,11 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
 
 
-def read_bytes(spark: SparkSession, location: str) -> bytes:
+def read_bytes(spark: SparkSession, location: str, at_most: int | None = None) -> bytes:
     file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if at_most is None else stream.readNBytes(at_most))
     finally:
         stream.close()
 
@@ -76,5 +79,37 @@ def read_text(spark: SparkSession, location: str) -> str:
     return read_bytes(spark, location).decode()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    write_bytes(spark, location, text.encode())
+def read_gzip_head(spark: SparkSession, location: str, size: int) -> bytes:
+    """The first bytes of what a gzip file unpacks to; none if the file itself is empty."""
+    head, packed = b"", read_bytes(spark, location, size)
+    while packed and len(head) < size:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        head += member.decompress(packed, size - len(head))
+        packed = member.unused_data
+    return head
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that is not taken yet."""
+    file_system, path = locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(locate(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def replace_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a file aside and rename it, so that a reader finds the old or the new text whole."""
+    target = absolute(spark, location)
+    aside = f"{target}.{uuid4().hex}"
+    if target.startswith("file:"):
+        local = Path(aside.removeprefix("file:"))
+        local.parent.mkdir(parents=True, exist_ok=True)
+        local.write_bytes(text.encode())
+        local.replace(target.removeprefix("file:"))
+        return
+    write_bytes(spark, aside, text.encode())
+    hadoop, path = spark._jvm.org.apache.hadoop.fs, locate(spark, target)[1]
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(path.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(locate(spark, aside)[1], path, options)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -24,10 +23,13 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
+    """A table. In one with a ``key``, the rows of a key's latest write hide its earlier ones."""
+
     name: str
     description: str
     fields: tuple[Field, ...]
     partition_by: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -51,14 +53,16 @@ class Table:
             self.partition_by,
         )
 
+    @property
+    def with_all_columns(self) -> Table:
+        """The same table for a reader that needs the internal columns too."""
+        return replace(self, fields=tuple(replace(field, internal=False) for field in self.fields))
+
     def accepts(self) -> Column:
         """True for rows with a value in every required column, which Parquet cannot enforce."""
         present = (F.col(name).isNotNull() for name in self.required_columns)
         return reduce(and_, present, F.lit(True))
 
-    def in_partitions(self, values: Iterable[object]) -> Column:
-        return F.col(self.partition_by).isin(list(values))
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in declared order, with their descriptions as column comments."""
         return rows.select([_declared(field) for field in self.fields])
@@ -111,9 +115,7 @@ PAPER_REPO_DEPS = Table(
         PAPER_URL,
         REPO_URL,
         Field("repo_dep", "string", "Dependency, as the manifest spells it.", required=True),
-        Field("part", "int", "Number of the append that stored the row.", internal=True),
     ),
-    partition_by="part",
 )
 
 REPO_ACTIVITY = Table(
@@ -134,3 +136,5 @@ PAPER_REPO_ACTIVITY_BY_DAY = Table(
     (Field("archive_day", "date", "Day the archive filed the push.", required=True), *PUSH_FIELDS),
     partition_by="archive_day",
 )
+
+CORE_TABLES = (PAPER, PAPER_REPO, PAPER_REPO_DEPS, PAPER_REPO_ACTIVITY)

@@ -1,45 +1,62 @@
-"""A warehouse: a folder with one Parquet folder per table.
+"""A warehouse: a folder with one folder of Parquet files per table.
 
-``_catalog/<table>.json`` records each table's descriptions and how its loads ended, so successive
-runs need no metastore to find out what earlier ones left behind.
+Every write goes to a fresh subfolder, and takes effect only when ``_catalog/<table>.json``, which
+lists the table's current paths, is switched to it. So a job that fails at any point leaves the rows
+as they were, and successive runs need no metastore to find out what earlier ones left behind.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from posixpath import basename, dirname
 from string import Formatter
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scholarlake.sources import scratch, storage
+from scholarlake.sources import scratch, storage, views
 from scholarlake.sources.tables import Field, Table
 
+# The subfolders of a table are named as partitions of this column, and sort in order of writing.
+_WRITE = "write"
+_NEW_TABLE = {"loaded": False, "covers": None, "writes": 0, "paths": [], "databases": []}
+_UPSERTS_PER_FOLD = 32
+
 
 class TableNotReadyError(Exception):
-    """A table was never created, or the job that was replacing it has not finished."""
+    """A table was never created."""
+
+
+@dataclass
+class Draft:
+    """A folder of rows that readers do not see yet. ``paths`` are relative to the table's."""
+
+    table: Table
+    folder: str
+    paths: list[str] = field(default_factory=list)
+    row_count: int = 0
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = storage.absolute(spark, root).removeprefix("file:")
+        self._published: list[Draft] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder that lasts until the application ends."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
-    def location(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+    def location(self, table: Table, *within: str) -> str:
+        return "/".join([self.root, table.name, *within])
 
     def exists(self, table: Table) -> bool:
-        return all(
-            storage.exists(self.spark, location)
-            for location in (self._catalog_entry(table), self.location(table))
-        )
+        return storage.exists(self.spark, self._catalog_entry(table))
 
     def create(self, table: Table) -> bool:
         """Create the table if it is absent, and tell whether it was.
@@ -48,10 +65,11 @@ class Warehouse:
         """
         if self.exists(table):
             return False
-        if storage.matches_anything(self.spark, f"{self.location(table)}/*"):
+        names = storage.matching_names(self.spark, self.location(table, "*"))
+        if not all(name.startswith(f"{_WRITE}=") for name in names):
             raise FileExistsError(f"{self.location(table)} has files but is no warehouse table")
-        self._record(table, {"loaded": False, "covers": None, "intact": True})
         storage.make_folder(self.spark, self.location(table))
+        self._record(table, _NEW_TABLE)
         return True
 
     def describe(self, table: Table) -> dict:
@@ -60,119 +78,180 @@ class Warehouse:
             raise TableNotReadyError(f"{self.root} has no table {table.name}")
         return json.loads(storage.read_text(self.spark, self._catalog_entry(table)))
 
+    def declared(self, name: str) -> Table:
+        """A table as its last writer declared it."""
+        entry = self.describe(Table(name, "", ()))
+        fields = tuple(Field(**column) for column in entry["fields"])
+        return Table(name, entry["description"], fields, entry["partition_by"], tuple(entry["key"]))
+
     def is_loaded(self, table: Table) -> bool:
         """Whether a load has finished. A table that was only created does not count."""
         return self.exists(table) and self.describe(table)["loaded"]
 
     def mark_loaded(self, table: Table, covers: str | None = None) -> None:
         """Record that a load has finished, and which part of its source it ``covers``."""
-        self._record(table, {"loaded": True, "covers": covers, "intact": True})
-
-    def read(self, table: Table) -> DataFrame:
-        return self._stored(table).select(table.columns)
+        self._record(table, self.describe(table) | {"loaded": True, "covers": covers})
+
+    def paths(self, table: Table) -> list[str]:
+        """The folders and files that hold the table's rows, relative to its `location`."""
+        return self.describe(table)["paths"]
+
+    def files(self, table: Table) -> dict[str, int]:
+        """The size in bytes of each file among or in the `paths`."""
+        sizes = {}
+        for path in self.paths(table):
+            pattern = path if path.endswith(".parquet") else f"{path}/*.parquet"
+            for file, size in storage.file_sizes(self.spark, self.location(table, pattern)).items():
+                sizes[f"{dirname(pattern)}/{basename(file)}"] = size
+        return sizes
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders that earlier runs wrote and later ones replaced. They are yours to remove."""
+        folders = storage.matching_names(self.spark, self.location(table, f"{_WRITE}=*"))
+        unused = set(folders) - _folders_of(self.paths(table))
+        return [self.location(table, folder) for folder in sorted(unused)]
+
+    def read(self, table: Table, paths: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its paths."""
+        paths = self.paths(table) if paths is None else list(paths)
+        reader = self.spark.read.schema(table.schema)
+        if paths and (table.partition_by or table.key):
+            reader = reader.option("basePath", self.location(table))
+        rows = reader.parquet(*(self.location(table, path) for path in paths))
+        if table.key and len(paths) > 1:
+            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_WRITE)))
+            rows = rows.withColumn(_WRITE, age).where(F.col(_WRITE) == 1)
+        return table.conform(rows).select(table.columns)
 
     def partitions(self, table: Table) -> list[str]:
-        """The values of the table's partition column that have a folder, as text."""
-        folders = storage.matching_names(self.spark, self._partition_folder(table, "*"))
-        return [folder.partition("=")[2] for folder in folders]
+        """The values of the table's partition column that have rows, as text."""
+        return sorted(set(map(partition_of, self.paths(table))))
 
     def read_partitions(self, table: Table, values: Iterable[object]) -> DataFrame:
-        return self._stored(table).where(table.in_partitions(values)).select(table.columns)
+        wanted = set(map(str, values))
+        paths = [path for path in self.paths(table) if partition_of(path) in wanted]
+        return self.read(table, paths)
 
     def replace(self, table: Table, rows: DataFrame, covers: str | None = None) -> int:
-        """Replace the table's whole content; returns the number of rows written.
+        """Replace the table's whole content; returns the number of rows written."""
+        return self._store(table, rows, [], loaded=True, covers=covers)
 
-        Spark clears the folder first, so the table refuses readers until the write has finished.
-        """
+    def append(self, table: Table, rows: DataFrame, **state: object) -> int:
+        """Add rows, all or none, and record any ``state`` with them; returns their number."""
         self.create(table)
-        self._record(table, {**self.describe(table), "intact": False})
-        written = self._write(table, rows, "overwrite", partitionOverwriteMode="static")
-        self.mark_loaded(table, covers)
-        return written["rows"]
-
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows; returns their number."""
-        return self._write(table, rows, "append")["rows"]
+        return self._store(table, rows, self.paths(table), **state)
 
     def write_once(self, table: Table, rows: DataFrame) -> bool:
         """Fill an absent or empty table. One that has rows is left alone, and False returned."""
-        if self.exists(table) and not self.read(table).isEmpty():
+        if self.exists(table) and self.paths(table):
             return False
         self.append(table, rows)
         return True
 
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, values: Iterable[object] = ()
-    ) -> int:
-        """Replace the partitions that rows fall into, and empty those of ``values`` without rows.
-
-        Spark moves each partition in as a whole when the job commits, so rows may be read from
-        the table itself.
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> int:
+        """Replace the partitions of these values with rows that fall into them."""
+        self.create(table)
+        replaced = set(map(str, values))
+        kept = [path for path in self.paths(table) if partition_of(path) not in replaced]
+        return self._store(table, rows, kept)
+
+    def replace_files(self, table: Table, rows: DataFrame, files: Collection[str]) -> int:
+        """Replace some of the table's `files` with rows, leaving the others as they are."""
+        opened = set(map(dirname, files))
+        kept = {path for path in self.paths(table) if path not in opened}
+        kept |= {file for file in self.files(table) if dirname(file) in opened}
+        return self._store(table, rows, sorted(kept - set(files)))
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Let rows supersede the stored ones with their ``table.key``, without rewriting others.
+
+        Readers take each key from the latest write that has it. Now and then the upserts are
+        folded into one, and into the first write once they have outgrown it.
         """
-        written = self._write(table, rows, "overwrite", partitionOverwriteMode="dynamic")
-        for value in set(values) - set(written["partitions"]):
-            partition = self._partition_folder(table, value)
-            if storage.exists(self.spark, partition):
-                no_rows = table.conform(rows).drop(table.partition_by).where(F.lit(False))
-                no_rows.write.parquet(partition, mode="overwrite")
-        return written["rows"]
-
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows or replace those with their key, rewriting only the partitions they touch.
-
-        The key must determine the partition.
+        self.append(table, rows)
+        if len(paths := self.paths(table)) > _UPSERTS_PER_FOLD:
+            sizes = self.files(table)
+            first_size = sum(size for file, size in sizes.items() if file.startswith(paths[0]))
+            kept = paths[:1] if 2 * first_size > sum(sizes.values()) else []
+            self._store(table, self.read(table, paths[len(kept) :]), kept)
+
+    @contextmanager
+    def draft(self, table: Table) -> Iterator[Draft]:
+        """A fresh folder to `write` and `publish`; it is removed unless the table takes it up."""
+        number = self.describe(table)["writes"] if self.exists(table) else 0
+        draft = Draft(table, f"{_WRITE}={number + 1:09d}-{uuid4().hex[:8]}")
+        try:
+            yield draft
+        finally:
+            if not self.exists(table) or draft.folder not in _folders_of(self.paths(table)):
+                self._remove(draft)
+
+    def write(self, draft: Draft, rows: DataFrame, partition_by: str | None = None) -> None:
+        location, written = self.location(draft.table, draft.folder), Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(location, mode="overwrite", partitionBy=partition_by)
+        draft.row_count = written.get["rows"]
+        if partition_by:
+            folders = storage.matching_names(self.spark, f"{location}/{partition_by}=*")
+            draft.paths = [f"{draft.folder}/{folder}" for folder in folders]
+        else:
+            draft.paths = [draft.folder] if draft.row_count else []
+
+    def publish(self, draft: Draft, kept: Sequence[str] = (), **state: object) -> None:
+        """In one step, make the draft and the ``kept`` paths the table's content.
+
+        A folder that this same run wrote is removed once it has been out of use for a whole write.
         """
-        touched = F.collect_set(table.partition_by)
-        with scratch.staged_measured(table.conform(rows), touched) as (rows, partitions):
-            if partitions:
-                stored = self._stored(table).where(table.in_partitions(partitions))
-                merged = stored.join(rows, list(key), "left_anti").unionByName(rows)
-                self.replace_partitions(table, merged.hint("rebalance", table.partition_by))
+        self.create(draft.table)
+        entry = self.describe(draft.table)
+        paths = [*kept, *draft.paths]
+        self._record(draft.table, entry | state | {"paths": paths, "writes": entry["writes"] + 1})
+        for database in entry["databases"]:
+            views.update(self.spark, database, draft.table, self._uri(draft.table), paths)
+        in_use = _folders_of([*entry["paths"], *paths])
+        for own in list(self._published):
+            if own.table.name == draft.table.name and own.folder not in in_use:
+                self._remove(own)
+                self._published.remove(own)
+        self._published.append(draft)
 
     def register(self, table: Table, database: str) -> None:
-        """Enter an unpartitioned table, with its descriptions, in a database of Spark's catalog."""
-        if table.partition_by:
-            raise ValueError(f"{table.name} is partitioned; query it through `sql` instead")
-        name = f"{database}.{table.name}"
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        if not self.spark.catalog.tableExists(name):
-            location = storage.absolute(self.spark, self.location(table))
-            schema = self.read(table).schema
-            self.spark.catalog.createTable(name, location, "parquet", schema, table.description)
-        self.spark.catalog.refreshTable(name)
+        """Give a table a name in a database of Spark's catalog, which later writes keep current."""
+        entry = self.describe(table)
+        views.create(self.spark, database, table, self._uri(table), entry["paths"])
+        self._record(table, entry | {"databases": sorted({*entry["databases"], database})})
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which ``{name}`` stands for a stored table; double any other braces."""
         names = {name for _, name, _, _ in Formatter().parse(query) if name}
-        return self.spark.sql(query, **{name: self.read(self._declared(name)) for name in names})
-
-    def _declared(self, name: str) -> Table:
-        """A table as its last writer declared it."""
-        entry = self.describe(Table(name, "", ()))
-        fields = tuple(Field(**field) for field in entry["fields"])
-        return Table(name, entry["description"], fields, entry["partition_by"])
-
-    def _stored(self, table: Table) -> DataFrame:
-        if not self.describe(table)["intact"]:
-            raise TableNotReadyError(f"the job that replaces {table.name} has not finished")
-        return table.conform(self.spark.read.schema(table.schema).parquet(self.location(table)))
+        return self.spark.sql(query, **{name: self.read(self.declared(name)) for name in names})
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> dict:
+    def _store(self, table: Table, rows: DataFrame, kept: Sequence[str], **state: object) -> int:
         self.create(table)
-        measures = [F.count("*").alias("rows")]
-        if table.partition_by:
-            measures.append(F.collect_set(table.partition_by).alias("partitions"))
-        written = Observation()
-        writer = table.conform(rows).observe(written, *measures).write.options(**options)
-        writer.parquet(self.location(table), mode=mode, partitionBy=table.partition_by)
-        return written.get
+        with self.draft(table) as draft:
+            self.write(draft, table.conform(rows), table.partition_by)
+            self.publish(draft, kept, **state)
+        return draft.row_count
 
-    def _partition_folder(self, table: Table, value: object) -> str:
-        return f"{self.location(table)}/{table.partition_by}={value}"
+    def _remove(self, draft: Draft) -> None:
+        file_system, path = storage.locate(self.spark, self.location(draft.table, draft.folder))
+        file_system.delete(path, True)
+
+    def _uri(self, table: Table) -> str:
+        return storage.absolute(self.spark, self.location(table))
 
     def _catalog_entry(self, table: Table) -> str:
         return f"{self.root}/_catalog/{table.name}.json"
 
     def _record(self, table: Table, state: dict) -> None:
-        entry = json.dumps({**state, **asdict(table)}, indent=2)
-        storage.write_text(self.spark, self._catalog_entry(table), entry)
+        entry = json.dumps(state | asdict(table), indent=2)
+        storage.replace_text(self.spark, self._catalog_entry(table), entry)
+
+
+def partition_of(path: str) -> str:
+    """The partition value in a path of a partitioned table."""
+    return path.split("/")[1].partition("=")[2]
+
+
+def _folders_of(paths: Iterable[str]) -> set[str]:
+    return {path.partition("/")[0] for path in paths}

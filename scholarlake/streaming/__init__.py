@@ -1,6 +1,7 @@
 """Jobs that keep tables current as event and manifest files arrive.
 
 The archive files some events weeks late, so no job uses a watermark and none drops a late row.
-Spark's state store holds only aggregates; what grows with every event lives in tables. A job
-follows the repositories that the catalogue had when it was started.
+Spark's state store holds only aggregates; what grows with every event lives in tables. A batch
+writes only the rows that it changes. An event is matched, once and for good, against the catalogue
+that the job was started with when the event arrived.
 """

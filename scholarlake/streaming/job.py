@@ -4,28 +4,21 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from scholarlake.sources.scratch import staged
 from scholarlake.sources.tables import Field, Table
 from scholarlake.sources.warehouse import Warehouse
 
 REPO = Field("repo", "string", "The repository's owner/repo name.", required=True)
-MONTH = Field("month", "date", "UTC month by which the table is partitioned.", internal=True)
-BUCKET = Field("bucket", "int", "Hash bucket by which the table is partitioned.", internal=True)
-
-# Part of the layout of stored tables: changing it means rebuilding them.
-_BUCKETS = 8
-
-
-def bucket_of(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int").alias(BUCKET.name)
 
 
 class StreamJob(ABC):
-    """Keeps one warehouse table current. Progress is saved beside it, so a restart resumes."""
+    """Keeps one warehouse table current. Progress is saved beside it, so a restart resumes.
+
+    Spark replays a batch that was cut short, so `merge` must be safe to repeat.
+    """
 
     table: Table
 
@@ -37,7 +30,8 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 hour"``, or just work off what has arrived."""
         progress = f"{self.warehouse.root}/_progress/{self.table.name}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work off the files that have arrived since the last run, then stop."""
@@ -46,19 +40,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         return self.warehouse.read(self.table)
 
-    @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter: ...
-
-
-class MergingJob(StreamJob):
-    """A job that merges each batch into stored rows.
-
-    Spark replays a batch that was cut short, so `merge` must be safe to repeat.
-    """
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
-
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -67,6 +48,12 @@ class MergingJob(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
 
+    def append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows, unless it is being replayed after they were stored."""
+        self.warehouse.create(table)
+        if self.warehouse.describe(table).get("last_batch") != batch_id:
+            self.warehouse.append(table, rows, last_batch=batch_id)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Staging computes the batch once, and hands it to a session with adaptive execution."""
         with staged(batch, self.warehouse.spark) as rows:

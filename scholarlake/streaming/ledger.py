@@ -1,22 +1,26 @@
 """Removing repeated deliveries, however late, without keeping every event in streaming state.
 
-A ledger is a table with each event once, partitioned by the month in which it happened. A repeat
-can only be in its own month, so a batch consults just the partitions that it touches.
+A ledger is a table with each event once, partitioned by the day on which it happened. A repeat can
+only be in its own day, so a batch consults just the partitions that it touches.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.dates import utc_month
+from scholarlake.functions.dates import utc_day
 from scholarlake.operators.events import EVENT_KEY
 from scholarlake.operators.joins import prefilter
+from scholarlake.plans.compaction import compact
 from scholarlake.sources.tables import Field, Table
-from scholarlake.sources.warehouse import Warehouse
-from scholarlake.streaming.job import MONTH
+from scholarlake.sources.warehouse import Warehouse, partition_of
+
+_DAY = Field("day", "date", "UTC day by which the table is partitioned.", internal=True)
+_APPENDS_PER_COMPACTION = 32
 
 
 def ledger_table(name: str, description: str) -> Table:
@@ -24,18 +28,22 @@ def ledger_table(name: str, description: str) -> Table:
         Field("event_id", "bigint", "The archive's number for the event.", required=True),
         Field("name", "string", "The owner/repo that it concerns.", required=True),
         Field("created_at", "timestamp", "When it happened.", required=True),
-        MONTH,
+        _DAY,
     )
-    return Table(name, description, fields, partition_by=MONTH.name)
+    return Table(name, description, fields, partition_by=_DAY.name)
 
 
 def record_events(warehouse: Warehouse, ledger: Table, events: DataFrame) -> list[date]:
-    """Append the events that the ledger lacks, and return the months that the events fall in."""
+    """Append the events that the ledger lacks, and return the days that the events fall in."""
     warehouse.create(ledger)
-    delivered = events.select(*EVENT_KEY, utc_month("created_at").alias(MONTH.name))
-    (months,) = delivered.agg(F.collect_set(MONTH.name)).first()
-    if months:
-        known = prefilter(warehouse.read_partitions(ledger, months), delivered, "event_id")
+    delivered = events.select(*EVENT_KEY, utc_day("created_at").alias(_DAY.name))
+    (days,) = delivered.agg(F.collect_set(_DAY.name)).first()
+    if days:
+        known = prefilter(warehouse.read_partitions(ledger, days), delivered, "event_id")
         unseen = delivered.distinct().join(known, list(EVENT_KEY), "left_anti")
-        warehouse.append(ledger, unseen.hint("rebalance", MONTH.name))
-    return months
+        unseen = unseen.hint("rebalance", _DAY.name).sortWithinPartitions(_DAY.name, "event_id")
+        warehouse.append(ledger, unseen)
+        folders = (path for path in warehouse.paths(ledger) if not path.endswith(".parquet"))
+        if max(Counter(map(partition_of, folders)).values(), default=0) > _APPENDS_PER_COMPACTION:
+            compact(warehouse, ledger)
+    return days

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.manifests import PYPROJECT, REQUIREMENTS
-from scholarlake.operators.joins import prefilter
-from scholarlake.operators.manifests import library_sets, prefer_requirements
-from scholarlake.session import spread
+from scholarlake.functions.manifests import PYPROJECT, REQUIREMENTS, libraries_of
+from scholarlake.operators.manifests import parsed_manifests
 from scholarlake.sources.tables import Field, Table
-from scholarlake.streaming.job import BUCKET, MergingJob, bucket_of
+from scholarlake.streaming.job import StreamJob
 
 
-class LibraryCountStream(MergingJob):
+class LibraryCountStream(StreamJob):
     """Counts repositories per library by applying each batch's changes to the stored counts.
 
-    A requirements file that arrives after a repository's pyproject file withdraws what that one
-    added. A batch's changes depend on earlier batches only, and each count remembers the last
-    batch applied to it, so a replay changes nothing.
+    Spark's state store holds each repository's two manifests, so a batch looks up only its own
+    repositories. A requirements file that arrives after the pyproject file withdraws what that one
+    added. Each count remembers the last batch applied to it, so a replay changes nothing.
     """
 
     table = Table(
@@ -28,60 +26,48 @@ class LibraryCountStream(MergingJob):
             Field("library", "string", "Normalised package name.", required=True),
             Field("repo_count", "bigint", "Repositories that use it; 0 once all have withdrawn."),
             Field("batch_id", "bigint", "The last batch that changed the count."),
-            BUCKET,
         ),
-        partition_by=BUCKET.name,
-    )
-    changes = Table(
-        "manifest_change",
-        "Each manifest that became its repository's preferred one.",
-        (
-            Field("repo_url", "string", "Root of the repository.", required=True),
-            Field("path", "string", "The manifest that counts from now on."),
-            Field("libraries", "array<string>", "Its libraries."),
-            Field("withdrawn", "array<string>", "Those of the manifest that it replaces, if any."),
-            Field("batch_id", "bigint", "The batch that brought it."),
-        ),
-        partition_by="batch_id",
+        key=("library",),
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("path").isin(REQUIREMENTS, PYPROJECT))
+        """The libraries of each repository in a batch, ``before`` and ``after`` it.
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._record_changes(batch, batch_id)
-        self._apply_changes(batch_id)
+        A batch's start time, which a replay keeps, tells what came with it from what came earlier.
+        """
 
-    def result(self) -> DataFrame:
-        return super().result().where("repo_count > 0").select("library", "repo_count")
+        def received(path: str) -> Column:
+            libraries = F.when(F.col("path") == path, libraries_of("entries"))
+            batch = F.when(F.col("path") == path, F.col("batch"))
+            ends = [F.min(batch).alias("first"), F.max(batch).alias("last")]
+            return F.struct(F.max(libraries).alias("libraries"), *ends)
 
-    def _record_changes(self, files: DataFrame, batch_id: int) -> None:
-        self.warehouse.create(self.changes)
-        earlier = self.warehouse.read(self.changes).where(F.col("batch_id") < batch_id)
-        concerned = prefilter(earlier, files, "repo_url")
-        in_force = prefer_requirements(concerned, "libraries").toDF("repo_url", "was", "withdrawn")
-        is_upgrade = (F.col("was") == PYPROJECT) & (F.col("path") == REQUIREMENTS)
-        changes = (
-            library_sets(spread(files))
-            .join(in_force, "repo_url", "left")
-            .where(F.col("was").isNull() | is_upgrade)
-            .withColumn("batch_id", F.lit(batch_id))
+        readable = parsed_manifests(stream).where("entries IS NOT NULL")
+        repos = readable.withColumn("batch", F.current_timestamp()).groupBy("repo_url")
+        repos = repos.agg(received(REQUIREMENTS), received(PYPROJECT))
+        repos = repos.toDF("repo_url", "preferred", "other")
+        kinds, now = [F.col("preferred"), F.col("other")], F.current_timestamp()
+        earlier = [F.when((kind["first"] != now) | (kind["last"] != now), kind) for kind in kinds]
+        return repos.select(
+            F.coalesce(*(kind["libraries"] for kind in earlier)).alias("before"),
+            F.coalesce(*(kind["libraries"] for kind in kinds)).alias("after"),
         )
-        self.warehouse.replace_partitions(self.changes, changes)
 
-    def _apply_changes(self, batch_id: int) -> None:
-        changes = self.warehouse.read_partitions(self.changes, [batch_id])
-        added = changes.select(F.explode("libraries").alias("library"), F.lit(1).alias("change"))
-        withdrawn = changes.select(F.explode("withdrawn"), F.lit(-1))
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        added = batch.select(F.explode("after").alias("library"), F.lit(1).alias("change"))
+        withdrawn = batch.select(F.explode("before"), F.lit(-1))
         net = added.union(withdrawn).groupBy("library").agg(F.sum("change").alias("change"))
         updated = (
-            net.join(self.warehouse.read(self.table), "library", "left")
+            net.where("change <> 0")
+            .join(self.warehouse.read(self.table), "library", "left")
             .where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
             .select(
                 "library",
                 (F.zeroifnull("repo_count") + F.col("change")).alias("repo_count"),
                 F.lit(batch_id).alias("batch_id"),
-                bucket_of("library"),
             )
         )
-        self.warehouse.upsert(self.table, updated, ["library"])
+        self.warehouse.upsert(self.table, updated)
+
+    def result(self) -> DataFrame:
+        return super().result().where("repo_count > 0").select("library", "repo_count")

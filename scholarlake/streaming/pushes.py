@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from scholarlake.operators.copies import expand_copies
 from scholarlake.operators.events import EVENT_KEY, push_rows, tracked_pushes
+from scholarlake.operators.joins import Lookup
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.tables import PUSH_FIELDS, Field, Table
 from scholarlake.sources.warehouse import Warehouse
-from scholarlake.streaming.job import MergingJob, StreamJob
+from scholarlake.streaming.job import StreamJob
 from scholarlake.streaming.ledger import ledger_table, record_events
 
 
 class ActivityStream(StreamJob):
-    """Appends pushes to repositories of tracked papers; Spark's file sink writes a batch once."""
+    """Appends pushes to repositories of tracked papers, each batch together with its number."""
 
     table = Table(
         "live_paper_repo_activity",
@@ -24,18 +24,21 @@ class ActivityStream(StreamJob):
         PUSH_FIELDS,
     )
 
-    def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
+    def __init__(self, warehouse: Warehouse, catalogue: Catalogue, table: Table = table):
+        self.table = table
         super().__init__(warehouse)
-        self.tracked = catalogue.tracked
+        self.tracked = Lookup.of(catalogue.tracked())
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        pushes = expand_copies(tracked_pushes(stream, self.tracked))
-        rows = self.table.conform(pushes).hint("rebalance")
-        location = self.warehouse.location(self.table)
-        return rows.writeStream.format("parquet").option("path", location)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return tracked_pushes(stream, self.tracked).drop("archive_day")
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        (total,) = batch.agg(F.sum("copies")).first()
+        if total:
+            self.append_once(self.table, expand_copies(batch, total), batch_id)
 
 
-class PushDedupStream(MergingJob):
+class PushDedupStream(StreamJob):
     """Stores each push to any repository once, and sets aside those that name none."""
 
     table = ledger_table("push_event", "Every push received so far, once.")
@@ -46,7 +49,6 @@ class PushDedupStream(MergingJob):
             *(field for field in table.rejects.fields if field.name in EVENT_KEY),
             Field("batch_id", "bigint", "The batch that brought the delivery."),
         ),
-        partition_by="batch_id",
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -54,5 +56,5 @@ class PushDedupStream(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         nameless = batch.where(F.col("name").isNull()).withColumn("batch_id", F.lit(batch_id))
-        self.warehouse.replace_partitions(self.rejects, nameless.hint("rebalance"))
+        self.append_once(self.rejects, nameless.hint("rebalance"), batch_id)
         record_events(self.warehouse, self.table, batch.where(F.col("name").isNotNull()))

@@ -10,44 +10,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.functions.dates import utc_midnight, utc_month
-from scholarlake.operators.events import named_push_rows
-from scholarlake.operators.joins import prefilter
+from scholarlake.operators.events import named_push_rows, tracked_pushes
+from scholarlake.operators.joins import Lookup
 from scholarlake.reports.definitions import REPO_ACTIONS
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.tables import Field, Table
 from scholarlake.sources.warehouse import Warehouse
-from scholarlake.streaming.job import BUCKET, MONTH, REPO, MergingJob, bucket_of
+from scholarlake.streaming.job import REPO, StreamJob
 
 
-class RepoActionsStream(MergingJob):
-    """Keeps the monthly push report current, late events included."""
+class RepoActionsStream(StreamJob):
+    """Keeps the monthly push report current, late events included.
+
+    A push counts once per link known when it arrives, as in `ActivityStream`. Restarting with a
+    newer catalogue therefore changes what later pushes add, and never what earlier ones did.
+    """
 
     table = Table(
         "live_repo_actions",
         "The report repo_actions over all pushes received so far.",
-        (*REPO_ACTIONS.table.fields, MONTH),
-        partition_by=MONTH.name,
+        REPO_ACTIONS.table.fields,
+        key=("push_month", "repo"),
     )
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.tracked = catalogue.tracked.rows
+        self.tracked = Lookup.of(catalogue.tracked())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pushes = prefilter(named_push_rows(stream), self.tracked, "name")
-        return pushes.groupBy("name", utc_month("created_at").alias(MONTH.name)).count()
+        month = utc_midnight(utc_month("created_at")).alias("push_month")
+        groups = tracked_pushes(stream, self.tracked).groupBy(month, F.col("name").alias("repo"))
+        return groups.agg(F.sum("copies").alias("push_count"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.join(self.tracked, "name").select(
-            utc_midnight(MONTH.name).alias("push_month"),
-            F.col("name").alias("repo"),
-            (F.col("count") * F.col("copies")).alias("push_count"),
-            MONTH.name,
-        )
-        self.warehouse.upsert(self.table, changed, ["push_month", "repo"])
+        self.warehouse.upsert(self.table, batch)
 
 
-class LastPushStream(MergingJob):
+class LastPushStream(StreamJob):
     """Keeps each paper repository's first and latest push, in whatever order pushes arrive."""
 
     table = Table(
@@ -59,29 +58,27 @@ class LastPushStream(MergingJob):
             Field("last_push_at", "timestamp", "Time of the latest push."),
             Field("last_event_id", "bigint", "The latest push; of simultaneous ones the greatest."),
             Field("last_login", "string", "Who made it, if known."),
-            BUCKET,
         ),
-        partition_by=BUCKET.name,
+        key=("repo",),
     )
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.repos = catalogue.linked.rows
+        self.repos = Lookup.of(catalogue.linked())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pushes = prefilter(named_push_rows(stream), self.repos, "name")
+        pushes = self.repos.join(named_push_rows(stream), "name", "left_semi")
         return pushes.groupBy("name").agg(
             F.min("created_at").alias("first_push_at"),
             F.max(F.struct("created_at", "event_id", "login")).alias("last"),
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.join(self.repos, "name", "left_semi").select(
+        changed = batch.select(
             F.col("name").alias("repo"),
             "first_push_at",
             F.col("last.created_at").alias("last_push_at"),
             F.col("last.event_id").alias("last_event_id"),
             F.col("last.login").alias("last_login"),
-            bucket_of("name"),
         )
-        self.warehouse.upsert(self.table, changed, ["repo"])
+        self.warehouse.upsert(self.table, changed)

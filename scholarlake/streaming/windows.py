@@ -11,14 +11,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.functions.dates import month_of, utc_day, utc_midnight
+from scholarlake.functions.dates import utc_day, utc_midnight
 from scholarlake.operators.events import EVENT_KEY, PUSH, WATCH
-from scholarlake.operators.joins import skew_join
+from scholarlake.operators.joins import Lookup, prefilter, skew_join
 from scholarlake.operators.sessions import merge_sessions, sessionize
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.tables import Field, Table
 from scholarlake.sources.warehouse import Warehouse
-from scholarlake.streaming.job import MONTH, REPO, MergingJob
+from scholarlake.streaming.job import REPO, StreamJob
 from scholarlake.streaming.ledger import ledger_table, record_events
 
 SESSION_GAP = timedelta(minutes=30)
@@ -26,12 +26,12 @@ TREND_DAYS = 7
 TREND_MIN_WATCHES = 3
 
 
-class _PaperRepoEventStream(MergingJob):
+class _PaperRepoEventStream(StreamJob):
     event_type: str
 
     def __init__(self, warehouse: Warehouse, catalogue: Catalogue):
         super().__init__(warehouse)
-        self.repos = catalogue.linked
+        self.repos = Lookup.of(catalogue.linked())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(F.col("type") == self.event_type)
@@ -56,18 +56,17 @@ class PushSessionStream(_PaperRepoEventStream):
             Field("session_start", "timestamp", "Its first push."),
             Field("session_end", "timestamp", "Its last push."),
             Field("push_count", "bigint", "Its number of pushes."),
-            MONTH,
         ),
-        partition_by=MONTH.name,
+        key=("repo", "day"),
     )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        months = record_events(self.warehouse, self.ledger, batch)
+        days = record_events(self.warehouse, self.ledger, batch)
         key = ["repo", "day"]
-        recorded = _by_repo_and_day(self.warehouse.read_partitions(self.ledger, months))
+        recorded = _by_repo_and_day(self.warehouse.read_partitions(self.ledger, days))
         touched = _by_repo_and_day(batch).select(key).distinct()
         pieces = sessionize(skew_join(recorded, touched, key, "left_semi"), key, SESSION_GAP)
-        self.warehouse.upsert(self.table, pieces.withColumn(MONTH.name, month_of("day")), key)
+        self.warehouse.upsert(self.table, pieces)
 
     def result(self) -> DataFrame:
         return merge_sessions(super().result(), ["repo"], SESSION_GAP)
@@ -85,30 +84,29 @@ class TrendingRepoStream(_PaperRepoEventStream):
             Field("window_start", "timestamp", "First instant of the window."),
             REPO,
             Field("watch_count", "bigint", "Watches within the window."),
-            MONTH,
         ),
-        partition_by=MONTH.name,
+        key=("window_start", "repo"),
     )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a window below the threshold never has a row to withdraw."""
-        months = record_events(self.warehouse, self.ledger, batch)
-        recorded = self.warehouse.read_partitions(self.ledger, _with_neighbours(months))
+        days = record_events(self.warehouse, self.ledger, batch)
+        recorded = self.warehouse.read_partitions(self.ledger, _within_a_window_of(days))
+        recorded = prefilter(recorded, batch, "name")
         window = F.explode(F.sequence(F.date_sub("day", TREND_DAYS - 1), "day")).alias("first_day")
-        days = _by_repo_and_day(batch).select("repo", "day").distinct()
+        touched = _by_repo_and_day(batch).select("repo", "day").distinct()
         counts = (
             _by_repo_and_day(recorded)
             .groupBy("repo", "day")
             .count()
             .select("repo", window, "count")
-            .join(days.select("repo", window), ["repo", "first_day"], "left_semi")
+            .join(touched.select("repo", window), ["repo", "first_day"], "left_semi")
             .groupBy("repo", "first_day")
             .agg(F.sum("count").alias("watch_count"))
         )
-        trending = counts.where(F.col("watch_count") >= TREND_MIN_WATCHES).withColumns(
-            {"window_start": utc_midnight("first_day"), MONTH.name: month_of("first_day")}
-        )
-        self.warehouse.upsert(self.table, trending, ["window_start", "repo"])
+        trending = counts.where(F.col("watch_count") >= TREND_MIN_WATCHES)
+        trending = trending.withColumn("window_start", utc_midnight("first_day"))
+        self.warehouse.upsert(self.table, trending)
 
 
 def _by_repo_and_day(events: DataFrame) -> DataFrame:
@@ -116,6 +114,5 @@ def _by_repo_and_day(events: DataFrame) -> DataFrame:
     return events.select(F.col("name").alias("repo"), day, "created_at")
 
 
-def _with_neighbours(months: list[date]) -> set[date]:
-    """The months, given by their first days, and those just before and after each."""
-    return {(month + timedelta(days)).replace(day=1) for month in months for days in (-1, 0, 31)}
+def _within_a_window_of(days: list[date]) -> set[date]:
+    return {day + timedelta(apart) for day in days for apart in range(1 - TREND_DAYS, TREND_DAYS)}

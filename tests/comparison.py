@@ -15,22 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarlake.registry import Query
 
-TABLES = (
-    "paper_dump",
-    "paper_dump_prev",
-    "link_dump",
-    "link_dump_prev",
-    "repo_files",
-    "archive_events",
-)
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

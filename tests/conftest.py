@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,6 +66,14 @@ def data_dir(request, data_root: Path, make_lake: Callable[..., Lake]) -> str:
     return make_lake(**made_up[request.param]).data_dir
 
 
+@pytest.fixture
+def left_behind(spark: SparkSession) -> Callable[[], set[str]]:
+    """Lists what has appeared in the shared folder since the test began."""
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    return lambda: set(os.listdir(shared)) - before
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.rows import HOST, event, link, paper, pyproject, repo_file
+from tests.rows import HOST, event, fetch, link, paper, pyproject, repo_file
 
 _STACK = [f"lib{number}" for number in range(11)]
 
@@ -93,6 +93,20 @@ FILES = [
     repo_file("s/other", "\n".join([*_STACK[:10], "extra"])),
 ]
 
+FETCHES = [
+    *[fetch(repo_file("a/x", ""), "2023-10-02 10:00", 404)] * 2,
+    fetch(repo_file("a/x", "Torch>=2\nnew"), "2023-10-02 10:00:00.000001"),
+    fetch(repo_file("a/x", "server error"), "2023-11-01", 500),
+    fetch(repo_file("a/y", "tensorflow"), "2023-10-03"),
+    fetch(repo_file("a/y", b"\xff"), "2023-10-04"),
+    fetch(repo_file("A/new", "keras\ntorch[a] ==2.0;x"), "2023-10-05"),
+    fetch(repo_file("c/empty", "not found"), "2023-10-06", 404),
+    fetch(pyproject("c/empty", "shown"), "2023-10-06"),
+    fetch(pyproject("c/broken", "unknown"), "2023-10-07", None),
+    fetch(repo_file("s/0", ""), "2023-10-08", 404),
+    fetch(pyproject("only/later", "torch"), "2023-10-09"),
+]
+
 EVENTS = [
     event("other/first", "2022-11-01 00:00", "CreateEvent"),
     event("a/x", "2022-12-31 23:59:59.999999", filed="2023-01-02", repo_id=1),
@@ -124,4 +138,5 @@ TABLES = {
     "earlier_links": EARLIER_LINKS,
     "files": FILES,
     "events": EVENTS,
+    "fetches": FETCHES,
 }

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.rows import HOST, event, link, paper, repo_file
+from tests.rows import HOST, event, fetch, link, paper, repo_file
 
 _PAPERS = [None, "", " p0", "P0", "é", *(f"p{number}" for number in range(50))]
 _REPOS = [f"{owner}/{repo}" for owner in ("a", "A", "é", "b", "c", "") for repo in "uvwxyzX"]
@@ -30,6 +30,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     files = [row for repo in _REPOS for row in _files(draw, repo)]
     deliveries = [_event(draw) for _ in range(2500)]
     events = list({(row["event_id"], row["archive_day"]): row for row in deliveries}.values())
+    fetches = [row for repo in _REPOS[5:] for row in _fetches(draw, repo)]
     return {
         "papers": papers[:90] + papers[:9],
         "earlier_papers": papers[20:],
@@ -37,6 +38,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "earlier_links": links[20:],
         "files": files + files[::3],
         "events": events + events[::9],
+        "fetches": fetches + fetches[::4],
     }
 
 
@@ -70,6 +72,16 @@ def _files(draw: Random, repo: str) -> list[dict]:
     return draw.sample(files, draw.choice([0, 1, 2, 2]))
 
 
+def _fetches(draw: Random, repo: str) -> list[dict]:
+    times = ["02 10:00", "02 10:20", "02 10:40", "02 11:00", "09 00:00"]
+    times = draw.sample(times, draw.randrange(6))
+    return [
+        fetch(file, f"2023-10-{time}", draw.choice([None, 500, 404, 404, 200, 200, 200]))
+        for time in times
+        for file in _files(draw, repo)
+    ]
+
+
 def _event(draw: Random) -> dict:
     evening = datetime.fromisoformat(f"{draw.choice(_EVENINGS)} 22:30")
     made = evening + timedelta(minutes=30 * draw.randrange(6), microseconds=draw.choice([-1, 0, 0]))

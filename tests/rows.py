@@ -36,6 +36,9 @@ LINK_SCHEMA = pa.schema(
     ]
 )
 FILE_SCHEMA = pa.schema([(name, _TEXT) for name in ("repo_url", "path", "encoding", "content")])
+FETCH_SCHEMA = pa.schema(
+    [*FILE_SCHEMA, ("fetched_at", pa.timestamp("us", "UTC")), ("status", pa.int32())]
+)
 EVENT_SCHEMA = pa.schema(
     [
         ("event_id", pa.int64()),
@@ -79,6 +82,10 @@ def pyproject(name: str, *libraries: str) -> dict:
     return repo_file(name, f"[project]\ndependencies = {json.dumps(libraries)}\n", "pyproject.toml")
 
 
+def fetch(file: dict, fetched: str, status: int | None = 200) -> dict:
+    return {**file, "fetched_at": at(fetched).replace(tzinfo=timezone.utc), "status": status}
+
+
 def event(
     name: str | None,
     created: str = "2023-03-01 12:00",
@@ -105,13 +112,21 @@ def write_rows(path: Path, rows: list[dict], schema: pa.Schema) -> None:
 
 
 def write_data_folder(
-    folder: Path, papers=(), links=(), files=(), events=(), earlier_papers=(), earlier_links=()
+    folder: Path,
+    papers=(),
+    links=(),
+    files=(),
+    events=(),
+    earlier_papers=(),
+    earlier_links=(),
+    fetches=(),
 ) -> str:
     write_rows(folder / "paper_dump.parquet", papers, PAPER_SCHEMA)
     write_rows(folder / "paper_dump_prev.parquet", earlier_papers, PAPER_SCHEMA)
     write_rows(folder / "link_dump.parquet", links, LINK_SCHEMA)
     write_rows(folder / "link_dump_prev.parquet", earlier_links, LINK_SCHEMA)
     write_rows(folder / "repo_files.parquet", files, FILE_SCHEMA)
+    write_rows(folder / "repo_file_fetches.parquet", fetches, FETCH_SCHEMA)
     write_rows(folder / "archive_events.parquet", events, EVENT_SCHEMA)
     return str(folder)
 

@@ -14,15 +14,18 @@ from scholarlake.plans.daily import Sources, run_daily, utc_yesterday
 from scholarlake.plans.history import LINK_HISTORY
 from scholarlake.reports.build import build_reports
 from scholarlake.reports.definitions import BY_CONFERENCE, REPORTS
+from scholarlake.sources.archive import DayNotArrivedError
 from scholarlake.sources.tables import PAPER_REPO_ACTIVITY_BY_DAY, REPO_ACTIVITY
 from scholarlake.sources.warehouse import Warehouse
 from scholarlake.streaming.repos import LastPushStream
 from tests.comparison import rows_of, tuples
 from tests.rows import (
+    FETCH_SCHEMA,
     FILE_SCHEMA,
     at,
     day,
     event,
+    fetch,
     link,
     paper,
     pyproject,
@@ -154,14 +157,58 @@ def test_a_first_run_that_stopped_is_finished_by_starting_it_again(warehouse, so
 
 
 def test_the_run_day_defaults_to_yesterday(warehouse, sources):
-    assert run_daily(warehouse, sources).day == utc_yesterday()
+    assert run_daily(warehouse, sources, check_arrival=False).day == utc_yesterday()
+
+
+@pytest.mark.parametrize("command", ["daily", "activity", "merge-activity", "stage-pushes"])
+def test_a_day_that_has_not_arrived_is_refused_before_any_write(filled, sources, command):
+    options = ["--warehouse", filled.root, "--archive", sources.archive, "--day", "2023-03-02"]
+    if command == "daily":
+        options += ["--dumps", sources.dumps, "--repo-files", sources.repo_files]
+    before = set(Path(filled.root).rglob("*"))
+    with pytest.raises(DayNotArrivedError):
+        main([command, *options])
+    assert set(Path(filled.root).rglob("*")) == before
+
+
+def test_the_flow_leaves_no_working_table_whether_or_not_it_succeeds(
+    warehouse, sources, tmp_path, left_behind
+):
+    unreadable = tmp_path / f"archive_day={RUN_DAY}" / "events.parquet"
+    unreadable.parent.mkdir()
+    unreadable.write_text("made up for the test: not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_daily(warehouse, replace(sources, archive=str(tmp_path)), RUN_DAY)
+    assert not left_behind()
+    run_daily(warehouse, sources, RUN_DAY)
+    assert not left_behind()
 
 
 def test_the_daily_command_runs_the_flow(warehouse, sources):
     inputs = ["--dumps", sources.dumps, "--repo-files", sources.repo_files]
     inputs += ["--archive", sources.archive, "--day", str(RUN_DAY)]
-    main(["daily", "--warehouse", warehouse.root, *inputs])
+    main(["daily", "--warehouse", warehouse.root, *inputs, "--reports"])
     assert rows_of(table_census(warehouse)) == AFTER_FIRST_RUN
+    moved = warehouse.sql("FROM {report_change}").where("model = 'dl_framework_counts'")
+    assert rows_of(moved) == [("dl_framework_counts", None, "torch", "repo_count", None, 5)]
+
+
+def test_the_maintenance_commands(spark, warehouse, sources, tmp_path, capsys):
+    def run(*arguments: str) -> None:
+        main([*arguments, "--warehouse", warehouse.root])
+
+    write_rows(tmp_path / "fetches", [fetch(pyproject("a/y", "keras"), "2023-10-02")], FETCH_SCHEMA)
+    fetched = ("--repo-files", sources.repo_files, "--fetches", str(tmp_path / "fetches"))
+    run_daily(warehouse, sources, RUN_DAY)
+    run("publish", "--database", "maintained")
+    run("refresh-dependencies", *fetched)
+    run("compact", "paper_repo_deps", "paper")
+    refreshed = spark.table("maintained.paper_repo_deps").where("repo_url LIKE '%y'")
+    assert rows_of(refreshed.select("repo_dep")) == [("keras",)]
+    run("library-history", *fetched)
+    assert rows_of(warehouse.sql("SELECT count(valid_to) FROM {library_history}")) == [(2,)]
+    run("unused", "paper_repo_deps")
+    assert capsys.readouterr().out.count("paper_repo_deps/write=") >= 1
 
 
 def test_each_job_has_its_own_command(spark, warehouse, sources, capsys):

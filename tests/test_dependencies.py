@@ -10,10 +10,11 @@ from scholarlake.plans.dependencies import (
     rebuild_dependencies,
     update_dependencies,
 )
+from scholarlake.plans.manifest_changes import Refresh, refresh_dependencies
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.tables import PAPER_REPO_DEPS
 from tests.comparison import bag, rows_of
-from tests.rows import HOST, day, link, paper, pyproject, repo_file
+from tests.rows import HOST, day, fetch, link, paper, pyproject, repo_file
 
 YEAR = DayRange(day("2023-01-01"), day("2023-12-31"))
 
@@ -124,6 +125,46 @@ def test_several_commits_store_the_same_rows_as_one(make_lake, warehouse):
     assert warehouse.is_loaded(PAPER_REPO_DEPS)
 
 
+def test_a_much_linked_long_manifest_is_written_by_all_tasks(make_lake, warehouse):
+    lake = make_lake(
+        papers=[paper(f"p{number}") for number in range(4000)],
+        links=[link(f"p{number}", "a/x") for number in range(4000)],
+        files=[repo_file("a/x", "\n".join(f"lib{number}" for number in range(2000)))],
+    )
+    run = append_dependencies(warehouse, lake.catalogue(), lake.repo_files(), YEAR)
+    assert (run.appended_rows, len(warehouse.files(PAPER_REPO_DEPS))) == (8_000_000, 8)
+
+
+def test_a_refresh_rewrites_only_what_changed_and_follows_an_undone_edit(make_lake, warehouse):
+    def lake_after(*fetches: dict):
+        return make_lake(
+            earlier_papers=[paper("p")],
+            earlier_links=[link("p", "a/same")],
+            papers=[paper("p")],
+            links=[link("p", name) for name in ("a/same", "a/edited/docs", "a/gone", "a/new")],
+            files=[repo_file(f"a/{name}", name) for name in ("same", "edited", "gone")],
+            fetches=fetches,
+        )
+
+    def refresh(lake) -> Refresh:
+        job = (warehouse, lake.catalogue(), lake.repo_files(), lake.file_fetches())
+        return refresh_dependencies(*job, YEAR)
+
+    fetches = [
+        fetch({**repo_file("a/same", ""), "encoding": "utf-8", "content": "same"}, "2023-10-02"),
+        fetch(repo_file("a/edited", "other"), "2023-10-02"),
+        fetch(repo_file("a/gone", ""), "2023-10-02", 404),
+        fetch(pyproject("a/new", "new"), "2023-10-02"),
+    ]
+    lake = lake_after(*fetches)
+    for view in (lake.previous(), lake):
+        append_dependencies(warehouse, view.catalogue(), view.repo_files(), YEAR)
+    assert [refresh(lake), refresh(lake)] == [Refresh(3, rewritten_files=1), Refresh(0, 0)]
+    assert {entry for _, entry in stored(warehouse)} == {"same", "other", "new"}
+    refresh(lake_after(*fetches, fetch(repo_file("a/edited", "edited"), "2023-10-03")))
+    assert stored(warehouse) == {("p", entry): 1 for entry in ("same", "edited", "new")}
+
+
 def test_whole_file_mode_stores_every_line(make_lake, warehouse):
     both = "[tool.poetry.dependencies]\n lib = 1\ndependencies = []"
     lake = make_lake(

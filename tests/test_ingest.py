@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 
 from scholarlake.plans.ingest import ingest_dumps, ingest_links, ingest_papers
 from scholarlake.plans.loading import Load, load_all_or_nothing
-from scholarlake.sources.dumps import parsed_dump
+from scholarlake.sources.dumps import IncompleteDumpError
 from scholarlake.sources.tables import PAPER, PAPER_REPO
 from tests.comparison import bag, rows_of
 from tests.rows import HOST, day, frame, link, paper, write_dump, write_dumps
@@ -19,6 +20,9 @@ LAYOUTS = {
     "tabs and CRLF": lambda rows: json.dumps(rows, indent="\t").replace("\n", "\r\n") + "\r\n",
     "no indentation": lambda rows: json.dumps(rows, indent=0),
     "one line": json.dumps,
+    "a line each": lambda rows: "[\n" + ",\n".join(map(json.dumps, rows)) + "\n]",
+    "joined braces": lambda rows: f"[ {', '.join(json.dumps(row, indent=2) for row in rows)} ]",
+    "blank first line": lambda rows: "\n" + json.dumps(rows, indent=4),
 }
 
 
@@ -78,13 +82,50 @@ def test_the_layout_of_a_dump_does_not_matter(warehouse, tmp_path, layout):
     assert stored == [("p1", title), ("p2", None), ("p3", None)]
 
 
-def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_one_large_file_is_parsed_by_several_tasks(spark, warehouse, tmp_path, layout):
     draw = random.Random(3)
-    papers = [paper(f"p{number}", abstract=draw.randbytes(2048).hex()) for number in range(1024)]
-    dumps = write_dumps(tmp_path / "with space", papers)
-    with parsed_dump(spark, f"{dumps}/papers*", "paper_url string") as rows:
-        assert rows.distinct().count() == len(papers)
-        assert len(rows.inputFiles()) == min(4, spark.sparkContext.defaultParallelism)
+    papers = [
+        paper(f"p{number}", abstract=draw.randbytes(2048).hex(), methods=[{"name": "a"}] * 2)
+        for number in range(1024)
+    ]
+    ingest_papers(warehouse, write_dumps(tmp_path / "with space", LAYOUTS[layout](papers)))
+    assert warehouse.read(PAPER).distinct().count() == len(papers)
+    assert len(warehouse.files(PAPER)) == min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_each_part_is_cut_by_its_own_indentation(warehouse, tmp_path, caplog):
+    for indent in (3, 1):
+        papers = [paper(f"p{indent}-{n}", methods=[{"name": "a"}] * 2) for n in range(26)]
+        write_dump(tmp_path / "papers" / f"[{indent}].gz", json.dumps(papers, indent=indent))
+    assert ingest_papers(warehouse, str(tmp_path)).stored_rows == 52
+    assert "reading each file whole" not in caplog.text
+
+
+def test_a_nested_object_that_looks_like_an_element_is_not_taken_for_one(warehouse, tmp_path):
+    papers = [paper("p1", cites=[{"paper_url": "inner"}]), paper("p2")]
+    ingest_papers(warehouse, write_dumps(tmp_path, json.dumps(papers)))
+    assert rows_of(warehouse.read(PAPER).select("paper_url")) == [("p1",), ("p2",)]
+
+
+@pytest.mark.parametrize("is_packed", [True, False])
+def test_an_empty_part_beside_a_good_one_is_refused(warehouse, tmp_path, is_packed):
+    write_dump(tmp_path / "papers" / "1.gz", [paper("p1")])
+    empty = tmp_path / "papers" / "2.gz"
+    write_dump(empty, "") if is_packed else empty.touch()
+    with pytest.raises(IncompleteDumpError, match="2.gz holds no array"):
+        ingest_papers(warehouse, str(tmp_path))
+
+
+def test_a_broken_link_dump_leaves_both_tables_as_they_were(warehouse, tmp_path):
+    ingest_dumps(warehouse, write_dumps(tmp_path / "good", [paper("old")], [link("old", "a/x")]))
+    before = set(Path(warehouse.root).rglob("*"))
+    cut_off = json.dumps([link("new", "a/y")], indent=2)[:-2]
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD|cut off"):
+        ingest_dumps(warehouse, write_dumps(tmp_path / "bad", [paper("new")], cut_off))
+    assert set(Path(warehouse.root).rglob("*")) == before
+    for table in (PAPER, PAPER_REPO):
+        assert rows_of(warehouse.read(table).select("paper_url")) == [("old",)]
 
 
 @pytest.mark.parametrize("ending", ["", "[", '"p1', "}", "},", '"p2"\n  }'])

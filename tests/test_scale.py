@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarlake.operators.copies import expand_copies
+from scholarlake.operators.copies import expand_copies, expanded
 from scholarlake.operators.joins import Lookup, block_join, prefilter, skew_join
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.registry import named_queries
@@ -101,6 +101,15 @@ def test_copies_are_exact_at_chunk_boundaries(spark):
     assert bag(expand_copies(rows)) == expected
 
 
+@pytest.mark.parametrize("by", [None, "day"])
+def test_rows_are_shuffled_before_they_are_repeated_and_a_busy_day_is_shared(spark, by):
+    rows = spark.range(300).selectExpr("id", "id % 3 AS day", "if(day = 0, 50000, 1) AS copies")
+    with expanded(rows, by=by) as repeated:
+        plan = plan_of(repeated)
+        assert plan.index("Generate") < plan.index("Exchange")
+        assert repeated.count() == 5_000_200 and largest_share(repeated) < 0.4
+
+
 def test_top_rows_are_limited_before_the_shuffle(facts):
     plan = plan_of(top_per_group(facts, "key", ["id"], 10, "place"))
     assert "WindowGroupLimit" in plan and "row_number(), 10, Partial" in plan

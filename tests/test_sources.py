@@ -10,10 +10,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from scholarlake.plans.compaction import compact
 from scholarlake.settings import Settings
 from scholarlake.sources import scratch
-from scholarlake.sources.archive import DayRange, read_events
+from scholarlake.sources.archive import DayNotArrivedError, DayRange, read_events, require_day
 from scholarlake.sources.tables import Field, Table
+from scholarlake.sources.views import NameTakenError
 from scholarlake.sources.warehouse import TableNotReadyError, Warehouse
 from tests.comparison import bag, rows_of
 from tests.rows import day, event, frame, write_archive
@@ -21,6 +23,7 @@ from tests.rows import day, event, frame, write_archive
 FIELDS = (Field("key", "int", "The key.", required=True), Field("part", "string", "Its part."))
 PLAIN = Table("plain", "A table for the tests.", FIELDS)
 PARTED = Table("parted", "A partitioned one.", (*FIELDS, Field("value", "int", "A value.")), "part")
+KEYED = Table("keyed", "One that takes upserts.", PARTED.fields, key=("key",))
 
 
 def plain(spark, *keys):
@@ -31,6 +34,11 @@ def parted(spark, *rows):
     return frame(spark, list(rows), PARTED.schema)
 
 
+def failing(rows):
+    """The rows, and after them a task that fails."""
+    return rows.union(rows.withColumn("key", F.raise_error("lost").cast("int")))
+
+
 def test_a_created_table_is_empty_typed_and_not_yet_loaded(warehouse):
     assert not warehouse.exists(PLAIN)
     assert [warehouse.create(PLAIN), warehouse.create(PLAIN)] == [True, False]
@@ -51,18 +59,30 @@ def test_replace_and_append_store_the_declared_columns(spark, warehouse):
     assert bag(warehouse.read(PLAIN)) == {(2, "x"): 2, (3, "x"): 1}
 
 
-def test_a_half_replaced_table_refuses_readers_until_it_is_written_again(spark, warehouse):
+def test_a_failed_write_leaves_the_rows_and_the_folder_as_they_were(spark, warehouse):
     with pytest.raises(TableNotReadyError, match="has no table"):
         warehouse.read(PLAIN)
     warehouse.replace(PLAIN, plain(spark, 1))
-    with pytest.raises(Exception, match="lost"):
-        warehouse.replace(PLAIN, plain(spark, 2).withColumn("key", F.raise_error("lost")))
-    with pytest.raises(TableNotReadyError, match="has not finished"):
-        warehouse.read(PLAIN)
+    for write in (warehouse.replace, warehouse.append):
+        with pytest.raises(Exception, match="lost"):
+            write(PLAIN, failing(plain(spark, 2)))
+        assert rows_of(Warehouse(spark, warehouse.root).read(PLAIN)) == [(1, "x")]
     warehouse.replace(PLAIN, plain(spark, 3))
     assert rows_of(warehouse.read(PLAIN)) == [(3, "x")]
 
 
+def test_a_run_removes_only_its_own_folders_and_lists_those_of_earlier_runs(spark, warehouse):
+    warehouse.replace(PLAIN, plain(spark, 0))
+    (first,) = warehouse.paths(PLAIN)
+    next_run = Warehouse(spark, warehouse.root)
+    for key in (1, 2, 3):
+        before = next_run.read(PLAIN)
+        next_run.replace(PLAIN, plain(spark, key))
+        assert rows_of(before) == [(key - 1, "x")]
+    unused = next_run.unused_folders(PLAIN)
+    assert len(unused) == 2 and unused[0] == warehouse.location(PLAIN, first)
+
+
 def test_write_once_fills_only_an_absent_or_empty_table(spark, warehouse):
     attempts = [plain(spark), plain(spark, 1), plain(spark, 2)]
     assert [warehouse.write_once(PLAIN, rows) for rows in attempts] == [True, True, False]
@@ -75,12 +95,40 @@ def test_replacing_partitions_leaves_the_others(spark, warehouse):
     assert rows_of(warehouse.read(PARTED)) == [(3, "c", 0), (4, "a", 0)]
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, warehouse):
-    warehouse.replace(PARTED, parted(spark, (1, "a", 0), (2, "a", 0), (3, "b", 0)))
-    untouched = set(Path(warehouse.location(PARTED), "part=b").iterdir())
-    warehouse.upsert(PARTED, parted(spark, (2, "a", 9), (4, "c", 9)), ["key"])
-    assert rows_of(warehouse.read(PARTED)) == [(1, "a", 0), (2, "a", 9), (3, "b", 0), (4, "c", 9)]
-    assert set(Path(warehouse.location(PARTED), "part=b").iterdir()) == untouched
+def test_an_upsert_rewrites_nothing_and_one_that_failed_is_repaired_by_its_replay(spark, warehouse):
+    warehouse.upsert(KEYED, parted(spark, (1, "a", 0), (2, "a", 0), (2, "b", 0)))
+    files, changes = warehouse.files(KEYED), parted(spark, (2, "a", 9), (4, "c", 9))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.upsert(KEYED, failing(changes))
+    assert warehouse.read(KEYED).count() == 3
+    for _ in range(2):
+        warehouse.upsert(KEYED, changes)
+    assert rows_of(warehouse.sql("FROM {keyed}")) == [(1, "a", 0), (2, "a", 9), (4, "c", 9)]
+    assert files.items() < warehouse.files(KEYED).items()
+
+
+def test_upserts_are_folded_before_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("scholarlake.sources.warehouse._UPSERTS_PER_FOLD", 3)
+    for value in range(5):
+        warehouse.upsert(KEYED, parted(spark, (value % 3, "a", value)))
+    assert len(warehouse.paths(KEYED)) == 2
+    assert rows_of(warehouse.read(KEYED)) == [(0, "a", 3), (1, "a", 4), (2, "a", 2)]
+
+
+@pytest.mark.parametrize("table", [PLAIN, PARTED], ids=lambda table: table.name)
+def test_compaction_merges_only_small_files_and_keeps_every_row(spark, warehouse, table):
+    large = spark.range(0, 20_000, 1, 1).selectExpr("hash(id) AS key", "'a' AS part", "0 AS value")
+    warehouse.append(table, large.union(parted(spark, (1, "a", 0))))
+    for _ in range(2):
+        warehouse.append(table, parted(spark, (1, "a", 0), (2, "b", 0)))
+    sizes, rows = warehouse.files(table), bag(warehouse.read(table))
+    assert compact(warehouse, table, target_bytes=100_000).merged_files == len(sizes) - 1
+    assert max(sizes, key=sizes.get) in warehouse.files(table)
+    assert len(warehouse.files(table)) == (3 if table.partition_by else 2)
+    assert compact(warehouse, table, target_bytes=100_000).merged_files == 0
+    assert bag(warehouse.read(table)) == rows
+    warehouse.append(table, parted(spark, (3, "c", 0)))
+    assert warehouse.read(table).count() == rows.total() + 1
 
 
 def test_a_foreign_folder_is_never_overwritten(spark, warehouse):
@@ -99,10 +147,32 @@ def test_descriptions_reach_the_files_and_the_sql_catalog(spark, warehouse):
         assert rows_of(spark.sql("SELECT key FROM described.plain")) == [(key,)]
     assert warehouse.describe(PLAIN)["description"] == PLAIN.description
     assert spark.catalog.getTable("described.plain").description == PLAIN.description
-    for stored in (spark.read.parquet(warehouse.location(PLAIN)), spark.table("described.plain")):
+    files = spark.read.parquet(warehouse.location(PLAIN, *warehouse.paths(PLAIN)))
+    for stored in (files, spark.table("described.plain")):
         assert stored.schema["key"].metadata["comment"] == "The key."
 
 
+def test_a_registered_name_shows_every_session_the_current_rows(spark, warehouse):
+    client = spark.newSession()
+    warehouse.create(PARTED)
+    warehouse.register(PARTED, "shared")
+    assert client.table("shared.parted").isEmpty()
+    warehouse.replace(PARTED, parted(spark, (1, "a", 0)))
+    assert rows_of(client.table("shared.parted")) == [(1, "a", 0)]
+    Warehouse(spark, warehouse.root).append(PARTED, parted(spark, (2, "b", 0)))
+    assert rows_of(client.table("shared.parted")) == [(1, "a", 0), (2, "b", 0)]
+
+
+def test_a_name_that_stands_for_another_warehouse_is_refused(spark, warehouse, tmp_path):
+    other = Warehouse(spark, str(tmp_path / "other"))
+    other.replace(PLAIN, plain(spark, 2))
+    warehouse.replace(PLAIN, plain(spark, 1))
+    warehouse.register(PLAIN, "taken")
+    with pytest.raises(NameTakenError):
+        other.register(PLAIN, "taken")
+    assert rows_of(spark.table("taken.plain")) == [(1, "x")]
+
+
 def test_a_warehouse_under_a_relative_path_is_registered_where_it_lies(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path))
     warehouse.replace(PLAIN, plain(spark, 1))
@@ -143,6 +213,15 @@ def test_only_the_wanted_day_folders_are_listed(spark, tmp_path):
     assert read_events(spark, archive).count() == 4
 
 
+def test_a_day_has_arrived_once_the_archive_has_rows_of_it_or_a_later_one(spark, tmp_path):
+    archive = write_archive(tmp_path, [event("a/x", f"2023-03-0{number}") for number in (1, 3)])
+    (tmp_path / "archive_day=2023-03-04").mkdir()
+    require_day(spark, archive, day("2023-03-02"))
+    require_day(spark, archive, day("2023-03-03"))
+    with pytest.raises(DayNotArrivedError):
+        require_day(spark, archive, day("2023-03-04"))
+
+
 def test_settings_come_from_the_session(spark, set_conf):
     assert Settings.of(spark) == Settings()
     set_conf({"spark.scholarlake.codeHost": "https://forge.example"})

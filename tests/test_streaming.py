@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -143,6 +144,44 @@ def test_a_requirements_file_withdraws_what_pyproject_gave(spark, warehouse, tmp
     assert counts == [("kept", 3), ("new", 1)]
 
 
+def test_after_a_restart_with_a_new_catalogue_earlier_pushes_keep_their_weight(
+    warehouse, catalogue, inbox, make_lake
+):
+    pushes = [event(name, "2023-05-01") for name in ("a/x", "c/z")]
+    inbox.feed(RepoActionsStream(warehouse, catalogue), *pushes)
+    newer = make_lake(papers=[paper("p1")], links=[link("p1", "a/x"), link("p1", "c/z")])
+    assert inbox.feed(RepoActionsStream(warehouse, newer.catalogue()), *pushes) == [
+        (at("2023-05-01"), "a/x", 2 + 1),
+        (at("2023-05-01"), "c/z", 0 + 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job_type, rows_written",
+    [(PushSessionStream, 1), (TrendingRepoStream, 7), (LastPushStream, 1), (RepoActionsStream, 1)],
+)
+def test_one_event_reads_no_other_days_and_writes_only_its_rows(
+    warehouse, catalogue, inbox, job_type, rows_written
+):
+    job = job_type(warehouse, catalogue)
+    kind, days = getattr(job, "event_type", "PushEvent"), ("2023-05-01", "2023-05-20")
+    inbox.feed(job, *(event(name, day, kind) for name in ("a/x", "b/y") for day in days * 3))
+    for file in Path(warehouse.root).glob(f"*/*/day={days[0]}/*.parquet"):
+        file.write_text("made unreadable for the test")
+    before = warehouse.paths(job.table)
+    inbox.feed(job, event("a/x", days[1], kind))
+    *kept, added = warehouse.paths(job.table)
+    assert (kept, warehouse.read(job.table, [added]).count()) == (before, rows_written)
+
+
+def test_one_manifest_writes_only_the_counts_that_it_changes(spark, warehouse, tmp_path):
+    job = LibraryCountStream(warehouse)
+    inbox = Inbox(spark, tmp_path / "inbox", FILE_SCHEMA, repo_file_stream)
+    inbox.feed(job, pyproject("r/1", "kept"), repo_file("r/2", "a\nb\nc"))
+    inbox.feed(job, repo_file("r/1", "kept\na"))
+    assert rows_of(warehouse.read(job.table, warehouse.paths(job.table)[1:])) == [("a", 2, 1)]
+
+
 @pytest.mark.parametrize("job_type", [RepoActionsStream, PushSessionStream, TrendingRepoStream])
 def test_a_batch_without_relevant_events_changes_nothing(warehouse, catalogue, inbox, job_type):
     assert inbox.feed(job_type(warehouse, catalogue), event("c/z", kind="ForkEvent")) == []
