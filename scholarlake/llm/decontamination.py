@@ -19,9 +19,17 @@ from pyspark.sql import functions as F
 
 from scholarlake.llm import templates
 from scholarlake.llm.ragged import Ragged
-from scholarlake.llm.tasks import Batches, Columns, document_texts, map_batches, sliced, whole_text
+from scholarlake.llm.tasks import (
+    Batches,
+    Columns,
+    document_texts,
+    map_batches,
+    sliced,
+    whole_text,
+    without_documents,
+)
 from scholarlake.llm.words import window_hashes
-from scholarlake.operators.joins import Lookup, skew_join
+from scholarlake.operators.joins import skew_join
 from scholarlake.sources.scratch import materialize_measured
 
 _MIN_ITEM_WORDS = 4
@@ -88,7 +96,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
     leaks = _leaks(documents, benchmark, min_words, min_share).select("doc_id").distinct()
-    return Lookup.of(leaks).join(documents, "doc_id", "left_anti").select(documents["*"])
+    return without_documents(documents, leaks)
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, words: int, share: float) -> DataFrame:

@@ -9,6 +9,7 @@ of n near copies costs rows in proportion to n, never its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache, partial
 
 import numpy as np
@@ -26,10 +27,11 @@ from scholarlake.llm.tasks import (
     map_batches,
     sliced,
     whole_groups,
+    without_documents,
 )
 from scholarlake.operators.graphs import component_roots
-from scholarlake.operators.joins import Lookup, prefilter, skew_join
-from scholarlake.sources.scratch import discard, materialize, materialize_measured
+from scholarlake.operators.joins import prefilter, skew_join
+from scholarlake.sources.scratch import discard, materialize, materialize_measured, staged
 
 # A graph that has been contracted to this many links is finished in one task.
 _LINKS_IN_A_TASK = 250_000
@@ -58,11 +60,12 @@ def find_near_duplicates(
     compare = partial(_links_in_cells, sets, texts, minhash)
 
     members, largest = materialize_measured(_bucket_members(sets), F.max("size"))
-    groups = _connect(compare(_first_cells(members, cell_rows)).union(_copies(sketches, sets)))
+    with compare(_first_cells(members, cell_rows)) as links:
+        groups = _connect(links.union(_copies(sketches, sets)))
     if largest > cell_rows:
         so_far = groups
-        further = compare(_remaining_cells(members, so_far, cell_rows))
-        groups = _connect(further.union(so_far))
+        with compare(_remaining_cells(members, so_far, cell_rows)) as links:
+            groups = _connect(links.union(so_far))
         discard(so_far)
 
     result = materialize(_components(sketches, groups))
@@ -72,8 +75,7 @@ def find_near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns."""
-    copies = find_near_duplicates(documents, minhash).where("NOT kept").select("doc_id")
-    return Lookup.of(copies).join(documents, "doc_id", "left_anti").select(documents["*"])
+    return without_documents(documents, find_near_duplicates(documents, minhash).where("NOT kept"))
 
 
 def _one_per_set(sketches: DataFrame) -> DataFrame:
@@ -142,16 +144,17 @@ def _dealt_into(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
 
 
+@contextmanager
 def _links_in_cells(
     sets: DataFrame, texts: DataFrame, minhash: MinHash, cells: DataFrame
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Links (a, b) that connect whatever the similar pairs within the cells connect."""
     sketched = skew_join(cells, sets.drop("set_key"), "doc_id")
     schema = "cell long, doc_id long, text_hash long, group long, seat int, partners binary"
-    candidates = materialize(map_batches(_by_cell(sketched), partial(_screen, minhash), schema))
-    wanted = prefilter(texts, candidates, "doc_id").dropDuplicates(["doc_id", "text_hash"])
-    with_texts = _by_cell(candidates.join(wanted, ["doc_id", "text_hash"]))
-    return map_batches(with_texts, partial(_confirm, minhash), "a long, b long")
+    with staged(map_batches(_by_cell(sketched), partial(_screen, minhash), schema)) as candidates:
+        wanted = prefilter(texts, candidates, "doc_id").dropDuplicates(["doc_id", "text_hash"])
+        with_texts = _by_cell(candidates.join(wanted, ["doc_id", "text_hash"]))
+        yield map_batches(with_texts, partial(_confirm, minhash), "a long, b long")
 
 
 def _by_cell(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scholarlake.operators.joins import Lookup
 from scholarlake.sources import scratch, storage
 
 Batches = Iterable[pa.RecordBatch]
@@ -39,6 +40,12 @@ def document_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose doc_id is not among the unwanted ones, with their columns as they were."""
+    doc_ids = unwanted.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+    return Lookup.of(doc_ids).join(documents, "doc_id", "left_anti").select(documents["*"])
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:

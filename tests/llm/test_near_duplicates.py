@@ -93,8 +93,10 @@ def test_rows_without_or_with_a_shared_id(spark):
     ]
 
 
-def test_dropping_keeps_all_columns_in_their_order(spark):
-    given = documents(spark, [(2, "a b"), (1, "A b"), (3, None)]).select("kept", "text", "doc_id")
+def test_dropping_keeps_all_columns_even_if_the_copies_fit_no_broadcast(spark, set_conf):
+    set_conf({"spark.scholarlake.broadcastLimitBytes": "0"})
+    given = documents(spark, [(2, "a b"), (1, "A b"), (3, None)])
+    given = given.selectExpr("kept", "text", "int(doc_id)")
     assert rows_of(drop_near_duplicates(given)) == [("extra", None, 3), ("extra", "A b", 1)]
 
 
