@@ -23,7 +23,7 @@ from scholarlake.operators.manifests import PyprojectMode, preferred_manifests
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.scratch import staged, staged_measured
-from scholarlake.sources.tables import PAPER_REPO_DEPS
+from scholarlake.sources.tables import CHANGED_MANIFEST, PAPER_REPO_DEPS
 from scholarlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,10 @@ def rebuild_dependencies(
     """Replace paper_repo_deps with a fresh backfill; returns the number of rows stored.
 
     Only this drops withdrawn links, and adds the later papers of a repository that is stored.
+    Earlier refreshes are forgotten, so that the next one applies every changed manifest again.
     """
+    if warehouse.exists(CHANGED_MANIFEST):
+        warehouse.replace(CHANGED_MANIFEST, warehouse.read(CHANGED_MANIFEST, paths=[]))
     candidates = candidate_links(catalogue.papers, catalogue.links, dates)
     with staged(candidates) as candidates, rows_of_links(candidates, files, mode) as rows:
         stored = warehouse.replace(PAPER_REPO_DEPS, rows, covers=str(dates))

@@ -19,20 +19,11 @@ from scholarlake.settings import Settings
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.catalogue import Catalogue
 from scholarlake.sources.scratch import staged, staged_measured
-from scholarlake.sources.tables import PAPER_REPO_DEPS, Field, Table
+from scholarlake.sources.tables import CHANGED_MANIFEST, PAPER_REPO_DEPS, Field, Table
 from scholarlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CHANGED_MANIFEST = Table(
-    "changed_manifest",
-    "The repositories whose stored dependencies come from another manifest than their first.",
-    (
-        Field("root_url", "string", "Root of the repository.", required=True),
-        Field("digest", "string", "Digest of that manifest; null if there is none any more."),
-    ),
-)
-
 LIBRARY_HISTORY = Table(
     "library_history",
     "One row per repository, library and unbroken period of use.",

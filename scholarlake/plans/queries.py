@@ -19,7 +19,7 @@ from scholarlake.plans.loading import load_all_or_nothing
 from scholarlake.session import concurrently
 from scholarlake.sources.archive import DayRange
 from scholarlake.sources.lake import Lake
-from scholarlake.sources.scratch import materialize, staged
+from scholarlake.sources.scratch import new_folder
 from scholarlake.sources.tables import (
     PAPER,
     PAPER_REPO,
@@ -119,9 +119,14 @@ def warehouse_sql_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the four core tables' columns, read by name from a second SQL session."""
     warehouse, database = Warehouse.temporary(spark), f"scholarlake_{uuid4().hex}"
     fill_core_tables(warehouse, Lake(spark, data_dir))
-    sql_access.publish_core_tables(warehouse, database)
-    with staged(sql_access.column_profile(spark.newSession(), database), spark) as profile:
-        return materialize(profile)
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{new_folder(spark, 'database')}'")
+    try:
+        sql_access.publish_core_tables(warehouse, database)
+        profile = sql_access.column_profile(spark.newSession(), database)
+        # A row per column, taken over from the second session while the names still exist.
+        return spark.createDataFrame(profile.collect(), profile.schema)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def push_events_write_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,15 @@ PAPER_REPO_DEPS = Table(
     ),
 )
 
+CHANGED_MANIFEST = Table(
+    "changed_manifest",
+    "The repositories whose stored dependencies come from another manifest than their first.",
+    (
+        Field("root_url", "string", "Root of the repository.", required=True),
+        Field("digest", "string", "Digest of that manifest; null if there is none any more."),
+    ),
+)
+
 REPO_ACTIVITY = Table(
     "repo_activity",
     "Pushes to any repository on the archive days of the latest staging run.",

@@ -163,6 +163,8 @@ def test_a_refresh_rewrites_only_what_changed_and_follows_an_undone_edit(make_la
     assert {entry for _, entry in stored(warehouse)} == {"same", "other", "new"}
     refresh(lake_after(*fetches, fetch(repo_file("a/edited", "edited"), "2023-10-03")))
     assert stored(warehouse) == {("p", entry): 1 for entry in ("same", "edited", "new")}
+    rebuild_dependencies(warehouse, lake.catalogue(), lake.repo_files(), YEAR)
+    assert refresh(lake).changed_repos == 3
 
 
 def test_whole_file_mode_stores_every_line(make_lake, warehouse):

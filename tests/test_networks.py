@@ -145,6 +145,6 @@ def test_planted_groups_are_found_from_small_teams(make_lake):
     network = Authorship.of(lake.papers())
     labelled = network.authors.join(propagate_labels(network), "person")
     groups = defaultdict(list)
-    for author, label in rows_of(labelled.select("author", "label")):
+    for author, label in rows_of(labelled.select("author", "label.draw")):
         groups[label].append(author)
     assert sum(group in labs for group in groups.values()) >= 0.9 * len(labs)
