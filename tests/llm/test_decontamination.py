@@ -14,6 +14,10 @@ ORIGINAL = QUESTION.format("Alice", 3, "km", "Bob", "her", 12, "km", "Alice", "s
 ITEMS = [(1, ORIGINAL), (2, prose(2, 60)), (3, "name the largest desert moon"), (4, "yes or no")]
 
 
+def filled(values: str) -> str:
+    return QUESTION.format(*values.split(","))
+
+
 def benchmark(spark, items=ITEMS):
     return with_clashing_columns(table(spark, items, "item_id long, text string"))
 
