@@ -28,12 +28,11 @@ from scholarlake.llm.tasks import (
     whole_text,
     without_documents,
 )
-from scholarlake.llm.words import window_hashes
+from scholarlake.llm.words import MEMO_SLICE_BYTES, window_hashes
 from scholarlake.operators.joins import skew_join
 from scholarlake.sources.scratch import materialize_measured
 
 _MIN_ITEM_WORDS = 4
-_SCAN_BYTES = 4 * 1024 * 1024
 # The Bloom filter of the items' windows has at most this many 64-bit words, or 16 MiB.
 _MAX_FILTER_WORDS = 2**21
 _FILTER_SHIFTS = (58, 52, 46, 40)
@@ -189,7 +188,7 @@ def _item_windows(window_words: int, batches: Batches) -> Iterator[Columns]:
 def _document_windows(
     bloom: Broadcast, widths: Sequence[int], batches: Batches
 ) -> Iterator[Columns]:
-    for batch in sliced(batches, size=_SCAN_BYTES):
+    for batch in sliced(batches, size=MEMO_SLICE_BYTES):
         for is_template, codes in _views(batch["text"]):
             canonical = templates.with_placeholders(codes)
             for width in widths:

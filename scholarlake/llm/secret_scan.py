@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from scholarlake.llm.assignments import ASSIGNMENT_HINT, sensitive_literals
-from scholarlake.llm.tasks import supply_library, whole_text
+from scholarlake.llm.tasks import prepare_workers, whole_text
 
 # Per kind, a pattern whose last group is the secret, and the least length of that group.
 PATTERNS = {
@@ -99,5 +99,5 @@ def _for_suspect_texts(documents: DataFrame, scan: Callable[[str], object], retu
             results[row] = scan(texts[row].as_py())
         return pa.array(results, result_type)
 
-    supply_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return F.arrow_udf(scan_for_secrets, returns)(whole_text())

@@ -26,6 +26,7 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 # A task's working arrays are a small multiple of this much text, or of one longer text.
 SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
@@ -50,10 +51,12 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give each partition's batches to ``work``, which yields lists of the schema's columns."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # With one allocator, what Arrow frees can serve numpy and the other way round.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
 
@@ -64,12 +67,10 @@ def map_batches(
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of a text or binary column that hold about ``size`` bytes each."""
     ends = np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(column):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
-        yield slice(start, stop)
-        start = stop
+    if len(ends):
+        marks = np.linspace(0, ends[-1], max(1, round(ends[-1] / size)), endpoint=False)[1:]
+        bounds = np.unique([0, *np.searchsorted(ends, marks, "right"), len(ends)]).tolist()
+        yield from map(slice, bounds, bounds[1:])
 
 
 def sliced(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
@@ -96,8 +97,10 @@ def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, l
         yield batch, grouped(batch)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and ask for small batches unless a size has been set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     with _supplying:
         if spark.sparkContext in _supplied:
             return

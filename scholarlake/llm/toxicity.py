@@ -17,9 +17,9 @@ from scholarlake.llm.tasks import (
     Columns,
     document_texts,
     map_batches,
+    prepare_workers,
     sliced,
     slices,
-    supply_library,
     whole_text,
 )
 from scholarlake.sources.scratch import staged_measured
@@ -78,7 +78,7 @@ def _score(documents: DataFrame, model: SubwordModel) -> Column:
             scores = [model.probabilities(Bags.of(texts[rows]), margins) for rows in slices(texts)]
             yield pa.array(np.concatenate([[], *scores]))
 
-    supply_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return F.arrow_udf(toxicity, "double")(whole_text())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from scholarlake.llm.mtree import NO_SCORE, MTree, Page, Search
-from scholarlake.llm.tasks import supply_library
+from scholarlake.llm.tasks import prepare_workers
 from scholarlake.session import shuffle_partitions
 from scholarlake.sources.scratch import discard, materialize, materialize_measured
 
@@ -52,7 +52,7 @@ def build_index(vectors: DataFrame, tree_rows: int = 16_384, page_size: int = 12
         ]
         return pa.Table.from_pylist(pages)
 
-    supply_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, count = materialize_measured(_one_per_id(vectors))
     dealt = vectors.withColumn("tree", _share(math.ceil(count / tree_rows)))
     index = materialize(_apart(dealt, "tree").applyInArrow(load_tree, _PAGES))
@@ -80,7 +80,7 @@ def top_k(
         columns = [query_ids[hits[0]], found.ids[hits], found.scores[hits]]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-    supply_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     queries, count = materialize_measured(_one_per_id(queries))
     blocks = math.ceil(count / block_rows)
     trees = 1 + (index.agg(F.max("tree")).first()[0] or 0)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from scholarlake.llm.ragged import Ragged, ranges
 
 # Enough text per call to repay looking through the remembered words.
-MEMO_SLICE_BYTES = 6 * 1024 * 1024
+MEMO_SLICE_BYTES = 4 * 1024 * 1024
 
 _SPACES = b" \t\n\v\f\r"
 # Every white space character beyond ASCII has one of these as its last UTF-8 byte but one.
@@ -67,7 +67,7 @@ class WordMemo:
     Beyond ``max_bytes`` it forgets the words used least, which costs time and changes no result.
     """
 
-    def __init__(self, compute: Compute, marks: str = "", max_bytes: int = 72 * 1024 * 1024):
+    def __init__(self, compute: Compute, marks: str = "", max_bytes: int = 48 * 1024 * 1024):
         self._compute = compute
         self._marks = marks
         self._max_bytes = max_bytes
