@@ -9,13 +9,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.llm.ragged import Ragged
 from scholarlake.llm.tasks import Batches, Columns, map_batches, sliced, whole_text
 from scholarlake.llm.tokenizer import Encoder
 from scholarlake.operators.joins import Lookup
+from scholarlake.sources.scratch import staged
 
 _SYSTEM = "system"
 _UNKNOWN = "unknown"
@@ -51,8 +52,9 @@ def rotate_perspectives(
     n_messages, text, and loss_spans: the start and end, in code points, of what the assistant says,
     with its end marker.
 
-    So that no row outgrows a task, a dialogue is cut after every ``part_turns`` turn numbers, and
-    each part is rendered for those who speak in it. Nothing is left out.
+    A dialogue of up to ``part_turns`` turns stays whole, however they are numbered. So that no row
+    outgrows a task, a longer one is cut into parts of fewer than twice as many, each rendered for
+    those who speak in it, and a turn with over 16 messages is set apart. Nothing is left out.
 
     Repeated rows count once. Messages with one turn number go by role and text, and those without a
     number come first. A null text is empty. A null or empty role is a user named ``unknown`` who
@@ -105,14 +107,30 @@ def _in_parts(messages: DataFrame, chat: ChatFormat, part_turns: int) -> DataFra
         F.col("turn").cast("long"),
         F.nullif(whole_text("role"), F.lit("")).alias("speaker"),
         chat.without_markers(whole_text()).alias("text"),
-    ).withColumn("place", F.struct("conv_id", "turn").cast("string"))
+    ).withColumn("stretch", F.floor(F.col("turn") / part_turns))
     content = F.xxhash64("speaker", "text")
-    ties = messages.groupBy("place").agg(F.count_distinct(content).alias("ties"))
-    crowded = Lookup.of(ties.where(F.col("ties") > _MAX_TIES))
+    ties = F.count_distinct(content).alias("ties")
+    with staged(messages.groupBy("conv_id", "stretch", "turn").agg(ties)) as turns:
+        crowded = Lookup.of(turns.where(F.col("ties") > _MAX_TIES).select(_key("turn"), "ties"))
+        later = Lookup.of(_later_stretches(turns, part_turns))
+    messages = messages.select("*", _key("turn"), _key("stretch"))
+    messages = later.join(crowded.join(messages, "turn_key", "left"), "stretch_key", "left")
+    number = F.when(F.isnull("ties"), F.zeroifnull("number")).otherwise(F.col("turn"))
     share = F.pmod(content, F.ceil(F.col("ties") / part_turns))
-    stretch = F.floor(F.coalesce("turn", F.lit(0)) / part_turns)
-    part = F.struct(F.when(F.isnull("ties"), stretch).otherwise(F.col("turn")), share)
-    return crowded.join(messages, "place", "left").withColumn("part", part)
+    return messages.withColumn("part", F.struct(number, share))
+
+
+def _later_stretches(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The part ``number`` of each stretch of turn numbers that is not in its dialogue's first."""
+    stretches = turns.groupBy("conv_id", "stretch").count()
+    before = F.sum("count").over(Window.partitionBy("conv_id").orderBy("stretch")) - F.col("count")
+    number = F.floor(before / part_turns).alias("number")
+    return stretches.select(_key("stretch"), number).where("number > 0")
+
+
+def _key(column: str) -> Column:
+    """A column together with the conv_id, as one value on which nulls join too."""
+    return F.struct("conv_id", column).cast("string").alias(f"{column}_key")
 
 
 def _own_spans(rendered: Column) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 
 from scholarlake.llm.chat import ChatFormat, rotate_perspectives, with_token_masks
 from scholarlake.llm.tokenizer import tokenizer_file
+from tests.comparison import rows_of
 from tests.llm.texts import BYTE_BPE, library_ids, prose, table, with_clashing_columns
 
 BRACKETS = ChatFormat("[", "]")
@@ -70,3 +71,11 @@ def test_huge_dialogues_are_cut_into_bounded_parts_that_lose_nothing(spark):
 
 def test_an_empty_table_has_no_examples(spark):
     assert with_token_masks(rotated(spark, []), tokenizer_file(BYTE_BPE)).collect() == []
+
+
+def test_dialogues_are_cut_by_how_many_turns_they_have_not_by_their_numbers(spark):
+    numbers = {1: [7, 8, 9], 2: [-5, 10**12, 10**15], 3: range(0, 20_000, 1000)}
+    rows = [(conv_id, turn, "ann", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    given = table(spark, rows, "conv_id long, turn long, role string, text string")
+    parts = rotate_perspectives(given, part_turns=8).select("conv_id", "first_turn", "n_messages")
+    assert rows_of(parts) == [(1, 7, 3), (2, -5, 3), (3, 0, 8), (3, 8000, 8), (3, 16_000, 4)]
