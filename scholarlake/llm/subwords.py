@@ -24,6 +24,8 @@ _BATCH_ROWS = 128
 _RATE = 0.3
 # Shares are trained in percent, so that steps of one size suit the embeddings and the layer.
 _GAIN = 100
+# Per class, the furthest factor by which a text's shares are scaled towards the other class.
+_HARDENING = np.array([3.0, 3.0**-0.5])
 
 
 @dataclass(frozen=True)
@@ -106,9 +108,12 @@ class SubwordModel:
     ) -> SubwordModel:
         """Train embeddings and output layer jointly, by AdaGrad on the cross-entropy.
 
-        ``entries`` and ``shares`` are those of `Bags.shares`. An embedding learns in proportion to
-        the ``evidence`` that its subword tells the classes apart, which keeps chance from being
-        learned where labels are few. Batches draw each class by the square root of its size.
+        ``entries`` and ``shares`` are those of `Bags.shares`. An embedding learns by the square of
+        the ``evidence`` that its subword points to class 1, which keeps chance from being learned
+        where labels are few. Batches draw each class by the square root of its size. Their texts
+        are made harder at random: those of class 1 are diluted, as by more harmless words, and the
+        others are condensed, as in a short text where a stray subword has a large share.
+
         Without texts of both classes the model gives every text the smoothed share of class 1.
         """
         random = np.random.default_rng(0)
@@ -121,7 +126,7 @@ class SubwordModel:
             return cls(vocabulary, embeddings, weights, bias)
 
         draws = np.ceil(_BATCH_ROWS * sizes**0.5 / (sizes**0.5).sum()).astype(int)
-        rates = (_RATE * evidence[:, None] / evidence.max(), _RATE, _RATE)
+        rates = (_RATE * (evidence[:, None] / evidence.max()) ** 2, _RATE, _RATE)
         layers = (embeddings, weights, bias)
         squares = [np.full_like(layer, 1e-12) for layer in layers]
         for _ in range(steps):
@@ -129,6 +134,7 @@ class SubwordModel:
             present = entries.take(rows)
             bags = np.zeros((len(rows), len(vocabulary)), np.float32)
             bags[present.owners(), present.values] = shares.take(rows).values * _GAIN
+            bags *= (_HARDENING[labels[rows]] ** random.random(len(rows)))[:, None]
             means = bags @ embeddings
             error = _softmax(means @ weights + bias)
             error[np.arange(len(rows)), labels[rows]] -= 1

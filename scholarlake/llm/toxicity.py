@@ -85,15 +85,16 @@ def _score(documents: DataFrame, model: SubwordModel) -> Column:
 def _telling_subwords(
     examples: DataFrame, n_clean: int, n_toxic: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets most tied to the label, and the log-likelihood ratio (G-test) of each."""
+    """The buckets most tied to toxic texts, and the log-likelihood ratio (G-test) of each."""
     per_task = map_batches(examples, _count_subwords, "bucket int, clean int, toxic int")
     clean, toxic = F.sum("clean"), F.sum("toxic")
     everything = F.lit(n_clean + n_toxic)
     cells = (clean, toxic, n_clean - clean, n_toxic - toxic, everything)
     margins = (clean + toxic, everything - clean - toxic, F.lit(n_clean), F.lit(n_toxic))
     evidence = 2 * (sum(map(_times_own_log, cells)) - sum(map(_times_own_log, margins)))
+    evidence *= F.signum(toxic * n_clean - clean * n_toxic)
     ranked = per_task.groupBy("bucket").agg(F.round(evidence, 6).alias("evidence"))
-    best = ranked.orderBy(F.desc("evidence"), "bucket").limit(limit).toArrow()
+    best = ranked.where("evidence > 0").orderBy(F.desc("evidence"), "bucket").limit(limit).toArrow()
     buckets, strengths = (column.to_numpy() for column in best.columns)
     kept = max(_MIN_SUBWORDS, np.count_nonzero(strengths >= _SIGNIFICANT))
     return buckets[:kept], strengths[:kept]

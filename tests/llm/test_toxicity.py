@@ -75,3 +75,11 @@ def test_without_examples_nothing_is_toxic(spark):
     model = train(documents(spark, []), labels(spark, []))
     assert scores(spark, model, ["blockhead", None]) == pytest.approx([1 / 3, 1 / 3])
     assert scores(spark, model, []) == []
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_examples_of_one_class_every_text_is_taken_for_it(spark, label):
+    texts = documents(spark, [(n, prose(n, 20)) for n in range(5)])
+    model = train(texts, labels(spark, [(n, label) for n in range(5)]))
+    (score,) = set(scores(spark, model, ["blockhead", prose(1, 20), None]))
+    assert round(score) == label
