@@ -4,12 +4,17 @@ Items and documents are turned into `templates`, whose windows of successive wor
 hash. The windows that a document shares with an item at one shift make an alignment, and it counts
 only if its slots are filled consistently. The texts are also matched as written, which finds
 copies in another case, where names cannot be told from other words.
+
+The windows that a text shares with the benchmark, with their distances and slot values, are its
+*trace*. Each distinct trace is aligned once, so a stock phrase that is in many documents and in
+many items costs the sum of the two and not their product.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +35,7 @@ from scholarlake.llm.tasks import (
 )
 from scholarlake.llm.words import MEMO_SLICE_BYTES, window_hashes
 from scholarlake.operators.joins import skew_join
-from scholarlake.sources.scratch import materialize_measured
+from scholarlake.sources.scratch import materialize, materialize_measured
 
 _MIN_ITEM_WORDS = 4
 # The Bloom filter of the items' windows has at most this many 64-bit words, or 16 MiB.
@@ -38,12 +43,23 @@ _MAX_FILTER_WORDS = 2**21
 _FILTER_SHIFTS = (58, 52, 46, 40)
 
 _WINDOW = "window long, is_template boolean, width int"
+_WINDOW_KEY = ["window", "is_template", "width"]
+
+
+class Matches(NamedTuple):
+    """Joined on ``trace``, the two tables give the pairs of a document and an item.
+
+    documents: doc_id and trace of every text that shares a window with the benchmark.
+    items: trace, item_id, the item's matched_words and item_words, and the changed_slots.
+    """
+
+    documents: DataFrame
+    items: DataFrame
 
 
-def find_matches(documents: DataFrame, benchmark: DataFrame, window_words: int = 8) -> DataFrame:
-    """Per document and item of ``benchmark`` (item_id, text) with a consistent alignment:
+def find_matches(documents: DataFrame, benchmark: DataFrame, window_words: int = 8) -> Matches:
+    """The items of ``benchmark`` (item_id, text) that have a consistent alignment in a document.
 
-    doc_id, item_id, the item's matched_words and item_words, and the changed_slots among them.
     Consistent means that a value which the item repeats is replaced by the same value each time,
     and that different names stay different.
 
@@ -60,9 +76,14 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window_words: int =
 
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(windows, count))
     schema = f"doc_id long, text_hash long, {_WINDOW}, position int, found array<long>"
-    texts = document_texts(documents).withColumn("text_hash", F.xxhash64("text"))
+    texts = document_texts(documents).where("doc_id IS NOT NULL")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     hits = map_batches(texts, partial(_document_windows, bloom, list(widths)), schema)
-    return _best_alignments(skew_join(hits, windows, ["window", "is_template", "width"]))
+    hits = skew_join(hits, windows.select(_WINDOW_KEY).distinct(), _WINDOW_KEY)
+    traces = materialize(_traces(hits))
+    distinct_hits = traces.dropDuplicates(["trace"]).select("trace", F.inline("hits"))
+    shared = skew_join(distinct_hits, windows, _WINDOW_KEY)
+    return Matches(traces.select("doc_id", "trace"), _best_alignments(shared))
 
 
 def find_contamination(
@@ -75,11 +96,10 @@ def find_contamination(
     ties going to the least item_id, and are null for a clean document.
 
     Null and empty texts are clean, and so is everything if the benchmark is empty. Rows that share
-    a doc_id share their result. A row without a doc_id cannot be named and is reported clean.
+    a doc_id get the result of the one with the longest match. A row without a doc_id cannot be
+    named and is reported clean.
     """
     leaks = _leaks(documents, benchmark, min_words, min_share)
-    longest = F.min(F.struct(-F.col("matched_words"), "item_id", "matched_words", "changed_slots"))
-    leaks = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), longest.alias("longest"))
     return skew_join(document_texts(documents).drop("text"), leaks, "doc_id", "left").select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
@@ -94,18 +114,39 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, min_words: int = 13, min_share: float = 0.7
 ) -> DataFrame:
     """The rows that `find_contamination` finds clean, with all their columns."""
-    leaks = _leaks(documents, benchmark, min_words, min_share).select("doc_id").distinct()
-    return without_documents(documents, leaks)
+    return without_documents(documents, _leaks(documents, benchmark, min_words, min_share))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, words: int, share: float) -> DataFrame:
+    """Per contaminated doc_id, its n_items and its ``longest`` match."""
+    matches = find_matches(documents, benchmark)
     enough = F.least(F.lit(words), share * F.col("item_words"))
-    return find_matches(documents, benchmark).where(F.col("matched_words") >= enough)
+    longest = F.min(F.struct(-F.col("matched_words"), "item_id", "matched_words", "changed_slots"))
+    leak = F.struct(longest.alias("longest"), F.count("*").alias("n_items")).alias("leak")
+    leaks = matches.items.where(F.col("matched_words") >= enough).groupBy("trace").agg(leak)
+    per_document = skew_join(matches.documents, leaks, "trace").groupBy("doc_id")
+    return per_document.agg(F.min("leak").alias("leak")).select("doc_id", "leak.*")
+
+
+def _traces(hits: DataFrame) -> DataFrame:
+    """Per text: its hits, a few per word at most, placed from the first on, and their digest."""
+    hit = F.struct("is_template", "position", "width", "window", "found")
+    firsts = [F.min(F.when(hits.is_template == view, hits.position)) for view in (False, True)]
+    per_text = hits.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_set(hit)).alias("hits"), F.array(firsts).alias("firsts")
+    )
+
+    def from_first(hit: Column) -> Column:
+        first = F.get("firsts", hit["is_template"].cast("int"))
+        return hit.withField("position", hit["position"] - first)
+
+    per_text = per_text.select("doc_id", F.transform("hits", from_first).alias("hits"))
+    return per_text.withColumn("trace", F.unhex(F.md5(F.col("hits").cast("string"))))
 
 
 def _best_alignments(shared: DataFrame) -> DataFrame:
-    pair = ["doc_id", "form", "item_id"]
-    view = [*pair, "text_hash", "is_template", "item_words"]
+    pair = ["trace", "form", "item_id"]
+    view = [*pair, "is_template", "item_words"]
     places = F.sequence("place", F.col("place") + F.col("width") - 1)
     alignments = shared.groupBy(*view, F.col("position") - F.col("place")).agg(
         _union_of(places).alias("places"),
@@ -126,7 +167,7 @@ def _best_alignments(shared: DataFrame) -> DataFrame:
     share = F.col("matched_words") / F.col("item_words")
     best = F.max(F.struct(share, ~F.col("is_template"), *measures)).alias("best")
     pairs = views.groupBy(pair).agg(best)
-    return pairs.select("doc_id", "item_id", *(f"best.{measure}" for measure in measures))
+    return pairs.select("trace", "item_id", *(f"best.{measure}" for measure in measures))
 
 
 def _union_of(arrays: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from scholarlake.llm.decontamination import drop_contaminated, find_contamination
+from scholarlake.llm.decontamination import drop_contaminated, find_contamination, find_matches
 from tests.comparison import rows_of
 from tests.llm.texts import AWKWARD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -74,6 +74,22 @@ def test_odd_rows_on_both_sides(spark):
     assert kept.count() == len(rows) - 2 and kept.columns == documents(spark, []).columns
 
 
+def test_a_phrase_of_many_documents_and_many_items_is_aligned_once(spark):
+    phrase = "which of the following options best completes the sentence below"
+    items = [(n, f"{phrase} namely {prose(n, 30)}") for n in range(200)]
+    texts = [f"{prose(1000 + n, n % 50)} {phrase} {prose(2000 + n, 20)}" for n in range(300)]
+    given = documents(spark, enumerate([*texts, items[7][1]]))
+    matches = find_matches(given, benchmark(spark, items))
+    assert (matches.documents.count(), matches.items.count()) == (301, 2 * len(items))
+    found = find_contamination(given, benchmark(spark, items)).where("contaminated")
+    assert rows_of(found.select("doc_id", "item_id")) == [(300, 7)]
+
+
+def test_texts_under_one_id_get_the_longest_match_of_any(spark):
+    given = documents(spark, [(1, ORIGINAL), (1, ITEMS[1][1]), (1, "clean")])
+    assert rows_of(find_contamination(given, benchmark(spark))) == [(1, True, 1, 2, 60, 0)] * 3
+
+
 def test_empty_tables(spark):
     assert items_found(spark, {"verbatim": ORIGINAL}, items=[]) == {}
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
