@@ -2,7 +2,8 @@
 
 One forgiving lexer reads the assignments of many syntaxes, also in the midst of prose: ``a = "x"``,
 ``a: x``, ``"a": "x"``, ``A=x``, ``a := b + "x"``, ``$a => 'x'``, ``#define A "x"``, ``<a>x</a>``,
-``setA("x")``. A name in a value stands for what was last assigned to it.
+``setA("x")``, ``--a x``, ``getenv("A", "x")``, ``name: A, value: x``, and the password in a URL.
+A name in a value stands for what was last assigned to it.
 """
 
 from __future__ import annotations
@@ -13,28 +14,44 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # A pattern for RE2 that every text with an assignment matches.
-ASSIGNMENT_HINT = r"[:=]|#define|</|set\w+\("
+ASSIGNMENT_HINT = r"""[:=]|#define|</|<value>|set\w+\(|\([\s\v]*["']|--[A-Za-z]"""
 
+# Everything up to where a value begins. Each branch but the first captures the name.
 _TARGET = re.compile(
     r"""
-      \#define[ \t]+(\w+)[ \t]+
+    # scheme://user:x@host
+      ://[^\s:/@"']*:(?!password@)(?=(?P<url_password>[^\s/@"']+)@)
+    # Records, whose name is itself a value
+    | \b(?i:name|key)["']?[ \t]*[:=][ \t]*["']?([A-Za-z_][\w.-]*)
+      ["',\s]+(?i:value)["']?[ \t]*[:=][ \t]*
+    | <name>([A-Za-z_][\w.-]*)</name>\s*<value>
+    | \b(?i:define|config|option|(?:get|set|put)(?:env|default|property)?)
+      \(\s*["']([A-Za-z_][\w.-]*)["']\s*,\s*(?:default=)?
+    # Macros, elements, setters, and options whose value is no assignment itself
+    | \#define[ \t]+(\w+)[ \t]+
     | <([A-Za-z_][\w.-]*)>(?=[^<>\n]+</)
     | \bset_?(\w+)\([ \t]*
-    | (?<![\w.$-])([A-Za-z_$-][\w.$-]*)["']?\]?
+    | (?<![\w.$-])(--[A-Za-z][\w-]*)[ \t]+(?![-=:\s]|["']?[\w.$-]+[ \t]*[=:](?!=))
+    # Variables and keys, with or without a type
+    | \b(?:var|const)[ \t]+(\w+)[ \t]+string[ \t]*=[ \t]*
+    | (?<![\w.$-])([A-Za-z_$-][\w.$-]*)(?:\[\d*\]|["']?\]?)
       (?::[ \t]*&?(?:str|[Ss]tring|bytes|Final)\b)?
-      [ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*
+      [ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*(?:\(\s*(?=["']))?
     """,
     re.VERBOSE | re.ASCII,
 )
+# A bare value ends before the login of a URL, which is an assignment of its own.
 _TERM = re.compile(
     r"""
       [bfru]{0,2}(?P<fence>\"\"\"|''')(?P<block>.*?)(?P=fence)
     | [bfru]{0,2}(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)
-    | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&?<>()\[\]{}])+)(?P<call>[(\[])?
+    | (?P<bare>(?:\$\{\w+\}|(?!://[^\s:/@"']*:[^\s/@"']+@)[^\s"'`,;&?<>()\[\]{}])+)
+      (?P<call>[(\[])?
     """,
     re.VERBOSE | re.DOTALL,
 )
 _JOINER = re.compile(r"""[ \t]*\+\s*|[ \t]+\.[ \t]+|(?<=["'])[ \t]*(?=["'])""")
+_JOINER_IN_BRACKETS = re.compile(r"""\s*\+\s*|(?<=["'])\s*(?=["'])""")
 _INTERPOLATED = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _PLACEHOLDER = re.compile(
     r"\W*|x+|none|null|true|false|undefined|todo|change_?me|(?:your|example|dummy)[\w -]*"
@@ -106,13 +123,17 @@ def _assignments(text: str) -> list[_Assignment]:
     latest: dict[str, _Assignment] = {}
     position = joined_up_to = 0
     while target := _TARGET.search(text, position):
-        assignment = _Assignment(_plain_name(target[target.lastindex]))
+        if target["url_password"]:
+            assignment, limit = _Assignment("PASSWORD"), target.end("url_password")
+        else:
+            assignment, limit = _Assignment(_plain_name(target[target.lastindex])), len(text)
+        joiners = _JOINER_IN_BRACKETS if target[0].rstrip().endswith("(") else _JOINER
         # Scanning goes on inside strings, which may hold assignments of their own.
         position = end = target.end()
-        while (term := _TERM.match(text, end)) and not term["call"]:
+        while (term := _TERM.match(text, end, limit)) and not term["call"]:
             _add_term(assignment, term, latest)
             position = term.end() if term["bare"] else position
-            joiner = target.end() >= joined_up_to and _JOINER.match(text, term.end())
+            joiner = target.end() >= joined_up_to and joiners.match(text, term.end())
             if not joiner:
                 break
             end = joiner.end()

@@ -26,6 +26,20 @@ ASSIGNED = {
     'a = "mad"\nb := a + "eUp"\nc = b\npassword = c + "42"': ["mad", "eUp", "42"],
     "BASE=madeUp42\nDB_PASSWORD=${BASE}": ["madeUp42"],
     'x = "first-1"\nx = "second-2"\nself.secret = f"{x}"': ["second-2"],
+    '- name: DB_PASSWORD\n  value: "madeUp42"\n- name: USER\n  value: "someone-1"': ["madeUp42"],
+    '{"Name":"clientSecret","Value":"madeUp42"}': ["madeUp42"],
+    '<add key="DbPassword" value="madeUp42"/>': ["madeUp42"],
+    "<name>db.password</name>\n<value>madeUp42</value>": ["madeUp42"],
+    'os.getenv("DB_PASSWORD", "madeUp42")': ["madeUp42"],
+    "define( 'DB_PASSWORD', 'madeUp42' );": ["madeUp42"],
+    'word = "madeUp42"\nsettings.setProperty("db.password", word)': ["madeUp42"],
+    'url = "postgres://someone:madeUp42@db.example:5432/shop"': ["madeUp42"],
+    "WORD=madeUp42\nURL=redis://:${WORD}@cache.example": ["madeUp42"],
+    'password = (\n    "made-up"\n    "-42"\n)': ["made-up", "-42"],
+    "client --user someone1 --password madeUp42 --verbose": ["madeUp42"],
+    "run --env DB_PASSWORD=madeUp42": ["madeUp42"],
+    'var password string = "madeUp42"': ["madeUp42"],
+    'char password[] = "madeUp42";': ["madeUp42"],
 }
 HARMLESS = [
     "The secret: never tell anyone, don't write it down.",
@@ -36,6 +50,10 @@ HARMLESS = [
     'if password == "compared-1": pass',
     'primary_key = "Customer_Id_2023"',
     'password = later\nlater = "assigned-2-late"',
+    "- name: DB_PASSWORD\n  valueFrom: vault-entry-1",
+    'require("password", "username")',
+    "https://user:password@db.example and https://db.example:8443/someone@home",
+    "Leave out the --password option, or use --password --from-file1",
 ]
 
 
@@ -60,7 +78,9 @@ def test_patterns_need_their_least_lengths():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", 'a="', "s = s + s\n", '"a=b"+', "<a>", "token ", "a.", "setX"]
+    "unit",
+    ["a=", 'a="', "s = s + s\n", '"a=b"+', "<a>", "token ", "a.", "setX", "://a:", "a=x://u:p1@h/"]
+    + ["name: a ", "key=", "--a ", "--a", 'get("a", ', 'a=("x"\n', "a[", "var a ", "<name>a"],
 )
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
