@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scholarlake.analytics.libraries import similar_repos
+from scholarlake.networks.components import repo_families
+from scholarlake.operators import similarity
 from scholarlake.operators.copies import expand_copies, expanded
 from scholarlake.operators.joins import Lookup, block_join, prefilter, skew_join
 from scholarlake.operators.ranking import top_per_group
 from scholarlake.registry import named_queries
 from scholarlake.sql_text import statement
 from tests.comparison import assert_matches_sql, bag
+from tests.rows import repo_file
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -88,6 +92,31 @@ def test_a_key_that_is_hot_on_both_sides_is_shared_out(spark):
     assert largest_share(pairs) < 0.25
 
 
+def test_a_block_join_matches_hot_rare_one_sided_and_null_keys_as_a_plain_join_does(spark):
+    def side(name: str, key: str) -> DataFrame:
+        return spark.range(60).selectExpr(f"CASE {key} END AS key", f"id AS {name}")
+
+    left = side("one", "WHEN id < 30 THEN id % 3 WHEN id < 50 THEN id")
+    right = side("other", "WHEN id < 20 THEN 0 WHEN id = 20 THEN 1 WHEN id < 40 THEN id")
+    assert bag(block_join(left, right, "key", block_rows=4)) == bag(left.join(right, "key"))
+
+
+@pytest.mark.parametrize("search, found", [(similar_repos, 190), (repo_families, 20)])
+def test_signatures_and_library_sets_are_not_broadcast(make_lake, monkeypatch, search, found):
+    plans, verify = [], similarity._verified
+
+    def recording(*arguments):
+        verified = verify(*arguments)
+        plans.append(plan_of(verified))
+        return verified
+
+    monkeypatch.setattr(similarity, "_verified", recording)
+    template = "".join(f"lib{number}\n" for number in range(30))
+    files = [repo_file(f"near/{number}", f"{template}own{number}") for number in range(20)]
+    assert search(make_lake(files=files).repo_files()).count() == found
+    assert plans and not any("BroadcastHashJoin Inner" in plan for plan in plans)
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     rows = spark.range(1).select("id", F.lit(1_000_001).alias("copies"))
     assert expand_copies(rows).count() == 1_000_001
