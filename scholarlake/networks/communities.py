@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.networks.authorship import Authorship
-from scholarlake.operators.joins import skew_join
+from scholarlake.operators.joins import prefilter, shuffle_join
 from scholarlake.operators.papers import code_ratio, paper_counts, with_code_flags
-from scholarlake.sources.scratch import discard, materialize, materialize_measured
+from scholarlake.sources.scratch import discard, materialize, materialize_measured, read_together
 
 log = logging.getLogger(__name__)
 
 # Votes are whole numbers, so that ties do not depend on the order of addition.
 _FULL_VOTE = 2**20
+# If more than this share of the authors move, nearly everyone has a co-author among them.
+_FEW_MOVERS = 1 / 8
+# In a smaller network, everyone has voted sooner than the movers' co-authors are found.
+_MANY_AUTHORS = 50_000
+# Bounds the tables that are searched for a label; an iteration over everyone replaces them.
+_MAX_TABLES = 32
 
 
 def propagate_labels(network: Authorship) -> DataFrame:
@@ -25,25 +32,40 @@ def propagate_labels(network: Authorship) -> DataFrame:
     by the share of the team that has it apart from them, and an author takes the best offer. Ties
     go to the least label, so the result does not depend on partitioning. Iterations end when nobody
     moves, or when the labels are back in an earlier state and would only go round in circles.
+
+    Offers change only on the papers of someone who moved. So once few move in a large network, only
+    those papers and their authors vote again, and only their labels are shuffled and written.
     """
-    labels = materialize(network.authors.select("person", _first_label().alias("label")))
-    others = F.col("votes") - (F.col("own") == F.col("label")).cast("int")
-    backing = F.floor(others * _FULL_VOTE / F.col("team_size"))
-    moves = F.count_if(F.col("own") != F.col("label"))
-    progress = F.struct(moves, F.bit_xor(F.xxhash64("person", "label")))
-    earlier_states = set()
+    people, papers = _Labels("person"), _Labels("paper")
+    people.replace(network.authors.select("person", _first_label().alias("label")))
+    seats, has_moved = network.seats, F.col("own") != F.col("label")
+    state_change = F.xxhash64("person", "own").bitwiseXOR(F.xxhash64("person", "label"))
+    progress = F.struct(F.count_if(has_moved), F.zeroifnull(F.bit_xor(state_change)))
+    few_movers = _FEW_MOVERS * network.author_count if network.author_count >= _MANY_AUTHORS else 0
+    movers, state, earlier_states = None, 0, set()
     while True:
-        current = labels.select("person", "label")
-        seats = skew_join(network.seats, current.withColumnRenamed("label", "own"), "person")
-        offers = skew_join(seats, _paper_labels(network, current), "paper")
-        elected = _majority(offers, ["person", "own"], backing)
-        elected, (moved, state) = materialize_measured(elected, progress)
-        discard(labels)
-        labels = elected
+        if movers is None:
+            labels = people.current()
+            papers.replace(_paper_labels(seats, labels))
+            elected = _author_labels(seats, labels, papers.current())
+            moved, change = people.replace(elected, progress)
+        else:
+            teams = prefilter(seats, prefilter(seats, movers, "person"), "paper")
+            labels = materialize(people.current(teams).select("person", "label"))
+            papers.update(_paper_labels(teams, labels))
+            nearby = prefilter(seats, labels, "person")
+            elected = _author_labels(nearby, labels, papers.current(nearby))
+            moved, change = people.update(elected.where(has_moved), progress)
+            discard(labels)
+        state ^= change
         if not moved or state in earlier_states:
             log.info("%d rounds; %d authors keep changing sides", len(earlier_states) + 1, moved)
-            return labels.select("person", "label")
+            labels = materialize(people.current().select("person", "label"))
+            discard(*people.tables, *papers.tables)
+            return labels
         earlier_states.add(state)
+        few = moved <= few_movers and len(people.tables) < _MAX_TABLES
+        movers = people.tables[-1].where(has_moved) if few else None
 
 
 def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,11 +78,11 @@ def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
     labels = propagate_labels(network)
     most_prolific = F.min(F.struct(-F.col("paper_count"), "author"))["author"]
     groups = (
-        network.authors.join(labels, "person")
+        shuffle_join(network.authors, labels, "person")
         .groupBy("label")
         .agg(most_prolific.alias("community"), F.count("*").alias("author_count"))
     )
-    assigned = network.papers.join(_paper_labels(network, labels), "paper")
+    assigned = shuffle_join(network.papers, _paper_labels(network.seats, labels), "paper")
     output = materialize(with_code_flags(assigned, links).groupBy("label").agg(*paper_counts()))
     overall = output.agg(F.try_divide(F.sum("paper_with_repo_count"), F.sum("paper_count")))
     lift = F.try_divide(code_ratio(), overall.scalar()).alias("code_lift")
@@ -68,13 +90,54 @@ def coauthor_communities(papers: DataFrame, links: DataFrame) -> DataFrame:
     return counted.select("*", code_ratio(), lift)
 
 
+class _Labels:
+    """Stored labels by key: a complete table, followed by tables of updates."""
+
+    def __init__(self, key: str):
+        self.key = key
+        self.tables: list[DataFrame] = []
+
+    def update(self, rows: DataFrame, measure: Column | None = None) -> Any:
+        """Store new rows for some keys, returning an aggregate of them."""
+        versioned = rows.withColumn("version", F.lit(len(self.tables)))
+        table, value = materialize_measured(versioned, measure)
+        self.tables.append(table)
+        return value
+
+    def replace(self, rows: DataFrame, measure: Column | None = None) -> Any:
+        """Like `update` for all keys, which makes the earlier tables needless."""
+        earlier, self.tables = self.tables, []
+        value = self.update(rows, measure)
+        discard(*earlier)
+        return value
+
+    def current(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of at least the keys that occur in ``wanted``."""
+        rows = read_together(*self.tables)
+        if wanted is not None:
+            rows = prefilter(rows, wanted, self.key)
+        if len(self.tables) > 1:
+            latest = F.max_by(F.struct(*rows.drop(self.key).columns), "version").alias("latest")
+            rows = rows.groupBy(self.key).agg(latest).select(self.key, "latest.*")
+        return rows.drop("version")
+
+
 def _first_label() -> Column:
     """Less for an author of more papers, so that groups gather around their core."""
     return F.struct((-F.col("paper_count")).alias("rank"), F.xxhash64("author").alias("draw"))
 
 
-def _paper_labels(network: Authorship, labels: DataFrame) -> DataFrame:
-    return _majority(skew_join(network.seats, labels, "person"), ["paper"], F.lit(1))
+def _paper_labels(seats: DataFrame, labels: DataFrame) -> DataFrame:
+    return _majority(shuffle_join(seats, labels, "person"), ["paper"], F.lit(1))
+
+
+def _author_labels(seats: DataFrame, labels: DataFrame, paper_labels: DataFrame) -> DataFrame:
+    """For each person in ``labels``, their ``own`` label so far and the best label on offer."""
+    owned = shuffle_join(seats, labels.select("person", F.col("label").alias("own")), "person")
+    others = F.col("votes") - (F.col("own") == F.col("label")).cast("int")
+    backing = F.floor(others * _FULL_VOTE / F.col("team_size"))
+    offers = shuffle_join(owned, paper_labels, "paper")
+    return _majority(offers, ["person", "own"], backing).drop("votes")
 
 
 def _majority(ballots: DataFrame, voter: list[str], weight: Column) -> DataFrame:

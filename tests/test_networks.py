@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from scholarlake.networks import communities
 from scholarlake.networks.authorship import Authorship
 from scholarlake.networks.communities import coauthor_communities, propagate_labels
 from scholarlake.networks.components import paper_components, repo_families
@@ -148,3 +149,45 @@ def test_planted_groups_are_found_from_small_teams(make_lake):
     for author, label in rows_of(labelled.select("author", "label.draw")):
         groups[label].append(author)
     assert sum(group in labs for group in groups.values()) >= 0.9 * len(labs)
+
+
+def labels_if_everyone_votes(teams: list[set[str]], labels: dict) -> tuple[dict, int]:
+    """The final label of each author, and the number of iterations."""
+
+    def winner(votes: Counter) -> tuple:
+        return min(votes.items(), key=lambda tally: (-tally[1], tally[0]))
+
+    states = []
+    while True:
+        offers = defaultdict(Counter)
+        for team in teams:
+            label, votes = winner(Counter(labels[name] for name in team))
+            for name in team:
+                offers[name][label] += (votes - (labels[name] == label)) * 2**20 // len(team)
+        elected = {name: winner(offered)[0] for name, offered in offers.items()}
+        if elected == labels or elected in states:
+            return elected, len(states) + 1
+        labels = elected
+        states.append(labels)
+
+
+def test_settled_groups_stop_voting_and_the_labels_are_the_same(make_lake, monkeypatch):
+    cast, majority = [], communities._majority
+
+    def counting(ballots, *rest):
+        cast.append(ballots.count())
+        return majority(ballots, *rest)
+
+    monkeypatch.setattr(communities, "_majority", counting)
+    monkeypatch.setattr(communities, "_MANY_AUTHORS", 1000, raising=False)
+    draw, names = random.Random(5), [f"author {number}" for number in range(30)]
+    teams = [set(draw.sample(names, draw.randint(2, 4))) for _ in range(20)]
+    teams += [{f"lab {lab} member {number}" for number in range(4)} for lab in range(300)]
+    lake = make_lake(papers=[paper(f"p{n}", authors=sorted(team)) for n, team in enumerate(teams)])
+    network = Authorship.of(lake.papers())
+    first = network.authors.selectExpr("author", "-paper_count", "xxhash64(author)").collect()
+    expected, iterations = labels_if_everyone_votes(teams, {row[0]: row[1:] for row in first})
+    labelled = network.authors.join(propagate_labels(network), "person").collect()
+    assert {row.author: tuple(row.label) for row in labelled} == expected
+    ballots_per_iteration = 2 * sum(map(len, teams))
+    assert iterations > 3 and sum(cast) < 3 * ballots_per_iteration
