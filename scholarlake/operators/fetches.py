library_history: shuffle ordinary repositories once

Symptom: library_history shuffled 289 MB for 25 MB of input, and library_migrations paid the same to build its history.
Evidence: 258 MB came from the two with_nearest steps, which cut every repository into hours to guard against hot ones; most have one visit in an hour, so each step moved all its rows five times.
Fix: Count rows per hash bucket first. Ordinary repositories are partitioned by repo_url once and go from visits to periods in place; only hot ones are staged, and with_nearest cuts only hot keys into hours. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 467 s, shuffle 3.08 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 168 -> 69 MB; at 6 GB of input CPU 2711 -> 992 s, shuffle 18.29 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.93 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 503 -> 78 MB; with hot keys, at 1 GB of input CPU 827 -> 457 s, shuffle 3.08 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.59 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 69 MB.

@@ -9,6 +9,7 @@ from scholarlake.functions.manifests import PYPROJECT, REQUIREMENTS, libraries_o
 from scholarlake.operators.joins import skew_join
 from scholarlake.operators.manifests import parsed_manifests
 from scholarlake.operators.timeline import with_nearest
+from scholarlake.session import shuffle_partitions
 
 # The HTTP statuses that say something about a file; with any other the request failed.
 _FOUND, _ABSENT = 200, 404
@@ -28,23 +29,35 @@ def current_files(files: DataFrame, fetches: DataFrame) -> DataFrame:
     return per_file.select("repo_url", "path", "latest.encoding", "latest.content")
 
 
-def visits(files: DataFrame, fetches: DataFrame) -> DataFrame:
+def visits(files: DataFrame, fetches: DataFrame, skewed: bool = True) -> DataFrame:
     """Per repo_url and fetched_at, what was learned of ``requirements`` and of ``pyproject``.
 
     Each is null without an answer, and has null ``libraries`` if the file is gone or unreadable.
+    Input known not to be ``skewed`` is partitioned by repository, which `library_changes` and
+    `library_periods`, when told the same, go on to use without a shuffle or a stored table.
     """
     parsed = parsed_manifests(file_versions(files, fetches))
     parsed = parsed.withColumn("answer", F.struct(libraries_of("entries").alias("libraries")))
-    return parsed.groupBy("repo_url", "fetched_at").agg(
-        F.max(F.when(F.col("path") == REQUIREMENTS, F.col("answer"))).alias("requirements"),
-        F.max(F.when(F.col("path") == PYPROJECT, F.col("answer"))).alias("pyproject"),
+    answers = parsed.select(
+        "repo_url",
+        "fetched_at",
+        F.when(F.col("path") == REQUIREMENTS, F.col("answer")).alias("requirements"),
+        F.when(F.col("path") == PYPROJECT, F.col("answer")).alias("pyproject"),
     )
+    if not skewed:
+        answers = answers.repartition(shuffle_partitions(files.sparkSession), "repo_url")
+    return answers.groupBy("repo_url", "fetched_at").agg(
+        F.max("requirements").alias("requirements"), F.max("pyproject").alias("pyproject")
+    )
+
 
+def library_changes(seen: DataFrame, skewed: bool = True) -> DataFrame:
+    """Each time that a repository took up (``is_added``) or dropped a library.
 
-def library_changes(stored_visits: DataFrame) -> DataFrame:
-    """Each time that a repository took up (``is_added``) or dropped a library."""
+    `visits` that may be ``skewed`` are read repeatedly, so pass stored ones.
+    """
     known = {"old_requirements": "requirements", "old_pyproject": "pyproject"}
-    compared = with_nearest(stored_visits, ["repo_url"], "fetched_at", known)
+    compared = with_nearest(seen, ["repo_url"], "fetched_at", known, skewed=skewed)
     before = _preferred(*map(F.col, known))
     after = _preferred(*(F.coalesce(new, old) for old, new in known.items()))
 
@@ -57,10 +70,14 @@ def library_changes(stored_visits: DataFrame) -> DataFrame:
     return compared.select("repo_url", "fetched_at", changes)
 
 
-def library_periods(stored_changes: DataFrame) -> DataFrame:
-    """Each unbroken use of a library. valid_from is null from the start, valid_to if it lasts."""
+def library_periods(changes: DataFrame, skewed: bool = True) -> DataFrame:
+    """Each unbroken use of a library. valid_from is null from the start, valid_to if it lasts.
+
+    `library_changes` that may be ``skewed`` are read repeatedly, so pass stored ones.
+    """
     key, end = ["repo_url", "library"], {"valid_to": "fetched_at"}
-    periods = with_nearest(stored_changes, key, "fetched_at", end, ahead=True).where("is_added")
+    followed = with_nearest(changes, key, "fetched_at", end, ahead=True, skewed=skewed)
+    periods = followed.where("is_added")
     return periods.select(*key, F.col("fetched_at").alias("valid_from"), "valid_to")
 
 

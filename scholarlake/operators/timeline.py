@@ -8,10 +8,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarlake.operators.joins import skew_join
+from scholarlake.session import shuffle_partitions
 
 _HOUR_SECONDS = 3600
 _BEFORE_ALL_HOURS = -(2**62)
 
+_BUCKETS_PER_TASK = 16
+# A key is hot above this share of the rows of an average task, unless those are only a few.
+_HOT_SHARE = 0.25
+_FEW_ROWS = 512
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A condition, never null, that holds for every key with too many rows to leave to one task.
+
+    Keys are counted in hash buckets, so a fixed number of counts per shuffle partition is gathered
+    however many keys there are. The condition also holds for the others in a hot key's bucket.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(tasks * _BUCKETS_PER_TASK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(_FEW_ROWS, _HOT_SHARE * sum(sizes.values()) / tasks)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
 
 def with_nearest(
     rows: DataFrame,
@@ -19,12 +38,16 @@ def with_nearest(
     instant: str,
     wanted: Mapping[str, str],
     ahead: bool = False,
+    skewed: bool = True,
 ) -> DataFrame:
     """For each ``name: column`` add the column's last non-null value in the key's earlier rows.
 
     With ``ahead`` it is the next one in its later rows. A key has one row per instant, and a null
-    instant comes before all others. One window sorts a key's rows of one hour, and another its
-    hours, whose number the clock bounds. The rows are read twice, so pass stored ones.
+    instant comes before all others. Rows with a null in their key are left out.
+
+    An ordinary key takes one window. For a hot key, one window sorts its rows of one hour, and
+    another its hours, whose number the clock bounds. That reads the rows repeatedly, so pass stored
+    ones. Rows known not to be ``skewed`` are read once, and stay in place if partitioned by key.
     """
     order = F.desc if ahead else F.asc
 
@@ -36,10 +59,18 @@ def with_nearest(
         known = F.when(F.isnotnull(column), F.struct(instant, F.col(column).alias("value")))
         return (F.min if ahead else F.max)(known)["value"]
 
+    rows = rows.dropna(subset=list(key))
+    in_one_window = {name: nearest(wanted[name], key, instant) for name in wanted}
+    if not skewed:
+        return rows.withColumns(in_one_window)
+
+    is_hot = has_hot_key(rows, key)
     hour = F.coalesce(F.floor(F.unix_seconds(instant) / _HOUR_SECONDS), F.lit(_BEFORE_ALL_HOURS))
-    hourly, slot = rows.withColumn("_hour", hour), [*key, "_hour"]
+    hourly, slot = rows.where(is_hot).withColumn("_hour", hour), [*key, "_hour"]
     hours = hourly.groupBy(slot).agg(*(outermost(wanted[name]).alias(name) for name in wanted))
     hours = hours.select(*slot, *(nearest(name, key, "_hour").alias(f"_{name}") for name in wanted))
     hourly = hourly.withColumns({name: nearest(wanted[name], slot, instant) for name in wanted})
     found = [F.coalesce(name, f"_{name}").alias(name) for name in wanted]
-    return skew_join(hourly, hours, slot).select(*rows.columns, *found)
+    # A hot key's stored rows compress so well that Spark would take them as fit to broadcast.
+    hot = skew_join(hourly, hours.hint("merge"), slot).select(*rows.columns, *found)
+    return rows.where(~is_hot).withColumns(in_one_window).unionByName(hot)

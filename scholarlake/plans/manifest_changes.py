@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarlake.operators.dependencies import candidate_links
-from scholarlake.operators.fetches import current_files, library_changes, library_periods, visits
+from scholarlake.operators.fetches import (
+    current_files,
+    file_versions,
+    library_changes,
+    library_periods,
+    visits,
+)
 from scholarlake.operators.joins import Lookup, skew_join
 from scholarlake.operators.links import with_repo_names
 from scholarlake.operators.manifests import PyprojectMode, manifest_digests
+from scholarlake.operators.timeline import has_hot_key
 from scholarlake.plans.dependencies import rows_of_links
 from scholarlake.settings import Settings
 from scholarlake.sources.archive import DayRange
@@ -85,9 +92,19 @@ def with_refreshed_flag(warehouse: Warehouse) -> DataFrame:
 
 
 def store_library_history(warehouse: Warehouse, files: DataFrame, fetches: DataFrame) -> int:
-    """Replace table library_history; returns the number of periods."""
-    with staged(visits(files, fetches)) as seen, staged(library_changes(seen)) as changes:
-        return warehouse.replace(LIBRARY_HISTORY, library_periods(changes))
+    """Replace table library_history; returns the number of periods.
+
+    An ordinary repository is shuffled once, and one task takes it from visits to periods. Only
+    those with too many answers for that are stored after each step and shared out between tasks.
+    """
+    is_hot = has_hot_key(file_versions(files, fetches), ["repo_url"])
+    ordinary = visits(files.where(~is_hot), fetches.where(~is_hot), skewed=False)
+    periods = library_periods(library_changes(ordinary, skewed=False), skewed=False)
+    with (
+        staged(visits(files.where(is_hot), fetches.where(is_hot))) as seen,
+        staged(library_changes(seen)) as changes,
+    ):
+        return warehouse.replace(LIBRARY_HISTORY, periods.unionByName(library_periods(changes)))
 
 
 def _replace_rows(
