library_migrations: count both directions of a move in one pass

Symptom: library_migrations shuffled 54 MB for 25 MB of input, 20 MB of it after the history was stored.
Evidence: The self-join for reverse_count made Spark join the periods and run both steps of the distinct count twice, then shuffle the result again to match each pair with its opposite.
Fix: Count the moves there and back under the unordered pair of libraries and emit a row for each direction that occurred, so the self-join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 538 s, shuffle 3.33 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.65 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 106 MB; at 6 GB of input CPU 3055 -> 1233 s, shuffle 19.77 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 2.22 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 210 MB; with hot keys, at 1 GB of input CPU 976 -> 508 s, shuffle 3.33 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.65 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 168 -> 106 MB.

@@ -89,16 +89,32 @@ def migrations(periods: DataFrame) -> DataFrame:
     """
     ended = periods.selectExpr("repo_url", "valid_to AS at", "library AS from_library").dropna()
     begun = periods.selectExpr("repo_url", "valid_from AS at", "library AS to_library").dropna()
-    pair, repos = ["from_library", "to_library"], F.count_distinct("repo_url")
-    moves = skew_join(ended, begun, ["repo_url", "at"]).groupBy(pair).agg(repos.alias("repo_count"))
-    leavers = ended.groupBy("from_library").agg(repos.alias("leavers"))
-    both_ways = moves.join(moves.toDF(*reversed(pair), "reverse_count"), pair, "left")
-    return skew_join(both_ways, leavers, "from_library").select(
-        *pair,
-        "repo_count",
-        F.zeroifnull("reverse_count").alias("reverse_count"),
-        (F.col("repo_count") / F.col("leavers")).alias("move_share"),
+    moves = _counted_both_ways(skew_join(ended, begun, ["repo_url", "at"]))
+    leavers = ended.groupBy("from_library").agg(F.count_distinct("repo_url").alias("leavers"))
+    share = (F.col("repo_count") / F.col("leavers")).alias("move_share")
+    return skew_join(moves, leavers, "from_library").select(*moves.columns, share)
+
+
+def _counted_both_ways(moves: DataFrame) -> DataFrame:
+    """Per from_library and to_library, the repositories that made this move and the opposite one.
+
+    Both directions are counted under the unordered pair, so neither has to look the other up.
+    """
+    old, new = F.col("from_library"), F.col("to_library")
+    per_pair = (
+        moves.select(old, new, "repo_url")
+        .distinct()
+        .groupBy(F.least(old, new).alias("one"), F.greatest(old, new).alias("other"))
+        .agg(F.count_if(old <= new).alias("forth"), F.count_if(old >= new).alias("back"))
+    )
+    either = F.explode(F.array_distinct(F.array("one", "other")))
+    directed = per_pair.withColumn("from_library", either).selectExpr(
+        "from_library",
+        "if(from_library = one, other, one) AS to_library",
+        "if(from_library = one, forth, back) AS repo_count",
+        "if(from_library = one, back, forth) AS reverse_count",
     )
+    return directed.where("repo_count > 0")
 
 
 def _preferred(requirements: Column, pyproject: Column) -> Column:

@@ -8,14 +8,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from scholarlake.operators.fetches import migrations
 from scholarlake.operators.timeline import has_hot_key, with_nearest
 from scholarlake.plans.manifest_changes import store_library_history
 from scholarlake.plans.queries import library_history
 from scholarlake.sources.scratch import materialize
 from scholarlake.sql_text import statement
 from tests.comparison import assert_matches_sql, bag, rows_of
-from tests.rows import HOST, at, fetch, pyproject, repo_file
-from tests.test_scale import plan_of
+from tests.rows import HOST, at, fetch, frame, pyproject, repo_file
+from tests.test_scale import NO_BROADCAST, plan_of
 
 
 def polled(*files: dict, times: int = 1200) -> list[dict]:
@@ -93,3 +94,40 @@ def test_a_hot_key_is_cut_into_hours_with_the_result_of_one_window(readings, ahe
     shared_out = with_nearest(*arguments)
     assert "_hour" in plan_of(shared_out) and "Broadcast" not in plan_of(shared_out)
     assert bag(shared_out) == bag(with_nearest(*arguments, skewed=False))
+
+
+@pytest.fixture
+def periods(spark):
+    """Moves there and back, repeated moves and rows, a library that follows itself, and nulls."""
+    first, second, third = (at(f"2023-10-0{number}") for number in (2, 3, 4))
+    rows = [
+        ("x", "keras", None, first),
+        ("x", "torch", first, second),
+        ("x", "keras", second, third),
+        ("x", "torch", third, None),
+        *[("y", "keras", None, first), ("y", "torch", first, None), ("y", "jax", first, None)] * 2,
+        ("z", "keras", None, first),
+        ("z", None, first, second),
+        ("z", "numpy", None, second),
+        ("z", "numpy", second, None),
+        (None, "keras", None, first),
+        (None, "torch", first, None),
+    ]
+    schema = "repo_url string, library string, valid_from timestamp, valid_to timestamp"
+    return materialize(frame(spark, rows, schema))
+
+
+def test_moves_count_each_repository_once_in_each_direction(periods):
+    assert rows_of(migrations(periods)) == [
+        ("keras", "jax", 1, 0, 1 / 3),
+        ("keras", "torch", 2, 1, 2 / 3),
+        ("numpy", "numpy", 1, 1, 1.0),
+        ("torch", "keras", 1, 2, 1.0),
+    ]
+    assert rows_of(migrations(periods.where("valid_to IS NULL"))) == []
+
+
+def test_moves_are_found_once_for_both_directions(set_conf, periods):
+    set_conf(NO_BROADCAST)
+    plan = plan_of(migrations(periods))
+    assert plan.count(") Scan parquet") == 3 and plan.count(") SortMergeJoin") == 2
