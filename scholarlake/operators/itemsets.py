library_pairs: pair uncommon libraries after the shuffle

Symptom: library_pairs shuffled 88 MB for 7 MB of input.
Evidence: 69 MB was one exchange of partial pair counts. Pairs of uncommon libraries seldom repeat within a task, so 11.8 million pairs still left as 8.0 million rows, for a result of 0.48 million.
Fix: Partition the lists that follow an uncommon library by that library, count its pairs in place, and store them before names are joined. Common libraries are still combined before the shuffle, so a popular one cannot swamp a task.
Effect: at 1 GB of input CPU 560 -> 534 s, shuffle 1.10 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 68 MB; at 6 GB of input CPU 1526 -> 928 s, shuffle 5.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.61 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 201 -> 109 MB; with hot keys, at 1 GB of input CPU 529 -> 540 s, shuffle 1.10 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 134 -> 68 MB.

@@ -17,6 +17,11 @@ from scholarlake.session import shuffle_partitions
 from scholarlake.sources.scratch import materialize
 
 _HEADS_PER_CHUNK = 32
+# An item is common above so many baskets per task, or this share of the rows of an average task.
+_COMMON_BASKETS_PER_TASK = 64
+_COMMON_SHARE = 0.25
+# Counting in place holds the partial and the final counts at once, so it takes smaller partitions.
+_IN_PLACE_SPLIT = 3
 
 
 def item_counts(rows: DataFrame) -> DataFrame:
@@ -25,10 +30,13 @@ def item_counts(rows: DataFrame) -> DataFrame:
     return materialize(counts.withColumn("code", F.monotonically_increasing_id()))
 
 
-def rarest_first(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each basket's ``items`` that occur in `item_counts` rows, as codes from rare to common."""
+def rarest_first(rows: DataFrame, counts: DataFrame, *totals: Column) -> DataFrame:
+    """Each basket's ``items`` that occur in `item_counts` rows, as codes from rare to common.
+
+    ``totals`` are further aggregates over those rows.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("baskets", "code")))["code"]
-    return skew_join(rows, counts, "item").groupBy("basket").agg(ordered.alias("items"))
+    return skew_join(rows, counts, "item").groupBy("basket").agg(ordered.alias("items"), *totals)
 
 
 def frequent_pairs(rows: DataFrame, counts: DataFrame, min_baskets: int) -> DataFrame:
@@ -36,7 +44,8 @@ def frequent_pairs(rows: DataFrame, counts: DataFrame, min_baskets: int) -> Data
 
     Columns: item_a, item_b, the baskets of both together, and baskets_a and baskets_b of each.
     """
-    pairs = _frequent_codes(rows, counts, min_baskets, max_size=2)
+    # Stored, so that no task holds the counts of all its pairs and the names at the same time.
+    pairs = materialize(_frequent_codes(rows, counts, min_baskets, max_size=2))
     for index, side in enumerate("ab"):
         named = counts.toDF(f"item_{side}", f"baskets_{side}", "code")
         pairs = skew_join(pairs.withColumn("code", F.col("codes")[index]), named, "code")
@@ -64,22 +73,22 @@ def _frequent_codes(
 
     Three things keep this far below enumerating subsets. Rare items are removed first; baskets
     that are then equal are counted as one with a weight; and a set is extended only by items
-    that were frequent with its parent. Counts are combined before they are shuffled.
+    that were frequent with its parent. Counts are combined before they are shuffled, except where
+    only pairs are wanted and `_pair_counts` need not shuffle them at all.
     """
-    baskets = rarest_first(rows, counts.where(F.col("baskets") >= min_baskets))
-    weighted = baskets.groupBy("items").agg(F.count("*").alias("weight"))
+    counts = counts.where(F.col("baskets") >= min_baskets)
+    baskets = rarest_first(rows, counts, F.count_if(_is_common(counts)).alias("common"))
+    weighted = baskets.groupBy("items").agg(
+        F.count("*").alias("weight"), F.max("common").alias("common")
+    )
     chunks = _chunks(weighted.where(F.size("items") > 1))
     if max_size > 2:
-        chunks = materialize(chunks)
+        chunks = materialize(chunks.drop("common"))
     prefix, found = ["item_1"], []
     growing = _advance(chunks, F.slice("rest", 1, _HEADS_PER_CHUNK), prefix)
     for size in range(2, max_size + 1):
-        frequent = (
-            growing.select(*prefix, F.explode("rest").alias("item"), "weight")
-            .groupBy(*prefix, "item")
-            .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
+        counted = _pair_counts(growing, prefix) if max_size == 2 else _set_counts(growing, prefix)
+        frequent = counted.where(F.col("baskets") >= min_baskets)
         codes = F.array(*prefix, "item").alias("codes")
         if size < max_size:
             frequent = materialize(frequent)
@@ -90,19 +99,46 @@ def _frequent_codes(
     return reduce(DataFrame.unionByName, found)
 
 
+def _set_counts(growing: DataFrame, prefix: list[str]) -> DataFrame:
+    """The ``baskets`` of each prefix together with each ``item`` that may extend it."""
+    extended = growing.select(*prefix, F.explode("rest").alias("item"), "weight")
+    return extended.groupBy(*prefix, "item").agg(F.sum("weight").alias("baskets"))
+
+
+def _pair_counts(growing: DataFrame, prefix: list[str]) -> DataFrame:
+    """The `_set_counts` of single heads, from baskets that end in so many ``common`` items.
+
+    The pairs of an uncommon head seldom repeat within a task, so combining them would still shuffle
+    nearly a row for each. Its lists are sent to one task instead, and become pairs only there. A
+    common head, which could swamp that task, has only common items after it and combines well.
+    """
+    is_common = F.size("rest") < F.col("common")
+    tasks = _IN_PLACE_SPLIT * shuffle_partitions(growing.sparkSession)
+    gathered = growing.where(~is_common).repartition(tasks, *prefix)
+    return _set_counts(gathered, prefix).unionByName(_set_counts(growing.where(is_common), prefix))
+
+
+def _is_common(counts: DataFrame) -> Column:
+    """Whether an item's pairs repeat within each task, or its baskets are too many for one task."""
+    tasks = shuffle_partitions(counts.sparkSession)
+    task_rows = counts.agg(F.sum("baskets") / tasks).scalar()
+    limit = F.least(F.lit(_COMMON_BASKETS_PER_TASK * tasks), _COMMON_SHARE * task_rows)
+    return F.col("baskets") > limit
+
+
 def _chunks(baskets: DataFrame) -> DataFrame:
     """Deal a long basket out as several suffixes, each responsible for its first few items."""
     start = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(_HEADS_PER_CHUNK)))
     rest = F.slice("items", F.col("start"), F.size("items")).alias("rest")
-    suffixes = baskets.withColumn("start", start).select(rest, "weight")
+    suffixes = baskets.withColumn("start", start).select(rest, "weight", "common")
     return suffixes.repartition(shuffle_partitions(baskets.sparkSession))
 
 
 def _advance(growing: DataFrame, heads: Column, prefix: list[str]) -> DataFrame:
     """Make each head the last prefix column, leaving the items after it as possible extensions."""
-    rest = F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+    rest = F.slice("rest", F.col("index") + 2, F.size("rest"))
     headed = growing.select("*", F.posexplode(heads).alias("index", prefix[-1]))
-    return headed.select(*prefix, rest, "weight")
+    return headed.withColumn("rest", rest).drop("index")
 
 
 def _keep_frequent(growing: DataFrame, frequent: DataFrame, prefix: list[str]) -> DataFrame:

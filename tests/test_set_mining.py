@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from scholarlake.operators.itemsets import frequent_itemsets, item_counts
+from scholarlake.analytics.libraries import library_pairs
+from scholarlake.operators import itemsets
+from scholarlake.operators.itemsets import frequent_itemsets, frequent_pairs, item_counts
 from scholarlake.operators.similarity import similar_baskets
 from scholarlake.sources.scratch import materialize
 from tests.comparison import rows_of
-from tests.rows import frame
+from tests.rows import frame, repo_file
+from tests.test_scale import largest_share, plan_of
 
 
 def as_rows(spark, baskets: list[set[str]]):
@@ -48,6 +52,46 @@ def test_itemset_counts_are_exact(spark, max_size, sizes):
     assert rows_of(found) == sorted((list(s), n) for s, n in subsets.items() if n >= 12)
 
 
+@pytest.mark.parametrize("tasks", [1, 8, 40])
+def test_pair_counts_are_exact_whether_no_some_or_all_items_are_common(spark, set_conf, tasks):
+    set_conf({"spark.sql.shuffle.partitions": str(tasks)})
+    baskets = [basket | {"numpy", "torch"} for basket in families([3, 8, 40, 70], 80)]
+    baskets += [{"numpy", "torch"}] * 40 + [{"i1", "i2"}, {"numpy"}]
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rows = as_rows(spark, baskets)
+    found = frequent_pairs(rows, item_counts(rows), 12)
+    ordered = found.selectExpr("least(item_a, item_b)", "greatest(item_a, item_b)", "baskets")
+    assert rows_of(ordered) == sorted((*pair, n) for pair, n in pairs.items() if n >= 12)
+
+
+def test_uncommon_items_are_paired_after_their_last_shuffle_in_even_tasks(spark, monkeypatch):
+    lists, count = [], itemsets._set_counts
+
+    def recording(growing, prefix):
+        lists.append(growing)
+        return count(growing, prefix)
+
+    monkeypatch.setattr(itemsets, "_set_counts", recording)
+    draw, items = random.Random(1), [f"i{number}" for number in range(500)]
+    rows = as_rows(spark, [{"numpy", "torch", *draw.sample(items, 3)} for _ in range(400)])
+    plan = plan_of(frequent_itemsets(rows, item_counts(rows), 1, max_size=2))
+    gathered, common = lists
+    assert (gathered.count(), common.select("item_1").distinct().count()) == (1200, 2)
+    assert largest_share(gathered) < 0.1
+    # Only the pairs of the common items are shuffled as pairs.
+    assert len(re.findall(r"hashpartitioning\(item_1#\w+, item#", plan)) == 1
+
+
+def test_nulls_repeats_and_empty_files_in_library_pairs(make_lake):
+    both = [repo_file(f"a/{number}", "torch\nNumPy\nnumpy") for number in range(4)]
+    without = [repo_file("b/empty", ""), {**repo_file("b/null", ""), "content": None}]
+    files = [*both, {**both[0], "repo_url": None}, repo_file("b/one", "scipy"), *without]
+    assert rows_of(library_pairs(make_lake(files=files * 2).repo_files())) == [
+        ("numpy", "torch", 5, 1.2)
+    ]
+    assert rows_of(library_pairs(make_lake(files=without).repo_files())) == []
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
 def test_the_similarity_join_misses_no_pair(spark, threshold):
     baskets = families([9, 10, 12, 15, 19, 20, 22, 38, 40, 45, 80, 160], 300)
